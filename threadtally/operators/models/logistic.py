@@ -1,0 +1,33 @@
+"""Logistic regression over column expressions."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+RIDGE = 0.01
+# Sums of floats depend on the order of tasks in their last digits. Rounding hides that.
+COEFFICIENT_DIGITS = 6
+
+
+def fit_probability(examples: DataFrame, label: Column, features: Sequence[Column]) -> Column:
+    """An expression for the probability of the boolean ``label``, learned from ``examples``.
+
+    Features must not be null. If the examples don't show both outcomes, there is nothing to tell
+    them apart by, and every row gets the smoothed base rate.
+    """
+    size, positives = examples.agg(F.count("*"), F.count_if(label)).first()
+    if positives in (0, size):
+        return F.lit((positives + 1) / (size + 2))
+
+    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+    training = examples.select(label.cast("double").alias("label"), vector.alias("features"))
+    model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3).fit(training)
+    log_odds = F.lit(round(model.intercept, COEFFICIENT_DIGITS))
+    for coefficient, feature in zip(model.coefficients, features):
+        log_odds += feature * round(float(coefficient), COEFFICIENT_DIGITS)
+    return 1 / (1 + F.exp(-log_odds))
