@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadtally.functions.values import using
 from threadtally.schemas import Feed, ddl
 
 # How much of each record to keep. A map tells a missing key from an explicit null.
@@ -44,7 +45,7 @@ def read_body(body: Column, feed: Feed, record_type: str = ALL_FIELDS) -> Column
         return F.when(good, _parts(parts.records, profiles))
 
     regular = _read_regular(body, feed, record_type)
-    return _using(F.coalesce(regular, _read_irregular(body, feed, record_type)), accept)
+    return using(F.coalesce(regular, _read_irregular(body, feed, record_type)), accept)
 
 
 def _read_regular(body: Column, feed: Feed, record_type: str) -> Column:
@@ -101,13 +102,8 @@ def _read_object(
         intact = parsed.damaged.isNull() & parsed.complete & (F.size(parsed.items) == 1)
         return F.when(intact, pick(parsed.items[0]))
 
-    return _using(F.from_json(wrapped, schema, _STRICT), unwrap)
+    return using(F.from_json(wrapped, schema, _STRICT), unwrap)
 
 
 def _parts(records: Column, profiles: Column) -> Column:
     return F.struct(records.alias("records"), profiles.alias("profiles"))
-
-
-def _using(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from threadtally.functions.times import parse_time_text
+from threadtally.functions.values import nested_literal
 from threadtally.schemas import Entity
 
 _INTEGER_TYPES = ("int", "bigint")
@@ -27,7 +28,8 @@ def record_fault(record: Column, typed: Column, entity: Entity) -> Column:
 
     ``typed`` is the record's ``typed_record``, passed in so that nothing is converted twice.
     """
-    absent = F.array_except(F.lit(list(entity.fields)), F.map_keys(record))
+    declared = nested_literal(list(entity.fields), "array<string>")
+    absent = F.array_except(declared, F.map_keys(record))
     mistyped = (
         typed[name].isNull() & record[name].isNotNull()
         for name, sql_type in entity.fields.items()
@@ -43,7 +45,12 @@ def record_fault(record: Column, typed: Column, entity: Entity) -> Column:
     return fault
 
 
+def whole_number(text: Column, sql_type: str) -> Column:
+    """The value of digits with an optional minus, if it fits the integer type; otherwise null."""
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(sql_type))
+
+
 def _typed(text: Column, sql_type: str) -> Column:
     if sql_type in _INTEGER_TYPES:
-        return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(sql_type))
+        return whole_number(text, sql_type)
     return parse_time_text(text) if sql_type == "timestamp" else text

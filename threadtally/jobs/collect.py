@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from threadtally.operators.listing import compare_tables
+from threadtally.functions.times import cursor_text
+from threadtally.operators.listing import compare_written, mark_changes
 from threadtally.operators.responses import check_responses, reject_records, valid_tables
 from threadtally.operators.timeline import archive_status, backfill, resume_cursor
 from threadtally.schemas import POST, REPLY, USER, Tables
@@ -24,12 +25,13 @@ logger = logging.getLogger(__name__)
 def collect_archive(spark: SparkSession, landing_dir: str, archive_dir: str) -> Row:
     """Store the latest valid record of every key, creating the archive if it is absent.
 
-    Returns the archive's status: its row counts and its oldest and newest post.
+    Returns the archive's status: its row counts, and its oldest and newest post as UTC text.
     """
     with _checked_landing(spark, landing_dir) as checked:
         archive = Archive.create(spark, archive_dir)
         store(archive, valid_tables(checked), reject_records(checked))
-    status = archive_status(archive.read()).first()
+    in_utc = {name: cursor_text(name) for name in ("oldest", "newest")}
+    status = archive_status(archive.read()).withColumns(in_utc).first()
     logger.info("archive %s holds %s", archive_dir, status.asDict())
     return status
 
@@ -42,8 +44,8 @@ def refresh_archive(spark: SparkSession, landing_dir: str, archive_dir: str) ->
     archive = Archive(spark, archive_dir)
     before = archive.read()
     with _checked_landing(spark, landing_dir) as checked:
-        store(archive, valid_tables(checked), reject_records(checked))
-    return compare_tables(before, archive.read())
+        written = store(archive, valid_tables(checked), reject_records(checked))
+    return mark_changes(archive.read(), compare_written(before, written))
 
 
 def resume_backfill(spark: SparkSession, landing_dir: str, archive_dir: str) -> Tables:
@@ -57,7 +59,7 @@ def resume_backfill(spark: SparkSession, landing_dir: str, archive_dir: str) ->
     logger.info("resuming %s at %s", archive_dir, cursor or "the newest post")
     with _checked_landing(spark, landing_dir) as checked:
         written = store(archive, backfill(valid_tables(checked), cursor), reject_records(checked))
-    return compare_tables(before, written)
+    return compare_written(before, written)
 
 
 def store(
@@ -80,7 +82,6 @@ def store(
     return Tables(users, write(archive.table(POST), records.posts), replies)
 
 
-@contextmanager
-def _checked_landing(spark: SparkSession, landing_dir: str) -> Iterator[DataFrame]:
-    with cached(check_responses(Landing(spark, landing_dir).responses())) as checked:
-        yield checked
+def _checked_landing(spark: SparkSession, landing_dir: str) -> AbstractContextManager[DataFrame]:
+    """All landed records, parsed once for the four tables that they go to."""
+    return cached(check_responses(Landing(spark, landing_dir).responses()))

@@ -57,13 +57,14 @@ def named_authors(users: DataFrame) -> DataFrame:
 def with_authors(rows: DataFrame, entity: Entity, users: DataFrame) -> DataFrame:
     """Whole posts or replies with their author's ``username``. Unknown authors' rows drop out."""
     names = author_names(users).withColumnRenamed("actor_id", entity.actor)
-    return join_lookup(rows, names, entity.actor, entity.key).select(*rows.columns, "username")
+    named = join_lookup(rows, names, entity.actor, spread_by=entity.key)
+    return named.select(*rows.columns, "username")
 
 
 def activity_with_authors(tables: Tables) -> DataFrame:
     """Each activity of a stored user with their current name and its month."""
     activity = all_activity(tables.posts, tables.replies)
-    named = join_lookup(activity, author_names(tables.users), "actor_id", "id")
+    named = join_lookup(activity, author_names(tables.users), "actor_id", spread_by="id")
     return bucket_months(named.select("type", "id", "actor_id", "username", "posted"))
 
 

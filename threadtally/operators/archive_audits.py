@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from threadtally.functions.numbers import or_zero
 from threadtally.functions.times import month_number, month_of
 from threadtally.operators.activity import all_activity, author_names, dated_activity, named_authors
-from threadtally.operators.frames import union_all
+from threadtally.operators.frames import one_row, union_all
 from threadtally.operators.skew import join_lookup
 from threadtally.schemas import POST, REPLY, USER, Entity, Tables
 from threadtally.sources.scratch import materialize
@@ -44,14 +44,17 @@ def reconcile_report(tables: Tables, as_of: date | None = None) -> DataFrame:
         .select("type", outcome.alias("outcome"), "actor_id", "count")
     )
     all_outcomes = (
-        actors.sparkSession.range(0, 1, 1, 1)
+        one_row(actors.sparkSession)
         .select(F.explode(F.lit([POST.name, REPLY.name])).alias("type"))
         .withColumn("outcome", F.explode(F.lit([*drop_reasons, "counted"])))
     )
     return (
         union_all([actors, all_outcomes])
         .groupBy("type", "outcome")
-        .agg(or_zero(F.sum("count")).alias("n_rows"), F.count_distinct("actor_id").alias("n_actors"))
+        .agg(
+            or_zero(F.sum("count")).alias("n_rows"),
+            F.count_distinct("actor_id").alias("n_actors"),
+        )
     )
 
 
@@ -89,7 +92,7 @@ def shared_names(tables: Tables) -> DataFrame:
         .agg(F.count("*").alias("n_namesakes"), F.sum("n_activities").alias("name_total"))
         .where(F.col("n_namesakes") > 1)
     )
-    return join_lookup(people, shared, "username", "actor_id").select(
+    return join_lookup(people, shared, "username", spread_by="actor_id").select(
         F.col("actor_id").alias("user_id"),
         "username",
         "n_namesakes",

@@ -7,6 +7,7 @@ calendar bounds, however much a single actor writes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,25 +37,32 @@ def actor_months(activity: DataFrame) -> DataFrame:
 
 
 def activity_rollup(activity: DataFrame) -> DataFrame:
-    """Posts, replies and actors at each of the ``ROLLUP_LEVELS``. Needs ``lang`` and ``qualifier``."""
-    dimensions = ["year", "month", "lang", "qualifier"]
-    grouped_by = F.concat_ws("_", *(F.when(F.grouping(name) == 0, name) for name in dimensions))
+    """Posts, replies and actors at each of ``ROLLUP_LEVELS``. Needs ``lang`` and ``qualifier``.
+
+    An actor's aggregated rows are brought together before they are copied to the levels. Distinct
+    actors are then counted in place, where grouping sets would shuffle every copy.
+    """
+
+    def group_at(level: str, dimensions: Sequence[str]) -> Column:
+        def kept(name: str) -> Column:
+            return F.col(name) if name in dimensions else F.lit(None).cast("string").alias(name)
+
+        period = F.coalesce(kept("year"), kept("month")).alias("period")
+        return F.struct(F.lit(level).alias("level"), period, kept("lang"), kept("qualifier"))
+
+    groups = F.array(*starmap(group_at, ROLLUP_LEVELS.items()))
+    key = ["level", "period", "lang", "qualifier"]
     return (
         activity.groupBy("actor_id", "month_no", "lang", "qualifier")
         .agg(*type_totals(F.lit(1)))
+        .repartition("actor_id")
         .withColumn("month", month_label(F.col("month_no")))
         .withColumn("year", F.substring_index("month", "-", 1))
-        .groupingSets(list(ROLLUP_LEVELS.values()), *dimensions)
-        .agg(
-            F.coalesce(F.nullif(grouped_by, F.lit("")), F.lit("total")).alias("level"),
-            *_summed("n_posts", "n_replies"),
-            F.count_distinct("actor_id").alias("n_actors"),
-        )
-        .select(
-            "level",
-            F.coalesce("month", "year").alias("period"),
-            *("lang", "qualifier", "n_posts", "n_replies", "n_actors"),
-        )
+        .select("actor_id", "n_posts", "n_replies", F.inline(groups))
+        .groupBy("actor_id", *key)
+        .agg(*_summed("n_posts", "n_replies"))
+        .groupBy(key)
+        .agg(*_summed("n_posts", "n_replies"), F.count("*").alias("n_actors"))
     )
 
 
@@ -71,7 +79,9 @@ def weekday_hours(activity: DataFrame) -> DataFrame:
         .select(
             (quotient(F.col("cell"), 24) + 1).cast("int").alias("weekday"),
             (F.col("cell") % 24).cast("int").alias("hour"),
-            *("n_posts", "n_replies", "n_actors"),
+            "n_posts",
+            "n_replies",
+            "n_actors",
             F.try_divide(written, F.sum(written).over(Window.partitionBy())).alias("share"),
         )
     )
@@ -100,14 +110,15 @@ def concentration(activity: DataFrame) -> DataFrame:
     )
     missing_for_half = quotient(F.col("total") + 1, 2) - F.col("total_above")
     needed = F.least(actors, quotient(missing_for_half + count - 1, count))
-    gaps_upwards = actors.cast(WIDE_INTEGER) * (F.col("total_above") - F.col("actors_above") * count)
+    gaps_upwards = F.col("total_above") - F.col("actors_above") * count
+    all_gaps = F.sum(actors.cast(WIDE_INTEGER) * gaps_upwards).cast("double")
     return label_months(
         tiers.groupBy("month_no", "total")
         .agg(
             F.sum(actors).alias("n_actors"),
             (F.max(count) / F.col("total")).alias("top_share"),
             sum_where(missing_for_half > 0, needed).alias("n_for_half"),
-            (F.sum(gaps_upwards).cast("double") / (F.sum(actors) * F.col("total").cast("double"))).alias("gini"),
+            (all_gaps / (F.sum(actors) * F.col("total").cast("double"))).alias("gini"),
         )
         .select("month_no", "n_actors", "total", "top_share", "n_for_half", "gini")
     )
@@ -169,15 +180,13 @@ def rolling_active(activity: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
     )
     span = F.col("span")
     is_entry = span == 0
+    entries = sum_where(is_entry, "actors")
     turnover = (
         visits.withColumn("span", F.explode(F.lit([0, *spans])))
         .groupBy((day + F.least(span, "days_to_next")).alias("day_no"))
         .agg(
             sum_where(is_entry, "count").alias("n_activities"),
-            *(
-                (sum_where(is_entry, "actors") - sum_where(span == days, "actors")).alias(f"net_{days}")
-                for days in spans
-            ),
+            *((entries - sum_where(span == days, "actors")).alias(f"net_{days}") for days in spans),
         )
     )
     so_far = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -215,7 +224,9 @@ def user_summary(tables: Tables) -> DataFrame:
         all_activity(tables.posts, tables.replies, "lang")
         .where(F.col("actor_id").isNotNull())
         .withColumn("month_no", month_number("posted"))
-        .groupingSets([["actor_id", "month_no"], ["actor_id", "lang"]], "actor_id", "month_no", "lang")
+        .groupingSets(
+            [["actor_id", "month_no"], ["actor_id", "lang"]], "actor_id", "month_no", "lang"
+        )
         .agg(
             (F.grouping("lang") == 0).alias("by_lang"),
             *type_totals(F.lit(1)),

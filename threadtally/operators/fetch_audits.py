@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.bodies import NO_FIELDS
 from threadtally.functions.numbers import or_zero
+from threadtally.functions.records import whole_number
 from threadtally.functions.times import cursor_text
 from threadtally.operators import ordered
 from threadtally.operators.frames import union_all
@@ -17,6 +18,8 @@ from threadtally.operators.responses import (
     read_bodies,
     without_copies,
 )
+from threadtally.operators.skew import join_lookup
+from threadtally.operators.versions import latest_rows
 from threadtally.schemas import ENTITIES, FEEDS, POST, REPLY_FEED, TIMELINE_FEED, Responses
 from threadtally.sources.scratch import materialize
 
@@ -87,6 +90,46 @@ def refetch_list(responses: Responses) -> DataFrame:
     )
 
 
+def unanswered_pages(timeline: DataFrame) -> DataFrame:
+    """The timeline requests, by account and cursor, whose latest attempt brought a bad body.
+
+    ``answered_seq`` is the last attempt that succeeded, null if none ever did.
+    """
+    is_good = F.col("body").isNotNull()
+    return (
+        read_bodies(timeline.dropna(subset="account_id"), TIMELINE_FEED, NO_FIELDS)
+        .groupBy("account_id", "page_offset")
+        .agg(
+            F.count_distinct("seq").alias("n_requests"),
+            F.max("seq").alias("last_seq"),
+            F.max(F.when(is_good, F.col("seq"))).alias("answered_seq"),
+        )
+        .where(~F.col("last_seq").eqNullSafe(F.col("answered_seq")))
+    )
+
+
+def vanished_replies(stored: DataFrame, threads: DataFrame) -> DataFrame:
+    """The stored replies that the latest good fetch of their thread no longer holds.
+
+    A thread comes whole, so these were deleted or moved, and upserts will never remove them. An
+    invalid record still shows that its reply exists if its id can be read. ``n_unreadable`` counts
+    the thread's other records, any of which could be the missing reply.
+    """
+    ids = F.transform("body.records", lambda record: whole_number(record.id, "bigint"))
+    good = read_bodies(threads, REPLY_FEED, "struct<id: string>").dropna(subset=["post_id", "body"])
+    latest = materialize(
+        latest_rows(good.select("post_id", "seq", ids.alias("ids")), ["post_id"], order=["seq"])
+    )
+    unreadable = F.size("ids") - F.size(F.array_compact("ids"))
+    fetches = latest.select("post_id", "seq", unreadable.cast("bigint").alias("n_unreadable"))
+    present = latest.select("post_id", F.explode("ids").alias("id"))
+    return (
+        join_lookup(stored.select("id", "post_id", "user_id"), fetches, "post_id", spread_by="id")
+        .join(present, ["post_id", "id"], "left_anti")
+        .select("id", "post_id", "user_id", "seq", "n_unreadable")
+    )
+
+
 def page_chain(timeline: DataFrame) -> DataFrame:
     """For each good page, whether it was requested from where the account's walk had got to."""
     pages = page_summaries(timeline.dropna(subset="account_id")).dropna(subset="n_records")

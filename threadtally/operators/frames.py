@@ -5,22 +5,37 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, from which to select or generate constants."""
+    return spark.range(0, 1, numPartitions=1).drop("id")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later steps both filter on and select.
+def matching(table: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The part of a large table that shares its key with any of ``rows``.
+
+    In an outer or anti join from ``rows``, Spark would have to shuffle the whole table. This join
+    lets it broadcast the keys instead, when it finds that they are few.
+    """
+    return table.join(rows.select(*key).distinct(), list(key), "left_semi")
+
+
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """``select`` for costly columns, as a step that Spark does not merge with the next ones.
 
-    After a plain projection, Spark would copy the expression into each filter that it pushes down.
-    It pushes no filter on a generated column, so this generates the single value.
+    Spark copies a plain projection into every filter that it pushes past it, and compiles adjacent
+    steps into one method, which can grow too large for the JVM to optimise. Generating the single
+    output row prevents both.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.select(F.inline(F.array(F.struct(*columns))))
 
 
 def fill_gaps(

@@ -1,9 +1,11 @@
 """Communities by a parallel form of the Louvain method (Blondel and others, 2008).
 
 Nodes move to the neighbouring group that raises modularity most. When that stops paying, each
-group becomes a node of a smaller graph and the moving starts again. All nodes decide at once, so in
-each round some sit still; otherwise neighbours would swap places for ever. Hashes decide who does,
-so the same edges always give the same communities.
+group becomes a node of a smaller graph and the moving starts again.
+
+All nodes decide at once, so two neighbours could swap places for ever. A node whose best group is
+smaller than its own therefore goes there only by chance, and not in the first round. Hashes stand
+in for chance, so the same edges always give the same communities.
 """
 
 from __future__ import annotations
@@ -14,18 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import WIDE_INTEGER, sum_where
-from threadtally.operators.graph.components import (
-    connected_components,
-    follow_groups,
-    relabel_edges,
-)
+from threadtally.operators.graph.components import connected_components
 from threadtally.operators.graph.edges import degrees
+from threadtally.operators.graph.groups import contract_edges, follow_groups, with_end_groups
 from threadtally.operators.skew import SaltedRows, join_lookup
 from threadtally.sources.scratch import Scratch, materialize
 
-MOVING_PERCENT = 70
 # A round or level that raises modularity by less than this part of its value is the last one.
-MIN_GAIN = 0.04
+MIN_GAIN = 0.03
+DOWNWARD_PERCENT = 65
 
 
 def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
@@ -37,85 +36,95 @@ def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(edges.select("src", "dst"))
         nodes = materialize(degrees(edges))
-        total_weight = edges.count()
-        # A node's edge to itself holds the weight inside it, and tells the node its own group.
-        graph = first_graph = edges.withColumn("weight", F.lit(1)).union(
-            nodes.select("node", "node", F.lit(0))
-        )
-        members = nodes.select("node", F.col("node").alias("group"))
-        while total_weight:
-            groups, before, after = _move_nodes(graph, total_weight, min_gain, scratch)
-            members = scratch.keep(follow_groups(members, groups))
-            if not _pays(before, after, min_gain):
-                break
-            merged = relabel_edges(graph, groups).groupBy("src", "dst")
-            graph = scratch.keep(merged.agg(F.sum("weight").alias("weight")))
-
-        labelled = relabel_edges(first_graph.withColumn("edge", F.struct("src", "dst")), members)
-        parts = connected_components(labelled.where(F.col("src") == F.col("dst")).select("edge.*"))
+        # A node's edge to itself holds the weight inside it, and offers the node its own group.
+        graph = edges.withColumn("weight", F.lit(1)).union(nodes.select("node", "node", F.lit(0)))
+        members = _group_nodes(graph, edges.count(), min_gain, scratch)
+        inner_edges = with_end_groups(graph, members).where("src_group = dst_group")
+        parts = connected_components(inner_edges)
     return nodes.join(parts.select("node", F.col("component_id").alias("community_id")), "node")
 
 
+def _group_nodes(
+    graph: DataFrame, total_weight: int, min_gain: float, scratch: Scratch
+) -> DataFrame:
+    """``(node, group)`` after moving nodes, then groups, then groups of groups, while that pays."""
+    groups, has_paid = _move_nodes(graph, total_weight, min_gain, scratch)
+    if not has_paid:
+        return groups
+    between_groups = contract_edges(graph, groups).groupBy("src", "dst")
+    coarser = scratch.keep(between_groups.agg(F.sum("weight").alias("weight")))
+    merges = _group_nodes(coarser, total_weight, min_gain, scratch)
+    return scratch.keep(follow_groups(groups, merges))
+
+
 def _move_nodes(
     graph: DataFrame, total_weight: int, min_gain: float, scratch: Scratch
-) -> tuple[DataFrame, float, float]:
-    """The best ``(node, group)`` table found, and the modularity before and after the moves."""
+) -> tuple[DataFrame, bool]:
+    """The best ``(node, group)`` table found, and whether it is enough better than no grouping."""
+
+    def pays(gain: float, modularity: float) -> bool:
+        return gain > min_gain * abs(modularity)
+
     groups = scratch.keep(
         graph.groupBy(F.col("src").alias("node"))
         .agg(F.sum("weight").alias("degree"))
         .withColumn("group", F.col("node"))
     )
+    if not total_weight:
+        return groups, False
     tried: list[tuple[float, DataFrame]] = []
     with SaltedRows.of(graph, "src", spread_by="dst").pinned() as outgoing:
         for round_no in count():
             choices = scratch.keep(_choose(outgoing, groups, total_weight, round_no))
-            tried.append((_modularity(choices, total_weight), groups))
-            if round_no > 1 and not _pays(tried[-2][0], tried[-1][0], min_gain):
+            modularity, potential = _measure(choices, total_weight)
+            # The first moves only seed the groups, and may bring no gain themselves.
+            has_stalled = round_no > 1 and not pays(modularity - tried[-1][0], modularity)
+            tried.append((modularity, groups))
+            if has_stalled or not pays(potential, modularity):
                 break
             groups = choices.select("node", "degree", "group")
     modularity, best = max(tried, key=lambda attempt: attempt[0])
-    return best, tried[0][0], modularity
+    return best, pays(modularity - tried[0][0], modularity)
 
 
-def _choose(outgoing: SaltedRows, groups: DataFrame, total_weight: int, seed: int) -> DataFrame:
-    """Each node's next ``group``, with its weight ``inside`` its present one and that one's volume."""
+def _choose(outgoing: SaltedRows, groups: DataFrame, total_weight: int, round_no: int) -> DataFrame:
+    """Each node's next ``group``, and its part in the figures that ``_measure`` adds up."""
     volumes = groups.groupBy("group").agg(F.sum("degree").alias("volume"))
-    offers = join_lookup(groups, volumes, "group", "node").withColumnRenamed("node", "src")
-
-    is_self = F.col("src") == F.col("dst")
+    places = join_lookup(groups, volumes, "group", spread_by="node")
+    ties = sum_where(F.expr("src <> dst"), "weight")
     options = (
-        outgoing.join(offers)
+        outgoing.join(places.withColumnRenamed("node", "src"))
         .groupBy(F.col("dst").alias("node"), "group", "volume")
-        .agg(
-            F.max(is_self).alias("is_home"),
-            F.sum("weight").alias("weight"),
-            sum_where(~is_self, "weight").alias("ties"),
-        )
+        .agg(F.sum("weight").alias("weight"), ties.alias("ties"))
     )
-    is_home = F.col("is_home")
-    others = F.col("volume") - F.when(is_home, F.col("degree")).otherwise(0)
-    gain = F.col("ties") - F.col("degree") * (others / total_weight)
-    may_move = F.pmod(F.xxhash64(F.lit(str(seed)), "node"), 100) < MOVING_PERCENT
-    preference = F.struct(gain, is_home, F.xxhash64("group"), "group")
+    homes = places.withColumnsRenamed({"group": "home", "volume": "home_volume"})
+
+    is_home = F.expr("group = home")
+    is_larger = F.expr("(volume, xxhash64(group)) >= (home_volume, xxhash64(home))")
+    draw = F.pmod(F.xxhash64(F.lit(str(round_no)), "node"), 100)
+    may_go_down = draw < (DOWNWARD_PERCENT if round_no else 0)
+    others = F.expr("if(group = home, volume - degree, volume)")
+    worth = F.col("worth")
+    destination = F.when(is_larger | may_go_down, F.col("group")).otherwise(F.col("home"))
+    best = F.max(F.struct(worth, is_home, F.xxhash64("group"), destination.alias("destination")))
     return (
-        SaltedRows.of(options, "node", "group", outgoing.shares)
-        .join(groups.select("node", "degree"))
-        .where(is_home | may_move)
-        .groupBy("node", "degree")
+        join_lookup(options, homes, "node", spread_by="group", salts=outgoing.salts)
+        .withColumn("worth", F.col("ties") - F.col("degree") * (others / total_weight))
+        .groupBy("node", "degree", "home_volume")
         .agg(
-            F.max(preference).group.alias("group"),
+            best.destination.alias("group"),
             sum_where(is_home, "weight").alias("inside"),
-            sum_where(is_home, "volume").alias("volume"),
+            (F.max(worth) - sum_where(is_home, worth)).cast("decimal(24, 6)").alias("potential"),
         )
     )
 
 
-def _modularity(choices: DataFrame, total_weight: int) -> float:
-    """Modularity before the chosen moves, from exact sums, so that it is the same in every run."""
-    squares = F.sum(F.col("degree").cast(WIDE_INTEGER) * F.col("volume"))
-    inside, expected = choices.agg(F.sum("inside"), squares).first()
-    return inside / total_weight - int(expected) / total_weight**2
-
+def _measure(choices: DataFrame, total_weight: int) -> tuple[float, float]:
+    """The modularity before the moves, and the sum of what each node's best move alone would add.
 
-def _pays(before: float, after: float, min_gain: float) -> bool:
-    return after - before > min_gain * abs(after)
+    The sums are exact, so the search stops at the same point in every run.
+    """
+    squares = F.sum(F.col("degree").cast(WIDE_INTEGER) * F.col("home_volume"))
+    sums = choices.agg(F.sum("inside"), squares, F.sum("potential")).first()
+    inside, expected, potential = (float(value) / total_weight for value in sums)
+    return inside - expected / total_weight, 2 * potential

@@ -1,19 +1,22 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020).
 
-In each round every node joins whichever of itself and its neighbours draws the lowest hash, and the
-edges between the resulting groups are the next round's graph. It shrinks by a constant factor on
-average whatever its shape, so a chain of n nodes needs about log n rounds rather than n.
+In each round every node joins whichever node within a few steps of it draws the lowest hash, and
+the edges between the resulting groups are the next round's graph. That shrinks by a constant factor
+on average whatever its shape, so a chain of n nodes needs about log n rounds rather than n.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.operators.graph.edges import both_directions
-from threadtally.operators.skew import SaltedRows, hot_keys, join_lookup
+from threadtally.operators.graph.groups import contract_edges, follow_groups
+from threadtally.operators.skew import SaltedRows, join_lookup
 from threadtally.sources.scratch import Scratch, materialize
 
+STEPS_PER_ROUND = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component_id, component_size)``, where the id is the component's least node.
@@ -22,43 +25,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is a component of one.
     """
     with Scratch(edges.sparkSession) as scratch:
-        graph = scratch.keep(both_directions(edges))
-        levels: list[DataFrame] = []
-        while not levels or not graph.isEmpty():
-            levels.append(scratch.keep(_pick_leaders(graph, seed=len(levels))))
-            graph = scratch.keep(_between_groups(graph, levels[-1]))
-
-        groups = levels.pop()
-        while levels:
-            groups = scratch.keep(follow_groups(levels.pop(), groups))
+        groups = _merge_neighbours(scratch.keep(both_directions(edges)), scratch)
         components = groups.groupBy("group").agg(
             F.min("node").alias("component_id"), F.count("*").alias("component_size")
         )
-        return materialize(join_lookup(groups, components, "group", "node").drop("group"))
-
+        return materialize(join_lookup(groups, components, "group", spread_by="node").drop("group"))
 
-def relabel_edges(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """Replace both ends of two-way edges by their group from a ``(node, group)`` table."""
-    hubs = hot_keys(edges, "src")
-    for end, other_end in (("src", "dst"), ("dst", "src")):
-        lookup = groups.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group"))
-        edges = SaltedRows.of(edges, end, other_end, hubs).join(lookup)
-    return edges.drop("src", "dst").withColumnsRenamed({"src_group": "src", "dst_group": "dst"})
 
+def _merge_neighbours(graph: DataFrame, scratch: Scratch, round_no: int = 0) -> DataFrame:
+    """``(node, group)`` with one group per component."""
+    groups = _pick_leaders(graph, scratch, seed=round_no)
+    smaller = scratch.keep(contract_edges(graph, groups).where("src <> dst").distinct())
+    if smaller.isEmpty():
+        return groups
+    return scratch.keep(follow_groups(groups, _merge_neighbours(smaller, scratch, round_no + 1)))
 
-def follow_groups(groups: DataFrame, merges: DataFrame) -> DataFrame:
-    """Move each node on to where ``merges`` puts its group. Both are ``(node, group)`` tables."""
-    lookup = merges.select(F.col("node").alias("group"), F.col("group").alias("merged"))
-    moved = join_lookup(groups, lookup, "group", "node", "left")
-    return moved.select("node", F.coalesce("merged", "group").alias("group"))
 
+def _pick_leaders(graph: DataFrame, scratch: Scratch, seed: int) -> DataFrame:
+    """``(node, group)``, where the group is the node with the lowest draw within reach."""
 
-def _pick_leaders(graph: DataFrame, seed: int) -> DataFrame:
-    own, neighbour = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
-    candidate = F.when(neighbour < own, F.col("dst")).otherwise(F.col("src"))
-    leader = F.min_by(candidate, F.least(own, neighbour))
-    return graph.groupBy(F.col("src").alias("node")).agg(leader.alias("group"))
+    def draw(node: Column | str) -> Column:
+        return F.xxhash64(F.lit(str(seed)), node)
 
+    def lowest(offers: DataFrame, offer: Column | str) -> DataFrame:
+        best = F.min_by(offer, draw(offer)).alias("group")
+        return offers.groupBy(F.col("dst").alias("src")).agg(best)
 
-def _between_groups(graph: DataFrame, groups: DataFrame) -> DataFrame:
-    return relabel_edges(graph, groups).where(F.col("src") != F.col("dst")).distinct()
+    with SaltedRows.of(graph, "src", spread_by="dst").pinned() as outgoing:
+        lower_end = F.when(draw("src") < draw("dst"), F.col("src")).otherwise(F.col("dst"))
+        leaders = lowest(graph, lower_end)
+        for _ in range(STEPS_PER_ROUND - 1):
+            leaders = lowest(outgoing.join(leaders), "group")
+        return scratch.keep(leaders.withColumnRenamed("src", "node"))

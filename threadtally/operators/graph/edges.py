@@ -53,4 +53,5 @@ def reply_edges(posts: DataFrame, replies: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_replies"), F.count_distinct("post_id").alias("n_posts"))
         .withColumn("n_replies_back", F.sum("n_replies").over(either_way) - F.col("n_replies"))
     )
-    return ordered.numbered(pairs, ["owner_id"], [F.desc("n_replies"), "replier_id"], "replier_rank")
+    keenest_first = [F.desc("n_replies"), "replier_id"]
+    return ordered.numbered(pairs, ["owner_id"], keenest_first, "replier_rank")

@@ -14,9 +14,9 @@ HOPS_PER_WRITE = 5
 
 
 def hops_from_hub(edges: DataFrame) -> DataFrame:
-    """``(node, degree, hops)``: the distance from the node with most edges, null if there is no path.
+    """``(node, degree, hops)``: the distance from the hub, at any depth; null if there is no path.
 
-    Of several such nodes, the least is the start. There is no limit on depth.
+    The hub is the node with the most edges, or the least of several.
 
     With two-way edges, a neighbour of the frontier is either new or at most one level behind it. So
     the search carries only its last levels along, not everything that it has visited. A free edge

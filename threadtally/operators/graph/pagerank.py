@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtally.operators.frames import union_all
+from threadtally.operators.frames import one_row, union_all
 from threadtally.operators.skew import SaltedRows, join_lookup
 from threadtally.sources.scratch import Scratch, materialize
 
@@ -29,7 +29,7 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
         n_nodes, pool = _size_and_unused_id(nodes)
         flows = scratch.keep(_flows(edges, nodes, n_nodes, pool, damping))
 
-        scores = spark.range(0, 1, 1, 1).select(
+        scores = one_row(spark).select(
             F.lit(pool).cast("bigint").alias("src"), F.lit(1.0).alias("score")
         )
         with SaltedRows.of(flows, "src", spread_by="dst").pinned() as outgoing:
@@ -48,8 +48,10 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
         return materialize(ranked.select(F.col("src").alias("node"), score.alias("score")))
 
 
-def _flows(edges: DataFrame, nodes: DataFrame, n_nodes: int, pool: int, damping: float) -> DataFrame:
-    """``(src, dst, share)``: the part of its score that a node, or the pool, passes on per round."""
+def _flows(
+    edges: DataFrame, nodes: DataFrame, n_nodes: int, pool: int, damping: float
+) -> DataFrame:
+    """``(src, dst, share)``: the part of its score that a node or the pool passes on per round."""
     pool_id = F.lit(pool).cast("bigint")
     along_edges = join_lookup(edges, nodes, "src", spread_by="dst").select(
         "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")

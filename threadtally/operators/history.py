@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.times import month_label, month_number
 from threadtally.operators import ordered
-from threadtally.operators.frames import union_all
+from threadtally.operators.frames import matching, union_all
 from threadtally.operators.versions import earliest_rows
 from threadtally.schemas import ARRIVAL, ENTITIES, POST, Entity, Tables
 
@@ -76,9 +76,7 @@ def name_history(user_log: DataFrame) -> DataFrame:
 def change_feed(stored: DataFrame, log: DataFrame, entity: Entity) -> DataFrame:
     """The versions that insert a row or really change it, with the columns that they change."""
     compared = sorted(name for name in entity.fields if name != entity.key)
-    rewritten = stored.select(*entity.fields).join(
-        log.select(entity.key).distinct(), entity.key, "left_semi"
-    )
+    rewritten = matching(stored.select(*entity.fields), log, [entity.key])
     # Stored rows have no stamp, so they sort before their versions.
     versions = ordered.running(
         union_all([log.distinct(), rewritten]),
@@ -114,7 +112,7 @@ def names_at_arrival(user_log: DataFrame, reply_log: DataFrame) -> DataFrame:
         .groupBy("user_id", "known_at")
         .agg(F.max("profile").alias("profile"))
     )
-    replies = earliest_rows(reply_log, ["id"]).select("id", "user_id", F.col("seq").alias("known_at"))
+    replies = earliest_rows(reply_log, ["id"]).selectExpr("id", "user_id", "seq AS known_at")
     # Nulls sort first: the leading row has no arrival, and a profile has no reply id.
     merged = ordered.running(
         union_all([profiles, replies]),

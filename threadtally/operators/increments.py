@@ -20,7 +20,7 @@ CELL = ["month", "username"]
 
 def name_versions(users: DataFrame) -> DataFrame:
     """``(actor_id, username)`` with the arrival stamp."""
-    return users.select(F.col("id").alias("actor_id"), F.col("display_name").alias("username"), *ARRIVAL)
+    return users.selectExpr("id AS actor_id", "display_name AS username", *ARRIVAL)
 
 
 def count_changes(
@@ -70,7 +70,7 @@ def changes_from_writes(stored: Tables, writes: Tables) -> DataFrame:
 
 
 def changed_cells(counts: DataFrame, changes: DataFrame) -> DataFrame:
-    """``(month, username, old_count, new_count)`` of the changed cells, 0 where a cell is absent."""
+    """``(month, username, old_count, new_count)`` of the changed cells. An absent cell is 0."""
     old_count = or_zero("count")
     return changes.join(counts, CELL, "left").select(
         *CELL, old_count.alias("old_count"), (old_count + F.col("change")).alias("new_count")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtally.operators.frames import union_all
+from threadtally.operators.frames import matching, union_all
 from threadtally.schemas import ENTITIES, Entity, Tables
 
 
@@ -26,21 +26,33 @@ def list_rows(tables: Tables, *extra: str) -> DataFrame:
     return union_all(map(listed, ENTITIES, tables))
 
 
-def compare_tables(old: Tables, new: Tables) -> Tables:
-    """Add ``was_stored`` and ``change`` (inserted, updated or unchanged) to the new rows."""
+def compare_written(stored: Tables, written: Tables) -> Tables:
+    """Add ``was_stored`` and ``change`` (inserted, updated or unchanged) to the written rows."""
 
     def compared(entity: Entity, old_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
         declared = F.struct(*entity.fields)
-        before = old_rows.select(entity.key, declared.alias("_before"))
+        replaced = matching(old_rows, new_rows, [entity.key]).select(
+            entity.key, F.lit(True).alias("was_stored"), declared.alias("old_row")
+        )
         change = (
-            F.when(F.col("_before").isNull(), "inserted")
-            .when(F.col("_before") == declared, "unchanged")
+            F.when(F.col("was_stored").isNull(), "inserted")
+            .when(F.col("old_row") == declared, "unchanged")
             .otherwise("updated")
         )
         return (
-            new_rows.join(before, entity.key, "left")
-            .withColumns({"was_stored": F.col("_before").isNotNull(), "change": change})
-            .drop("_before")
+            new_rows.join(replaced, entity.key, "left")
+            .withColumns({"change": change, "was_stored": F.col("was_stored").isNotNull()})
+            .drop("old_row")
         )
 
-    return Tables(*map(compared, ENTITIES, old, new))
+    return Tables(*map(compared, ENTITIES, stored, written))
+
+
+def mark_changes(tables: Tables, compared: Tables) -> Tables:
+    """Add the ``change`` of ``compare_written`` to whole tables. Other rows are unchanged."""
+
+    def marked(entity: Entity, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        joined = rows.join(changes.select(entity.key, "change"), entity.key, "left")
+        return joined.fillna("unchanged", "change")
+
+    return Tables(*map(marked, ENTITIES, tables, compared))

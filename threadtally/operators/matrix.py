@@ -14,10 +14,12 @@ from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from threadtally.functions.numbers import or_zero, sum_where
-from threadtally.operators.report import fill_months, on_calendar
+from threadtally.functions.numbers import sum_where
+from threadtally.functions.values import nested_literal
+from threadtally.operators.frames import one_row
+from threadtally.operators.report import dense_series, label_months, number_months, on_calendar
 from threadtally.sources.scratch import materialize
 
 # A schema lives on the driver and a row in one task, so a table cannot be of any width.
@@ -53,23 +55,20 @@ def full_matrix(
     Raises ``ValueError`` rather than leave a name out if there are more than ``max_columns``.
     ``report.fill_months`` holds the same cells for any number of names.
     """
-    counts = materialize(counts)
-    names = sorted(row.username for row in counts.select("username").distinct().take(max_columns + 1))
+    cells = materialize(number_months(counts))
+    names = sorted(name for (name,) in cells.select("username").distinct().take(max_columns + 1))
     if len(names) > max_columns:
-        raise ValueError(f"more than {max_columns} names: list those wanted, or use the long report")
-    cells = F.sort_array(F.collect_list(F.struct("username", "count")))["count"]
-    rows = fill_months(counts, as_of).groupBy("month").agg(cells.alias("cells")).orderBy("month")
-    return _spread(rows, names)
+        raise ValueError(f"more than {max_columns} names: list some, or use the long report")
+    in_name_order = F.sort_array(F.collect_list(F.struct("username", "count")))["count"]
+    rows = dense_series(cells, as_of).groupBy("month_no").agg(in_name_order.alias("counts"))
+    return _spread(label_months(rows.orderBy("month_no")), names)
 
 
 def legend(matrix: DataFrame) -> DataFrame:
     """Which name each column of a matrix stands for."""
-    named = [field for field in matrix.schema if "username" in field.metadata]
-    entries = F.map_from_arrays(
-        F.lit([field.name for field in named]).cast("array<string>"),
-        F.lit([field.metadata["username"] for field in named]).cast("array<string>"),
-    )
-    return matrix.sparkSession.range(0, 1, 1, 1).select(F.explode(entries).alias("column", "username"))
+    names = {f.name: f.metadata["username"] for f in matrix.schema if "username" in f.metadata}
+    entries = F.explode(nested_literal(names, "map<string, string>"))
+    return one_row(matrix.sparkSession).select(entries.alias("column", "username"))
 
 
 def column_labels(names: Sequence[str]) -> list[str]:
@@ -86,7 +85,15 @@ def column_labels(names: Sequence[str]) -> list[str]:
 
 
 def _spread(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn the array ``cells`` into one column per name."""
+    """Turn the array ``counts`` into one column per name.
+
+    Going through JSON takes a single expression. One per column is slow to plan and compile.
+    """
     labels = column_labels(names)
-    wide = rows.selectExpr("month", *(f"cells[{i}] AS `{label}`" for i, label in enumerate(labels)))
-    return wide
+    columns = [
+        StructField(label, LongType(), metadata={"username": name})
+        for label, name in zip(labels, names)
+    ]
+    labelled = F.map_from_arrays(nested_literal(labels, "array<string>"), "counts")
+    wide = F.from_json(F.to_json(F.array(labelled)), ArrayType(StructType(columns)))
+    return rows.select("month", F.inline(wide)) if names else rows.select("month")

@@ -1,7 +1,7 @@
 """Whether a new post will get an answer from someone else in time.
 
-A post is described by how well earlier posts with the same owner, qualifier and so on were answered.
-Each rate is taken as of the post's own month, so no training example sees its own outcome.
+A post is described by how often earlier posts with the same owner, qualifier and so on got an
+answer. Each rate is taken as of the post's own month, so no training example sees its own outcome.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtally.functions.numbers import or_zero
+from threadtally.functions.numbers import or_zero, sum_where
 from threadtally.functions.times import (
     MICROS_PER_SECOND,
     SECONDS_PER_DAY,
@@ -40,7 +40,7 @@ def predict_answers(
     is_new = F.col("posted") >= instant_literal(cutoff)
     is_decided = F.col("posted") < instant_literal(cutoff - timedelta(seconds=within))
     in_time = F.unix_micros("answered_at") - F.unix_micros("posted") <= within * MICROS_PER_SECOND
-    traits = F.array(*(F.concat_ws("=", F.lit(name), F.col(name).cast("string")) for name in TRAITS))
+    traits = F.array(*(F.xxhash64(F.lit(name), name) for name in TRAITS))
     described = materialize(
         with_first_answer(posts, replies)
         .where(is_new | is_decided)
@@ -50,23 +50,28 @@ def predict_answers(
             F.when(is_new, _AFTER_ALL_MONTHS).otherwise(month_number("posted")).alias("period"),
             F.posexplode(traits).alias("trait_no", "trait"),
         )
-        .withColumn("trait_period", F.concat_ws(" ", "period", "trait"))
+        .withColumn("trait_period", F.xxhash64("trait", "period"))
+    )
+    records = _track_records(described)
+    per_trait = (
+        sum_where(F.col("trait_no") == number, "log_odds").alias(name)
+        for number, name in enumerate(TRAITS)
     )
     examples = materialize(
-        join_lookup(described, _track_records(described), "trait_period", "post_id")
+        join_lookup(described, records, "trait_period", spread_by="post_id")
         .groupBy("post_id", "answered", "period")
-        .pivot("trait_no", list(range(len(TRAITS))))
-        .max("log_odds")
+        .agg(*per_trait)
     )
     is_scored = F.col("period") == _AFTER_ALL_MONTHS
-    features = [F.col(str(number)) for number in range(len(TRAITS))]
+    features = [F.col(name) for name in TRAITS]
     p_answered = fit_probability(examples.where(~is_scored), F.col("answered"), features)
     return examples.where(is_scored).select("post_id", "answered", p_answered.alias("p_answered"))
 
 
 def _track_records(described: DataFrame) -> DataFrame:
     """For each trait and period: the log odds of an answer among that trait's earlier posts."""
-    earlier = Window.partitionBy("trait").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("trait").orderBy("period")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     hits, misses = (or_zero(F.sum(name).over(earlier)) + PRIOR_POSTS for name in ("hits", "misses"))
     return (
         described.groupBy("trait", "period", "trait_period")

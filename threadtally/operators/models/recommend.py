@@ -19,7 +19,7 @@ from threadtally.functions.times import instant_literal
 from threadtally.operators import ordered
 from threadtally.operators.frames import union_all
 from threadtally.operators.graph.edges import reply_graph
-from threadtally.operators.skew import SaltedRows, hot_keys, join_lookup
+from threadtally.operators.skew import hot_keys, join_lookup
 from threadtally.sources.scratch import materialize
 
 FAVOURITES = 20
@@ -31,13 +31,15 @@ def recommend_authors(
     posts: DataFrame, replies: DataFrame, cutoff: datetime, per_user: int = 10
 ) -> DataFrame:
     """``(user_id, rank, owner_id)`` for everyone who replied to someone else before ``cutoff``."""
-    history = materialize(reply_graph(posts, replies.where(F.col("posted") < instant_literal(cutoff))))
+    earlier_replies = replies.where(F.col("posted") < instant_literal(cutoff))
+    history = materialize(reply_graph(posts, earlier_replies))
     audiences = history.groupBy(F.col("dst").alias("owner_id")).agg(F.count("*").alias("audience"))
     authors = ordered.numbered(audiences, [], [F.desc("audience"), "owner_id"], "popularity")
 
     answered = history.select(F.col("src").alias("user_id"), F.col("dst").alias("owner_id"))
+    contacts = materialize(_contacts(history, audiences))
     candidates = (
-        union_all([_vouched_for(history, audiences), _most_popular(answered, authors, per_user)])
+        union_all([_vouched_for(contacts, audiences), _most_popular(answered, authors, per_user)])
         .where(F.col("user_id") != F.col("owner_id"))
         .groupBy("user_id", "owner_id")
         .agg(F.sum("score").alias("score"), F.min("popularity").alias("popularity"))
@@ -47,24 +49,29 @@ def recommend_authors(
     return _best(candidates, "user_id", best_first, per_user).select("user_id", "rank", "owner_id")
 
 
-def _vouched_for(history: DataFrame, audiences: DataFrame) -> DataFrame:
-    """``(user_id, owner_id, score)`` for each contact of a user and each author they vouch for."""
-    tie = F.log1p("weight").cast("decimal(8, 6)").alias("tie")
-    ties = history.select(F.col("src").alias("user_id"), F.col("dst").alias("contact"), tie).union(
-        history.select("dst", "src", tie)
+def _contacts(history: DataFrame, audiences: DataFrame) -> DataFrame:
+    """Each user's contacts in either direction, with the contact's share of the user's ties."""
+    tie = F.log1p("weight").cast("decimal(8, 6)")
+    ties = (
+        history.select("src", "dst", tie, F.lit(True))
+        .union(history.select("dst", "src", tie, F.lit(False)))
+        .toDF("user_id", "contact", "tie", "sent")
     )
-    hubs = hot_keys(ties, "user_id")
-    circles = ties.groupBy("user_id").agg(F.sum("tie").alias("all_ties"))
-    ties = SaltedRows.of(ties, "user_id", "contact", hubs).join(circles)
-    ties = SaltedRows.of(ties, "contact", "user_id", hubs).join(
-        audiences.withColumnRenamed("owner_id", "contact"), "left"
+    circles = ties.groupBy("user_id").agg(
+        F.sum("tie").alias("all_ties"), F.bool_or("sent").alias("is_replier")
     )
-    contacts = materialize(
-        ties.groupBy("user_id", "contact", "audience").agg(
-            (F.sum("tie").cast("double") / F.max("all_ties")).alias("closeness")
-        )
+    hubs = hot_keys(ties, "user_id")
+    ties = join_lookup(ties, circles, "user_id", spread_by="contact", salts=hubs)
+    reach = audiences.withColumnRenamed("owner_id", "contact")
+    return (
+        join_lookup(ties, reach, "contact", spread_by="user_id", how="left", salts=hubs)
+        .groupBy("user_id", "is_replier", "contact", "audience")
+        .agg((F.sum("tie").cast("double") / F.max("all_ties")).alias("closeness"))
     )
 
+
+def _vouched_for(contacts: DataFrame, audiences: DataFrame) -> DataFrame:
+    """``(user_id, owner_id, score)`` for each author that a replier's contact vouches for."""
     liked = contacts.dropna(subset="audience").select(
         F.col("user_id").alias("contact"),
         F.col("contact").alias("owner_id"),
@@ -80,15 +87,14 @@ def _vouched_for(history: DataFrame, audiences: DataFrame) -> DataFrame:
     # Scores are summed as whole numbers, so that near ties fall the same way in every run.
     score = F.ceil(F.col("closeness") * F.col("liking") * 1e12)
     return (
-        SaltedRows.of(contacts, "contact", "user_id", hubs)
-        .join(lists)
+        join_lookup(contacts.where("is_replier"), lists, "contact", spread_by="user_id")
         .select("user_id", "closeness", F.inline("vouched"))
         .select("user_id", "owner_id", score.alias("score"))
     )
 
 
 def _most_popular(answered: DataFrame, authors: DataFrame, per_user: int) -> DataFrame:
-    """For each user, enough top authors that ``per_user`` remain without the answered and themself."""
+    """For each user, enough top authors to leave ``per_user`` that they may be offered."""
     depths = answered.groupBy("user_id").agg((F.count("*") + per_user + 1).alias("depth"))
     block_end = F.least(F.col("block") + _RANKS_PER_ROW - 1, "depth")
     wanted = materialize(
@@ -96,7 +102,7 @@ def _most_popular(answered: DataFrame, authors: DataFrame, per_user: int) -> Dat
         .repartition("user_id", "block")
         .select("user_id", F.explode(F.sequence("block", block_end)).alias("popularity"))
     )
-    return join_lookup(wanted, authors.drop("audience"), "popularity", "user_id")
+    return join_lookup(wanted, authors.drop("audience"), "popularity", spread_by="user_id")
 
 
 def _best(rows: DataFrame, key: str, order: list[Column], limit: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """Groups of users who write at similar times of day, by k-means on their hourly shares.
 
 Spark's own k-means draws its start from the rows as they happen to be partitioned. This one starts
-from the data's most distinct rhythms and sums whole numbers, so the groups depend on the rows alone.
+from the mean rhythm of each peak hour and sums whole numbers, so it depends on the rows alone.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import or_zero, quotient
 from threadtally.functions.times import utc_hour
+from threadtally.functions.values import nested_literal
 from threadtally.sources.scratch import materialize
 
 HOURS = 24
@@ -39,9 +40,10 @@ def cluster_rhythms(activity: DataFrame, groups: int = 4, min_activities: int =
 def hourly_profiles(activity: DataFrame, min_activities: int) -> DataFrame:
     """Each actor's ``shares`` of the 24 UTC hours, and the earliest of their busiest hours."""
     by_hour = F.map_from_entries(F.collect_list(F.struct("hour", "count")))
-    counts = F.transform(F.lit(list(range(HOURS))), lambda hour: or_zero(F.col("by_hour")[hour]))
+    hours = F.sequence(F.lit(0), F.lit(HOURS - 1))
+    counts = F.transform(hours, lambda hour: or_zero(F.col("by_hour")[hour]))
     shares = F.transform("counts", lambda count: quotient(count * _WHOLE, F.col("n_activities")))
-    peak = F.array_position("counts", F.array_max("counts")) - 1
+    peak = (F.array_position("counts", F.array_max("counts")) - 1).cast("int")
     return (
         activity.groupBy("actor_id", utc_hour("posted").alias("hour"))
         .count()
@@ -49,7 +51,7 @@ def hourly_profiles(activity: DataFrame, min_activities: int) -> DataFrame:
         .agg(F.sum("count").alias("n_activities"), by_hour.alias("by_hour"))
         .where(F.col("n_activities") >= min_activities)
         .withColumn("counts", counts)
-        .select("actor_id", "n_activities", peak.cast("int").alias("peak_hour"), shares.alias("shares"))
+        .select("actor_id", "n_activities", peak.alias("peak_hour"), shares.alias("shares"))
     )
 
 
@@ -80,13 +82,13 @@ def _nearest(centres: np.ndarray) -> Column:
     if len(centres) <= 1:
         return F.lit(0)
 
-    def distance(centre: Column) -> Column:
+    def ranking(centre: Column, number: Column) -> Column:
         gaps = F.zip_with("shares", centre, lambda share, mean: share - mean)
-        return F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: total + gap * gap)
+        distance = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: total + gap * gap)
+        return F.struct(distance, number.alias("number"))
 
-    table = F.from_json(F.lit(str(centres.round().astype(int).tolist())), "array<array<bigint>>")
-    ranked = F.transform(table, lambda centre, number: F.struct(distance(centre), number.alias("number")))
-    return F.array_min(ranked).number
+    table = nested_literal(centres.round().astype(int).tolist(), "array<array<bigint>>")
+    return F.array_min(F.transform(table, ranking)).number
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

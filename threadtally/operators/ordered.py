@@ -30,7 +30,8 @@ class Slices(NamedTuple):
     def cut(cls, rows: DataFrame, order: Sequence[Column | str]) -> Slices:
         """There is at most one slice per shuffle partition. Equal rows share a slice."""
         # The ranges come from a sample. Writing them down makes all readers agree on them.
-        fixed = materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+        ranges = rows.repartitionByRange(*order)
+        fixed = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
         return cls(fixed, max(len(fixed.inputFiles()), 1))
 
     def one_per_task(self) -> DataFrame:

@@ -27,7 +27,7 @@ CHART_SERIES = 20
 
 def number_months(rows: DataFrame) -> DataFrame:
     """Replace the ``month`` label by ``month_no``."""
-    return rows.withColumn("month", parse_month_label("month")).withColumnRenamed("month", "month_no")
+    return rows.withColumn("month_no", parse_month_label("month")).drop("month")
 
 
 def label_months(rows: DataFrame) -> DataFrame:
@@ -67,7 +67,9 @@ def monthly_totals(by_type: DataFrame, as_of: date | None = None) -> DataFrame:
     return on_calendar(totals, as_of)
 
 
-def dense_series(cells: DataFrame, by: Sequence[str], as_of: date | None) -> DataFrame:
+def dense_series(
+    cells: DataFrame, as_of: date | None, by: Sequence[str] = ("username",)
+) -> DataFrame:
     """Fill each series of numbered cells over the common calendar. ``cells`` is read twice."""
     first = cells.agg(F.min("month_no")).scalar()
     return fill_gaps(cells, "month_no", by, first, month_of(as_of))
@@ -75,7 +77,7 @@ def dense_series(cells: DataFrame, by: Sequence[str], as_of: date | None) -> Dat
 
 def fill_months(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row per calendar month and name, with a count of 0 where the name was idle."""
-    return label_months(dense_series(materialize(number_months(counts)), ["username"], as_of))
+    return label_months(dense_series(materialize(number_months(counts)), as_of))
 
 
 def stack_activity(counts: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -86,7 +88,7 @@ def stack_activity(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     of the height that the earlier slices reach.
     """
     slices = Slices.cut(number_months(counts), ["username"])
-    cells = dense_series(slices.one_per_task(), [SLICE, "username"], as_of)
+    cells = dense_series(slices.one_per_task(), as_of, by=[SLICE, "username"])
 
     bar = Window.partitionBy("month_no")
     earlier_slices = bar.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -161,4 +163,5 @@ def top_series(
         .agg(F.sum("count").alias("count"))
     )
     first = cells.agg(F.min("month_no")).scalar()
-    return label_months(fill_gaps(series, "month_no", ["series", "username"], first, month_of(as_of)))
+    filled = fill_gaps(series, "month_no", ["series", "username"], first, month_of(as_of))
+    return label_months(filled)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threadtally.functions.bodies import ALL_FIELDS, is_json_string, read_body
 from threadtally.functions.records import record_fault, typed_record
 from threadtally.functions.times import cursor_text, parse_time_text
-from threadtally.operators.frames import union_all, with_computed_once
+from threadtally.operators.frames import select_once, union_all
 from threadtally.schemas import (
     ARRIVAL,
     ENTITIES,
@@ -37,7 +37,8 @@ def without_copies(landed: DataFrame) -> DataFrame:
 
 def read_bodies(landed: DataFrame, feed: Feed, record_type: str = ALL_FIELDS) -> DataFrame:
     """Replace the text of each ``body`` by its records and profiles, or by null if it is bad."""
-    return with_computed_once(landed, "body", read_body(F.col("body"), feed, record_type))
+    body = read_body(F.col("body"), feed, record_type).alias("body")
+    return select_once(landed, *(name for name in landed.columns if name != "body"), body)
 
 
 def raw_records(landed: DataFrame, feed: Feed) -> DataFrame:
@@ -69,19 +70,15 @@ def conform_records(raw: DataFrame, *entities: Entity) -> DataFrame:
     The result has a ``reason``, which is null for valid records, and one struct per entity that is
     filled in the rows of that type.
     """
-
-    def is_a(entity: Entity) -> Column:
-        return F.col("record_type") == entity.name
-
     record = F.col("record")
-    typed = F.struct(*(F.when(is_a(e), typed_record(record, e)).alias(e.name) for e in entities))
-    reason = F.when(F.col("pos") == WHOLE_RESPONSE, "bad_response")
+    reasons = [F.when(F.col("pos") == WHOLE_RESPONSE, "bad_response")]
     for entity in entities:
-        fault = record_fault(record, F.col("typed")[entity.name], entity)
-        reason = reason.when(is_a(entity), fault)
-    return with_computed_once(raw, "typed", typed).select(
-        "record_type", *ARRIVAL, reason.alias("reason"), "typed.*"
-    )
+        is_of_type = F.col("record_type") == entity.name
+        typed = F.when(is_of_type, typed_record(record, entity))
+        raw = select_once(raw, "*", typed.alias(entity.name))
+        reasons.append(F.when(is_of_type, record_fault(record, F.col(entity.name), entity)))
+    reason = F.coalesce(*reasons).alias("reason")
+    return select_once(raw, "record_type", *ARRIVAL, reason, *(entity.name for entity in entities))
 
 
 def check_responses(responses: Responses) -> DataFrame:
@@ -89,7 +86,9 @@ def check_responses(responses: Responses) -> DataFrame:
 
     Copies of a response are still there, so that no body is shuffled.
     """
-    return conform_records(union_all(map(raw_records, responses, FEEDS)), *ENTITIES)
+    pages = conform_records(raw_records(responses.timeline, TIMELINE_FEED), USER, POST)
+    threads = conform_records(raw_records(responses.reply, REPLY_FEED), REPLY)
+    return union_all([pages, threads])
 
 
 def valid_records(checked: DataFrame, entity: Entity) -> DataFrame:
@@ -136,17 +135,15 @@ def page_summaries(timeline: DataFrame) -> DataFrame:
     """
 
     def position(record: Column, typed: Column) -> Column:
-        is_valid = record_fault(record, typed, POST).isNull()
-        return F.when(is_valid, F.struct(typed.posted.alias("posted"), typed.post_id.alias("post_id")))
-
-    records = F.col("body.records")
-    typed = F.transform(records, lambda record: typed_record(record, POST))
-    pages = read_bodies(timeline, TIMELINE_FEED)
-    return with_computed_once(pages, "positions", F.zip_with(records, typed, position)).select(
-        "seq",
-        "account_id",
-        "page_offset",
-        F.array_size(records).alias("n_records"),
+        place = F.struct(*(typed[name].alias(name) for name in ("posted", "post_id")))
+        return F.when(record_fault(record, typed, POST).isNull(), place)
+
+    request = ["seq", "account_id", "page_offset"]
+    typed = F.transform("body.records", lambda record: typed_record(record, POST))
+    positions = F.zip_with("body.records", typed, position).alias("positions")
+    return select_once(read_bodies(timeline, TIMELINE_FEED), *request, positions).select(
+        *request,
+        F.array_size("positions").alias("n_records"),
         F.array_size(F.array_compact("positions")).cast("bigint").alias("n_posts"),
         F.array_min("positions").alias("oldest"),
     )

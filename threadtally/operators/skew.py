@@ -18,58 +18,79 @@ from pyspark.sql import functions as F
 
 from threadtally.sources.scratch import cached
 
+# No key of a table this small can hold up a task, so it is not worth a job to look for one.
+SMALL_TABLE_BYTES = 4 * 2**20
 SAMPLE_FRACTION = 0.01
-# A key seen fewer times than this in the sample is too small to hold up a task.
+# Nor can a key that the sample holds no more often than this.
 MIN_SIGHTINGS = 50
+# Salts land on tasks at random. Several per task's share even out the collisions.
+SALTS_PER_SHARE = 4
 
 _SALT = "_salt"
 
+Salts = Mapping[object, int]
 
-def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys that exceed one shuffle partition's share, and how many shares each needs.
 
-    Both the number of keys and the sum of their extra shares are below the number of shuffle
-    partitions. ``rows`` is read once more for this, so it should be a stored or kept table.
+def hot_keys(rows: DataFrame, key: str) -> Salts:
+    """The keys, null included, above one shuffle partition's share, and their numbers of salts.
+
+    Both are bounded by the number of shuffle partitions. The key column of ``rows`` is read once
+    more for this, so they should be a stored or kept table.
     """
-    keys = rows.select(key).dropna()
-    if keys.rdd.getNumPartitions() <= 1:
+    if _estimated_bytes(rows) <= SMALL_TABLE_BYTES:
         return {}
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = keys.sample(SAMPLE_FRACTION, seed=0).rollup(key).count()
-    largest = dict(counts.orderBy(F.desc("count")).limit(partitions + 1).collect())
-    fair_share = largest.pop(None, 0) / partitions
+    sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.rollup(key).agg(F.count("*").alias("sightings"), F.grouping(key))
+    largest = counts.orderBy(F.desc("sightings")).take(partitions + 1)
+    fair_share = sum(sightings for _, sightings, is_total in largest if is_total) / partitions
     return {
-        value: math.ceil(count / fair_share)
-        for value, count in largest.items()
-        if count > max(fair_share, MIN_SIGHTINGS)
+        value: math.ceil(SALTS_PER_SHARE * sightings / fair_share)
+        for value, sightings, is_total in largest
+        if not is_total and sightings > max(fair_share, MIN_SIGHTINGS)
     }
 
 
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    *,
+    spread_by: str,
+    how: str = "inner",
+    salts: Salts | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per ``key``, without any key filling one task.
+
+    ``spread_by`` is a column that differs between the rows of a key. If ``rows`` are costly to
+    compute, pass the ``hot_keys`` of the table they come from as ``salts``.
+    """
+    return SaltedRows.of(rows, key, spread_by=spread_by, salts=salts).join(lookup, how)
+
+
 @dataclass(frozen=True)
 class SaltedRows:
     """The many side of a join, prepared once for any number of lookups."""
 
     rows: DataFrame
     key: str
-    shares: Mapping[object, int]
+    salts: Salts
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: str, spread_by: str, shares: Mapping[object, int] | None = None
+        cls, rows: DataFrame, key: str, *, spread_by: str, salts: Salts | None = None
     ) -> SaltedRows:
-        """``spread_by`` is a column that differs between the rows of a key.
-
-        The salt is its hash, so a task that is run again sends every row the same way.
-        """
-        salted = cls(rows, key, hot_keys(rows, key) if shares is None else shares)
-        if not salted.shares:
-            return salted
-        return replace(salted, rows=rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salted._ways())))
+        """The salt is a hash of the row, so a task that is run again sends it the same way."""
+        salts = hot_keys(rows, key) if salts is None else salts
+        if salts:
+            rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), _n_salts(key, salts)))
+        return cls(rows, key, salts)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with a table that has one row per key."""
-        if self.shares:
-            lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
+        if self.salts:
+            every_salt = F.sequence(F.lit(0), _n_salts(self.key, self.salts) - 1)
+            lookup = lookup.withColumn(_SALT, F.explode(every_salt))
         return self.rows.join(lookup, self._join_columns(), how).drop(_SALT)
 
     @contextmanager
@@ -82,16 +103,19 @@ class SaltedRows:
             yield replace(self, rows=placed)
 
     def _join_columns(self) -> list[str]:
-        return [self.key, _SALT] if self.shares else [self.key]
+        return [self.key, _SALT] if self.salts else [self.key]
 
-    def _ways(self) -> Column:
-        keys, shares = list(self.shares), list(self.shares.values())
-        share = F.map_from_arrays(F.lit(keys), F.lit(shares))[F.col(self.key)]
-        return F.when(F.col(self.key).isin(keys), share).otherwise(1)
 
+def _n_salts(key: str, salts: Salts) -> Column:
+    """Over how many salts a row's key is spread."""
+    value = F.col(key)
+    number = F.when(value.isNull(), salts.get(None, 1))
+    if hot := [known for known in salts if known is not None]:
+        table = F.map_from_arrays(F.lit(hot), F.lit([salts[known] for known in hot]))
+        number = number.when(value.isin(hot), table[value])
+    return number.otherwise(1)
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a table with one row per ``key``, without any key filling one task."""
-    return SaltedRows.of(rows, key, spread_by).join(lookup, how)
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects, which costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -81,14 +81,16 @@ def with_first_answer(posts: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def first_reply_delays(posts: DataFrame, replies: DataFrame) -> DataFrame:
-    """Per month of posting: how many posts were answered, and the exact median and 90th percentile."""
+    """Per month of posting: the answered posts, and their exact median and 90% waiting times."""
     histogram = (
         with_first_answer(posts, replies)
         .withColumn("delay", seconds_between("posted", "answered_at"))
         .groupBy(month_number("posted").alias("month_no"), "delay")
         .agg(F.count("*").alias("posts"), F.count("delay").alias("answered"))
     )
-    cumulative = ordered.running(histogram, ["month_no"], ["delay"], within=ordered.total("answered"))
+    cumulative = ordered.running(
+        histogram, ["month_no"], ["delay"], within=ordered.total("answered")
+    )
     months = cumulative.groupBy("month_no").agg(
         F.sum("posts").alias("n_posts"), F.sum("answered").alias("n_answered")
     )
@@ -107,8 +109,8 @@ def first_reply_delays(posts: DataFrame, replies: DataFrame) -> DataFrame:
 def sample_threads(tables: Tables, fraction: float = 0.1, seed: int = 0) -> Tables:
     """A part of the archive as whole threads, with the stored authors of their posts and replies.
 
-    A thread's fate depends only on its ``post_id`` and the seed, so it stays the same as the archive
-    grows. Replies are put to the same test before they are matched with their posts.
+    A thread's fate depends only on its ``post_id`` and the seed, so it stays the same as the
+    archive grows. Replies are put to the same test before they are matched with their posts.
     """
     chosen = F.pmod(F.xxhash64(F.lit(seed), "post_id"), _DRAWS) < fraction * _DRAWS
     posts = tables.posts.where(chosen)
@@ -120,7 +122,7 @@ def sample_threads(tables: Tables, fraction: float = 0.1, seed: int = 0) -> Tabl
 def thread_listing(tables: Tables) -> DataFrame:
     """Every post with its owner's name, null if unknown, and its number of replies."""
     names = author_names(tables.users).withColumnRenamed("actor_id", "owner_id")
-    posts = join_lookup(tables.posts, names, "owner_id", "post_id", "left")
+    posts = join_lookup(tables.posts, names, "owner_id", spread_by="post_id", how="left")
     return posts.join(tables.replies.groupBy("post_id").count(), "post_id", "left").select(
         "post_id", "owner_id", "username", or_zero("count").alias("n_replies")
     )

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from threadtally.functions.numbers import quotient
 from threadtally.functions.times import cursor_text, instant_literal
 from threadtally.operators import ordered
-from threadtally.operators.frames import union_all
-from threadtally.operators.skew import join_lookup
+from threadtally.operators.frames import matching, union_all
+from threadtally.operators.skew import hot_keys, join_lookup
 from threadtally.operators.versions import latest_rows
 from threadtally.schemas import ENTITIES, Tables
 from threadtally.sources.scratch import materialize
@@ -130,7 +130,8 @@ def page_cursors(posts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
 def replies_for_posts(replies: DataFrame, posts: DataFrame) -> DataFrame:
     """The replies to any of the given posts."""
-    matched = join_lookup(replies, posts.select("post_id"), "post_id", "id", "left_semi")
+    post_ids = posts.select("post_id")
+    matched = join_lookup(replies, post_ids, "post_id", spread_by="id", how="left_semi")
     return matched.select(*replies.columns)
 
 
@@ -141,8 +142,18 @@ def backfill(records: Tables, cursor: Cursor | None) -> Tables:
     them, and the profiles of every page that carried one of those posts.
     """
     posts = materialize(posts_before(latest_rows(records.posts, ["post_id"]), cursor))
-    deliveries = records.posts.select("post_id", "seq")
-    pages = join_lookup(deliveries, posts.select("post_id"), "post_id", "seq", "left_semi")
-    users = records.users.distinct().join(pages.select("seq").distinct(), "seq", "left_semi")
-    replies = replies_for_posts(records.replies, posts)
+
+    def under_taken_posts(rows: DataFrame, by: str) -> DataFrame:
+        """The latest of ``rows`` per post and value of ``by``, for the posts that are taken."""
+        return join_lookup(
+            latest_rows(rows, ["post_id", by]),
+            posts.select("post_id"),
+            "post_id",
+            spread_by=by,
+            how="left_semi",
+            salts=hot_keys(rows, "post_id"),
+        )
+
+    users = matching(records.users.distinct(), under_taken_posts(records.posts, "seq"), ["seq"])
+    replies = under_taken_posts(records.replies, "id")
     return Tables(latest_rows(users, ["id"]), posts, latest_rows(replies, ["id"]))

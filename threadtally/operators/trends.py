@@ -50,7 +50,7 @@ def activity_trend(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     year_total = F.col("running_total") - F.lag("running_total", YEAR, 0).over(series)
     year_length = F.least(F.row_number().over(series), F.lit(YEAR))
     return label_months(
-        dense_series(materialize(number_months(counts)), ["username"], as_of)
+        dense_series(materialize(number_months(counts)), as_of)
         .withColumn("running_total", F.sum("count").over(so_far))
         .select(
             "month_no",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtally.functions.times import parse_epoch_text
+from threadtally.operators.frames import matching
 from threadtally.schemas import ARRIVAL
 
 
@@ -31,7 +32,7 @@ def earliest_rows(versions: DataFrame, key: Sequence[str]) -> DataFrame:
 def newer_rows(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL
 ) -> DataFrame:
-    """Those ``rows``, one per key, that are greater by ``order`` than all stored rows of the key."""
+    """Those ``rows``, one per key, that are greater by ``order`` than their stored versions."""
     stamp = F.struct(*order)
     passed = stored.dropna(subset=order[0]).select(
         *(F.col(name).alias(f"_stored_{name}") for name in key), stamp.alias("_stored_stamp")
@@ -54,7 +55,7 @@ def signed_changes(current: DataFrame, versions: DataFrame, key: Sequence[str])
     return (
         latest_rows(versions, key)
         .select(*key, row.alias("new"))
-        .join(current.select(*key, row.alias("old")), list(key), "left")
+        .join(matching(current, versions, key).select(*key, row.alias("old")), list(key), "left")
         .where(new_stamp > old_stamp)
         .select(*key, F.explode(sides).alias("weight", "row"))
         .where(F.col("row").isNotNull())

@@ -1,4 +1,4 @@
-"""Queries over landed responses: reading them, auditing them and collecting them into an archive."""
+"""Queries over landed responses: reading, auditing and collecting them."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from threadtally.jobs.publish import collect_and_report, publish
 from threadtally.operators import fetch_audits, responses
 from threadtally.operators.listing import list_rows
 from threadtally.plans.defaults import YEAR_END_REPORT
-from threadtally.schemas import ARRIVAL, FEEDS, REPLY_FEED, TIMELINE_FEED
+from threadtally.schemas import ARRIVAL, FEEDS, REPLY, REPLY_FEED, TIMELINE_FEED
 from threadtally.sources.archive import Archive
 from threadtally.sources.export import Export
 from threadtally.sources.replay import Replay
@@ -55,6 +55,17 @@ def reply_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(owed, scratch_path(spark, "refetch"))
 
 
+def page_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline pages whose latest request failed, and which have to be asked for again."""
+    return fetch_audits.unanswered_pages(Export(spark, data_dir).feed(TIMELINE_FEED))
+
+
+def vanished_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored replies that are missing from the latest fetch of their thread."""
+    export = Export(spark, data_dir)
+    return fetch_audits.vanished_replies(export.table(REPLY), export.feed(REPLY_FEED))
+
+
 def page_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each timeline page was requested from where the previous one ended."""
     return fetch_audits.page_chain(Export(spark, data_dir).feed(TIMELINE_FEED))

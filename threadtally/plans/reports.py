@@ -17,7 +17,7 @@ from threadtally.sources.scratch import scratch_path
 def monthly_activity_report(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """The written report: activity per month and name, idle months filled in, stacked for a chart."""
+    """The written report: activity per month and name, filled in and stacked for a chart."""
     return publish_report(spark, data_dir, scratch_path(spark, "report"), as_of)
 
 

@@ -1,7 +1,8 @@
 -- The filled monthly counts of a freshly collected archive, through December 2024.
 -- uses: collect_archive
 WITH counts AS (
-    SELECT strftime(a.posted AT TIME ZONE 'UTC', '%Y-%m') AS month, u.text AS username, count(*) AS count
+    SELECT strftime(a.posted AT TIME ZONE 'UTC', '%Y-%m') AS month, u.text AS username,
+           count(*) AS count
     FROM collect_archive a JOIN collect_archive u ON u.table_name = 'users' AND u.id = a.actor_id
     WHERE u.text IS NOT NULL
     GROUP BY ALL

@@ -23,8 +23,6 @@ class Archive:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
-        if not self.root.exists():
-            raise FileNotFoundError(f"no archive at {path}")
         pointer = self.root / _BASE_POINTER
         self._base = Location(spark, pointer.read_text()) if pointer.exists() else self.root
         self.rejects = Table(spark, f"{self.root.path}/rejects", REJECT_SCHEMA)
@@ -38,20 +36,22 @@ class Archive:
         root = Location(spark, path)
         if base:
             _point_at(root, Location(spark, base))
-        root.make_folder()
-        archive = cls(spark, path)
-        for table in archive.all_tables():
-            table.create()
-        return archive
+        for entity in ENTITIES:
+            Table(spark, f"{root.path}/{entity.table}").create()
+        return cls(spark, path)
 
     def table(self, entity: Entity) -> KeyedTable:
-        base = self._base / f"{entity.table}.parquet"
+        folder, base = self.root / entity.table, self._base / f"{entity.table}.parquet"
+        # An export that has gone missing must fail the read, not pass for an empty table.
+        has_base = self._base is not self.root or base.exists()
+        if not (has_base or folder.exists()):
+            raise FileNotFoundError(f"no archive with {entity.table} at {self.root.path}")
         return KeyedTable(
             self.spark,
-            f"{self.root.path}/{entity.table}",
+            folder.path,
             entity.stamped_schema,
             key=[entity.key],
-            base=base.path if self._base is not self.root or base.exists() else None,
+            base=base.path if has_base else None,
         )
 
     def all_tables(self) -> list[Table]:

@@ -37,6 +37,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.path}")

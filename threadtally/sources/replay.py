@@ -16,6 +16,8 @@ from threadtally.sources.export import Export
 from threadtally.sources.landing import LOG_FORMAT, RESPONSE_FORMAT
 from threadtally.sources.scratch import Scratch
 
+_EXACT_JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 class Replay:
     """Delivers feeds, and the write logs of entities, to a fresh landing folder in waves.
@@ -58,4 +60,5 @@ class Replay:
         else:
             name, schema, file_format = source.log, source.log_schema, LOG_FORMAT
         rows = self._export.read(name, schema).withColumn("wave", F.floor(F.rand(0) * self._waves))
-        rows.write.save(f"{self._waiting.path}/{name}", file_format, None, "wave", timeZone="UTC")
+        writer = rows.write.partitionBy("wave").options(**_EXACT_JSON_TIMES)
+        writer.save(f"{self._waiting.path}/{name}", file_format)

@@ -10,6 +10,7 @@ writer at a time.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,7 +20,11 @@ from threadtally.operators.versions import latest_rows, newer_rows
 from threadtally.schemas import ARRIVAL
 from threadtally.sources.locations import Location, OwnFolder
 
+COMMITS_BEFORE_COMPACTION = 64
+SHARE_BEFORE_COMPACTION = 0.2
+
 _MARKERS = "_commits"
+_FOLDER_NAME = re.compile(r"\d+-(full|more)-[0-9a-f]{32}")
 
 
 class Commit(NamedTuple):
@@ -56,7 +61,8 @@ class Table:
         (self.root / _MARKERS).make_folder()
 
     def commits(self) -> list[Commit]:
-        return sorted(map(Commit.parse, (self.root / _MARKERS).names()))
+        markers = filter(_FOLDER_NAME.fullmatch, (self.root / _MARKERS).names())
+        return sorted(map(Commit.parse, markers))
 
     def live_commits(self, before: int | None = None) -> list[Commit]:
         """The commits that make up the table, now or just before the given number."""
@@ -74,9 +80,7 @@ class Table:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table's content, now or just before the given number."""
-        commits = self.live_commits(before)
-        rows = self._scan(self._paths(commits))
-        return rows if all(commit.full for commit in commits) else self._resolve(rows)
+        return self.written_rows(before)
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows, and return them as read back."""
@@ -86,24 +90,38 @@ class Table:
         """Make ``rows`` the table's whole content, and return them as read back."""
         return self._commit(rows, number, full=True)
 
-    def compact(self, above: int = 0) -> None:
-        """Rewrite the content as one commit if more than ``above`` appended commits are live."""
+    def compact(self) -> None:
+        """Rewrite the content as one commit, unless nothing has been appended."""
         appended = [commit for commit in self.live_commits() if not commit.full]
-        if len(appended) > above:
+        if appended:
             newest = appended[-1].number
             self.replace(self.read(before=newest + 1), newest)
 
-    def superseded(self) -> list[str]:
-        """Folders that new readers no longer use, including those of writes that never finished.
+    def needs_compaction(self) -> bool:
+        """Whether many commits have been appended, and they make up a good part of the table.
 
-        Delete them only while no job is running on the table.
+        The second condition keeps the cost of compacting in proportion to what was written. A
+        trickle of small batches doesn't cause a large table to be rewritten again and again.
         """
-        needed = {_MARKERS, *(commit.folder for commit in self.live_commits())}
-        return [f"{self.root.path}/{name}" for name in self.root.names() if name not in needed]
+        commits = self.live_commits()
+        n_appended = sum(not commit.full for commit in commits)
+        if n_appended <= COMMITS_BEFORE_COMPACTION:
+            return False
+        sizes = [Location(self.spark, path).size() for path in self._paths(commits)]
+        return sum(sizes[-n_appended:]) >= SHARE_BEFORE_COMPACTION * sum(sizes)
+
+    def superseded(self) -> list[str]:
+        """The markers and folders that new readers no longer use, unfinished writes included.
 
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        """The content that the rows of several commits amount to."""
-        return rows
+        Delete them only while no job is using the table, and not between a failure and its retry.
+        """
+        live = {commit.folder for commit in self.live_commits()}
+        return [
+            f"{parent.path}/{name}"
+            for parent in (self.root / _MARKERS, self.root)
+            for name in filter(_FOLDER_NAME.fullmatch, parent.names())
+            if name not in live
+        ]
 
     def _paths(self, commits: list[Commit]) -> list[str]:
         on_base = self.base and not (commits and commits[0].full)
@@ -120,7 +138,7 @@ class Table:
         for commit in commits:
             if (commit.number, commit.full) == (number, full):
                 return self._scan([self._path(commit)])
-        worth_nothing_if_empty = bool(commits) and number is None and not full
+        skip_if_empty = bool(commits) and number is None and not full
         if number is None:
             number = commits[-1].number + 1 if commits else 0
         if self.schema:
@@ -129,7 +147,7 @@ class Table:
         folder = OwnFolder(self.root, f"{number:010d}-{'full' if full else 'more'}")
         rows.write.parquet(folder.path)
         written = self.spark.read.schema(rows.schema).parquet(folder.path)
-        if worth_nothing_if_empty and written.isEmpty():
+        if skip_if_empty and written.isEmpty():
             folder.remove()
             return self.spark.read.load([], "parquet", rows.schema)
         (self.root / f"{_MARKERS}/{folder.name}").write_text()
@@ -156,12 +174,23 @@ class KeyedTable(Table):
         self.key = list(key)
         self.order = list(order)
 
+    def read(self, before: int | None = None) -> DataFrame:
+        commits = self.live_commits(before)
+        paths = self._paths(commits)
+        if all(commit.full for commit in commits):
+            return self._scan(paths)
+        versions = self._scan([path for path in paths if path != self.base])
+        written = latest_rows(versions, self.key, self.order)
+        if self.base not in paths:
+            return written
+        # Any write replaces a row of the base, so few written keys spare the base a shuffle.
+        keys = versions.select(self.key).distinct()
+        return written.unionByName(self._scan([self.base]).join(keys, self.key, "left_anti"))
+
     def upsert(self, versions: DataFrame) -> DataFrame:
         """Insert or replace rows, and return those written: the ones newer than the stored."""
-        winners = self._resolve(versions)
-        if self.commits():
-            return self.append(newer_rows(winners, self.written_rows(), self.key, self.order))
+        winners = latest_rows(versions, self.key, self.order)
+        if commits := self.live_commits():
+            stored = self._scan([self._path(commit) for commit in commits])
+            return self.append(newer_rows(winners, stored, self.key, self.order))
         return self.append(winners) if self.base else self.replace(winners)
-
-    def _resolve(self, rows: DataFrame) -> DataFrame:
-        return latest_rows(rows, self.key, self.order)

@@ -10,9 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadtally.sources.scratch import cached
 
-# A table that a stream appends to is compacted when it has more live commits than this.
-COMMITS_BEFORE_COMPACTION = 64
-
 
 def start_batches(
     stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, int], object]

@@ -12,7 +12,7 @@ from threadtally.schemas import FEEDS, Responses
 from threadtally.sources.archive import Archive
 from threadtally.sources.landing import FILES_PER_BATCH, Landing
 from threadtally.sources.tables import KeyedTable
-from threadtally.streaming.batches import COMMITS_BEFORE_COMPACTION, start_batches
+from threadtally.streaming.batches import start_batches
 
 
 def ingest_stream(
@@ -32,12 +32,13 @@ def ingest_stream(
 
     def ingest(checked: DataFrame, batch_id: int) -> None:
         store(archive, valid_tables(checked), reject_records(checked), write=_append_latest)
+        for table in archive.all_tables():
+            if table.needs_compaction():
+                table.compact()
 
     checked = check_responses(Responses(*map(landing.feed_stream, FEEDS)))
     return start_batches(checked, checkpoint_dir, ingest)
 
 
 def _append_latest(table: KeyedTable, versions: DataFrame) -> DataFrame:
-    written = table.append(latest_rows(versions, table.key))
-    table.compact(above=COMMITS_BEFORE_COMPACTION)
-    return written
+    return table.append(latest_rows(versions, table.key))

@@ -1,4 +1,4 @@
-"""Watching a running collection: the health of its requests and where each account's walk stands."""
+"""Watching a running collection: the health of its requests and each account's progress."""
 
 from __future__ import annotations
 
@@ -92,7 +92,7 @@ def stream_account_cursors(landing: Landing, output_dir: str) -> StreamingQuery:
         )
         _CURSORS.update(cursors, output_dir, batch_id)
 
-    pages = page_summaries(landing.feed_stream(TIMELINE_FEED).where(F.col("account_id").isNotNull()))
+    pages = page_summaries(landing.feed_stream(TIMELINE_FEED).dropna(subset="account_id"))
     return start_batches(first_sightings(pages, ["seq"]), checkpoint_in(output_dir), advance)
 
 

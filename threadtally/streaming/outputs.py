@@ -1,4 +1,4 @@
-"""The tables that streams keep up to date. Commits are numbered by batch, so a retry is harmless."""
+"""The tables that streams keep up to date. Commits are numbered by batch, so retries are safe."""
 
 from __future__ import annotations
 
@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtally.operators.frames import matching
 from threadtally.operators.versions import latest_rows, signed_changes
 from threadtally.sources.tables import KeyedTable, Table
-from threadtally.streaming.batches import COMMITS_BEFORE_COMPACTION
 
 
 def checkpoint_in(output_dir: str) -> str:
@@ -32,15 +32,15 @@ class LiveTable:
     def touched_by(
         self, rows: DataFrame, output_dir: str, batch_id: int, on: Sequence[str] | None = None
     ) -> DataFrame:
-        """The stored rows, from before this batch, that share their key (or ``on``) with ``rows``."""
-        columns = list(on or self.key)
+        """The rows from before this batch that share their key, or ``on``, with ``rows``."""
         stored = self._table(rows.sparkSession, output_dir).read(before=batch_id).drop("batch_id")
-        return stored.join(rows.select(columns).distinct(), columns, "left_semi")
+        return matching(stored, rows, on or self.key)
 
     def update(self, rows: DataFrame, output_dir: str, batch_id: int) -> None:
         table = self._table(rows.sparkSession, output_dir)
         table.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        table.compact(above=COMMITS_BEFORE_COMPACTION)
+        if table.needs_compaction():
+            table.compact()
 
     def _table(self, spark: SparkSession, output_dir: str) -> KeyedTable:
         schema = f"{self.schema}, batch_id bigint"
@@ -69,13 +69,10 @@ class Ledger:
 
     def book(self, versions: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
         """Record what a batch of versions changes, and return those entries."""
-        spark, key = versions.sparkSession, list(self.key)
-        rivals = self.current(spark, output_dir, batch_id).join(
-            versions.select(key).distinct(), key, "left_semi"
-        )
-        table = self._table(spark, output_dir)
-        changes = table.append(signed_changes(rivals, versions, key), batch_id)
-        if len(table.live_commits()) > COMMITS_BEFORE_COMPACTION:
+        spark = versions.sparkSession
+        table, stored = self._table(spark, output_dir), self.current(spark, output_dir, batch_id)
+        changes = table.append(signed_changes(stored, versions, self.key), batch_id)
+        if table.needs_compaction():
             balance = self.current(spark, output_dir, batch_id + 1).withColumn("weight", F.lit(1))
             table.replace(balance, batch_id)
         return changes

@@ -1,4 +1,4 @@
-"""Following conversations as their writes arrive: new replies, thread sizes and lively stretches."""
+"""Following conversations as their writes arrive: new replies, thread sizes and bursts."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtally.operators.activity import all_activity
-from threadtally.operators.frames import union_all
+from threadtally.operators.frames import matching, union_all
 from threadtally.operators.sessions import MAX_PAUSE_SECONDS, merge_stretches, time_slots
 from threadtally.operators.threads import thread_totals
 from threadtally.operators.versions import latest_rows
@@ -39,10 +39,10 @@ _STRETCHES = LiveTable(
 
 
 def stream_new_replies(landing: Landing, output_dir: str, stored: DataFrame) -> StreamingQuery:
-    """Append each reply that is not among the ``stored`` ones, in the batch that first brings it."""
+    """Append each reply that is not ``stored``, in the batch that first brings it."""
 
     def announce(replies: DataFrame, batch_id: int) -> None:
-        unknown = replies.join(stored.select("id"), "id", "left_anti")
+        unknown = replies.join(matching(stored, replies, ["id"]), "id", "left_anti")
         _announced(landing.spark, output_dir).append(unknown, batch_id)
 
     versions = landing.log_stream(REPLY).select("id", *ARRIVAL, "post_id", "user_id")
@@ -60,7 +60,8 @@ def stream_thread_state(landing: Landing, output_dir: str) -> StreamingQuery:
     """
 
     def recount(versions: DataFrame, batch_id: int) -> None:
-        touched = _MEMBERS.book(versions, output_dir, batch_id).select("post_id").dropna().distinct()
+        changes = _MEMBERS.book(versions, output_dir, batch_id)
+        touched = changes.select("post_id").dropna().distinct()
         entries = _MEMBERS.entries(versions.sparkSession, output_dir, before=batch_id + 1)
         members = entries.groupBy(versions.columns).agg(F.sum("weight").alias("weight"))
         # Spark moves the semi join down to the scan when few threads were touched.
