@@ -10,6 +10,7 @@ import pytest
 from tests.builders import frame, post, reply, rows_of, write_export
 from tests.comparison import assert_same_table, run_sql, sql_rows
 from threadtally.jobs.maintain import COUNTS_SCHEMA
+from threadtally.operators.activity import number_months
 from threadtally.operators.models.forecast import forecast_activity
 from threadtally.plans import predictions
 from threadtally.plans.catalog import sql_text
@@ -69,7 +70,7 @@ def test_the_forecast_beats_repeating_the_last_month(spark, data_dir, has_signal
 
 def test_a_steady_series_is_forecast_at_its_level(spark):
     months = pd.period_range("2019-01", "2024-03", freq="M").astype(str)
-    counts = frame(spark, [(month, "steady", 100) for month in months], COUNTS_SCHEMA)
+    counts = number_months(frame(spark, [(m, "steady", 100) for m in months], COUNTS_SCHEMA))
     forecast = rows_of(forecast_activity(counts, date(2024, 4, 1), horizon=1), "forecast")
     assert forecast == [(pytest.approx(100, abs=1),)]
 

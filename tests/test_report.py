@@ -122,7 +122,8 @@ def test_exactly_three_deviations_are_no_spike(spark, scale):
     # Six months of 6 and six of 0 have a mean of 3 and a deviation of 3.
     rows = [(f"2023-0{n}", name, 6 * scale) for n in range(1, 7) for name in ("tie", "over")]
     rows += [("2024-01", "tie", 12 * scale), ("2024-01", "over", 12 * scale + 1)]
-    spikes = trends.activity_spikes(frame(spark, rows, COUNTS_SCHEMA), AS_OF)
+    counts = activity.number_months(frame(spark, rows, COUNTS_SCHEMA))
+    spikes = trends.activity_spikes(counts, AS_OF)
     assert rows_of(spikes) == [("2024-01", "over", 12 * scale + 1, 3.0 * scale, 3.0 * scale)]
 
 
@@ -146,5 +147,5 @@ def test_updated_counts_equal_a_recount_after_every_step_and_repeat(spark, unrul
             update_counts(stored, writes, str(tmp_path), step)
         merged = zip(ENTITIES, zip(stored, writes))
         stored = Tables(*(latest_rows(union_all(parts), [e.key]) for e, parts in merged))
-        recount = sorted(rows_of(activity.monthly_counts(stored)))
+        recount = sorted(rows_of(activity.label_months(activity.monthly_counts(stored))))
         assert sorted(rows_of(read_published(spark, str(tmp_path)))) == recount

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LINK_START = 'href="http'
 # The host is captured inside a lookahead, so it cannot swallow the start of the next link.
-_LINK = r'href="https?://(?=([A-Za-z0-9.-]+))'
+_LINK = _LINK_START + r"s?://(?=([A-Za-z0-9.-]+))"
 
 
 def linked_hosts(html: Column | str) -> Column:
-    """The hosts of all absolute web links in a text, as written, repeats included."""
-    return F.regexp_extract_all(html, F.lit(_LINK), 1)
+    """The lower-cased hosts of all absolute web links in a text, repeats included.
+
+    Most texts have no link. They give null without being searched by the pattern.
+    """
+    hosts = F.regexp_extract_all(html, F.lit(_LINK), 1)
+    lowered = F.transform(hosts, lambda host: F.translate(host, ascii_uppercase, ascii_lowercase))
+    return F.when(F.contains(html, F.lit(_LINK_START)), lowered)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.operators import increments
-from threadtally.operators.activity import monthly_counts
+from threadtally.operators.activity import label_months, monthly_counts
 from threadtally.operators.frames import union_all
 from threadtally.operators.history import compaction_summary
 from threadtally.operators.threads import sample_threads
@@ -59,7 +59,7 @@ def update_counts(stored: Tables, writes: Tables, counts_dir: str, step: int = 1
     """
     table = Table(stored.users.sparkSession, counts_dir, COUNTS_SCHEMA)
     if not table.commits():
-        table.replace(monthly_counts(stored), step - 1)
+        table.replace(label_months(monthly_counts(stored)), step - 1)
     counts = table.read(before=step)
     changes = increments.changes_from_writes(stored, writes)
     changed = materialize(increments.changed_cells(counts, changes))

@@ -2,6 +2,8 @@
 
 A post belongs to its ``owner_id`` and a reply to its ``user_id``. A reply counts in its own month,
 whether or not its post is stored. Names compare exactly, and users who share one are merged.
+
+Counts carry the integer ``month_no``. ``label_months`` turns it into ``yyyy-MM`` as a last step.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import sum_where
-from threadtally.functions.times import month_label, month_number
+from threadtally.functions.times import month_label, month_number, parse_month_label
 from threadtally.operators.skew import join_lookup
 from threadtally.schemas import POST, REPLY, Entity, Tables
 
@@ -73,8 +75,19 @@ def bucket_months(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month", month_label(month_number("posted")))
 
 
+def label_months(rows: DataFrame) -> DataFrame:
+    """Replace ``month_no`` by a leading ``month`` label."""
+    others = [name for name in rows.columns if name != "month_no"]
+    return rows.select(month_label(F.col("month_no")).alias("month"), *others)
+
+
+def number_months(rows: DataFrame) -> DataFrame:
+    """Undo ``label_months``, for instance to build a report on a stored table of counts."""
+    return rows.withColumn("month_no", parse_month_label("month")).drop("month")
+
+
 def count_by_name(activity: DataFrame, names: DataFrame, *also_by: str) -> DataFrame:
-    """``(month, username, *also_by, count)``. Null months and names are groups like any other.
+    """``(month_no, username, *also_by, count)``. Null months and names are groups like any other.
 
     Activity is counted per actor first, so the join sees one row per month for even the busiest.
     """
@@ -84,7 +97,6 @@ def count_by_name(activity: DataFrame, names: DataFrame, *also_by: str) -> DataF
         .join(names, "actor_id")
         .groupBy("month_no", "username", *also_by)
         .agg(F.sum("count").alias("count"))
-        .select(month_label(F.col("month_no")).alias("month"), "username", *also_by, "count")
     )
 
 
@@ -103,14 +115,14 @@ def activity_by_type(tables: Tables) -> DataFrame:
 
 
 def monthly_counts(tables: Tables) -> DataFrame:
-    """``(month, username, count)`` of all activity with a time and a name: the base of reports."""
+    """``(month_no, username, count)`` of all activity with a time and a name."""
     return count_by_name(dated_activity(tables.posts, tables.replies), named_authors(tables.users))
 
 
 def with_month_share(counts: DataFrame) -> DataFrame:
     """Add each name's ``share`` of its month. The broadcast side has one row per month."""
-    totals = counts.groupBy("month").agg(F.sum("count").alias("month_total"))
-    return counts.join(F.broadcast(totals), "month").select(
+    totals = counts.groupBy("month_no").agg(F.sum("count").alias("month_total"))
+    return counts.join(F.broadcast(totals), "month_no").select(
         *counts.columns, (F.col("count") / F.col("month_total")).alias("share")
     )
 
@@ -118,14 +130,14 @@ def with_month_share(counts: DataFrame) -> DataFrame:
 def local_month_counts(tables: Tables, zone: str) -> DataFrame:
     """Counts per name by the months of a time zone, beside those by UTC months."""
     calendars = F.create_map(F.lit("local"), "local_month_no", F.lit("utc"), "month_no")
-    return (
+    return label_months(
         dated_activity(tables.posts, tables.replies)
         .withColumn("local_month_no", month_number(F.from_utc_timestamp("posted", zone)))
         .groupBy("actor_id", "month_no", "local_month_no")
         .count()
         .join(named_authors(tables.users), "actor_id")
         .select("username", "count", F.explode(calendars).alias("calendar", "month_no"))
-        .groupBy(month_label(F.col("month_no")).alias("month"), "username")
+        .groupBy("month_no", "username")
         .agg(
             sum_where(F.col("calendar") == "local", "count").alias("local_count"),
             sum_where(F.col("calendar") == "utc", "count").alias("utc_count"),

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from threadtally.functions.links import linked_hosts
 from threadtally.functions.numbers import WIDE_INTEGER, or_zero, quotient, sum_where
 from threadtally.functions.times import day_number, month_label, month_number, utc_date, utc_hour
-from threadtally.operators.activity import all_activity, author_names, type_totals
+from threadtally.operators.activity import all_activity, author_names, label_months, type_totals
 from threadtally.operators.frames import fill_gaps, union_all
-from threadtally.operators.report import label_months
 from threadtally.schemas import Tables
 
 ROLLUP_LEVELS = {
@@ -255,7 +254,7 @@ def hosts_by_month(activity: DataFrame) -> DataFrame:
     """Links and distinct linkers per month and lower-cased host. Needs ``content``."""
     return label_months(
         activity.select("month_no", "actor_id", F.explode(linked_hosts("content")).alias("host"))
-        .groupBy("month_no", F.lower("host").alias("host"))
+        .groupBy("month_no", "host")
         .agg(F.count("*").alias("n_links"), F.count_distinct("actor_id").alias("n_actors"))
     )
 

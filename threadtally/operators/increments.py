@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import or_zero
-from threadtally.functions.times import month_label, month_number
-from threadtally.operators.activity import all_activity
+from threadtally.functions.times import month_number
+from threadtally.operators.activity import all_activity, label_months
 from threadtally.operators.versions import latest_rows, signed_changes
 from threadtally.schemas import ARRIVAL, ARRIVAL_FIELDS, Tables
 from threadtally.sources.scratch import materialize
@@ -45,11 +45,11 @@ def count_changes(
     moved = history.join(renames, "actor_id").withColumn("weight", F.expr("weight * direction"))
     booked = _actor_months(activity_changes).join(new_names, "actor_id")
     columns = ["month_no", "username", "weight"]
-    return (
+    return label_months(
         booked.select(columns)
         .union(moved.select(columns))
         .where(F.col("username").isNotNull())
-        .groupBy(month_label(F.col("month_no")).alias("month"), "username")
+        .groupBy("month_no", "username")
         .agg(F.sum("weight").alias("change"))
         .where(F.col("change") != 0)
     )

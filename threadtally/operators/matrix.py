@@ -18,8 +18,9 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from threadtally.functions.numbers import sum_where
 from threadtally.functions.values import nested_literal
+from threadtally.operators.activity import label_months
 from threadtally.operators.frames import one_row
-from threadtally.operators.report import dense_series, label_months, number_months, on_calendar
+from threadtally.operators.report import dense_series, on_calendar
 from threadtally.sources.scratch import materialize
 
 # A schema lives on the driver and a row in one task, so a table cannot be of any width.
@@ -27,7 +28,7 @@ MAX_COLUMNS = 100_000
 
 
 def pivot_activity(counts: DataFrame, names: Iterable[str]) -> DataFrame:
-    """A row per month of ``counts``, with ``series_0``, ``series_1``, ... for the names in order.
+    """A row per ``month_no``, with ``series_0``, ``series_1``, ... for the names in order.
 
     ``month_total`` covers all names, listed or not.
     """
@@ -37,7 +38,7 @@ def pivot_activity(counts: DataFrame, names: Iterable[str]) -> DataFrame:
         return count.alias(f"series_{place}", metadata={"username": name})
 
     columns = starmap(series, enumerate(sorted(set(names))))
-    return counts.groupBy("month").agg(*columns, F.sum("count").alias("month_total"))
+    return counts.groupBy("month_no").agg(*columns, F.sum("count").alias("month_total"))
 
 
 def activity_matrix(
@@ -55,7 +56,7 @@ def full_matrix(
     Raises ``ValueError`` rather than leave a name out if there are more than ``max_columns``.
     ``report.fill_months`` holds the same cells for any number of names.
     """
-    cells = materialize(number_months(counts))
+    cells = materialize(counts)
     names = sorted(name for (name,) in cells.select("username").distinct().take(max_columns + 1))
     if len(names) > max_columns:
         raise ValueError(f"more than {max_columns} names: list some, or use the long report")

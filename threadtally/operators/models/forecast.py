@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from threadtally.functions.numbers import sum_where
 from threadtally.functions.times import month_label, month_of
 from threadtally.operators.models.logistic import COEFFICIENT_DIGITS
-from threadtally.operators.report import number_months
 from threadtally.sources.scratch import materialize
 
 # The weight that each level gives to the latest month.
@@ -30,8 +29,7 @@ def forecast_activity(counts: DataFrame, start: date, horizon: int = 3) -> DataF
     origins = [first - horizon * back for back in range(BACKTESTS + 1)]
     age = F.col("origin") - 1 - F.col("month_no")
     levels = materialize(
-        number_months(counts)
-        .where(F.col("month_no") < first)
+        counts.where(F.col("month_no") < first)
         .repartition("username")
         .withColumn("origin", F.explode(F.lit(origins)))
         .groupBy("username", "origin")

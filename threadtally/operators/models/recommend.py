@@ -1,11 +1,12 @@
 """Authors that a user has not replied to yet but probably will.
 
-The people a user already talks with vouch for their own favourite authors and for themselves. An
-author's score is the vouching they get, weighted by how close the user is to each of those people.
-All other authors score nothing and follow in order of popularity, so every list is complete.
+A user's *circle* is their closest contact together with everyone else who is closest to that
+person. An author's score is the strength of the circle's ties to them, weighted by their audience.
+Authors that the circle doesn't know follow by audience alone.
 
-Each contact passes on a short list, so the work grows with the number of edges and not with the
-square of anyone's circle.
+All members of a circle share one ranking, so no pairs of users are formed. Each user reads it only
+as deep as it takes to get past the authors they already know. That gives their exact best
+candidates, for work in proportion to the number of edges.
 """
 
 from __future__ import annotations
@@ -15,97 +16,105 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadtally.functions.numbers import quotient
 from threadtally.functions.times import instant_literal
 from threadtally.operators import ordered
 from threadtally.operators.frames import union_all
 from threadtally.operators.graph.edges import reply_graph
-from threadtally.operators.skew import hot_keys, join_lookup
+from threadtally.operators.skew import join_lookup
 from threadtally.sources.scratch import materialize
 
-FAVOURITES = 20
-# The most ranks that one row is expanded to at a time.
-_RANKS_PER_ROW = 1_000
+# Rankings are looked up in pages of this many authors.
+_PAGE = 16
 
 
 def recommend_authors(
     posts: DataFrame, replies: DataFrame, cutoff: datetime, per_user: int = 10
 ) -> DataFrame:
     """``(user_id, rank, owner_id)`` for everyone who replied to someone else before ``cutoff``."""
-    earlier_replies = replies.where(F.col("posted") < instant_literal(cutoff))
-    history = materialize(reply_graph(posts, earlier_replies))
-    audiences = history.groupBy(F.col("dst").alias("owner_id")).agg(F.count("*").alias("audience"))
-    authors = ordered.numbered(audiences, [], [F.desc("audience"), "owner_id"], "popularity")
-
-    answered = history.select(F.col("src").alias("user_id"), F.col("dst").alias("owner_id"))
-    contacts = materialize(_contacts(history, audiences))
-    candidates = (
-        union_all([_vouched_for(contacts, audiences), _most_popular(answered, authors, per_user)])
-        .where(F.col("user_id") != F.col("owner_id"))
+    history = reply_graph(posts, replies.where(F.col("posted") < instant_literal(cutoff)))
+    ties = materialize(_ties(history))
+    users = materialize(
+        ties.groupBy("user_id").agg(
+            F.max(F.struct("tie", "owner_id")).owner_id.alias("circle"),
+            F.count_if("answered").alias("n_answered"),
+            F.count_if("was_answered").alias("audience"),
+        )
+    )
+    # At worst, a ranking starts with all the authors that a user has answered, and with that user.
+    readers = users.where(F.col("n_answered") > 0).select(
+        "user_id", "circle", (F.col("n_answered") + 1 + per_user).alias("depth")
+    )
+    offers = _read_rankings(readers, _rankings(ties, users))
+    # Spark keeps only each user's best rows before the shuffle for this window.
+    rank = F.row_number().over(Window.partitionBy("user_id").orderBy(*_best_first()))
+    return (
+        offers.where(F.col("user_id") != F.col("owner_id"))
         .groupBy("user_id", "owner_id")
-        .agg(F.sum("score").alias("score"), F.min("popularity").alias("popularity"))
-        .join(answered, ["user_id", "owner_id"], "left_anti")
+        .agg(F.max("score").alias("score"), F.max("audience").alias("audience"))
+        .join(ties.where("answered"), ["user_id", "owner_id"], "left_anti")
+        .select("user_id", rank.alias("rank"), "owner_id")
+        .where(F.col("rank") <= per_user)
     )
-    best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("popularity"), F.asc("owner_id")]
-    return _best(candidates, "user_id", best_first, per_user).select("user_id", "rank", "owner_id")
 
 
-def _contacts(history: DataFrame, audiences: DataFrame) -> DataFrame:
-    """Each user's contacts in either direction, with the contact's share of the user's ties."""
-    tie = F.log1p("weight").cast("decimal(8, 6)")
-    ties = (
-        history.select("src", "dst", tie, F.lit(True))
-        .union(history.select("dst", "src", tie, F.lit(False)))
-        .toDF("user_id", "contact", "tie", "sent")
-    )
-    circles = ties.groupBy("user_id").agg(
-        F.sum("tie").alias("all_ties"), F.bool_or("sent").alias("is_replier")
-    )
-    hubs = hot_keys(ties, "user_id")
-    ties = join_lookup(ties, circles, "user_id", spread_by="contact", salts=hubs)
-    reach = audiences.withColumnRenamed("owner_id", "contact")
+def _ties(history: DataFrame) -> DataFrame:
+    """Each user's ``tie`` to each contact, from replies in both directions.
+
+    Ties are decimals, so their sums are exact and near ties fall the same way in every run.
+    """
+
+    def seen_from(user: str, contact: str) -> Column:
+        sent = F.lit(user == "src").alias("sent")
+        return F.struct(F.col(user).alias("user_id"), F.col(contact).alias("owner_id"), sent)
+
+    both_views = F.inline(F.array(seen_from("src", "dst"), seen_from("dst", "src")))
     return (
-        join_lookup(ties, reach, "contact", spread_by="user_id", how="left", salts=hubs)
-        .groupBy("user_id", "is_replier", "contact", "audience")
-        .agg((F.sum("tie").cast("double") / F.max("all_ties")).alias("closeness"))
+        history.select(both_views, "weight")
+        .groupBy("user_id", "owner_id")
+        .agg(
+            F.sum(F.log1p("weight").cast("decimal(8, 6)")).alias("tie"),
+            F.bool_or("sent").alias("answered"),
+            F.bool_or(~F.col("sent")).alias("was_answered"),
+        )
     )
 
 
-def _vouched_for(contacts: DataFrame, audiences: DataFrame) -> DataFrame:
-    """``(user_id, owner_id, score)`` for each author that a replier's contact vouches for."""
-    liked = contacts.dropna(subset="audience").select(
-        F.col("user_id").alias("contact"),
-        F.col("contact").alias("owner_id"),
-        (F.col("closeness") * F.sqrt("audience")).alias("liking"),
+def _rankings(ties: DataFrame, users: DataFrame) -> DataFrame:
+    """Each circle's authors with their ``place``. The null circle ranks all authors."""
+    from_members = join_lookup(ties, users, "user_id", spread_by="owner_id")
+    from_centres = ties.withColumn("circle", F.col("user_id"))
+    votes = union_all([from_members, from_centres]).groupBy("circle", "owner_id")
+    authors = users.where(F.col("audience") > 0).selectExpr("user_id AS owner_id", "audience")
+    scored = join_lookup(
+        materialize(votes.agg(F.sum("tie").alias("ties"))), authors, "owner_id", spread_by="circle"
+    ).withColumn("score", F.col("ties") * F.sqrt("audience"))
+    return ordered.numbered(union_all([scored, authors]), ["circle"], _best_first(), "place")
+
+
+def _read_rankings(readers: DataFrame, rankings: DataFrame) -> DataFrame:
+    """For each reader, the first ``depth`` authors of their circle's ranking and of the general."""
+
+    def page_of(place: str) -> Column:
+        return quotient(F.col(place) - 1, _PAGE)
+
+    page_key = F.concat_ws(" ", "page", "circle").alias("page_key")
+    pages = (
+        rankings.withColumn("page", page_of("place"))
+        .groupBy(page_key)
+        .agg(F.collect_list(F.struct("place", "owner_id", "score", "audience")).alias("authors"))
     )
-    favourites = _best(liked, "contact", [F.desc("liking"), F.asc("owner_id")], FAVOURITES)
-    lists = (
-        favourites.drop("rank")
-        .union(audiences.select("owner_id", "owner_id", F.sqrt("audience")))
-        .groupBy("contact")
-        .agg(F.collect_list(F.struct("owner_id", "liking")).alias("vouched"))
+    wanted = (
+        readers.withColumn("circle", F.explode(F.array("circle", F.lit(None))))
+        .withColumn("page", F.explode(F.sequence(F.lit(0), page_of("depth"))))
+        .select("user_id", "depth", page_key)
     )
-    # Scores are summed as whole numbers, so that near ties fall the same way in every run.
-    score = F.ceil(F.col("closeness") * F.col("liking") * 1e12)
     return (
-        join_lookup(contacts.where("is_replier"), lists, "contact", spread_by="user_id")
-        .select("user_id", "closeness", F.inline("vouched"))
-        .select("user_id", "owner_id", score.alias("score"))
-    )
-
-
-def _most_popular(answered: DataFrame, authors: DataFrame, per_user: int) -> DataFrame:
-    """For each user, enough top authors to leave ``per_user`` that they may be offered."""
-    depths = answered.groupBy("user_id").agg((F.count("*") + per_user + 1).alias("depth"))
-    block_end = F.least(F.col("block") + _RANKS_PER_ROW - 1, "depth")
-    wanted = materialize(
-        depths.withColumn("block", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
-        .repartition("user_id", "block")
-        .select("user_id", F.explode(F.sequence("block", block_end)).alias("popularity"))
+        join_lookup(wanted, pages, "page_key", spread_by="user_id")
+        .select("user_id", "depth", F.inline("authors"))
+        .where(F.col("place") <= F.col("depth"))
     )
-    return join_lookup(wanted, authors.drop("audience"), "popularity", spread_by="user_id")
 
 
-def _best(rows: DataFrame, key: str, order: list[Column], limit: int) -> DataFrame:
-    """The first rows of each key with their ``rank``. Spark keeps only these before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+def _best_first() -> list[Column]:
+    return [F.desc_nulls_last("score"), F.desc("audience"), F.asc("owner_id")]

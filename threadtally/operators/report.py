@@ -1,6 +1,6 @@
 """The monthly report: the numbers behind a stacked bar chart with one series per display name.
 
-Operators take sparse ``(month, username, count)`` rows. One calendar serves all names: it runs
+Operators take sparse ``(month_no, username, count)`` rows. One calendar serves all names: it runs
 from the earliest counted month through the whole month of ``as_of``, which defaults to today in
 UTC. Later months are dropped, but a name that is active only then keeps a series of zeros.
 """
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import or_zero
-from threadtally.functions.times import month_label, month_of, month_start, parse_month_label
+from threadtally.functions.times import month_of, month_start
 from threadtally.operators import ordered
-from threadtally.operators.activity import type_totals
+from threadtally.operators.activity import label_months, type_totals
 from threadtally.operators.frames import fill_gaps
 from threadtally.operators.ordered import SLICE, Slices
 from threadtally.sources.scratch import materialize
@@ -25,31 +25,20 @@ from threadtally.sources.scratch import materialize
 CHART_SERIES = 20
 
 
-def number_months(rows: DataFrame) -> DataFrame:
-    """Replace the ``month`` label by ``month_no``."""
-    return rows.withColumn("month_no", parse_month_label("month")).drop("month")
-
-
-def label_months(rows: DataFrame) -> DataFrame:
-    """Replace ``month_no`` by a leading ``month`` label."""
-    others = [name for name in rows.columns if name != "month_no"]
-    return rows.select(month_label(F.col("month_no")).alias("month"), *others)
-
-
 def clip_months(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     """Drop the months after that of ``as_of``."""
-    return counts.where(parse_month_label("month") <= month_of(as_of))
+    return counts.where(F.col("month_no") <= month_of(as_of))
 
 
 def month_spine(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     """The calendar as ``(month, month_start)``."""
-    return on_calendar(counts.select("month").distinct(), as_of)
+    return on_calendar(counts.select("month_no").distinct(), as_of)
 
 
 def on_calendar(per_month: DataFrame, as_of: date | None = None) -> DataFrame:
     """Extend figures with one row per month to the whole calendar, and add ``month_start``."""
-    figures = [name for name in per_month.columns if name != "month"]
-    months = fill_gaps(number_months(per_month), "month_no", last=month_of(as_of))
+    figures = [name for name in per_month.columns if name != "month_no"]
+    months = fill_gaps(per_month, "month_no", last=month_of(as_of))
     start = month_start(F.col("month_no")).alias("month_start")
     return label_months(months.select("month_no", start, *figures))
 
@@ -57,8 +46,8 @@ def on_calendar(per_month: DataFrame, as_of: date | None = None) -> DataFrame:
 def monthly_totals(by_type: DataFrame, as_of: date | None = None) -> DataFrame:
     """The height of each bar, split by type, and the number of names in it."""
     n_posts, n_replies = type_totals("count")
-    counted = by_type.where(F.col("month").isNotNull() & F.col("username").isNotNull())
-    totals = counted.groupBy("month").agg(
+    counted = by_type.where(F.col("month_no").isNotNull() & F.col("username").isNotNull())
+    totals = counted.groupBy("month_no").agg(
         n_posts,
         n_replies,
         F.sum("count").alias("total"),
@@ -70,14 +59,14 @@ def monthly_totals(by_type: DataFrame, as_of: date | None = None) -> DataFrame:
 def dense_series(
     cells: DataFrame, as_of: date | None, by: Sequence[str] = ("username",)
 ) -> DataFrame:
-    """Fill each series of numbered cells over the common calendar. ``cells`` is read twice."""
+    """Fill each series over the common calendar. ``cells`` is read twice."""
     first = cells.agg(F.min("month_no")).scalar()
     return fill_gaps(cells, "month_no", by, first, month_of(as_of))
 
 
 def fill_months(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row per calendar month and name, with a count of 0 where the name was idle."""
-    return label_months(dense_series(materialize(number_months(counts)), as_of))
+    return label_months(dense_series(materialize(counts), as_of))
 
 
 def stack_activity(counts: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -87,7 +76,7 @@ def stack_activity(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     alphabetical slices while the data is still sparse. Each task fills and stacks one slice, on top
     of the height that the earlier slices reach.
     """
-    slices = Slices.cut(number_months(counts), ["username"])
+    slices = Slices.cut(counts, ["username"])
     cells = dense_series(slices.one_per_task(), as_of, by=[SLICE, "username"])
 
     bar = Window.partitionBy("month_no")
@@ -145,7 +134,7 @@ def top_series(
     counts: DataFrame, as_of: date | None = None, n_series: int = CHART_SERIES
 ) -> DataFrame:
     """Filled series for the most active names, and a last one without a name for all others."""
-    cells = materialize(number_months(clip_months(counts, as_of)))
+    cells = materialize(clip_months(counts, as_of))
     busiest_first = [F.desc("total"), "username"]
     leaders = (
         name_totals(cells)

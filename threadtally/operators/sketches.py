@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.functions.times import month_label, month_number, utc_date
-from threadtally.operators.report import label_months
+from threadtally.operators.activity import label_months
 from threadtally.operators.threads import replies_to_others, replies_with_parents, with_delay
 
 # HyperLogLog with 2**14 registers: at most 16 KB, with a standard error of 0.8%. Small sets are

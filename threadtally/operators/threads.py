@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from threadtally.functions.numbers import or_zero, sum_where
 from threadtally.functions.times import month_number, seconds_between
 from threadtally.operators import ordered
-from threadtally.operators.activity import all_activity, author_names
-from threadtally.operators.report import label_months
+from threadtally.operators.activity import all_activity, author_names, label_months
 from threadtally.operators.skew import join_lookup
 from threadtally.operators.timeline import replies_for_posts
 from threadtally.schemas import POST, Tables

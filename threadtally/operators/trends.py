@@ -1,4 +1,4 @@
-"""How each name's monthly activity develops. Operators take ``(month, username, count)`` rows."""
+"""How each name's monthly activity develops. Operators take ``activity.monthly_counts``."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import WIDE_INTEGER, or_zero
-from threadtally.operators.report import clip_months, dense_series, label_months, number_months
+from threadtally.operators.activity import label_months
+from threadtally.operators.report import clip_months, dense_series
 from threadtally.sources.scratch import materialize
 
 YEAR = 12
@@ -21,7 +22,7 @@ def monthly_leaders(counts: DataFrame, places: int = 10) -> DataFrame:
     previous rank is found by counting the names that were ahead. Both broadcasts hold at most
     ``places`` rows per month.
     """
-    cells = materialize(number_months(counts))
+    cells = materialize(counts)
     busiest_first = Window.partitionBy("month_no").orderBy(F.desc("count"), "username")
     leaders = cells.withColumn("rank", F.row_number().over(busiest_first)).where(
         F.col("rank") <= places
@@ -50,7 +51,7 @@ def activity_trend(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     year_total = F.col("running_total") - F.lag("running_total", YEAR, 0).over(series)
     year_length = F.least(F.row_number().over(series), F.lit(YEAR))
     return label_months(
-        dense_series(materialize(number_months(counts)), as_of)
+        dense_series(materialize(counts), as_of)
         .withColumn("running_total", F.sum("count").over(so_far))
         .select(
             "month_no",
@@ -72,7 +73,7 @@ def activity_spikes(
     Idle months add nothing to a sum, so the series need not be filled. The test is done in whole
     numbers, scaled by twelve, so that rounding cannot turn an exact tie into a spike.
     """
-    cells = materialize(number_months(clip_months(counts, as_of)))
+    cells = materialize(clip_months(counts, as_of))
     first = cells.agg(F.min("month_no")).scalar()
     count = F.col("count").cast(WIDE_INTEGER)
     year_before = Window.partitionBy("username").orderBy("month_no").rangeBetween(-YEAR, -1)

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.operators import activity, matrix, report
-from threadtally.operators.activity import monthly_counts
+from threadtally.operators.activity import label_months, monthly_counts
 from threadtally.plans.defaults import MATRIX_NAMES, REPORT_DATE
 from threadtally.schemas import POST, REPLY, USER
 from threadtally.sources.archive import load_table, load_tables, load_threads
@@ -34,18 +34,18 @@ def replies_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per month and name, without reading the replies."""
     tables = load_tables(spark, data_dir)
-    return activity.monthly_posts(tables.posts, tables.users)
+    return label_months(activity.monthly_posts(tables.posts, tables.users))
 
 
 def monthly_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replies per month and name, without reading the posts."""
     tables = load_tables(spark, data_dir)
-    return activity.monthly_replies(tables.replies, tables.users)
+    return label_months(activity.monthly_replies(tables.replies, tables.users))
 
 
 def clip_months(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The report's non-zero cells: the monthly counts up to the report date."""
-    return report.clip_months(monthly_counts(load_tables(spark, data_dir)), as_of)
+    return label_months(report.clip_months(monthly_counts(load_tables(spark, data_dir)), as_of))
 
 
 def month_spine(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -62,7 +62,7 @@ def pivot_activity(
     spark: SparkSession, data_dir: str, names: Iterable[str] = MATRIX_NAMES
 ) -> DataFrame:
     """A list of names side by side, for every month with activity, neither clipped nor filled."""
-    return matrix.pivot_activity(monthly_counts(load_tables(spark, data_dir)), names)
+    return label_months(matrix.pivot_activity(monthly_counts(load_tables(spark, data_dir)), names))
 
 
 def series_count(spark: SparkSession, data_dir: str) -> DataFrame:

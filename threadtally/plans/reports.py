@@ -45,12 +45,12 @@ def activity_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and replies counted separately per month and name, through the tables' SQL views."""
-    return activity.activity_by_type(Archive(spark, data_dir).create_views())
+    return activity.label_months(activity.activity_by_type(Archive(spark, data_dir).create_views()))
 
 
 def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts plus replies per month and name, with each name's share of the month."""
-    return activity.with_month_share(_counts(spark, data_dir))
+    return activity.label_months(activity.with_month_share(_counts(spark, data_dir)))
 
 
 def monthly_totals(spark: SparkSession, data_dir: str, as_of: date = YEAR_END_REPORT) -> DataFrame:
