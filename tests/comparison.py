@@ -52,10 +52,14 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [
-        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))
-        for field in table.schema
-    ]
+    return [(field.name, _type_name(field.type)) for field in table.schema]
+
+
+def _type_name(arrow_type: pa.DataType) -> str:
+    """A type without what only says who wrote it: its zone label or the name of a list's item."""
+    if pa.types.is_list(arrow_type):
+        return f"list<{_type_name(arrow_type.value_type)}>"
+    return "timestamp" if pa.types.is_timestamp(arrow_type) else str(arrow_type)
 
 
 def _close(left: object, right: object) -> bool:

@@ -75,6 +75,17 @@ def test_a_steady_series_is_forecast_at_its_level(spark):
     assert forecast == [(pytest.approx(100, abs=1),)]
 
 
+def test_the_yearly_wave_is_carried_forward(spark):
+    def expected(month):
+        return round(100_000 * np.exp(0.3 * np.cos(month.month * np.pi / 6)))
+
+    *past, april, may, june = pd.period_range("2019-01", "2024-06", freq="M")
+    rows = [("2018-06", "stray", 1), *((str(month), "bot", expected(month)) for month in past)]
+    result = forecast_activity(number_months(frame(spark, rows, COUNTS_SCHEMA)), date(2024, 4, 1))
+    forecast = dict(rows_of(result.where("username = 'bot'"), "month", "forecast"))
+    assert forecast == pytest.approx({str(m): expected(m) for m in (april, may, june)}, rel=0.01)
+
+
 def test_lapse_scores_rank_those_who_fell_silent(spark, data_dir, has_signal):
     truth = f"""
         SELECT actor_id, count(*) FILTER (month < '2024-04') AS n_recent,

@@ -10,6 +10,7 @@ from threadtally.jobs.publish import publish_matrix, publish_report, read_publis
 from threadtally.operators import activity, matrix, report, trends
 from threadtally.operators.frames import union_all
 from threadtally.operators.versions import latest_rows
+from threadtally.plans.reports import activity_matrix_all_names
 from threadtally.schemas import ENTITIES, Tables
 from threadtally.sources.archive import load_tables
 from threadtally.sources.export import Export
@@ -83,6 +84,24 @@ def test_too_many_names_are_an_error_and_not_a_narrower_matrix(counts):
         matrix.full_matrix(counts, AS_OF, max_columns=3)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_blocks_hold_the_matrix_side_by_side(counts):
+    assert sorted(rows_of(matrix.matrix_blocks(counts, AS_OF, width=3))) == [
+        block
+        for month, *cells in MATRIX
+        for block in [(month, 0, ["Anna", "Bo", "J.R."], cells[:3]), (month, 1, ["bo"], cells[3:])]
+    ]
+
+
+def test_the_named_query_turns_to_blocks_rather_than_lose_a_name(spark, tmp_path):
+    numbers = range(matrix.MAX_COLUMNS + 1)
+    users, posts = [user(n, f"n{n}") for n in numbers], [post(n, n, "2024-05-01") for n in numbers]
+    data_dir = write_export(tmp_path, users=users, posts=posts)
+    with pytest.warns(UserWarning, match="in blocks"):
+        blocks = activity_matrix_all_names(spark, data_dir)
+    assert sum(sum(cells) for (cells,) in rows_of(blocks, "counts")) == len(numbers)
+
+
 def test_column_labels_never_clash():
     labels = matrix.column_labels(["", " ", "Month", "a", "A_5", "A", "a.b", "a`b"])
     assert labels == ["_", "__1", "Month_2", "a", "A_5", "A_5_5", "a_b", "a_b_7"]

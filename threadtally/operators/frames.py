@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def one_row(spark: SparkSession) -> DataFrame:
@@ -14,6 +15,11 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).drop("id")
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the planner knows to be empty, so that it drops joins with it."""
+    return one_row(spark).limit(0).to(schema)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -16,15 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from threadtally.functions.numbers import sum_where
+from threadtally.functions.numbers import quotient, sum_where
 from threadtally.functions.values import nested_literal
 from threadtally.operators.activity import label_months
 from threadtally.operators.frames import one_row
-from threadtally.operators.report import dense_series, on_calendar
+from threadtally.operators.report import dense_series, on_calendar, series_order
 from threadtally.sources.scratch import materialize
 
-# A schema lives on the driver and a row in one task, so a table cannot be of any width.
-MAX_COLUMNS = 100_000
+# A schema is held by one process and a row by one task, so a table cannot be of any width.
+MAX_COLUMNS = 50_000
+NAMES_PER_BLOCK = 1_000
+
+
+class TooManyNames(ValueError):
+    """There are more names than one table can have columns."""
 
 
 def pivot_activity(counts: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -53,18 +58,31 @@ def full_matrix(
 ) -> DataFrame:
     """A column for every active name, in name order, with months ascending.
 
-    Raises ``ValueError`` rather than leave a name out if there are more than ``max_columns``.
-    ``report.fill_months`` holds the same cells for any number of names.
+    Raises ``TooManyNames`` rather than leave a name out if there are more than ``max_columns``.
+    ``matrix_blocks`` holds the same cells for any number of names.
     """
     cells = materialize(counts)
     names = sorted(name for (name,) in cells.select("username").distinct().take(max_columns + 1))
     if len(names) > max_columns:
-        raise ValueError(f"more than {max_columns} names: list some, or use the long report")
-    in_name_order = F.sort_array(F.collect_list(F.struct("username", "count")))["count"]
-    rows = dense_series(cells, as_of).groupBy("month_no").agg(in_name_order.alias("counts"))
+        raise TooManyNames(f"more than {max_columns} names: list some, or use the matrix in blocks")
+    rows = dense_series(cells, as_of).groupBy("month_no").agg(*_in_name_order())
     return _spread(label_months(rows.orderBy("month_no")), names)
 
 
+def matrix_blocks(
+    counts: DataFrame, as_of: date | None = None, width: int = NAMES_PER_BLOCK
+) -> DataFrame:
+    """The full matrix for any number of names, cut into blocks of ``width`` columns.
+
+    A row is ``(month, block, usernames, counts)``, with the two arrays in name order.
+    """
+    cells = materialize(counts)
+    block = quotient(F.col("series_index"), width).alias("block")
+    placed = cells.join(series_order(cells).select("username", block), "username")
+    dense = dense_series(materialize(placed).repartition("block"), as_of, by=["block", "username"])
+    return label_months(dense.groupBy("month_no", "block").agg(*_in_name_order()))
+
+
 def legend(matrix: DataFrame) -> DataFrame:
     """Which name each column of a matrix stands for."""
     names = {f.name: f.metadata["username"] for f in matrix.schema if "username" in f.metadata}
@@ -85,6 +103,12 @@ def column_labels(names: Sequence[str]) -> list[str]:
     return labels
 
 
+def _in_name_order() -> list[Column]:
+    """Aggregates ``usernames`` and ``counts``, for groups whose size has been bounded."""
+    cells = F.sort_array(F.collect_list(F.struct("username", "count")))
+    return [cells["username"].alias("usernames"), cells["count"].alias("counts")]
+
+
 def _spread(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn the array ``counts`` into one column per name.
 

@@ -18,7 +18,7 @@ from threadtally.functions.times import (
     instant_literal,
     month_number,
 )
-from threadtally.operators.models.logistic import fit_probability
+from threadtally.operators.models.regression import fit_probability
 from threadtally.operators.skew import join_lookup
 from threadtally.operators.threads import with_first_answer
 from threadtally.sources.scratch import materialize

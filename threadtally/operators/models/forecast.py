@@ -1,8 +1,9 @@
-"""A forecast of each name's monthly activity by exponential smoothing.
+"""A forecast of each name's monthly activity by seasonal exponential smoothing.
 
-Most series are short and bursty, too much so for a model of their own. Each is reduced to a quick
-and a slow smoothed level, and one blend of the two is learned for all names, by replaying the
-forecast at earlier dates whose outcome is known.
+Most series are too short and bursty for a model of their own, so two things are learned for all
+names together. One is the yearly wave, from the monthly totals. With that taken out, each series is
+reduced to a quick and a slow smoothed level. The other is the blend of these levels, found by
+replaying the forecast at earlier dates whose outcome is known.
 """
 
 from __future__ import annotations
@@ -15,60 +16,81 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import sum_where
 from threadtally.functions.times import month_label, month_of
-from threadtally.operators.models.logistic import COEFFICIENT_DIGITS
+from threadtally.operators.models.regression import DIGITS, weighted_sum
 from threadtally.sources.scratch import materialize
 
 # The weight that each level gives to the latest month.
 SMOOTHING = {"quick_level": 0.7, "slow_level": 0.15}
 BACKTESTS = 6
+MIN_MONTHS_FOR_SEASONS = 24
+
+_RADIANS_PER_MONTH = 2 * np.pi / 12
 
 
 def forecast_activity(counts: DataFrame, start: date, horizon: int = 3) -> DataFrame:
     """``horizon`` months per name from the month of ``start`` on, using only the months before."""
     first = month_of(start)
+    history = materialize(counts.where(F.col("month_no") < first))
+    season = _fit_season(history)
     origins = [first - horizon * back for back in range(BACKTESTS + 1)]
+    adjusted = history.withColumn("adjusted", F.col("count") / season)
+    levels = materialize(_levels(adjusted, origins, horizon))
+    blend = _fit_blend(levels.where(F.col("origin") < first))
+    return (
+        levels.where(F.col("origin") == first)
+        .withColumn("month_no", F.explode(F.lit(list(range(first, first + horizon)))))
+        .select(
+            "username",
+            month_label(F.col("month_no")).alias("month"),
+            "last_count",
+            F.round(F.greatest(blend * season, F.lit(0.0)), DIGITS).alias("forecast"),
+        )
+    )
+
+
+def _levels(history: DataFrame, origins: list[int], horizon: int) -> DataFrame:
+    """Each name's levels just before each origin, and its mean ``outcome`` from the origin on."""
     age = F.col("origin") - 1 - F.col("month_no")
-    levels = materialize(
-        counts.where(F.col("month_no") < first)
-        .repartition("username")
+    return (
+        history.repartition("username")
         .withColumn("origin", F.explode(F.lit(origins)))
         .groupBy("username", "origin")
         .agg(
             *(
-                sum_where(age >= 0, F.col("count") * rate * F.pow(1 - rate, age)).alias(name)
+                sum_where(age >= 0, F.col("adjusted") * rate * F.pow(1 - rate, age)).alias(name)
                 for name, rate in SMOOTHING.items()
             ),
             sum_where(age == 0, "count").alias("last_count"),
-            (sum_where(age.between(-horizon, -1), "count") / horizon).alias("outcome"),
+            (sum_where(age.between(-horizon, -1), "adjusted") / horizon).alias("outcome"),
             F.bool_or(age >= 0).alias("has_history"),
         )
         .where("has_history")
     )
-    blend = _fit_blend(levels.where(F.col("origin") < first))
-    return (
-        levels.where(F.col("origin") == first)
-        .withColumn("month_no", F.explode(F.lit(list(range(first, first + horizon)))))
-        .select(
-            "username",
-            month_label(F.col("month_no")).alias("month"),
-            "last_count",
-            F.round(F.greatest(blend, F.lit(0.0)), COEFFICIENT_DIGITS).alias("forecast"),
-        )
-    )
 
 
-def _fit_blend(backtests: DataFrame) -> Column:
-    """Weighted least squares, drawn towards an even blend where there is little to learn from.
+def _fit_season(history: DataFrame) -> Column:
+    """The factor of a row's ``month_no``: a sine wave, fitted along with steady growth.
 
-    The noise of a count grows with its level, so busy names weigh less per unit of error.
+    Months with little activity, as before the collection really began, have little say.
     """
+    per_month = sorted(history.groupBy("month_no").sum("count").collect())
+    if len(per_month) < MIN_MONTHS_FOR_SEASONS:
+        return F.lit(1.0)
+    months, totals = np.array(per_month, dtype=float).T
+    angles = months * _RADIANS_PER_MONTH
+    terms = np.array([np.cos(angles), np.sin(angles), months - months.mean(), np.ones_like(months)])
+    say = np.sqrt(np.minimum(totals, np.median(totals)))
+    wave = np.linalg.lstsq((terms * say).T, np.log(totals) * say, rcond=1e-6)[0][:2]
+    angle = F.col("month_no") * _RADIANS_PER_MONTH
+    return F.exp(weighted_sum([F.cos(angle), F.sin(angle)], wave))
+
+
+def _fit_blend(backtests: DataFrame) -> Column:
+    """Least squares, drawn towards an even blend where there is little to learn from."""
     levels = [F.col(name) for name in SMOOTHING]
-    weight = 1 / (1 + sum(levels) / len(levels))
     moments = backtests.agg(
-        *(F.sum(weight * row * column) for row in levels for column in (*levels, F.col("outcome")))
-    ).fillna(0.0)
-    sums = np.reshape(moments.first(), (len(levels), -1))
-    solution = np.linalg.solve(sums[:, :-1] + np.eye(len(levels)), sums[:, -1] + 1 / len(levels))
-    return sum(
-        level * round(float(part), COEFFICIENT_DIGITS) for level, part in zip(levels, solution)
+        *(F.sum(row * column) for row in levels for column in (*levels, F.col("outcome")))
     )
+    sums = np.reshape(moments.fillna(0.0).first(), (len(levels), -1))
+    blend = np.linalg.lstsq(sums[:, :-1] + np.eye(len(levels)), sums[:, -1] + 1 / len(levels))[0]
+    return weighted_sum(levels, blend)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import sum_where
 from threadtally.functions.times import month_of, month_start, utc_date
-from threadtally.operators.models.logistic import fit_probability
+from threadtally.operators.models.regression import fit_probability
 from threadtally.sources.scratch import materialize
 
 TRAINING_PERIODS = 6

@@ -1,8 +1,8 @@
-"""Logistic regression over column expressions."""
+"""Linear models as column expressions."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 RIDGE = 0.01
 # Sums of floats depend on the order of tasks in their last digits. Rounding hides that.
-COEFFICIENT_DIGITS = 6
+DIGITS = 6
+
+
+def weighted_sum(terms: Sequence[Column], coefficients: Iterable[float]) -> Column:
+    return sum(term * round(float(factor), DIGITS) for term, factor in zip(terms, coefficients))
 
 
 def fit_probability(examples: DataFrame, label: Column, features: Sequence[Column]) -> Column:
@@ -27,7 +31,5 @@ def fit_probability(examples: DataFrame, label: Column, features: Sequence[Colum
     vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
     training = examples.select(label.cast("double").alias("label"), vector.alias("features"))
     model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE, tol=1e-3).fit(training)
-    log_odds = F.lit(round(model.intercept, COEFFICIENT_DIGITS))
-    for coefficient, feature in zip(model.coefficients, features):
-        log_odds += feature * round(float(coefficient), COEFFICIENT_DIGITS)
+    log_odds = weighted_sum([F.lit(1), *features], [model.intercept, *model.coefficients])
     return 1 / (1 + F.exp(-log_odds))

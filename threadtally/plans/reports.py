@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterable
 from datetime import date
 
@@ -34,8 +35,22 @@ def activity_matrix(
 def activity_matrix_all_names(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """The report as a wide table with a column for every active name."""
-    return matrix.full_matrix(_counts(spark, data_dir), as_of)
+    """The report as a wide table with a column for every active name.
+
+    With more names than a table can have columns, it is ``activity_matrix_blocks`` instead.
+    """
+    try:
+        return matrix.full_matrix(_counts(spark, data_dir), as_of)
+    except matrix.TooManyNames:
+        warnings.warn("too many names for one table, so the matrix comes in blocks", stacklevel=2)
+        return activity_matrix_blocks(spark, data_dir, as_of)
+
+
+def activity_matrix_blocks(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """The full matrix in rows of up to 1,000 names each, for any number of names."""
+    return matrix.matrix_blocks(_counts(spark, data_dir), as_of)
 
 
 def activity_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:

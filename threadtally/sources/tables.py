@@ -2,7 +2,7 @@
 
 Each write goes to a new subfolder and counts only once a marker with that folder's name stands in
 ``_commits``. A job that stops halfway therefore leaves the table as it was, and a DataFrame keeps
-reading the state it was created from. No rename is needed, so this also holds on object stores.
+reading the state it was created from. This does not rely on atomic renames.
 
 Nothing is overwritten. ``superseded`` lists what a retention job may delete. A table takes one
 writer at a time.
@@ -15,7 +15,9 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from threadtally.operators.frames import no_rows
 from threadtally.operators.versions import latest_rows, newer_rows
 from threadtally.schemas import ARRIVAL
 from threadtally.sources.locations import Location, OwnFolder
@@ -131,25 +133,30 @@ class Table:
         return f"{self.root.path}/{commit.folder}"
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.load(paths, "parquet", self.schema)
+        if paths:
+            return self.spark.read.load(paths, "parquet", self.schema)
+        if not self.schema:
+            raise FileNotFoundError(f"nothing has been written to {self.root.path}")
+        return no_rows(self.spark, StructType.fromDDL(self.schema))
 
     def _commit(self, rows: DataFrame, number: int | None, full: bool) -> DataFrame:
         commits = self.commits()
         for commit in commits:
             if (commit.number, commit.full) == (number, full):
                 return self._scan([self._path(commit)])
+        # An empty commit is kept where it records something: the schema, a batch or a reset.
         skip_if_empty = bool(commits) and number is None and not full
         if number is None:
             number = commits[-1].number + 1 if commits else 0
         if self.schema:
-            rows = rows.to(self._scan([]).schema)
+            rows = rows.to(StructType.fromDDL(self.schema))
 
         folder = OwnFolder(self.root, f"{number:010d}-{'full' if full else 'more'}")
         rows.write.parquet(folder.path)
         written = self.spark.read.schema(rows.schema).parquet(folder.path)
         if skip_if_empty and written.isEmpty():
             folder.remove()
-            return self.spark.read.load([], "parquet", rows.schema)
+            return no_rows(self.spark, written.schema)
         (self.root / f"{_MARKERS}/{folder.name}").write_text()
         return written
 
