@@ -30,7 +30,8 @@ def largest_task(result):
 @pytest.mark.parametrize("include_current", [True, False])
 def test_running_values_equal_a_plain_window(rows, by, include_current):
     folds = dict(a=ordered.total("value"), b=ordered.least("value"), c=ordered.greatest("value"))
-    result = ordered.running(rows, by, [F.desc("id")], include_current=include_current, **folds)
+    slices = ordered.in_order(rows, F.desc("id"), by=by)
+    result = slices.running(**folds) if include_current else slices.preceding(**folds)
     window = Window.partitionBy(*by).orderBy(F.desc("id"))
     window = window.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     expected = rows.withColumns(

@@ -9,8 +9,8 @@ from threadtally.functions.bodies import NO_FIELDS
 from threadtally.functions.numbers import or_zero
 from threadtally.functions.records import whole_number
 from threadtally.functions.times import cursor_text
-from threadtally.operators import ordered
 from threadtally.operators.frames import union_all
+from threadtally.operators.ordered import greatest, in_order
 from threadtally.operators.responses import (
     delivered,
     page_summaries,
@@ -141,9 +141,7 @@ def page_chain(timeline: DataFrame) -> DataFrame:
         .when(F.col("page_offset") == F.col("expected_offset"), "linked")
         .otherwise("broken")
     )
-    chained = ordered.running(
-        pages, ["account_id"], ["seq"], include_current=False, previous=ordered.greatest(page_end)
-    )
+    chained = in_order(pages, "seq", by=["account_id"]).preceding(previous=greatest(page_end))
     return chained.withColumn("expected_offset", cursor_text("previous.oldest")).select(
         "seq", "account_id", "n_posts", "oldest", "expected_offset", status.alias("status")
     )

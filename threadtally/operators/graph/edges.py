@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtally.operators import ordered
+from threadtally.operators.ordered import in_order
 from threadtally.operators.threads import replies_to_others
 
 
@@ -53,5 +53,5 @@ def reply_edges(posts: DataFrame, replies: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_replies"), F.count_distinct("post_id").alias("n_posts"))
         .withColumn("n_replies_back", F.sum("n_replies").over(either_way) - F.col("n_replies"))
     )
-    keenest_first = [F.desc("n_replies"), "replier_id"]
-    return ordered.numbered(pairs, ["owner_id"], keenest_first, "replier_rank")
+    keenest_first = in_order(pairs, F.desc("n_replies"), "replier_id", by=["owner_id"])
+    return keenest_first.numbered("replier_rank")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtally.operators.frames import one_row, union_all
+from threadtally.operators.frames import union_all
 from threadtally.operators.skew import SaltedRows, join_lookup
 from threadtally.sources.scratch import Scratch, materialize
 
@@ -21,19 +21,19 @@ _LEAST_ID = -(2**63)
 
 def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
     """``(node, score)`` for ``(src, dst, weight)`` edges, starting from equal scores."""
-    spark = edges.sparkSession
-    with Scratch(spark) as scratch:
+    if rounds < 1:
+        raise ValueError("PageRank needs at least one round")
+    with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(edges)
         ends = union_all([edges.select("src", "weight"), edges.select(F.col("dst").alias("src"))])
         nodes = scratch.keep(ends.groupBy("src").agg(F.sum("weight").alias("out_weight")))
         n_nodes, pool = _size_and_unused_id(nodes)
         flows = scratch.keep(_flows(edges, nodes, n_nodes, pool, damping))
 
-        scores = one_row(spark).select(
-            F.lit(pool).cast("bigint").alias("src"), F.lit(1.0).alias("score")
-        )
+        # All score starts in the pool, so the first round is what the pool passes on.
+        scores = flows.where(F.col("src") == pool).selectExpr("dst AS src", "share AS score")
         with SaltedRows.of(flows, "src", spread_by="dst").pinned() as outgoing:
-            for done in range(1, rounds + 1):
+            for done in range(2, rounds + 1):
                 scores = (
                     outgoing.join(scores)
                     .groupBy(F.col("dst").alias("src"))

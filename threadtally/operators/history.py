@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.functions.times import month_label, month_number
-from threadtally.operators import ordered
 from threadtally.operators.frames import matching, union_all
+from threadtally.operators.ordered import greatest, in_order, least, total
 from threadtally.operators.versions import earliest_rows
 from threadtally.schemas import ARRIVAL, ENTITIES, POST, Entity, Tables
 
@@ -30,11 +30,11 @@ def ingest_progress(logs: Tables) -> DataFrame:
         )
     )
     figures = {
-        **{f"n_{entity.table}": ordered.total(entity.table) for entity in ENTITIES},
-        "oldest": ordered.least("page_oldest"),
-        "newest": ordered.greatest("page_newest"),
+        **{f"n_{entity.table}": total(entity.table) for entity in ENTITIES},
+        "oldest": least("page_oldest"),
+        "newest": greatest("page_newest"),
     }
-    return ordered.running(pages, [], ["batch_id"], **figures).select("batch_id", *figures)
+    return in_order(pages, "batch_id").running(**figures).select("batch_id", *figures)
 
 
 def name_history(user_log: DataFrame) -> DataFrame:
@@ -47,21 +47,17 @@ def name_history(user_log: DataFrame) -> DataFrame:
     versions = user_log.select("id", "display_name", *ARRIVAL, F.lit(False).alias("closing"))
     closings = user_log.select("id", F.lit(True).alias("closing"))
     renamed = ~F.col("display_name").eqNullSafe(F.col("previous.display_name"))
-    turns = ordered.running(
-        union_all([versions, closings]).distinct(),
-        ["id"],
-        order,
-        include_current=False,
-        previous=ordered.greatest(F.struct(*order, "display_name")),
-        versions_before=ordered.total(F.lit(1)),
-    ).where(F.col("previous").isNull() | renamed | F.col("closing"))
-    periods = ordered.running(
-        turns.drop("previous"),
-        ["id"],
-        order,
-        include_current=False,
-        start=ordered.greatest(F.struct("versions_before", "seq", "display_name")),
-        period_no=ordered.total(F.lit(1)),
+    turns = (
+        in_order(union_all([versions, closings]).distinct(), *order, by=["id"])
+        .preceding(
+            previous=greatest(F.struct(*order, "display_name")), versions_before=total(F.lit(1))
+        )
+        .where(F.col("previous").isNull() | renamed | F.col("closing"))
+        .select("id", "versions_before", "seq", "display_name")
+    )
+    periods = in_order(turns, "versions_before", by=["id"]).preceding(
+        start=greatest(F.struct("versions_before", "seq", "display_name")),
+        period_no=total(F.lit(1)),
     )
     return periods.where(F.col("period_no") > 0).select(
         "id",
@@ -78,18 +74,13 @@ def change_feed(stored: DataFrame, log: DataFrame, entity: Entity) -> DataFrame:
     compared = sorted(name for name in entity.fields if name != entity.key)
     rewritten = matching(stored.select(*entity.fields), log, [entity.key])
     # Stored rows have no stamp, so they sort before their versions.
-    versions = ordered.running(
-        union_all([log.distinct(), rewritten]),
-        [entity.key],
-        ARRIVAL,
-        include_current=False,
-        previous=ordered.greatest(F.struct(*ARRIVAL, *compared)),
-    )
+    versions = in_order(union_all([log.distinct(), rewritten]), *ARRIVAL, by=[entity.key])
+    edits = versions.preceding(previous=greatest(F.struct(*ARRIVAL, *compared)))
     is_new = F.col("previous").isNull()
     changed = F.concat_ws(
         ",", *(F.when(~F.col(name).eqNullSafe(F.col("previous")[name]), name) for name in compared)
     )
-    return versions.where(F.col("seq").isNotNull() & (is_new | (changed != ""))).select(
+    return edits.where(F.col("seq").isNotNull() & (is_new | (changed != ""))).select(
         *ARRIVAL,
         entity.key,
         F.when(is_new, "insert").otherwise("update").alias("change"),
@@ -114,12 +105,9 @@ def names_at_arrival(user_log: DataFrame, reply_log: DataFrame) -> DataFrame:
     )
     replies = earliest_rows(reply_log, ["id"]).selectExpr("id", "user_id", "seq AS known_at")
     # Nulls sort first: the leading row has no arrival, and a profile has no reply id.
-    merged = ordered.running(
-        union_all([profiles, replies]),
-        ["user_id"],
-        ["known_at", "id"],
-        then=ordered.greatest(F.when(F.col("known_at").isNotNull(), F.col("profile"))),
-        now=ordered.greatest("profile"),
+    merged = in_order(union_all([profiles, replies]), "known_at", "id", by=["user_id"]).running(
+        then=greatest(F.when(F.col("known_at").isNotNull(), F.col("profile"))),
+        now=greatest("profile"),
     )
     return merged.dropna(subset="id").select(
         "id",

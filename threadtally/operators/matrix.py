@@ -20,7 +20,7 @@ from threadtally.functions.numbers import quotient, sum_where
 from threadtally.functions.values import nested_literal
 from threadtally.operators.activity import label_months
 from threadtally.operators.frames import one_row
-from threadtally.operators.report import dense_series, on_calendar, series_order
+from threadtally.operators.report import Calendar, on_calendar, series_order
 from threadtally.sources.scratch import materialize
 
 # A schema is held by one process and a row by one task, so a table cannot be of any width.
@@ -65,7 +65,7 @@ def full_matrix(
     names = sorted(name for (name,) in cells.select("username").distinct().take(max_columns + 1))
     if len(names) > max_columns:
         raise TooManyNames(f"more than {max_columns} names: list some, or use the matrix in blocks")
-    rows = dense_series(cells, as_of).groupBy("month_no").agg(*_in_name_order())
+    rows = Calendar.of(cells, as_of).fill(cells).groupBy("month_no").agg(*_in_name_order())
     return _spread(label_months(rows.orderBy("month_no")), names)
 
 
@@ -79,7 +79,7 @@ def matrix_blocks(
     cells = materialize(counts)
     block = quotient(F.col("series_index"), width).alias("block")
     placed = cells.join(series_order(cells).select("username", block), "username")
-    dense = dense_series(materialize(placed).repartition("block"), as_of, by=["block", "username"])
+    dense = Calendar.of(cells, as_of).fill(placed.repartition("block"), by=["block", "username"])
     return label_months(dense.groupBy("month_no", "block").agg(*_in_name_order()))
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import quotient
 from threadtally.functions.times import instant_literal
-from threadtally.operators import ordered
 from threadtally.operators.frames import union_all
 from threadtally.operators.graph.edges import reply_graph
+from threadtally.operators.ordered import in_order
 from threadtally.operators.skew import join_lookup
 from threadtally.sources.scratch import materialize
 
@@ -89,7 +89,7 @@ def _rankings(ties: DataFrame, users: DataFrame) -> DataFrame:
     scored = join_lookup(
         materialize(votes.agg(F.sum("tie").alias("ties"))), authors, "owner_id", spread_by="circle"
     ).withColumn("score", F.col("ties") * F.sqrt("audience"))
-    return ordered.numbered(union_all([scored, authors]), ["circle"], _best_first(), "place")
+    return in_order(union_all([scored, authors]), *_best_first(), by=["circle"]).numbered("place")
 
 
 def _read_rankings(readers: DataFrame, rankings: DataFrame) -> DataFrame:

@@ -20,25 +20,6 @@ SLICE = "_slice"
 _GROUP = "_group"
 
 
-class Slices(NamedTuple):
-    """Rows with a ``SLICE`` number that rises with their sort order."""
-
-    rows: DataFrame
-    n_slices: int
-
-    @classmethod
-    def cut(cls, rows: DataFrame, order: Sequence[Column | str]) -> Slices:
-        """There is at most one slice per shuffle partition. Equal rows share a slice."""
-        # The ranges come from a sample. Writing them down makes all readers agree on them.
-        ranges = rows.repartitionByRange(*order)
-        fixed = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-        return cls(fixed, max(len(fixed.inputFiles()), 1))
-
-    def one_per_task(self) -> DataFrame:
-        """The rows, placed so that windows and aggregates within slices need no more shuffles."""
-        return self.rows.repartitionById(self.n_slices, SLICE)
-
-
 class Fold(NamedTuple):
     """An aggregate of ``value`` whose results for two runs of rows can be merged."""
 
@@ -65,47 +46,66 @@ def greatest(value: Column | str) -> Fold:
     return Fold(value, F.max, F.greatest)
 
 
-def running(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    *,
-    include_current: bool = True,
-    **folds: Fold,
-) -> DataFrame:
-    """Add a column per fold, taken over the rows of the same group up to the current one.
+class Slices(NamedTuple):
+    """Stored rows with a ``SLICE`` number that rises with their group and their order within it."""
 
-    ``order`` must tell the rows of a group apart. Without ``by``, all rows are one group.
-    """
-    slices = Slices.cut(rows, [*by, *order])
-    so_far = (
-        Window.partitionBy(SLICE, *by)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    )
-    within = slices.one_per_task().withColumns(
-        {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
-    )
-    if slices.n_slices == 1:
-        carried = dict.fromkeys(folds, F.lit(None))
-    else:
-        group = F.struct(F.lit(0), *by)
-        handovers = _handovers(slices.rows.withColumn(_GROUP, group), folds, grouped=bool(by))
-        within = within.withColumn(_GROUP, group).join(
-            F.broadcast(handovers), [SLICE, _GROUP], "left"
+    rows: DataFrame
+    by: Sequence[str]
+    order: Sequence[Column | str]
+    n_slices: int
+
+    def one_per_task(self) -> DataFrame:
+        """The rows, placed so that windows and aggregates within slices need no more shuffles.
+
+        A lone slice is left as it is, for Spark to spread by group.
+        """
+        if self.n_slices == 1:
+            return self.rows
+        return self.rows.repartitionById(self.n_slices, SLICE)
+
+    def numbered(self, name: str) -> DataFrame:
+        """Add each row's place within its group, from 1, as a bigint."""
+        return self.running(**{name: total(F.lit(1))})
+
+    def running(self, **folds: Fold) -> DataFrame:
+        """Add a column per fold, taken over the group's rows up to and including each row."""
+        return self._fold(folds, last_row=Window.currentRow)
+
+    def preceding(self, **folds: Fold) -> DataFrame:
+        """Add a column per fold, taken over the group's rows before each row."""
+        return self._fold(folds, last_row=-1)
+
+    def _fold(self, folds: dict[str, Fold], last_row: int) -> DataFrame:
+        in_slice = Window.partitionBy(SLICE, *self.by).orderBy(*self.order)
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, last_row)
+        result = self.one_per_task().withColumns(
+            {name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()}
         )
-        carried = {name: F.col(f"_earlier_{name}") for name in folds}
-    return within.select(
-        *rows.columns,
-        *(fold.merge(carried[name], F.col(name)).alias(name) for name, fold in folds.items()),
-    )
+        if self.n_slices == 1:
+            carried = dict.fromkeys(folds, F.lit(None))
+        else:
+            # As a struct, a null group joins like any other.
+            group = F.struct(F.lit(0), *self.by)
+            handovers = _handovers(self.rows.withColumn(_GROUP, group), folds, bool(self.by))
+            result = result.withColumn(_GROUP, group).join(
+                F.broadcast(handovers), [SLICE, _GROUP], "left"
+            )
+            carried = {name: F.col(f"_earlier_{name}") for name in folds}
+        return result.select(
+            *(name for name in self.rows.columns if name != SLICE),
+            *(fold.merge(carried[name], F.col(name)).alias(name) for name, fold in folds.items()),
+        )
+
 
+def in_order(rows: DataFrame, *order: Column | str, by: Sequence[str] = ()) -> Slices:
+    """Cut rows into at most one slice per shuffle partition. Without ``by``, all are one group.
 
-def numbered(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Add each row's place within its group, from 1, as a bigint."""
-    return running(rows, by, order, **{name: total(F.lit(1))})
+    Rows that ``order`` doesn't tell apart share a slice.
+    """
+    # The ranges come from a sample. Writing them down makes all readers agree on them.
+    ranges = rows.repartitionByRange(*by, *order)
+    fixed = materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
+    return Slices(fixed, by, order, max(len(fixed.inputFiles()), 1))
 
 
 def _handovers(rows: DataFrame, folds: dict[str, Fold], grouped: bool) -> DataFrame:

@@ -9,22 +9,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import or_zero
 from threadtally.functions.times import month_of, month_start
-from threadtally.operators import ordered
 from threadtally.operators.activity import label_months, type_totals
 from threadtally.operators.frames import fill_gaps
-from threadtally.operators.ordered import SLICE, Slices
+from threadtally.operators.ordered import SLICE, in_order
 from threadtally.sources.scratch import materialize
 
 # About as many series as a reader can tell apart by colour.
 CHART_SERIES = 20
 
 
+class Calendar(NamedTuple):
+    """The first and last month number of a report."""
+
+    first: Column
+    last: int
+
+    @classmethod
+    def of(cls, counts: DataFrame, as_of: date | None) -> Calendar:
+        """``counts`` is read once more for its first month, so it should be a kept table."""
+        return cls(counts.agg(F.min("month_no")).scalar(), month_of(as_of))
+
+    def fill(self, counts: DataFrame, by: Sequence[str] = ("username",)) -> DataFrame:
+        """Give each series a row for every month."""
+        return fill_gaps(counts, "month_no", by, self.first, self.last)
+
+
 def clip_months(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     """Drop the months after that of ``as_of``."""
     return counts.where(F.col("month_no") <= month_of(as_of))
@@ -56,17 +72,10 @@ def monthly_totals(by_type: DataFrame, as_of: date | None = None) -> DataFrame:
     return on_calendar(totals, as_of)
 
 
-def dense_series(
-    cells: DataFrame, as_of: date | None, by: Sequence[str] = ("username",)
-) -> DataFrame:
-    """Fill each series over the common calendar. ``cells`` is read twice."""
-    first = cells.agg(F.min("month_no")).scalar()
-    return fill_gaps(cells, "month_no", by, first, month_of(as_of))
-
-
 def fill_months(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     """One row per calendar month and name, with a count of 0 where the name was idle."""
-    return label_months(dense_series(materialize(counts), as_of))
+    cells = materialize(counts)
+    return label_months(Calendar.of(cells, as_of).fill(cells))
 
 
 def stack_activity(counts: DataFrame, as_of: date | None = None) -> DataFrame:
@@ -76,8 +85,8 @@ def stack_activity(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     alphabetical slices while the data is still sparse. Each task fills and stacks one slice, on top
     of the height that the earlier slices reach.
     """
-    slices = Slices.cut(counts, ["username"])
-    cells = dense_series(slices.one_per_task(), as_of, by=[SLICE, "username"])
+    slices = in_order(counts, "username")
+    cells = Calendar.of(slices.rows, as_of).fill(slices.one_per_task(), by=[SLICE, "username"])
 
     bar = Window.partitionBy("month_no")
     earlier_slices = bar.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -121,11 +130,11 @@ def series_count(counts: DataFrame) -> DataFrame:
 
 def series_order(counts: DataFrame) -> DataFrame:
     """The legend: each name's zero-based rank by code point, its total, and the number of names."""
-    names = ordered.numbered(name_totals(counts), [], ["username"], "place")
-    return names.select(
+    names = in_order(name_totals(counts), "username")
+    return names.numbered("place").select(
         "username",
         (F.col("place") - 1).alias("series_index"),
-        names.agg(F.count("*")).scalar().alias("n_series"),
+        names.rows.agg(F.count("*")).scalar().alias("n_series"),
         "total",
     )
 
@@ -151,6 +160,4 @@ def top_series(
         )
         .agg(F.sum("count").alias("count"))
     )
-    first = cells.agg(F.min("month_no")).scalar()
-    filled = fill_gaps(series, "month_no", ["series", "username"], first, month_of(as_of))
-    return label_months(filled)
+    return label_months(Calendar.of(cells, as_of).fill(series, by=["series", "username"]))

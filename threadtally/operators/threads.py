@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import or_zero, sum_where
 from threadtally.functions.times import month_number, seconds_between
-from threadtally.operators import ordered
 from threadtally.operators.activity import all_activity, author_names, label_months
+from threadtally.operators.ordered import in_order, total
 from threadtally.operators.skew import join_lookup
 from threadtally.operators.timeline import replies_for_posts
 from threadtally.schemas import POST, Tables
@@ -87,10 +87,8 @@ def first_reply_delays(posts: DataFrame, replies: DataFrame) -> DataFrame:
         .groupBy(month_number("posted").alias("month_no"), "delay")
         .agg(F.count("*").alias("posts"), F.count("delay").alias("answered"))
     )
-    cumulative = ordered.running(
-        histogram, ["month_no"], ["delay"], within=ordered.total("answered")
-    )
-    months = cumulative.groupBy("month_no").agg(
+    by_delay = in_order(histogram, "delay", by=["month_no"])
+    months = by_delay.rows.groupBy("month_no").agg(
         F.sum("posts").alias("n_posts"), F.sum("answered").alias("n_answered")
     )
 
@@ -99,7 +97,8 @@ def first_reply_delays(posts: DataFrame, replies: DataFrame) -> DataFrame:
         return F.min(F.when(reached, F.col("delay")))
 
     return label_months(
-        cumulative.join(F.broadcast(months), "month_no")
+        by_delay.running(within=total("answered"))
+        .join(F.broadcast(months), "month_no")
         .groupBy("month_no", "n_posts", "n_answered")
         .agg(percentile(50).alias("median_seconds"), percentile(90).alias("p90_seconds"))
     )

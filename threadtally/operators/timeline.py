@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import quotient
 from threadtally.functions.times import cursor_text, instant_literal
-from threadtally.operators import ordered
 from threadtally.operators.frames import matching, union_all
+from threadtally.operators.ordered import in_order
 from threadtally.operators.skew import hot_keys, join_lookup
 from threadtally.operators.versions import latest_rows
 from threadtally.schemas import ENTITIES, Tables
@@ -97,34 +97,26 @@ def page_cursors(posts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
     ``n_tied_after`` counts the later posts that a cursor without an id would skip.
     """
-    places = ordered.numbered(
-        posts_before(posts, None).select("posted", "post_id"),
-        by=[],
-        order=[F.desc("posted"), F.desc("post_id")],
-        name="place",
-    )
+    positions = posts_before(posts, None).select("posted", "post_id")
+    places = in_order(positions, F.desc("posted"), F.desc("post_id")).numbered("place")
     pages = places.groupBy((quotient(F.col("place") - 1, page_size) + 1).alias("page_no")).agg(
         F.count("*").alias("n_posts"),
         F.max(F.struct("posted", "place")).alias("head"),
         F.max(F.struct("place", "posted", "post_id")).alias("tail"),
     )
-    pages = materialize(pages)
+    pages = materialize(pages.withColumn("oldest", F.col("tail.posted")))
     # Posts that tie across a page edge are the newest of each later page that they reach.
     tie_ends = pages.groupBy(F.col("head.posted").alias("oldest")).agg(
         F.max("head.place").alias("tie_end")
     )
-    return (
-        pages.withColumn("oldest", F.col("tail.posted"))
-        .join(tie_ends, "oldest", "left")
-        .select(
-            "page_no",
-            "n_posts",
-            F.col("head.posted").alias("newest"),
-            "oldest",
-            F.col("tail.post_id").alias("before_id"),
-            cursor_text("oldest").alias("cursor_text"),
-            F.greatest(F.col("tie_end") - F.col("tail.place"), F.lit(0)).alias("n_tied_after"),
-        )
+    return join_lookup(pages, tie_ends, "oldest", spread_by="page_no", how="left").select(
+        "page_no",
+        "n_posts",
+        F.col("head.posted").alias("newest"),
+        "oldest",
+        F.col("tail.post_id").alias("before_id"),
+        cursor_text("oldest").alias("cursor_text"),
+        F.greatest(F.col("tie_end") - F.col("tail.place"), F.lit(0)).alias("n_tied_after"),
     )
 
 

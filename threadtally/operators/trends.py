@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import WIDE_INTEGER, or_zero
 from threadtally.operators.activity import label_months
-from threadtally.operators.report import clip_months, dense_series
+from threadtally.operators.report import Calendar, clip_months
 from threadtally.sources.scratch import materialize
 
 YEAR = 12
@@ -50,8 +50,10 @@ def activity_trend(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     year_total = F.col("running_total") - F.lag("running_total", YEAR, 0).over(series)
     year_length = F.least(F.row_number().over(series), F.lit(YEAR))
+    cells = materialize(counts)
     return label_months(
-        dense_series(materialize(counts), as_of)
+        Calendar.of(cells, as_of)
+        .fill(cells)
         .withColumn("running_total", F.sum("count").over(so_far))
         .select(
             "month_no",
@@ -74,7 +76,7 @@ def activity_spikes(
     numbers, scaled by twelve, so that rounding cannot turn an exact tie into a spike.
     """
     cells = materialize(clip_months(counts, as_of))
-    first = cells.agg(F.min("month_no")).scalar()
+    first = Calendar.of(cells, as_of).first
     count = F.col("count").cast(WIDE_INTEGER)
     year_before = Window.partitionBy("username").orderBy("month_no").rangeBetween(-YEAR, -1)
     total = F.col("total").cast(WIDE_INTEGER)
