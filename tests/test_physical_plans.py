@@ -7,11 +7,13 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from threadtally.operators.skew import SaltedRows
 from threadtally.operators.versions import latest_rows
 from threadtally.plans.catalog import named_queries
 from threadtally.schemas import POST
 from threadtally.sources.archive import Archive
 from threadtally.sources.export import Export
+from threadtally.streaming.outputs import Ledger, LiveTable
 
 QUERIES = named_queries()
 
@@ -95,3 +97,23 @@ def test_a_compacted_table_is_read_without_a_shuffle(spark, sample_dir, tmp_path
     table.upsert(Export(spark, sample_dir).log(POST))
     table.compact()
     assert "Exchange" not in plan_text(table.read())
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_pinned_edges_are_neither_shuffled_nor_sorted_again(spark):
+    edges = spark.range(0, 1_000, 1, 3).selectExpr("if(id % 2 = 0, 0, id) AS src", "id AS dst")
+    with SaltedRows.of(edges, "src", spread_by="dst").pinned() as outgoing:
+        plan = plan_text(outgoing.join(spark.range(500).toDF("src")))
+    above_the_edges = plan[: plan.index("InMemoryTableScan")]
+    assert "SortMergeJoin" in above_the_edges
+    assert not re.findall(r"Exchange|Sort \[", above_the_edges)
+
+
+def test_a_small_batch_picks_its_stored_rows_before_any_shuffle(spark, tmp_path):
+    batch = spark.range(10).selectExpr("id", "id AS seq", "0 AS pos")
+    live, ledger = LiveTable("live", "id bigint", ["id"]), Ledger("ledger", "id bigint", ["id"])
+    live.update(batch, str(tmp_path), batch_id=0)
+    ledger.book(batch, str(tmp_path), batch_id=0)
+    for table in (live, ledger):
+        plan = plan_text(table.touched_by(batch, str(tmp_path), before=1))
+        assert "Exchange" not in plan[plan.index("LeftSemi") : plan.index("FileScan")]

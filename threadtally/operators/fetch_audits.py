@@ -12,15 +12,15 @@ from threadtally.functions.times import cursor_text
 from threadtally.operators.frames import union_all
 from threadtally.operators.ordered import greatest, in_order
 from threadtally.operators.responses import (
-    delivered,
     page_summaries,
     raw_records,
     read_bodies,
+    scan_timeline,
     without_copies,
 )
 from threadtally.operators.skew import join_lookup
 from threadtally.operators.versions import latest_rows
-from threadtally.schemas import ENTITIES, FEEDS, POST, REPLY_FEED, TIMELINE_FEED, Responses
+from threadtally.schemas import ENTITIES, FEEDS, REPLY_FEED, TIMELINE_FEED, Responses
 from threadtally.sources.scratch import materialize
 
 
@@ -63,16 +63,12 @@ def refetch_list(responses: Responses) -> DataFrame:
 
     The reason is ``never_asked``, ``failed`` (only bad answers) or ``stale`` (only older ones).
     """
-    posts = (
-        delivered(responses.timeline, TIMELINE_FEED, POST)
-        .groupBy("post_id")
-        .agg(F.max("seq").alias("last_seq"))
-    )
+    posts = scan_timeline(responses.timeline).groupBy("post_id").agg(F.max("seq").alias("last_seq"))
     requests = (
-        read_bodies(responses.reply, REPLY_FEED, NO_FIELDS)
+        read_bodies(without_copies(responses.reply), REPLY_FEED, NO_FIELDS)
         .groupBy("post_id")
         .agg(
-            F.count_distinct("seq").alias("n_requests"),
+            F.count("*").alias("n_requests"),
             F.max(F.when(F.col("body").isNotNull(), F.col("seq"))).alias("answered_seq"),
         )
     )
@@ -97,10 +93,10 @@ def unanswered_pages(timeline: DataFrame) -> DataFrame:
     """
     is_good = F.col("body").isNotNull()
     return (
-        read_bodies(timeline.dropna(subset="account_id"), TIMELINE_FEED, NO_FIELDS)
+        read_bodies(_of_accounts(timeline), TIMELINE_FEED, NO_FIELDS)
         .groupBy("account_id", "page_offset")
         .agg(
-            F.count_distinct("seq").alias("n_requests"),
+            F.count("*").alias("n_requests"),
             F.max("seq").alias("last_seq"),
             F.max(F.when(is_good, F.col("seq"))).alias("answered_seq"),
         )
@@ -116,7 +112,8 @@ def vanished_replies(stored: DataFrame, threads: DataFrame) -> DataFrame:
     the thread's other records, any of which could be the missing reply.
     """
     ids = F.transform("body.records", lambda record: whole_number(record.id, "bigint"))
-    good = read_bodies(threads, REPLY_FEED, "struct<id: string>").dropna(subset=["post_id", "body"])
+    fetched = read_bodies(without_copies(threads), REPLY_FEED, "struct<id: string>")
+    good = fetched.dropna(subset=["post_id", "body"])
     latest = materialize(
         latest_rows(good.select("post_id", "seq", ids.alias("ids")), ["post_id"], order=["seq"])
     )
@@ -132,8 +129,9 @@ def vanished_replies(stored: DataFrame, threads: DataFrame) -> DataFrame:
 
 def page_chain(timeline: DataFrame) -> DataFrame:
     """For each good page, whether it was requested from where the account's walk had got to."""
-    pages = page_summaries(timeline.dropna(subset="account_id")).dropna(subset="n_records")
-    pages = pages.withColumn("oldest", F.col("oldest.posted")).distinct()
+    pages = page_summaries(_of_accounts(timeline)).dropna(subset="n_records")
+    # Slicing samples its input first, which must not parse the bodies a second time.
+    pages = materialize(pages.withColumn("oldest", F.col("oldest.posted")))
     page_end = F.when(F.col("oldest").isNotNull(), F.struct("seq", "oldest"))
     status = (
         F.when(F.col("page_offset").isNull(), "start")
@@ -145,3 +143,8 @@ def page_chain(timeline: DataFrame) -> DataFrame:
     return chained.withColumn("expected_offset", cursor_text("previous.oldest")).select(
         "seq", "account_id", "n_posts", "oldest", "expected_offset", status.alias("status")
     )
+
+
+def _of_accounts(timeline: DataFrame) -> DataFrame:
+    """Each response that names its account, once."""
+    return without_copies(timeline.where(F.col("account_id").isNotNull()))

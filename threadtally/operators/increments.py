@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from threadtally.functions.numbers import or_zero
 from threadtally.functions.times import month_number
 from threadtally.operators.activity import all_activity, label_months
+from threadtally.operators.frames import matching
 from threadtally.operators.versions import latest_rows, signed_changes
 from threadtally.schemas import ARRIVAL, ARRIVAL_FIELDS, Tables
 from threadtally.sources.scratch import materialize
@@ -57,14 +58,18 @@ def count_changes(
 
 def changes_from_writes(stored: Tables, writes: Tables) -> DataFrame:
     """The ``count_changes`` that upserting ``writes`` into the ``stored`` tables causes."""
+
+    def changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+        return signed_changes(matching(old, new, key), new, key)
+
     users, posts, replies = map(_stamped, stored)
     old_activity = all_activity(posts, replies, *ARRIVAL)
     new_activity = all_activity(writes.posts, writes.replies, *ARRIVAL)
     old_names, new_names = name_versions(users), name_versions(writes.users)
     return count_changes(
         old_activity=old_activity.withColumn("weight", F.lit(1)),
-        activity_changes=signed_changes(old_activity, new_activity, ["type", "id"]),
-        name_changes=materialize(signed_changes(old_names, new_names, ["actor_id"])),
+        activity_changes=changes(old_activity, new_activity, ["type", "id"]),
+        name_changes=materialize(changes(old_names, new_names, ["actor_id"])),
         new_names=latest_rows(old_names.union(new_names), ["actor_id"]),
     )
 

@@ -32,6 +32,7 @@ WHOLE_RESPONSE = -1
 
 
 def without_copies(landed: DataFrame) -> DataFrame:
+    """Each response once. Parsing costs more than this shuffle, which also spreads it evenly."""
     return landed.dropDuplicates(["seq"])
 
 
@@ -51,7 +52,7 @@ def raw_records(landed: DataFrame, feed: Feed) -> DataFrame:
         lists += [F.lit(USER.name), F.col("body.profiles")]
     by_type = F.when(F.col("body").isNotNull(), F.create_map(*lists))
     return (
-        read_bodies(landed, feed)
+        read_bodies(landed.select("seq", "body"), feed)
         .select("seq", F.explode_outer(by_type).alias("record_type", "records"))
         .select("seq", "record_type", F.posexplode_outer("records").alias("pos", "record"))
         .where(F.col("pos").isNotNull() | F.col("record_type").isNull())
@@ -84,7 +85,7 @@ def conform_records(raw: DataFrame, *entities: Entity) -> DataFrame:
 def check_responses(responses: Responses) -> DataFrame:
     """``conform_records`` of everything in both feeds, from one reading of each body.
 
-    Copies of a response are still there, so that no body is shuffled.
+    Copies of a response stay in. Upserts ignore them, so collecting need not shuffle any body.
     """
     pages = conform_records(raw_records(responses.timeline, TIMELINE_FEED), USER, POST)
     threads = conform_records(raw_records(responses.reply, REPLY_FEED), REPLY)
@@ -106,25 +107,24 @@ def reject_records(checked: DataFrame) -> DataFrame:
     return checked.select("record_type", *ARRIVAL, "reason").dropna(subset="reason").distinct()
 
 
-def delivered(landed: DataFrame, feed: Feed, entity: Entity) -> DataFrame:
-    """The valid records of one entity in one feed, those of copied responses included."""
-    raw = raw_records(landed, feed).where(F.col("record_type") == entity.name)
-    return valid_records(conform_records(raw, entity), entity)
-
-
 def scan_timeline(timeline: DataFrame) -> DataFrame:
     """Every delivery of a valid post."""
-    return delivered(without_copies(timeline), TIMELINE_FEED, POST)
+    return _scan(timeline, TIMELINE_FEED, POST)
 
 
 def scan_users(timeline: DataFrame) -> DataFrame:
     """Every delivery of a valid profile. Its id is the record's own, not its key in the map."""
-    return delivered(timeline, TIMELINE_FEED, USER).distinct()
+    return _scan(timeline, TIMELINE_FEED, USER)
 
 
 def scan_replies(threads: DataFrame) -> DataFrame:
     """Every delivery of a valid reply."""
-    return delivered(without_copies(threads), REPLY_FEED, REPLY)
+    return _scan(threads, REPLY_FEED, REPLY)
+
+
+def _scan(landed: DataFrame, feed: Feed, entity: Entity) -> DataFrame:
+    raw = raw_records(without_copies(landed), feed).where(F.col("record_type") == entity.name)
+    return valid_records(conform_records(raw, entity), entity)
 
 
 def page_summaries(timeline: DataFrame) -> DataFrame:
@@ -154,7 +154,7 @@ def posted_texts(responses: Responses) -> DataFrame:
 
     def texts(landed: DataFrame, feed: Feed) -> DataFrame:
         return (
-            read_bodies(landed, feed, "struct<posted: variant>")
+            read_bodies(without_copies(landed), feed, "struct<posted: variant>")
             .select("seq", F.posexplode("body.records").alias("pos", "record"))
             .where(is_json_string(F.col("record.posted")))
             .select(
@@ -164,7 +164,7 @@ def posted_texts(responses: Responses) -> DataFrame:
             )
         )
 
-    return union_all(map(texts, responses, FEEDS)).distinct()
+    return union_all(map(texts, responses, FEEDS))
 
 
 def normalize_posted(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from threadtally.jobs.publish import collect_and_report, publish
 from threadtally.operators import fetch_audits, responses
 from threadtally.operators.listing import list_rows
 from threadtally.plans.defaults import YEAR_END_REPORT
-from threadtally.schemas import ARRIVAL, FEEDS, REPLY, REPLY_FEED, TIMELINE_FEED
+from threadtally.schemas import ARRIVAL, FEEDS, REPLY, REPLY_FEED, TIMELINE_FEED, Responses
 from threadtally.sources.archive import Archive
 from threadtally.sources.export import Export
 from threadtally.sources.replay import Replay
@@ -35,7 +35,8 @@ def scan_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written table of responses and records that cannot be stored, with the reasons."""
-    checked = responses.check_responses(Export(spark, data_dir).responses())
+    landed = Responses(*map(responses.without_copies, Export(spark, data_dir).responses()))
+    checked = responses.check_responses(landed)
     return publish(responses.reject_records(checked), scratch_path(spark, "rejects"))
 
 

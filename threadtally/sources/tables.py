@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from threadtally.operators.frames import no_rows
+from threadtally.operators.frames import matching, no_rows
 from threadtally.operators.versions import latest_rows, newer_rows
 from threadtally.schemas import ARRIVAL
 from threadtally.sources.locations import Location, OwnFolder
@@ -198,6 +198,6 @@ class KeyedTable(Table):
         """Insert or replace rows, and return those written: the ones newer than the stored."""
         winners = latest_rows(versions, self.key, self.order)
         if commits := self.live_commits():
-            stored = self._scan([self._path(commit) for commit in commits])
+            stored = matching(self._scan(list(map(self._path, commits))), versions, self.key)
             return self.append(newer_rows(winners, stored, self.key, self.order))
         return self.append(winners) if self.base else self.replace(winners)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadtally.operators import increments
 from threadtally.operators.activity import all_activity
-from threadtally.operators.frames import matching, union_all
+from threadtally.operators.frames import union_all
 from threadtally.schemas import ARRIVAL, ENTITIES
 from threadtally.session import concurrently
 from threadtally.sources.landing import Landing
@@ -41,15 +41,14 @@ def stream_monthly_activity(landing: Landing, output_dir: str) -> StreamingQuery
             lambda: _ACTIVITY.book(new_activity, output_dir, batch_id),
             lambda: _NAMES.book(new_names, output_dir, batch_id),
         )
-        current_names = _NAMES.current(spark, output_dir, before=batch_id + 1)
         changes = increments.count_changes(
             old_activity=_ACTIVITY.entries(spark, output_dir, before=batch_id),
             activity_changes=activity_changes,
             name_changes=name_changes,
-            new_names=matching(current_names, activity_changes, ["actor_id"]),
+            new_names=_NAMES.touched_by(activity_changes, output_dir, before=batch_id + 1),
         )
         with cached(changes):
-            stored = _COUNTS.touched_by(changes, output_dir, batch_id)
+            stored = _COUNTS.touched_by(changes, output_dir, before=batch_id)
             cells = increments.changed_cells(stored, changes)
             _COUNTS.update(cells.withColumnRenamed("new_count", "count"), output_dir, batch_id)
 

@@ -52,7 +52,7 @@ def stream_fetch_health(landing: Landing, output_dir: str) -> StreamingQuery:
 
     def add_up(responses: DataFrame, batch_id: int) -> None:
         added = responses.groupBy(*_HOURS.key).agg(*(f.alias(name) for name, f in figures.items()))
-        parts = union_all([added, _HOURS.touched_by(added, output_dir, batch_id)])
+        parts = union_all([added, _HOURS.touched_by(added, output_dir, before=batch_id)])
         totals = parts.groupBy(*_HOURS.key).agg(*(F.sum(name).alias(name) for name in figures))
         _HOURS.update(totals, output_dir, batch_id)
 
@@ -80,7 +80,7 @@ def stream_account_cursors(landing: Landing, output_dir: str) -> StreamingQuery:
         )
         position = F.min(F.when(F.col("oldest").isNotNull(), F.struct("oldest", "before_id")))
         cursors = (
-            union_all([added, _CURSORS.touched_by(added, output_dir, batch_id)])
+            union_all([added, _CURSORS.touched_by(added, output_dir, before=batch_id)])
             .groupBy("account_id")
             .agg(
                 F.sum("n_pages").alias("n_pages"),

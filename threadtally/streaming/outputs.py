@@ -30,11 +30,12 @@ class LiveTable:
         return self._table(spark, output_dir).read().drop("batch_id")
 
     def touched_by(
-        self, rows: DataFrame, output_dir: str, batch_id: int, on: Sequence[str] | None = None
+        self, rows: DataFrame, output_dir: str, before: int, on: Sequence[str] | None = None
     ) -> DataFrame:
-        """The rows from before this batch that share their key, or ``on``, with ``rows``."""
-        stored = self._table(rows.sparkSession, output_dir).read(before=batch_id).drop("batch_id")
-        return matching(stored, rows, on or self.key)
+        """The rows from ``before`` a batch that share their key, or ``on``, with ``rows``."""
+        table = self._table(rows.sparkSession, output_dir)
+        versions = matching(table.written_rows(before), rows, on or self.key)
+        return latest_rows(versions, table.key, table.order).drop("batch_id")
 
     def update(self, rows: DataFrame, output_dir: str, batch_id: int) -> None:
         table = self._table(rows.sparkSession, output_dir)
@@ -62,21 +63,23 @@ class Ledger:
     def entries(self, spark: SparkSession, output_dir: str, before: int) -> DataFrame:
         return self._table(spark, output_dir).read(before)
 
-    def current(self, spark: SparkSession, output_dir: str, before: int) -> DataFrame:
-        """The winning row of each key."""
-        winners = self.entries(spark, output_dir, before).where(F.col("weight") == 1)
-        return latest_rows(winners.drop("weight"), self.key)
+    def touched_by(self, rows: DataFrame, output_dir: str, before: int) -> DataFrame:
+        """The winning rows from ``before`` a batch that share their key with ``rows``."""
+        entries = self.entries(rows.sparkSession, output_dir, before)
+        return self._winners(matching(entries, rows, self.key)).drop("weight")
 
     def book(self, versions: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
         """Record what a batch of versions changes, and return those entries."""
-        spark = versions.sparkSession
-        table, stored = self._table(spark, output_dir), self.current(spark, output_dir, batch_id)
+        table = self._table(versions.sparkSession, output_dir)
+        stored = self.touched_by(versions, output_dir, before=batch_id)
         changes = table.append(signed_changes(stored, versions, self.key), batch_id)
         if table.needs_compaction():
-            balance = self.current(spark, output_dir, batch_id + 1).withColumn("weight", F.lit(1))
-            table.replace(balance, batch_id)
+            table.replace(self._winners(table.read(before=batch_id + 1)), batch_id)
         return changes
 
+    def _winners(self, entries: DataFrame) -> DataFrame:
+        return latest_rows(entries.where(F.col("weight") == 1), self.key)
+
     def _table(self, spark: SparkSession, output_dir: str) -> Table:
         schema = f"{self.schema}, seq bigint, pos int, weight int"
         return Table(spark, f"{output_dir}/{self.name}", schema)

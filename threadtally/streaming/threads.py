@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threadtally.operators.activity import all_activity
 from threadtally.operators.frames import matching, union_all
 from threadtally.operators.sessions import MAX_PAUSE_SECONDS, merge_stretches, time_slots
+from threadtally.operators.skew import join_lookup
 from threadtally.operators.threads import thread_totals
 from threadtally.operators.versions import latest_rows
 from threadtally.schemas import ARRIVAL, POST, REPLY
@@ -63,11 +64,15 @@ def stream_thread_state(landing: Landing, output_dir: str) -> StreamingQuery:
         changes = _MEMBERS.book(versions, output_dir, batch_id)
         touched = changes.select("post_id").dropna().distinct()
         entries = _MEMBERS.entries(versions.sparkSession, output_dir, before=batch_id + 1)
-        members = entries.groupBy(versions.columns).agg(F.sum("weight").alias("weight"))
-        # Spark moves the semi join down to the scan when few threads were touched.
-        totals = thread_totals(members.where("weight > 0")).join(touched, "post_id", "left_semi")
+        members = (
+            join_lookup(entries, touched, "post_id", spread_by="id", how="left_semi")
+            .groupBy(versions.columns)
+            .agg(F.sum("weight").alias("weight"))
+            .where(F.col("weight") > 0)
+        )
         # A thread that lost its last row is written as all nulls.
-        _THREADS.update(touched.join(totals, "post_id", "left"), output_dir, batch_id)
+        totals = touched.join(thread_totals(members), "post_id", "left")
+        _THREADS.update(totals, output_dir, batch_id)
 
     writes = all_activity(landing.log_stream(POST), landing.log_stream(REPLY), "post_id", *ARRIVAL)
     return start_batches(writes, checkpoint_in(output_dir), recount)
@@ -88,7 +93,7 @@ def stream_reply_bursts(
 
     def extend(events: DataFrame, batch_id: int) -> None:
         slots = time_slots(events, "post_id", max_pause, F.count("*").alias("n_events"))
-        stored = _STRETCHES.touched_by(events, output_dir, batch_id, on=["post_id"])
+        stored = _STRETCHES.touched_by(events, output_dir, before=batch_id, on=["post_id"])
         merged = merge_stretches(union_all([stored, slots]), "post_id", max_pause)
         # A stretch that now starts earlier leaves its old key without events.
         vacated = stored.withColumn("n_events", F.lit(0))
