@@ -1,11 +1,13 @@
 from datetime import UTC, date, datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, rows_of
 from threadtally.functions import times
+from threadtally.operators.activity import bucket_months
 
 LEAP_NOON = at("2024-02-29 12:00")
 
@@ -79,6 +81,14 @@ def test_calendar_functions_agree_with_python(spark, moments):
     ]
 
 
+@pytest.mark.parametrize(
+    "posted", ["'1709251199.9'", "1709251199.9D", "1709251199", "timestamp_seconds(1709251199)"]
+)
+def test_months_are_bucketed_from_any_spelling_of_a_time(spark, posted):
+    rows = bucket_months(spark.sql(f"SELECT {posted} AS posted"))
+    assert rows_of(rows) == [(at("2024-02-29 23:59:59"), "2024-02")]
+
+
 def test_a_delay_is_rounded_down_after_subtracting(spark):
     pair = [(at("2024-01-01 00:00:00.9"), at("2024-01-01 00:00:02.1"))]
     delay = frame(spark, pair, "a timestamp, b timestamp").select(times.seconds_between("a", "b"))

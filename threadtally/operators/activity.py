@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from threadtally.functions.numbers import sum_where
 from threadtally.functions.times import month_label, month_number, parse_month_label
 from threadtally.operators.skew import join_lookup
+from threadtally.operators.versions import with_instants
 from threadtally.schemas import POST, REPLY, Entity, Tables
 
 
@@ -71,8 +72,8 @@ def activity_with_authors(tables: Tables) -> DataFrame:
 
 
 def bucket_months(rows: DataFrame) -> DataFrame:
-    """Add the UTC ``month`` of ``posted`` as ``yyyy-MM``, null where there is no time."""
-    return rows.withColumn("month", month_label(month_number("posted")))
+    """Add the UTC ``month`` of ``posted``, an instant or epoch seconds; null without a time."""
+    return with_instants(rows).withColumn("month", month_label(month_number("posted")))
 
 
 def label_months(rows: DataFrame) -> DataFrame:

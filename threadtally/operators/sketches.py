@@ -15,8 +15,6 @@ HLL_PRECISION = 14
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the rows.
 QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# With this many counters, a frequent item's count is off by less than 0.1% of the rows.
-TRACKED_ACTORS = 4_000
 
 ALL_TIME = "all"
 
@@ -63,14 +61,13 @@ def reply_delay_quantiles(posts: DataFrame, replies: DataFrame) -> DataFrame:
 def heavy_actors(activity: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Every actor with at least ``min_share`` of a year's activity, and few just below it.
 
-    The threshold is lowered by the frequent-items sketch's worst error, so nobody is missed.
+    A frequent-items sketch with k counters miscounts by less than 4/k of all rows. It is sized for
+    an error of a tenth of ``min_share``, and the threshold is lowered by that, so nobody is missed.
     """
-    threshold = min_share - 4 / TRACKED_ACTORS
-    if threshold < min_share / 2:
-        raise ValueError(f"a share of {min_share} is too small for {TRACKED_ACTORS} counters")
-    frequent = F.call_function(
-        "approx_top_k", F.col("actor_id"), F.lit(round(2 / threshold)), F.lit(TRACKED_ACTORS)
-    )
+    error = min_share / 10
+    threshold = min_share - error
+    most_reported, counters = F.lit(round(2 / threshold)), F.lit(round(4 / error))
+    frequent = F.call_function("approx_top_k", F.col("actor_id"), most_reported, counters)
     return (
         activity.groupBy(F.year(utc_date("posted")).alias("year"))
         .agg(frequent.alias("frequent"), F.count("*").alias("year_total"))

@@ -104,18 +104,18 @@ def page_cursors(posts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
         F.max(F.struct("posted", "place")).alias("head"),
         F.max(F.struct("place", "posted", "post_id")).alias("tail"),
     )
-    pages = materialize(pages.withColumn("oldest", F.col("tail.posted")))
+    pages = materialize(pages.withColumn("edge", F.unix_micros("tail.posted")))
     # Posts that tie across a page edge are the newest of each later page that they reach.
-    tie_ends = pages.groupBy(F.col("head.posted").alias("oldest")).agg(
+    tie_ends = pages.groupBy(F.unix_micros("head.posted").alias("edge")).agg(
         F.max("head.place").alias("tie_end")
     )
-    return join_lookup(pages, tie_ends, "oldest", spread_by="page_no", how="left").select(
+    return join_lookup(pages, tie_ends, "edge", spread_by="page_no", how="left").select(
         "page_no",
         "n_posts",
         F.col("head.posted").alias("newest"),
-        "oldest",
+        F.col("tail.posted").alias("oldest"),
         F.col("tail.post_id").alias("before_id"),
-        cursor_text("oldest").alias("cursor_text"),
+        cursor_text("tail.posted").alias("cursor_text"),
         F.greatest(F.col("tie_end") - F.col("tail.place"), F.lit(0)).alias("n_tied_after"),
     )
 

@@ -11,9 +11,13 @@ from threadtally.functions.times import parse_epoch_text
 from threadtally.schemas import ARRIVAL
 
 
-def typed_log(log: DataFrame) -> DataFrame:
-    """A write log with the stored table's types: its epoch text becomes an instant or null."""
-    return log.withColumn("posted", parse_epoch_text("posted")) if "posted" in log.columns else log
+def with_instants(rows: DataFrame) -> DataFrame:
+    """Turn ``posted`` into a timestamp where collectors wrote epoch seconds, as text or number."""
+    stored_as = dict(rows.dtypes).get("posted", "timestamp")
+    if stored_as == "timestamp":
+        return rows
+    seconds = F.col("posted") if stored_as == "string" else F.col("posted").try_cast("bigint")
+    return rows.withColumn("posted", parse_epoch_text(seconds.cast("string")))
 
 
 def latest_rows(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtally.operators.versions import typed_log
+from threadtally.operators.versions import with_instants
 from threadtally.schemas import ENTITIES, FEEDS, Entity, Feed, Responses, Tables
 
 
@@ -26,7 +26,7 @@ class Export:
 
     def log(self, entity: Entity) -> DataFrame:
         """A write log, with its epoch text turned into instants."""
-        return typed_log(self.read(entity.log, entity.log_schema))
+        return with_instants(self.read(entity.log, entity.log_schema))
 
     def logs(self) -> Tables:
         return Tables(*map(self.log, ENTITIES))

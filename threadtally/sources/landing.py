@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtally.operators.versions import typed_log
+from threadtally.operators.versions import with_instants
 from threadtally.schemas import FEEDS, Entity, Feed, Responses
 from threadtally.sources.locations import Location
 
@@ -48,7 +48,7 @@ class Landing:
         return self._stream(feed.table, RESPONSE_FORMAT, feed.schema)
 
     def log_stream(self, entity: Entity) -> DataFrame:
-        return typed_log(self._stream(entity.log, LOG_FORMAT, entity.log_schema))
+        return with_instants(self._stream(entity.log, LOG_FORMAT, entity.log_schema))
 
     def _stream(self, name: str, file_format: str, schema: str) -> DataFrame:
         folder = self.root / name

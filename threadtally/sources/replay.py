@@ -59,6 +59,9 @@ class Replay:
             name, schema, file_format = source.table, source.schema, RESPONSE_FORMAT
         else:
             name, schema, file_format = source.log, source.log_schema, LOG_FORMAT
-        rows = self._export.read(name, schema).withColumn("wave", F.floor(F.rand(0) * self._waves))
-        writer = rows.write.partitionBy("wave").options(**_EXACT_JSON_TIMES)
-        writer.save(f"{self._waiting.path}/{name}", file_format)
+        rows, folder = self._export.read(name, schema), f"{self._waiting.path}/{name}"
+        if self._waves == 1:
+            rows.write.save(f"{folder}/wave=0", file_format, **_EXACT_JSON_TIMES)
+        else:
+            dealt = rows.withColumn("wave", F.floor(F.rand(seed=0) * self._waves))
+            dealt.write.partitionBy("wave").save(folder, file_format, **_EXACT_JSON_TIMES)

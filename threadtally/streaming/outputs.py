@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threadtally.operators.frames import matching
 from threadtally.operators.versions import latest_rows, signed_changes
+from threadtally.sources.locations import Location
 from threadtally.sources.tables import KeyedTable, Table
 
 
@@ -27,6 +28,8 @@ class LiveTable:
     key: Sequence[str]
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        if not Location(spark, checkpoint_in(output_dir)).exists():
+            raise FileNotFoundError(f"no stream has run in {output_dir}")
         return self._table(spark, output_dir).read().drop("batch_id")
 
     def touched_by(

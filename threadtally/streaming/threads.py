@@ -88,7 +88,7 @@ def stream_reply_bursts(
     """Keep each thread's stretches of replies that follow one another within ``max_pause`` seconds.
 
     A batch merges its new events into the stored stretches of their threads, so a late event can
-    extend a stretch or join two.
+    extend a stretch or join two. Keep ``max_pause`` the same for the life of an output folder.
     """
 
     def extend(events: DataFrame, batch_id: int) -> None:
