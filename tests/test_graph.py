@@ -56,12 +56,12 @@ def distances(graph, start):
     return found
 
 
-def plain_pagerank(weights, rounds=20):
+def plain_pagerank(weights, iterations=20):
     nodes, out_weight = neighbours(weights).keys(), Counter()
     for (src, _), weight in weights.items():
         out_weight[src] += weight
     scores = dict.fromkeys(nodes, 1 / len(nodes))
-    for _ in range(rounds):
+    for _ in range(iterations):
         spread = sum(scores[node] for node in nodes if not out_weight[node]) / len(nodes)
         received = dict.fromkeys(nodes, spread)
         for (src, dst), weight in weights.items():
@@ -102,12 +102,12 @@ def test_influence_rank(spark, data_dir, weights):
     assert scores == pytest.approx(plain_pagerank(weights), rel=1e-10)
 
 
-def test_pagerank_takes_exactly_the_given_rounds(spark):
+def test_pagerank_takes_exactly_the_given_iterations(spark):
     weights = {(1, 2): 3, (1, 3): 1, (2, 3): 1, (3, 4): 5}
     rows = [(*pair, weight) for pair, weight in weights.items()]
     edges = frame(spark, rows, "src bigint, dst bigint, weight int")
-    scores = dict(rows_of(pagerank(edges, rounds=2)))
-    assert scores == pytest.approx(plain_pagerank(weights, rounds=2), rel=1e-12)
+    scores = dict(rows_of(pagerank(edges, iterations=2)))
+    assert scores == pytest.approx(plain_pagerank(weights, iterations=2), rel=1e-12)
 
 
 def test_components(spark, data_dir, weights):
@@ -128,7 +128,7 @@ def test_hops(spark, data_dir, partners):
 
 
 @pytest.mark.parametrize("ring", [20, 33])
-def test_hops_go_both_ways_round_a_ring(spark, ring):
+def test_hops_go_both_ways_around_a_ring(spark, ring):
     graph = neighbours([*pairwise([*range(ring), 0]), (100, 101)])
     assert sorted(rows_of(hops_from_hub(edge_table(spark, graph)))) == plain_hops(graph)
 

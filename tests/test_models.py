@@ -1,4 +1,4 @@
-"""Models are judged on what they were not shown, and must not see past their cutoff."""
+"""Models are scored on what they were not shown, and must not see past their cutoff."""
 
 from collections import Counter, defaultdict
 from datetime import date

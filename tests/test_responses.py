@@ -99,6 +99,14 @@ def test_a_very_long_thread_is_read_whole_and_its_copy_counts_once(spark):
     assert sorted(rows_of(found, "pos", "id")) == [(number, number) for number in range(20_000)]
 
 
+def test_an_enormous_text_or_number_does_not_spoil_its_body(spark):
+    length = 21_000_000
+    feeds = bodies(spark, body({**SENT, "content": "x" * length}, {**SENT, "owner_id": 10**3_000}))
+    found = responses.scan_timeline(feeds.timeline).selectExpr("length(content)")
+    assert rows_of(found) == [(length,)]
+    assert rejects(feeds) == [("post", 0, 1, "bad_type")]
+
+
 def test_a_thread_is_owed_until_a_good_answer_follows_the_last_delivery(spark):
     posts = [post(post_id, 1, "2024-01-01") for post_id in (1, 2, 3, 4)]
     threads = [

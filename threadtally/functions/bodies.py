@@ -18,10 +18,13 @@ from threadtally.schemas import Feed, ddl
 ALL_FIELDS = "map<string, string>"
 NO_FIELDS = "struct<>"
 
-_STRICT = {
+_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
+    # By default, one very long text or number would count as damage to the whole body.
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": "100000",
 }
 
 
@@ -75,7 +78,7 @@ def _read_irregular(body: Column, feed: Feed, record_type: str) -> Column:
     def as_record(text: Column, value: Column) -> Column:
         # The text keeps numbers as written; the variant tells an object from a quoted one.
         is_object = text.startswith("{") & ~is_json_string(value)
-        return F.when(is_object, F.from_json(text, record_type))
+        return F.when(is_object, F.from_json(text, record_type, _OPTIONS))
 
     def objects(elements: Callable[[str], Column]) -> Column:
         return F.zip_with(elements("string"), F.coalesce(elements("variant"), F.array()), as_record)
@@ -102,7 +105,7 @@ def _read_object(
         intact = parsed.damaged.isNull() & parsed.complete & (F.size(parsed.items) == 1)
         return F.when(intact, pick(parsed.items[0]))
 
-    return using(F.from_json(wrapped, schema, _STRICT), unwrap)
+    return using(F.from_json(wrapped, schema, _OPTIONS), unwrap)
 
 
 def _parts(records: Column, profiles: Column) -> Column:

@@ -1,6 +1,6 @@
 """The graph of who replies to whom, and iterative algorithms on ``(src, dst)`` edge tables.
 
-Every round is a salted join followed by an aggregate, so a hub with millions of edges is spread
-over many tasks. State is written to the shared scratch folder between rounds, and only counts and
-sums reach the Python process that steers the loop.
+Every iteration is a salted join followed by an aggregate, so a hub with millions of edges is spread
+over many tasks. State is written to the shared scratch folder between iterations, and only counts
+and sums reach the Python process that steers the loop.
 """

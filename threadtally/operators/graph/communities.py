@@ -1,11 +1,11 @@
 """Communities by a parallel form of the Louvain method (Blondel and others, 2008).
 
-Nodes move to the neighbouring group that raises modularity most. When that stops paying, each
-group becomes a node of a smaller graph and the moving starts again.
+Nodes move to the neighbouring group that raises modularity most. When that stops paying, each group
+becomes a node of a smaller graph and the moving starts again.
 
 All nodes decide at once, so two neighbours could swap places for ever. A node whose best group is
-smaller than its own therefore goes there only by chance, and not in the first round. Hashes stand
-in for chance, so the same edges always give the same communities.
+smaller than its own therefore goes there only by chance, and not in the first iteration. Hashes
+stand in for chance, so the same edges always give the same communities.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from threadtally.operators.graph.groups import contract_edges, follow_groups, wi
 from threadtally.operators.skew import SaltedRows, join_lookup
 from threadtally.sources.scratch import Scratch, materialize
 
-# A round or level that raises modularity by less than this part of its value is the last one.
+# An iteration or level that raises modularity by less than this part of its value is the last one.
 MIN_GAIN = 0.03
+# The chance that a node may move to a smaller group.
 DOWNWARD_PERCENT = 65
 
 
@@ -74,11 +75,11 @@ def _move_nodes(
         return groups, False
     tried: list[tuple[float, DataFrame]] = []
     with SaltedRows.of(graph, "src", spread_by="dst").pinned() as outgoing:
-        for round_no in count():
-            choices = scratch.keep(_choose(outgoing, groups, total_weight, round_no))
+        for iteration in count():
+            choices = scratch.keep(_choose(outgoing, groups, total_weight, iteration))
             modularity, potential = _measure(choices, total_weight)
             # The first moves only seed the groups, and may bring no gain themselves.
-            has_stalled = round_no > 1 and not pays(modularity - tried[-1][0], modularity)
+            has_stalled = iteration > 1 and not pays(modularity - tried[-1][0], modularity)
             tried.append((modularity, groups))
             if has_stalled or not pays(potential, modularity):
                 break
@@ -87,7 +88,9 @@ def _move_nodes(
     return best, pays(modularity - tried[0][0], modularity)
 
 
-def _choose(outgoing: SaltedRows, groups: DataFrame, total_weight: int, round_no: int) -> DataFrame:
+def _choose(
+    outgoing: SaltedRows, groups: DataFrame, total_weight: int, iteration: int
+) -> DataFrame:
     """Each node's next ``group``, and its part in the figures that ``_measure`` adds up."""
     volumes = groups.groupBy("group").agg(F.sum("degree").alias("volume"))
     places = join_lookup(groups, volumes, "group", spread_by="node")
@@ -101,8 +104,8 @@ def _choose(outgoing: SaltedRows, groups: DataFrame, total_weight: int, round_no
 
     is_home = F.expr("group = home")
     is_larger = F.expr("(volume, xxhash64(group)) >= (home_volume, xxhash64(home))")
-    draw = F.pmod(F.xxhash64(F.lit(str(round_no)), "node"), 100)
-    may_go_down = draw < (DOWNWARD_PERCENT if round_no else 0)
+    draw = F.pmod(F.xxhash64(F.lit(str(iteration)), "node"), 100)
+    may_go_down = draw < (DOWNWARD_PERCENT if iteration else 0)
     others = F.expr("if(group = home, volume - degree, volume)")
     worth = F.col("worth")
     destination = F.when(is_larger | may_go_down, F.col("group")).otherwise(F.col("home"))

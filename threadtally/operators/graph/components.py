@@ -1,8 +1,9 @@
 """Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020).
 
-In each round every node joins whichever node within a few steps of it draws the lowest hash, and
-the edges between the resulting groups are the next round's graph. That shrinks by a constant factor
-on average whatever its shape, so a chain of n nodes needs about log n rounds rather than n.
+In each iteration every node joins whichever node within a few steps of it draws the lowest hash,
+and the edges between the resulting groups are the next iteration's graph. That shrinks by a
+constant factor on average whatever its shape, so a chain of n nodes needs about log n iterations
+rather than n.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from threadtally.operators.graph.groups import contract_edges, follow_groups
 from threadtally.operators.skew import SaltedRows, join_lookup
 from threadtally.sources.scratch import Scratch, materialize
 
-STEPS_PER_ROUND = 4
+STEPS_PER_ITERATION = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,13 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(join_lookup(groups, components, "group", spread_by="node").drop("group"))
 
 
-def _merge_neighbours(graph: DataFrame, scratch: Scratch, round_no: int = 0) -> DataFrame:
+def _merge_neighbours(graph: DataFrame, scratch: Scratch, iteration: int = 0) -> DataFrame:
     """``(node, group)`` with one group per component."""
-    groups = _pick_leaders(graph, scratch, seed=round_no)
+    groups = _pick_leaders(graph, scratch, seed=iteration)
     smaller = scratch.keep(contract_edges(graph, groups).where("src <> dst").distinct())
     if smaller.isEmpty():
         return groups
-    return scratch.keep(follow_groups(groups, _merge_neighbours(smaller, scratch, round_no + 1)))
+    return scratch.keep(follow_groups(groups, _merge_neighbours(smaller, scratch, iteration + 1)))
 
 
 def _pick_leaders(graph: DataFrame, scratch: Scratch, seed: int) -> DataFrame:
@@ -54,6 +55,6 @@ def _pick_leaders(graph: DataFrame, scratch: Scratch, seed: int) -> DataFrame:
     with SaltedRows.of(graph, "src", spread_by="dst").pinned() as outgoing:
         lower_end = F.when(draw("src") < draw("dst"), F.col("src")).otherwise(F.col("dst"))
         leaders = lowest(graph, lower_end)
-        for _ in range(STEPS_PER_ROUND - 1):
+        for _ in range(STEPS_PER_ITERATION - 1):
             leaders = lowest(outgoing.join(leaders), "group")
         return scratch.keep(leaders.withColumnRenamed("src", "node"))

@@ -1,9 +1,10 @@
-"""Weighted PageRank with a fixed number of rounds (Page, Brin, Motwani and Winograd, 1999).
+"""Weighted PageRank with a fixed number of iterations (Page, Brin, Motwani and Winograd, 1999).
 
-In each round a part of all score is spread evenly: the undamped part, and all that belongs to nodes
-without outgoing edges. Summing it up would cost a second pass per round. Instead it flows along
-edges into one extra node, the *pool*, and a node's score is its own plus an even share of the
-pool's. The pool passes score on as the average node would. A round is then one join and one sum.
+In each iteration a part of all score is spread evenly: the undamped part, and all that belongs to
+nodes without outgoing edges. Summing it up would cost a second pass per iteration. Instead it flows
+along edges into one extra node, the *pool*, and a node's score is its own plus an even share of the
+pool's. The pool passes score on as the average node would. An iteration is then one join and one
+sum.
 """
 
 from __future__ import annotations
@@ -15,14 +16,14 @@ from threadtally.operators.frames import union_all
 from threadtally.operators.skew import SaltedRows, join_lookup
 from threadtally.sources.scratch import Scratch, materialize
 
-ROUNDS_PER_WRITE = 5
+ITERATIONS_PER_WRITE = 5
 _LEAST_ID = -(2**63)
 
 
-def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``(node, score)`` for ``(src, dst, weight)`` edges, starting from equal scores."""
-    if rounds < 1:
-        raise ValueError("PageRank needs at least one round")
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration")
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(edges)
         ends = union_all([edges.select("src", "weight"), edges.select(F.col("dst").alias("src"))])
@@ -30,16 +31,16 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
         n_nodes, pool = _size_and_unused_id(nodes)
         flows = scratch.keep(_flows(edges, nodes, n_nodes, pool, damping))
 
-        # All score starts in the pool, so the first round is what the pool passes on.
+        # All score starts in the pool, so the first iteration is what the pool passes on.
         scores = flows.where(F.col("src") == pool).selectExpr("dst AS src", "share AS score")
         with SaltedRows.of(flows, "src", spread_by="dst").pinned() as outgoing:
-            for done in range(2, rounds + 1):
+            for done in range(2, iterations + 1):
                 scores = (
                     outgoing.join(scores)
                     .groupBy(F.col("dst").alias("src"))
                     .agg(F.sum(F.col("score") * F.col("share")).alias("score"))
                 )
-                if done % ROUNDS_PER_WRITE == 0 or done == rounds:
+                if done % ITERATIONS_PER_WRITE == 0 or done == iterations:
                     scores = scratch.keep(scores)
 
         pooled = scores.where(F.col("src") == pool).agg(F.sum("score")).scalar()
@@ -51,7 +52,7 @@ def pagerank(edges: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataF
 def _flows(
     edges: DataFrame, nodes: DataFrame, n_nodes: int, pool: int, damping: float
 ) -> DataFrame:
-    """``(src, dst, share)``: the part of its score that a node or the pool passes on per round."""
+    """``(src, dst, share)``: the part of its score that a node or the pool passes on."""
     pool_id = F.lit(pool).cast("bigint")
     along_edges = join_lookup(edges, nodes, "src", spread_by="dst").select(
         "src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("share")

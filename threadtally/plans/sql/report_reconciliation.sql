@@ -1,6 +1,6 @@
 -- All activity by why it is dropped from the report of May 2024, or counted.
 -- uses: all_activity
-WITH judged AS (
+WITH classified AS (
     SELECT type, actor_id,
            CASE WHEN actor_id IS NULL THEN 'no_actor'
                 WHEN u.id IS NULL THEN 'unknown_actor'
@@ -14,6 +14,6 @@ WITH judged AS (
                          'counted']) AS outcome
     FROM (VALUES ('post'), ('reply')) types(type)
 )
-SELECT type, outcome, count(judged.type) AS n_rows, count(DISTINCT actor_id) AS n_actors
-FROM outcomes LEFT JOIN judged USING (type, outcome)
+SELECT type, outcome, count(classified.type) AS n_rows, count(DISTINCT actor_id) AS n_actors
+FROM outcomes LEFT JOIN classified USING (type, outcome)
 GROUP BY ALL
