@@ -42,8 +42,8 @@ def read_body(body: Column, feed: Feed, record_type: str = ALL_FIELDS) -> Column
     def accept(parts: Column) -> Column:
         good = parts.records.isNotNull()
         if feed.profiles_key:
-            has_key = F.array_contains(F.json_object_keys(body), feed.profiles_key)
-            good &= parts.profiles.isNotNull() | has_key
+            keys = F.map_keys(F.from_json(body, ALL_FIELDS, _OPTIONS))
+            good &= parts.profiles.isNotNull() | F.array_contains(keys, feed.profiles_key)
         profiles = F.when(F.size(parts.records) > 0, parts.profiles)
         return F.when(good, _parts(parts.records, profiles))
 
