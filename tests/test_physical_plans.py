@@ -19,9 +19,16 @@ QUERIES = named_queries()
 
 
 def plan_text(rows):
+    """The printed plan, without the initial plans that adaptive execution has replaced."""
     with redirect_stdout(StringIO()) as printed:
         rows.explain()
-    return printed.getvalue().split("== Initial Plan ==")[0]
+    kept, skip_beyond = [], None
+    for line in printed.getvalue().splitlines():
+        indent = len(line) - len(line.lstrip(" :+-"))
+        if skip_beyond is None or indent < skip_beyond:
+            skip_beyond = indent if "== Initial Plan ==" in line else None
+            kept.append(line)
+    return "\n".join(kept)
 
 
 @pytest.fixture
@@ -80,10 +87,11 @@ def test_reports_read_two_columns_of_the_replies_once(plans_of, name):
     assert scans == ["struct<user_id:bigint,posted:timestamp>"]
 
 
-def test_a_page_is_a_top_k_with_the_cursor_pushed_to_the_scan(plans_of):
+def test_a_page_is_a_top_k_with_both_its_ends_pushed_to_the_scan(plans_of):
     plan = plans_of("timeline_page")
     assert "TakeOrderedAndProject(limit=100" in plan
-    assert "PushedFilters: [Or(LessThan(posted," in plan
+    assert re.search(r"PushedFilters: \[.*LessThan\(posted.*ReadSchema: \S+posted:timestamp>", plan)
+    assert re.search(r"DataFilters: \[.*>= (Reused)?Subquery.*ReadSchema: \S+content", plan)
 
 
 def test_versions_are_reduced_before_the_shuffle_and_unused_columns_are_not_read(spark, sample_dir):

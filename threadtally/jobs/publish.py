@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.jobs.collect import collect_archive
 from threadtally.operators import matrix, report, sketches
-from threadtally.operators.activity import dated_activity, monthly_counts
-from threadtally.sources.archive import Archive
+from threadtally.operators.activity import dated_activity, monthly_counts, partial_counts
+from threadtally.sources.archive import load_tables, load_threads
 from threadtally.sources.tables import Table
 
 
@@ -31,7 +31,7 @@ def publish_report(
     spark: SparkSession, archive_dir: str, output_dir: str, as_of: date | None = None
 ) -> DataFrame:
     """Write the filled and stacked monthly series of an archive, up to ``as_of`` or today."""
-    counts = monthly_counts(Archive(spark, archive_dir).read())
+    counts = monthly_counts(load_tables(spark, archive_dir))
     return publish(report.stack_activity(counts, as_of), output_dir)
 
 
@@ -43,11 +43,11 @@ def publish_matrix(
     as_of: date | None = None,
 ) -> DataFrame:
     """Write the wide report for the given names, or for all, as ``matrix`` and its ``legend``."""
-    counts = monthly_counts(Archive(spark, archive_dir).read())
+    tables = load_tables(spark, archive_dir)
     if names is None:
-        wide = matrix.full_matrix(counts, as_of)
+        wide = matrix.full_matrix(monthly_counts(tables), as_of)
     else:
-        wide = matrix.activity_matrix(counts, names, as_of)
+        wide = matrix.activity_matrix(partial_counts(tables, "month_no"), names, as_of)
     written = publish(wide, f"{output_dir}/matrix")
     publish(matrix.legend(wide), f"{output_dir}/legend")
     return written.orderBy("month")
@@ -67,6 +67,5 @@ def collect_and_report(
 
 def publish_active_users(spark: SparkSession, archive_dir: str, sketch_dir: str) -> DataFrame:
     """Write one sketch of active users per month, and derive all periods from the written ones."""
-    tables = Archive(spark, archive_dir).read()
-    monthly = sketches.monthly_actor_sketches(dated_activity(tables.posts, tables.replies))
+    monthly = sketches.monthly_actor_sketches(dated_activity(*load_threads(spark, archive_dir)))
     return sketches.active_users_by_period(publish(monthly, sketch_dir))

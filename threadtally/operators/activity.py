@@ -87,15 +87,20 @@ def number_months(rows: DataFrame) -> DataFrame:
     return rows.withColumn("month_no", parse_month_label("month")).drop("month")
 
 
-def count_by_name(activity: DataFrame, names: DataFrame, *also_by: str) -> DataFrame:
-    """``(month_no, username, *also_by, count)``. Null months and names are groups like any other.
+def count_by_actor(activity: DataFrame, names: DataFrame, *by: str) -> DataFrame:
+    """``(username, *by, count)`` with a row per actor, so namesakes are still apart.
 
-    Activity is counted per actor first, so the join sees one row per month for even the busiest.
+    Counting comes before the join, which therefore sees few rows for even the busiest actor.
     """
+    counts = activity.groupBy("actor_id", *by).count()
+    return counts.join(names, "actor_id").select("username", *by, "count")
+
+
+def count_by_name(activity: DataFrame, names: DataFrame, *also_by: str) -> DataFrame:
+    """``(month_no, username, *also_by, count)``. Null months and names are groups too."""
+    monthly = activity.withColumn("month_no", month_number("posted"))
     return (
-        activity.groupBy("actor_id", month_number("posted").alias("month_no"), *also_by)
-        .count()
-        .join(names, "actor_id")
+        count_by_actor(monthly, names, "month_no", *also_by)
         .groupBy("month_no", "username", *also_by)
         .agg(F.sum("count").alias("count"))
     )
@@ -120,6 +125,15 @@ def monthly_counts(tables: Tables) -> DataFrame:
     return count_by_name(dated_activity(tables.posts, tables.replies), named_authors(tables.users))
 
 
+def partial_counts(tables: Tables, *by: str) -> DataFrame:
+    """The activity of ``monthly_counts`` by actor and ``by``, which may hold ``month_no``.
+
+    Operators that sum their input anyway can take this instead, and save a shuffle.
+    """
+    activity = dated_activity(tables.posts, tables.replies)
+    return count_by_actor(activity, named_authors(tables.users), *by)
+
+
 def with_month_share(counts: DataFrame) -> DataFrame:
     """Add each name's ``share`` of its month. The broadcast side has one row per month."""
     totals = counts.groupBy("month_no").agg(F.sum("count").alias("month_total"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtally.functions.numbers import sum_where
 from threadtally.operators.ordered import in_order
 from threadtally.operators.threads import replies_to_others
 
@@ -44,14 +45,27 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 def reply_edges(posts: DataFrame, replies: DataFrame) -> DataFrame:
     """Each replier and owner with their replies in both directions and the replier's rank."""
-    either_way = Window.partitionBy(
-        F.least("replier_id", "owner_id"), F.greatest("replier_id", "owner_id")
-    )
+
+    def direction(replier: str, owner: str) -> Column:
+        is_this_way = F.col("replier_id") == F.col(replier)
+        return F.struct(
+            F.col(replier).alias("replier_id"),
+            F.col(owner).alias("owner_id"),
+            sum_where(is_this_way, "count").alias("n_replies"),
+            F.count_if(is_this_way).alias("n_posts"),
+            sum_where(~is_this_way, "count").alias("n_replies_back"),
+        )
+
+    ends = ["replier_id", "owner_id"]
     pairs = (
         replies_to_others(posts, replies)
-        .groupBy("replier_id", "owner_id")
-        .agg(F.count("*").alias("n_replies"), F.count_distinct("post_id").alias("n_posts"))
-        .withColumn("n_replies_back", F.sum("n_replies").over(either_way) - F.col("n_replies"))
+        .groupBy(*ends, "post_id")
+        .count()
+        .withColumns({"low": F.least(*ends), "high": F.greatest(*ends)})
+        .groupBy("low", "high")
+        .agg(F.array(direction("low", "high"), direction("high", "low")).alias("directions"))
+        .select(F.inline("directions"))
+        .where(F.col("n_replies") > 0)
     )
     keenest_first = in_order(pairs, F.desc("n_replies"), "replier_id", by=["owner_id"])
     return keenest_first.numbered("replier_rank")

@@ -60,12 +60,9 @@ def on_calendar(per_month: DataFrame, as_of: date | None = None) -> DataFrame:
 
 
 def monthly_totals(by_type: DataFrame, as_of: date | None = None) -> DataFrame:
-    """The height of each bar, split by type, and the number of names in it."""
-    n_posts, n_replies = type_totals("count")
-    counted = by_type.where(F.col("month_no").isNotNull() & F.col("username").isNotNull())
-    totals = counted.groupBy("month_no").agg(
-        n_posts,
-        n_replies,
+    """The height of each bar, split by the counts' ``type``, and the number of names in it."""
+    totals = by_type.groupBy("month_no").agg(
+        *type_totals("count"),
         F.sum("count").alias("total"),
         F.count_distinct("username").alias("n_names"),
     )

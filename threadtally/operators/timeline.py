@@ -86,9 +86,16 @@ def posts_before(posts: DataFrame, cursor: Cursor | None) -> DataFrame:
 def timeline_page(
     posts: DataFrame, cursor: Cursor | None = None, page_size: int = PAGE_SIZE
 ) -> DataFrame:
-    """The newest ``page_size`` posts before the cursor, newest first, with their ``place``."""
+    """The newest ``page_size`` posts before the cursor, newest first, with their ``place``.
+
+    The page's oldest time is found from the time column alone. Whole posts are then read only from
+    the parts of the files that overlap the page.
+    """
     newest_first = [F.desc("posted"), F.desc("post_id")]
-    page = posts_before(posts, cursor).orderBy(*newest_first).limit(page_size)
+    older = posts_before(posts, cursor)
+    times = older.select("posted").orderBy(F.desc("posted")).limit(page_size)
+    within_page = older.where(F.col("posted") >= times.agg(F.min("posted")).scalar())
+    page = within_page.orderBy(*newest_first).limit(page_size)
     return page.select(F.row_number().over(Window.orderBy(*newest_first)).alias("place"), "*")
 
 

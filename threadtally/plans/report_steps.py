@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.operators import activity, matrix, report
-from threadtally.operators.activity import label_months, monthly_counts
+from threadtally.operators.activity import label_months, monthly_counts, partial_counts
 from threadtally.plans.defaults import MATRIX_NAMES, REPORT_DATE
 from threadtally.schemas import POST, REPLY, USER
 from threadtally.sources.archive import load_table, load_tables, load_threads
@@ -50,7 +50,7 @@ def clip_months(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -
 
 def month_spine(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """The report's calendar, from the first counted month to the report date."""
-    return report.month_spine(monthly_counts(load_tables(spark, data_dir)), as_of)
+    return report.month_spine(partial_counts(load_tables(spark, data_dir), "month_no"), as_of)
 
 
 def fill_months(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
@@ -62,9 +62,10 @@ def pivot_activity(
     spark: SparkSession, data_dir: str, names: Iterable[str] = MATRIX_NAMES
 ) -> DataFrame:
     """A list of names side by side, for every month with activity, neither clipped nor filled."""
-    return label_months(matrix.pivot_activity(monthly_counts(load_tables(spark, data_dir)), names))
+    counts = partial_counts(load_tables(spark, data_dir), "month_no")
+    return label_months(matrix.pivot_activity(counts, names))
 
 
 def series_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of series in the report, which says whether a wide table is feasible."""
-    return report.series_count(monthly_counts(load_tables(spark, data_dir)))
+    return report.series_count(partial_counts(load_tables(spark, data_dir)))

@@ -70,19 +70,19 @@ def monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_totals(spark: SparkSession, data_dir: str, as_of: date = YEAR_END_REPORT) -> DataFrame:
     """The report's calendar with the height of each bar."""
-    return report.monthly_totals(activity.activity_by_type(load_tables(spark, data_dir)), as_of)
+    return report.monthly_totals(_partial_counts(spark, data_dir, "month_no", "type"), as_of)
 
 
 def series_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart's legend: every active name with its place in column and stack order."""
-    return report.series_order(_counts(spark, data_dir))
+    return report.series_order(_partial_counts(spark, data_dir))
 
 
 def top_series_with_others(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Twenty series: the 19 most active names, and everyone else together."""
-    return report.top_series(_counts(spark, data_dir), as_of)
+    return report.top_series(_partial_counts(spark, data_dir, "month_no"), as_of)
 
 
 def local_month_activity(spark: SparkSession, data_dir: str, zone: str = READER_ZONE) -> DataFrame:
@@ -107,3 +107,7 @@ def activity_spikes(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAT
 
 def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.monthly_counts(load_tables(spark, data_dir))
+
+
+def _partial_counts(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
+    return activity.partial_counts(load_tables(spark, data_dir), *by)
