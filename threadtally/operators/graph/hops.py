@@ -22,7 +22,6 @@ def hops_from_hub(edges: DataFrame) -> DataFrame:
     the search carries only its last levels along, not everything that it has visited. A free edge
     from each node to itself keeps those levels in place, which makes a hop a single join.
     """
-    hops = F.col("hops")
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(edges)
         nodes = scratch.keep(degrees(edges))
@@ -30,21 +29,30 @@ def hops_from_hub(edges: DataFrame) -> DataFrame:
             nodes.select("node", "node", F.lit(0))
         )
         hub = nodes.orderBy(F.desc("degree"), "node").limit(1)
-        reached = scratch.keep(hub.select(F.col("node").alias("src"), F.lit(0).alias("hops")))
-        settled = [reached]
+        band = scratch.keep(hub.selectExpr("node AS src", "0 AS level"))
+        settled = [band]
         depth = 0
         with SaltedRows.of(moves, "src", spread_by="dst").pinned() as outgoing:
-            while not reached.where(hops == depth).isEmpty():
-                reached = reached.where(hops >= depth - 1)
-                for _ in range(HOPS_PER_WRITE):
-                    reached = (
-                        outgoing.join(reached)
-                        .where((F.col("cost") == 0) | (hops >= depth))
-                        .groupBy(F.col("dst").alias("src"))
-                        .agg(F.min(hops + F.col("cost")).alias("hops"))
-                    )
-                reached = scratch.keep(reached)
-                settled.append(reached.where(hops > depth))
+            while not band.where("level = 0").isEmpty():
+                reached = scratch.keep(_advance(band, outgoing))
+                settled.append(_shift(reached.where("level > 0"), depth))
+                band = _shift(reached, -HOPS_PER_WRITE).where("level >= -1")
                 depth += HOPS_PER_WRITE
-        distances = union_all(settled).withColumnRenamed("src", "node")
+        distances = union_all(settled).toDF("node", "hops")
         return materialize(nodes.join(distances, "node", "left"))
+
+
+def _advance(band: DataFrame, outgoing: SaltedRows) -> DataFrame:
+    """Extend ``(src, level)`` rows, in which the frontier is level 0, by further levels."""
+    for _ in range(HOPS_PER_WRITE):
+        band = (
+            outgoing.join(band)
+            .where("cost = 0 OR level >= 0")
+            .groupBy(F.col("dst").alias("src"))
+            .agg(F.min(F.col("level") + F.col("cost")).alias("level"))
+        )
+    return band
+
+
+def _shift(band: DataFrame, levels: int) -> DataFrame:
+    return band.withColumn("level", F.col("level") + levels)
