@@ -34,7 +34,7 @@ def test_collect_backfill_compact_and_report(spark, tmp_path, run):
     run("backfill", "landing archive")
     assert "inserted" not in run("refresh", "landing archive")
     run("compact", "archive")
-    assert str(tmp_path / "archive/posts") in run("superseded", "archive")
+    assert str(tmp_path / "archive/posts") in run("superseded", "", str(tmp_path / "archive"))
 
     report = spark.read.parquet(run("report", "archive output", "--as-of=2024-03-01"))
     assert sorted(rows_of(report, "month", "username", "count")) == [

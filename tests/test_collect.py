@@ -7,6 +7,7 @@ import pytest
 from tests.builders import land, page, post, reply, rows_of, thread, user, write_export
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 from threadtally.jobs.collect import collect_archive, refresh_archive, resume_backfill
+from threadtally.jobs.maintain import superseded_paths
 from threadtally.operators.listing import list_rows
 from threadtally.plans.catalog import sql_text
 from threadtally.schemas import ENTITIES, FEEDS
@@ -152,6 +153,7 @@ def test_an_archive_laid_over_an_export_leaves_it_alone(spark, landing_dir, arch
     Archive.create(spark, overlay, base=archive_dir).create_views()
     assert spark.sql("SELECT count(*) FROM posts JOIN users ON id = owner_id").first()[0] == 4
     assert files_in(archive_dir) == files
+    assert superseded_paths(spark, overlay) == superseded_paths(spark, archive_dir) == []
     with pytest.raises(ValueError, match="not created on"):
         Archive.create(spark, overlay, base=landing_dir)
 

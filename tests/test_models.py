@@ -86,6 +86,13 @@ def test_the_yearly_wave_is_carried_forward(spark):
     assert forecast == pytest.approx({str(m): expected(m) for m in (april, may, june)}, rel=0.01)
 
 
+def test_no_wave_is_guessed_for_months_that_were_never_seen(spark):
+    years = range(2005, 2025)
+    rows = [(f"{year}-0{month}", "rare", 300 ** (month - 1)) for year in years for month in (1, 2)]
+    result = forecast_activity(number_months(frame(spark, rows, COUNTS_SCHEMA)), date(2024, 4, 1))
+    assert max(rows_of(result, "forecast")) < (300,)
+
+
 def test_lapse_scores_rank_those_who_fell_silent(spark, data_dir, has_signal):
     truth = f"""
         SELECT actor_id, count(*) FILTER (month < '2024-04') AS n_recent,

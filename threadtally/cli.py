@@ -70,7 +70,7 @@ def build_parser() -> ArgumentParser:
     add(_ingest, "landing", "archive", "checkpoint", "files-per-batch")
     add(_status, "archive")
     add(_compact, "archive")
-    add(_superseded, "archive")
+    add(_superseded).add_argument("folder")
     add(_sample, "archive", "output", "fraction", "seed")
     add(_report, "archive", "output", "as-of")
     add(_matrix, "archive", "output", "as-of", "names")
@@ -123,10 +123,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, args: Namespace) -> None:
-    """List the folders of an archive that are no longer read."""
-    for table in Archive(spark, args.archive).all_tables():
-        for path in table.superseded():
-            print(path)
+    """List what is no longer read in an archive or output folder."""
+    for path in maintain.superseded_paths(spark, args.folder):
+        print(path)
 
 
 def _sample(spark: SparkSession, args: Namespace) -> None:

@@ -14,6 +14,7 @@ from threadtally.operators.threads import sample_threads
 from threadtally.schemas import ENTITIES, Entity, Tables
 from threadtally.session import concurrently
 from threadtally.sources.archive import Archive
+from threadtally.sources.locations import Location
 from threadtally.sources.scratch import materialize
 from threadtally.sources.tables import Table
 
@@ -38,6 +39,13 @@ def compact_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     return union_all(summaries)
 
 
+def superseded_paths(spark: SparkSession, folder: str) -> list[str]:
+    """What a retention job may delete from an archive, a report folder or a stream's output."""
+    root = Location(spark, folder)
+    tables = [root.path, *(f"{root.path}/{name}" for name in root.names())]
+    return [path for table in tables for path in Table(spark, table).superseded()]
+
+
 def sample_archive(
     spark: SparkSession, archive_dir: str, sample_dir: str, fraction: float = 0.1, seed: int = 0
 ) -> Tables:

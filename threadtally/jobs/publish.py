@@ -24,6 +24,7 @@ def publish(rows: DataFrame, output_dir: str) -> DataFrame:
 
 
 def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
+    """What was last published to an output folder."""
     return Table(spark, output_dir).read()
 
 

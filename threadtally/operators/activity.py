@@ -30,6 +30,7 @@ def tag_activity(rows: DataFrame, entity: Entity, *extra: str) -> DataFrame:
 
 
 def all_activity(posts: DataFrame, replies: DataFrame, *extra: str) -> DataFrame:
+    """``tag_activity`` of posts and replies together."""
     return tag_activity(posts, POST, *extra).unionByName(tag_activity(replies, REPLY, *extra))
 
 
@@ -49,6 +50,7 @@ def type_totals(count: Column | str) -> list[Column]:
 
 
 def author_names(users: DataFrame) -> DataFrame:
+    """``(actor_id, username)`` of all stored users."""
     return users.select(F.col("id").alias("actor_id"), F.col("display_name").alias("username"))
 
 
@@ -107,10 +109,12 @@ def count_by_name(activity: DataFrame, names: DataFrame, *also_by: str) -> DataF
 
 
 def monthly_posts(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """``count_by_name`` of the posts of stored users."""
     return count_by_name(tag_activity(posts, POST), author_names(users))
 
 
 def monthly_replies(replies: DataFrame, users: DataFrame) -> DataFrame:
+    """``count_by_name`` of the replies of stored users."""
     return count_by_name(tag_activity(replies, REPLY), author_names(users))
 
 

@@ -34,6 +34,7 @@ def partner_graph(posts: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
+    """Each ``(src, dst)`` edge together with its reverse."""
     reverse = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     return edges.select(F.inline(F.array(F.struct("src", "dst"), reverse)))
 

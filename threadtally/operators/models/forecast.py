@@ -71,10 +71,12 @@ def _levels(history: DataFrame, origins: list[int], horizon: int) -> DataFrame:
 def _fit_season(history: DataFrame) -> Column:
     """The factor of a row's ``month_no``: a sine wave, fitted along with steady growth.
 
-    Months with little activity, as before the collection really began, have little say.
+    Months with little activity, as before the collection really began, have little say. A history
+    that is short, or has never seen some month of the year, gets no wave.
     """
     per_month = sorted(history.groupBy("month_no").sum("count").collect())
-    if len(per_month) < MIN_MONTHS_FOR_SEASONS:
+    months_of_year = {month_no % 12 for month_no, _ in per_month}
+    if len(per_month) < MIN_MONTHS_FOR_SEASONS or len(months_of_year) < 12:
         return F.lit(1.0)
     months, totals = np.array(per_month, dtype=float).T
     angles = months * _RADIANS_PER_MONTH

@@ -15,6 +15,7 @@ DIGITS = 6
 
 
 def weighted_sum(terms: Sequence[Column], coefficients: Iterable[float]) -> Column:
+    """The terms, each times its rounded coefficient, added up."""
     return sum(term * round(float(factor), DIGITS) for term, factor in zip(terms, coefficients))
 
 

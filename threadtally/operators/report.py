@@ -117,6 +117,7 @@ def stack_activity(counts: DataFrame, as_of: date | None = None) -> DataFrame:
 
 
 def name_totals(counts: DataFrame) -> DataFrame:
+    """Each name's ``total`` over all months."""
     return counts.groupBy("username").agg(F.sum("count").alias("total"))
 
 

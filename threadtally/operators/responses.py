@@ -99,6 +99,7 @@ def valid_records(checked: DataFrame, entity: Entity) -> DataFrame:
 
 
 def valid_tables(checked: DataFrame) -> Tables:
+    """``valid_records`` of all three entities."""
     return Tables(*(valid_records(checked, entity) for entity in ENTITIES))
 
 

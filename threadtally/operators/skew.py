@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.sources.scratch import cached
@@ -39,7 +39,7 @@ def hot_keys(rows: DataFrame, key: str) -> Salts:
     """
     if _estimated_bytes(rows) <= SMALL_TABLE_BYTES:
         return {}
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(rows.sparkSession)
     sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.rollup(key).agg(F.count("*").alias("sightings"), F.grouping(key))
     largest = counts.orderBy(F.desc("sightings")).take(partitions + 1)
@@ -116,6 +116,11 @@ def _n_salts(key: str, salts: Salts) -> Column:
     return number.otherwise(1)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner expects, which costs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -47,6 +47,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def has_sql(name: str) -> bool:
+    """False for queries that are estimates, models or iterations, or have no fixed output."""
     return (_SQL_FILES / f"{name}.sql").is_file()
 
 

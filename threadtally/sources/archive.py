@@ -41,6 +41,7 @@ class Archive:
         return cls(spark, path)
 
     def table(self, entity: Entity) -> KeyedTable:
+        """An entity's table. Raises ``FileNotFoundError`` if the folder has none."""
         folder, base = self.root / entity.table, self._base / f"{entity.table}.parquet"
         # An export that has gone missing must fail the read, not pass for an empty table.
         has_base = self._base is not self.root or base.exists()
@@ -55,6 +56,7 @@ class Archive:
         )
 
     def all_tables(self) -> list[Table]:
+        """The three keyed tables and the rejects."""
         return [*map(self.table, ENTITIES), self.rejects]
 
     def read(self) -> Tables:

@@ -48,6 +48,7 @@ class Landing:
         return self._stream(feed.table, RESPONSE_FORMAT, feed.schema)
 
     def log_stream(self, entity: Entity) -> DataFrame:
+        """An entity's write log, with its epoch text turned into instants."""
         return with_instants(self._stream(entity.log, LOG_FORMAT, entity.log_schema))
 
     def _stream(self, name: str, file_format: str, schema: str) -> DataFrame:

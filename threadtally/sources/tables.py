@@ -182,6 +182,7 @@ class KeyedTable(Table):
         self.order = list(order)
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The current row of each key, now or just before the given number."""
         commits = self.live_commits(before)
         paths = self._paths(commits)
         if all(commit.full for commit in commits):

@@ -56,4 +56,5 @@ def stream_monthly_activity(landing: Landing, output_dir: str) -> StreamingQuery
 
 
 def read_monthly_activity(spark: SparkSession, output_dir: str) -> DataFrame:
+    """``(month, username, count)`` after the last batch, without cells that fell to zero."""
     return _COUNTS.read(spark, output_dir).where(F.col("count") > 0)

@@ -62,6 +62,7 @@ def stream_fetch_health(landing: Landing, output_dir: str) -> StreamingQuery:
 
 
 def read_fetch_health(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The figures of each feed and hour after the last batch."""
     return _HOURS.read(spark, output_dir)
 
 
@@ -97,4 +98,5 @@ def stream_account_cursors(landing: Landing, output_dir: str) -> StreamingQuery:
 
 
 def read_account_cursors(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each account's cursor after the last batch."""
     return _CURSORS.read(spark, output_dir).drop("last_seq")

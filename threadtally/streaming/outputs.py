@@ -28,6 +28,7 @@ class LiveTable:
     key: Sequence[str]
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The current rows, including any that a stream has written to mark a removal."""
         if not Location(spark, checkpoint_in(output_dir)).exists():
             raise FileNotFoundError(f"no stream has run in {output_dir}")
         return self._table(spark, output_dir).read().drop("batch_id")
@@ -41,6 +42,7 @@ class LiveTable:
         return latest_rows(versions, table.key, table.order).drop("batch_id")
 
     def update(self, rows: DataFrame, output_dir: str, batch_id: int) -> None:
+        """Insert or replace ``rows``, unless this batch has already done so."""
         table = self._table(rows.sparkSession, output_dir)
         table.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
         if table.needs_compaction():
@@ -64,6 +66,7 @@ class Ledger:
     key: Sequence[str]
 
     def entries(self, spark: SparkSession, output_dir: str, before: int) -> DataFrame:
+        """All weighted rows from ``before`` a batch."""
         return self._table(spark, output_dir).read(before)
 
     def touched_by(self, rows: DataFrame, output_dir: str, before: int) -> DataFrame:

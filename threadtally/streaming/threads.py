@@ -51,6 +51,7 @@ def stream_new_replies(landing: Landing, output_dir: str, stored: DataFrame) ->
 
 
 def read_new_replies(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All replies announced so far."""
     return _announced(spark, output_dir).read()
 
 
@@ -79,6 +80,7 @@ def stream_thread_state(landing: Landing, output_dir: str) -> StreamingQuery:
 
 
 def read_thread_state(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each thread that has a post or a reply after the last batch."""
     return _THREADS.read(spark, output_dir).where(F.col("has_post").isNotNull())
 
 
