@@ -1,6 +1,7 @@
 """The report on a hand-made archive whose figures can be worked out by eye."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 
@@ -79,9 +80,10 @@ def test_the_written_full_matrix_equals_the_long_report(spark, request, tmp_path
     assert cells == sorted(rows_of(long))
 
 
-def test_too_many_names_are_an_error_and_not_a_narrower_matrix(counts):
+def test_too_many_names_are_an_error_and_not_a_narrower_matrix(counts, configure):
+    configure(matrix.MAX_COLUMNS_SETTING, "3")
     with pytest.raises(ValueError, match="more than 3 names"):
-        matrix.full_matrix(counts, AS_OF, max_columns=3)
+        matrix.full_matrix(counts, AS_OF)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -94,7 +96,7 @@ def test_blocks_hold_the_matrix_side_by_side(counts):
 
 
 def test_the_named_query_turns_to_blocks_rather_than_lose_a_name(spark, tmp_path):
-    numbers = range(matrix.MAX_COLUMNS + 1)
+    numbers = range(int(spark.conf.get(matrix.MAX_COLUMNS_SETTING)) + 1)
     users, posts = [user(n, f"n{n}") for n in numbers], [post(n, n, "2024-05-01") for n in numbers]
     data_dir = write_export(tmp_path, users=users, posts=posts)
     with pytest.warns(UserWarning, match="in blocks"):
@@ -148,13 +150,16 @@ def test_exactly_three_deviations_are_no_spike(spark, scale):
 
 def test_updates_follow_renames_first_profiles_and_edits(spark, archive_dir, tmp_path):
     export = Export(spark, archive_dir)
-    assert sorted(rows_of(update_counts(export.tables(), export.logs(), str(tmp_path)))) == [
+    update = partial(update_counts, export.tables(), export.logs(), str(tmp_path))
+    assert sorted(rows_of(update(step=1))) == [
         ("2023-11", "Late", 0, 1),
         ("2024-01", "Anna", 1, 0),
         ("2024-02", "Bo", 3, 2),
         ("2024-02", "Cy", 0, 1),
         ("2024-03", "Anna", 0, 1),
     ]
+    with pytest.raises(ValueError, match="step 3 cannot follow"):
+        update(step=3)
 
 
 def test_updated_counts_equal_a_recount_after_every_step_and_repeat(spark, unruly_dir, tmp_path):

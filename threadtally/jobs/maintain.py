@@ -59,15 +59,18 @@ def sample_archive(
     return Tables(*concurrently(spark, *writes))
 
 
-def update_counts(stored: Tables, writes: Tables, counts_dir: str, step: int = 1) -> DataFrame:
+def update_counts(stored: Tables, writes: Tables, counts_dir: str, step: int) -> DataFrame:
     """Bring a table of monthly counts from the ``stored`` tables to their state after ``writes``.
 
     An absent table is first counted in full. ``step`` numbers the updates from 1; repeating a step
     leaves the table as it is. Returns the cells that the step changes.
     """
     table = Table(stored.users.sparkSession, counts_dir, COUNTS_SCHEMA)
-    if not table.commits():
+    done = {commit.number for commit in table.commits()}
+    if not done:
         table.replace(label_months(monthly_counts(stored)), step - 1)
+    elif step - 1 not in done:
+        raise ValueError(f"{counts_dir} is at step {max(done)}, so step {step} cannot follow")
     counts = table.read(before=step)
     changes = increments.changes_from_writes(stored, writes)
     changed = materialize(increments.changed_cells(counts, changes))

@@ -8,6 +8,7 @@ stands for in its metadata, under ``username``.
 from __future__ import annotations
 
 import re
+import warnings
 from collections.abc import Iterable, Sequence
 from datetime import date
 from itertools import starmap
@@ -24,14 +25,10 @@ from threadtally.operators.report import Calendar, on_calendar, series_order
 from threadtally.sources.scratch import materialize
 
 # A schema is held by one process and a row by one task, so a table cannot be of any width.
-MAX_COLUMNS = 50_000
+MAX_COLUMNS_SETTING = "spark.sql.pivotMaxValues"
 NAMES_PER_BLOCK = 1_000
 
 
-class TooManyNames(ValueError):
-    """There are more names than one table can have columns."""
-
-
 def pivot_activity(counts: DataFrame, names: Iterable[str]) -> DataFrame:
     """A row per ``month_no``, with ``series_0``, ``series_1``, ... for the names in order.
 
@@ -54,19 +51,24 @@ def activity_matrix(
 
 
 def full_matrix(
-    counts: DataFrame, as_of: date | None = None, max_columns: int = MAX_COLUMNS
+    counts: DataFrame, as_of: date | None = None, blocks_if_too_wide: bool = False
 ) -> DataFrame:
     """A column for every active name, in name order, with months ascending.
 
-    Raises ``TooManyNames`` rather than leave a name out if there are more than ``max_columns``.
-    ``matrix_blocks`` holds the same cells for any number of names.
+    No name is ever left out. With more names than the session allows a pivot, this raises
+    ``ValueError`` or, if asked to, warns and returns the same cells as ``matrix_blocks``.
     """
+    limit = int(counts.sparkSession.conf.get(MAX_COLUMNS_SETTING))
     cells = materialize(counts)
-    names = sorted(name for (name,) in cells.select("username").distinct().take(max_columns + 1))
-    if len(names) > max_columns:
-        raise TooManyNames(f"more than {max_columns} names: list some, or use the matrix in blocks")
-    rows = Calendar.of(cells, as_of).fill(cells).groupBy("month_no").agg(*_in_name_order())
-    return _spread(label_months(rows.orderBy("month_no")), names)
+    names = sorted(name for (name,) in cells.select("username").distinct().take(limit + 1))
+    if len(names) <= limit:
+        rows = Calendar.of(cells, as_of).fill(cells).groupBy("month_no").agg(*_in_name_order())
+        return _spread(label_months(rows.orderBy("month_no")), names)
+    problem = f"more than {limit} names ({MAX_COLUMNS_SETTING})"
+    if not blocks_if_too_wide:
+        raise ValueError(f"{problem}: list some, or use the matrix in blocks")
+    warnings.warn(f"{problem}, so the matrix comes in blocks", stacklevel=2)
+    return _blocks(cells, as_of, NAMES_PER_BLOCK)
 
 
 def matrix_blocks(
@@ -76,11 +78,7 @@ def matrix_blocks(
 
     A row is ``(month, block, usernames, counts)``, with the two arrays in name order.
     """
-    cells = materialize(counts)
-    block = quotient(F.col("series_index"), width).alias("block")
-    placed = cells.join(series_order(cells).select("username", block), "username")
-    dense = Calendar.of(cells, as_of).fill(placed.repartition("block"), by=["block", "username"])
-    return label_months(dense.groupBy("month_no", "block").agg(*_in_name_order()))
+    return _blocks(materialize(counts), as_of, width)
 
 
 def legend(matrix: DataFrame) -> DataFrame:
@@ -103,6 +101,13 @@ def column_labels(names: Sequence[str]) -> list[str]:
     return labels
 
 
+def _blocks(cells: DataFrame, as_of: date | None, width: int) -> DataFrame:
+    block = quotient(F.col("series_index"), width).alias("block")
+    placed = cells.join(series_order(cells).select("username", block), "username")
+    dense = Calendar.of(cells, as_of).fill(placed.repartition("block"), by=["block", "username"])
+    return label_months(dense.groupBy("month_no", "block").agg(*_in_name_order()))
+
+
 def _in_name_order() -> list[Column]:
     """Aggregates ``usernames`` and ``counts``, for groups whose size has been bounded."""
     cells = F.sort_array(F.collect_list(F.struct("username", "count")))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Iterable
 from datetime import date
 
@@ -39,11 +38,7 @@ def activity_matrix_all_names(
 
     With more names than a table can have columns, it is ``activity_matrix_blocks`` instead.
     """
-    try:
-        return matrix.full_matrix(_counts(spark, data_dir), as_of)
-    except matrix.TooManyNames:
-        warnings.warn("too many names for one table, so the matrix comes in blocks", stacklevel=2)
-        return activity_matrix_blocks(spark, data_dir, as_of)
+    return matrix.full_matrix(_counts(spark, data_dir), as_of, blocks_if_too_wide=True)
 
 
 def activity_matrix_blocks(

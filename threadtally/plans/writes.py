@@ -40,8 +40,8 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the stored monthly counts that the logs' rows, edits and renames change."""
-    export = Export(spark, data_dir)
-    return maintain.update_counts(export.tables(), export.logs(), scratch_path(spark, "counts"))
+    export, counts_dir = Export(spark, data_dir), scratch_path(spark, "counts")
+    return maintain.update_counts(export.tables(), export.logs(), counts_dir, step=1)
 
 
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
