@@ -13,9 +13,10 @@ from threadtally.jobs import collect, maintain, publish
 from threadtally.operators.listing import list_rows
 from threadtally.operators.timeline import archive_status, table_counts
 from threadtally.plans.catalog import named_queries
-from threadtally.schemas import REPLY
+from threadtally.schemas import ENTITIES, REPLY
 from threadtally.session import build_session
 from threadtally.sources.archive import Archive, load_table, load_tables
+from threadtally.sources.dumps import DUMP_FORMATS, read_dump
 from threadtally.sources.landing import FILES_PER_BATCH, Landing
 from threadtally.sources.tables import Table
 from threadtally.streaming import activity, ingest, monitors, threads
@@ -28,6 +29,8 @@ _OPTIONS = {
     "output": {"required": True, "help": "folder to write to"},
     "checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "base": {"help": "export folder whose tables the archive starts from"},
+    "format": {"choices": DUMP_FORMATS, "default": "parquet", "help": "format of the dump"},
+    "rename": {"action": "append", "default": [], "metavar": "OLD=NEW", "help": "column to rename"},
     "as-of": {"type": date.fromisoformat, "help": "report date (default: today in UTC)"},
     "files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files per feed"},
     "fraction": {"type": float, "default": 0.1, "help": "chance of a thread to be chosen"},
@@ -36,6 +39,7 @@ _OPTIONS = {
     "save-to": {"help": "folder to write the whole result to, instead of showing its first rows"},
 }
 
+_ENTITIES = {entity.table: entity for entity in ENTITIES}
 _WATCHES = {
     "monthly-activity": activity.stream_monthly_activity,
     "thread-state": threads.stream_thread_state,
@@ -64,6 +68,9 @@ def build_parser() -> ArgumentParser:
         return command
 
     add(_init, "archive", "base")
+    importing = add(_import, "archive", "format", "rename")
+    importing.add_argument("table", choices=_ENTITIES)
+    importing.add_argument("dump", help="file or folder to read")
     add(_collect, "landing", "archive")
     add(_backfill, "landing", "archive")
     add(_refresh, "landing", "archive")
@@ -89,6 +96,13 @@ def _init(spark: SparkSession, args: Namespace) -> None:
     Archive.create(spark, args.archive, args.base)
 
 
+def _import(spark: SparkSession, args: Namespace) -> None:
+    """Add a table dump from another database to an archive."""
+    entity, renames = _ENTITIES[args.table], dict(pair.split("=", 1) for pair in args.rename)
+    rows = read_dump(spark, args.dump, args.format, entity, renames)
+    print(maintain.import_table(rows, entity, args.archive).count(), "rows added")
+
+
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Store all landed responses, creating the archive if it is absent."""
     collect.collect_archive(spark, args.landing, args.archive)

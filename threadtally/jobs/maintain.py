@@ -1,16 +1,18 @@
-"""Looking after an archive: compacting it, sampling it and keeping its monthly counts current."""
+"""Looking after an archive: importing, compacting, sampling and updating its monthly counts."""
 
 from __future__ import annotations
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtally.operators import increments
 from threadtally.operators.activity import label_months, monthly_counts
 from threadtally.operators.frames import union_all
 from threadtally.operators.history import compaction_summary
 from threadtally.operators.threads import sample_threads
+from threadtally.operators.versions import with_stamps
 from threadtally.schemas import ENTITIES, Entity, Tables
 from threadtally.session import concurrently
 from threadtally.sources.archive import Archive
@@ -21,6 +23,16 @@ from threadtally.sources.tables import Table
 COUNTS_SCHEMA = "month string, username string, count bigint"
 
 
+def import_table(rows: DataFrame, entity: Entity, archive_dir: str) -> DataFrame:
+    """Add rows from elsewhere to an archive, which is created if absent, and return those added.
+
+    They count as older than anything written to the archive, so they replace no collected row.
+    """
+    key = F.coalesce(entity.key, F.raise_error(f"cannot import a row without {entity.key}"))
+    table = Archive.create(rows.sparkSession, archive_dir).table(entity)
+    return table.upsert(with_stamps(rows.select(*entity.fields).withColumn(entity.key, key)))
+
+
 def compact_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Rewrite each table as its current rows, and summarise them per table and month.
 

@@ -12,8 +12,8 @@ from threadtally.functions.numbers import or_zero
 from threadtally.functions.times import month_number
 from threadtally.operators.activity import all_activity, label_months
 from threadtally.operators.frames import matching
-from threadtally.operators.versions import latest_rows, signed_changes
-from threadtally.schemas import ARRIVAL, ARRIVAL_FIELDS, Tables
+from threadtally.operators.versions import latest_rows, signed_changes, with_stamps
+from threadtally.schemas import ARRIVAL, Tables
 from threadtally.sources.scratch import materialize
 
 CELL = ["month", "username"]
@@ -62,7 +62,7 @@ def changes_from_writes(stored: Tables, writes: Tables) -> DataFrame:
     def changes(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
         return signed_changes(matching(old, new, key), new, key)
 
-    users, posts, replies = map(_stamped, stored)
+    users, posts, replies = map(with_stamps, stored)
     old_activity = all_activity(posts, replies, *ARRIVAL)
     new_activity = all_activity(writes.posts, writes.replies, *ARRIVAL)
     old_names, new_names = name_versions(users), name_versions(writes.users)
@@ -94,9 +94,3 @@ def _actor_months(activity: DataFrame) -> DataFrame:
         .groupBy("actor_id", month_number("posted").alias("month_no"))
         .agg(F.sum("weight").alias("weight"))
     )
-
-
-def _stamped(rows: DataFrame) -> DataFrame:
-    """Rows of a plain table get the null stamp, which is older than any write."""
-    absent = {name: kind for name, kind in ARRIVAL_FIELDS.items() if name not in rows.columns}
-    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})

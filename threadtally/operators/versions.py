@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtally.functions.times import parse_epoch_text
-from threadtally.schemas import ARRIVAL
+from threadtally.schemas import ARRIVAL, ARRIVAL_FIELDS
 
 
 def with_instants(rows: DataFrame) -> DataFrame:
@@ -20,6 +20,12 @@ def with_instants(rows: DataFrame) -> DataFrame:
     return rows.withColumn("posted", parse_epoch_text(seconds.cast("string")))
 
 
+def with_stamps(rows: DataFrame) -> DataFrame:
+    """Give the rows of a plain table the null arrival stamp, which is older than any write."""
+    absent = {name: kind for name, kind in ARRIVAL_FIELDS.items() if name not in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+
+
 def latest_rows(
     versions: DataFrame, key: Sequence[str], order: Sequence[str] = ARRIVAL
 ) -> DataFrame:
@@ -37,7 +43,7 @@ def newer_rows(
 ) -> DataFrame:
     """Those ``rows``, one per key, that are greater by ``order`` than their stored versions."""
     stamp = F.struct(*order)
-    passed = stored.dropna(subset=order[0]).select(
+    passed = stored.select(
         *(F.col(name).alias(f"_stored_{name}") for name in key), stamp.alias("_stored_stamp")
     )
     same_key = [F.col(name) == F.col(f"_stored_{name}") for name in key]
