@@ -3,7 +3,6 @@ from datetime import UTC, date, datetime
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.builders import at, frame, rows_of
 from threadtally.functions import times
@@ -95,9 +94,10 @@ def test_a_delay_is_rounded_down_after_subtracting(spark):
     assert rows_of(delay) == [(1,)]
 
 
-def test_a_datetime_without_a_zone_is_utc(spark):
-    seconds = F.unix_seconds(times.instant_literal(datetime(2024, 2, 29, 12)))
-    assert spark.range(1).select(seconds).first()[0] == 1709208000
+@pytest.mark.parametrize("moment", [datetime(2024, 2, 29, 12), datetime(1500, 1, 1, microsecond=1)])
+def test_a_datetime_without_a_zone_is_utc(spark, moment):
+    literal = spark.range(1).select(times.instant_literal(moment))
+    assert rows_of(literal) == [(moment.replace(tzinfo=UTC),)]
 
 
 def test_the_report_date_defaults_to_today():

@@ -7,11 +7,12 @@ Nothing here reads the session's or the host's time zone. Months are handled as
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
@@ -97,7 +98,8 @@ def month_of(day: date | None) -> int:
 
 def instant_literal(moment: datetime) -> Column:
     """A timestamp literal. A ``datetime`` without a zone is taken as UTC, not as host time."""
-    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    since_epoch = (moment if moment.tzinfo else moment.replace(tzinfo=UTC)) - EPOCH
+    return F.timestamp_micros(F.lit(since_epoch // timedelta(microseconds=1)))
 
 
 def _second_of_day(instant: Column | str) -> Column:

@@ -6,14 +6,14 @@ second at the edge of a page.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtally.functions.numbers import quotient
-from threadtally.functions.times import cursor_text, instant_literal
+from threadtally.functions.times import EPOCH, cursor_text, instant_literal
 from threadtally.operators.frames import matching, union_all
 from threadtally.operators.ordered import in_order
 from threadtally.operators.skew import hot_keys, join_lookup
@@ -24,8 +24,6 @@ from threadtally.sources.scratch import materialize
 # The number of posts that the API serves per timeline request.
 PAGE_SIZE = 100
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-
 
 class Cursor(NamedTuple):
     """A position in the timeline. Without an id, all posts at that time count as passed."""
@@ -69,7 +67,7 @@ def cursor_labels(posts: DataFrame) -> DataFrame:
 def resume_cursor(posts: DataFrame) -> Cursor | None:
     """The position of the oldest post, or None if no post has a time."""
     micros, post_id = post_time_range(posts).select(F.unix_micros("oldest"), "before_id").first()
-    return None if micros is None else Cursor(_EPOCH + timedelta(microseconds=micros), post_id)
+    return None if micros is None else Cursor(EPOCH + timedelta(microseconds=micros), post_id)
 
 
 def posts_before(posts: DataFrame, cursor: Cursor | None) -> DataFrame:
