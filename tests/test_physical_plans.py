@@ -100,12 +100,16 @@ def test_versions_are_reduced_before_the_shuffle_and_unused_columns_are_not_read
     assert "content" not in plan
 
 
-def test_a_compacted_table_is_read_without_a_shuffle(spark, sample_dir, tmp_path):
+def test_compacted_rows_are_not_shuffled_even_after_a_small_write(spark, sample_dir, tmp_path):
     table = Archive.create(spark, str(tmp_path), base=sample_dir).table(POST)
     table.upsert(Export(spark, sample_dir).log(POST))
     table.compact()
     assert "Exchange" not in plan_text(table.read())
 
+    table.append(Export(spark, sample_dir).log(POST))
+    plan = plan_text(table.read())
+    assert re.search(r"\n   \+- BroadcastHashJoin .*LeftAnti.*\n.*FileScan", plan)
+
 
 @pytest.mark.usefixtures("as_if_large")
 def test_pinned_edges_are_neither_shuffled_nor_sorted_again(spark):

@@ -92,11 +92,13 @@ def test_a_trickle_does_not_call_for_rewriting_a_large_table(table, rows, monkey
     assert table.needs_compaction()
 
 
-def test_stamps_survive_compaction(table, rows):
-    table.append(rows((1, "new", 2, 0)))
+@pytest.mark.parametrize("few_bytes", [0, tables.FEW_APPENDED_BYTES])
+def test_stamps_survive_compaction(table, rows, monkeypatch, few_bytes):
+    monkeypatch.setattr(tables, "FEW_APPENDED_BYTES", few_bytes)
+    table.append(rows((1, "new", 2, 0), (2, "old", 2, 1), (3, "only", 2, 2)))
     table.compact()
-    table.append(rows((1, "old", 1, 0)))
-    assert content(table) == [(1, "new", 2, 0)]
+    table.append(rows((1, "old", 1, 0), (2, "new", 3, 0)))
+    assert content(table) == [(1, "new", 2, 0), (2, "new", 3, 0), (3, "only", 2, 2)]
 
 
 def test_a_numbered_commit_is_written_once_and_can_be_read_around(spark, tmp_path, rows):

@@ -24,6 +24,8 @@ from threadtally.sources.locations import Location, OwnFolder
 
 COMMITS_BEFORE_COMPACTION = 64
 SHARE_BEFORE_COMPACTION = 0.2
+# Beyond this, one shuffle of all rows is cheaper than picking out the keys that were written again.
+FEW_APPENDED_BYTES = 100 * 2**20
 
 _MARKERS = "_commits"
 _FOLDER_NAME = re.compile(r"\d+-(full|more)-[0-9a-f]{32}")
@@ -109,8 +111,8 @@ class Table:
         n_appended = sum(not commit.full for commit in commits)
         if n_appended <= COMMITS_BEFORE_COMPACTION:
             return False
-        sizes = [Location(self.spark, path).size() for path in self._paths(commits)]
-        return sum(sizes[-n_appended:]) >= SHARE_BEFORE_COMPACTION * sum(sizes)
+        paths = self._paths(commits)
+        return self._size(paths[-n_appended:]) >= SHARE_BEFORE_COMPACTION * self._size(paths)
 
     def superseded(self) -> list[str]:
         """The markers and folders that new readers no longer use, unfinished writes included.
@@ -132,6 +134,9 @@ class Table:
     def _path(self, commit: Commit) -> str:
         return f"{self.root.path}/{commit.folder}"
 
+    def _size(self, paths: list[str]) -> int:
+        return sum(Location(self.spark, path).size() for path in paths)
+
     def _scan(self, paths: list[str]) -> DataFrame:
         if paths:
             return self.spark.read.load(paths, "parquet", self.schema)
@@ -182,18 +187,24 @@ class KeyedTable(Table):
         self.order = list(order)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current row of each key, now or just before the given number."""
+        """The current row of each key, now or just before the given number.
+
+        The settled rows, which are the base or the last full commit, are usually most of the table.
+        As long as the appended keys are few enough for Spark to broadcast, they are not shuffled.
+        """
         commits = self.live_commits(before)
         paths = self._paths(commits)
-        if all(commit.full for commit in commits):
+        appended = [self._path(commit) for commit in commits if not commit.full]
+        if not appended:
             return self._scan(paths)
-        versions = self._scan([path for path in paths if path != self.base])
-        written = latest_rows(versions, self.key, self.order)
-        if self.base not in paths:
-            return written
-        # Any write replaces a row of the base, so few written keys spare the base a shuffle.
-        keys = versions.select(self.key).distinct()
-        return written.unionByName(self._scan([self.base]).join(keys, self.key, "left_anti"))
+        settled, versions = self._scan(paths[: -len(appended)]), self._scan(appended)
+        untouched = settled.join(versions.select(self.key).distinct(), self.key, "left_anti")
+        if commits[0].full:
+            # Unlike rows of the base, compacted rows have stamps and can beat a later write.
+            if self._size(appended) > FEW_APPENDED_BYTES:
+                return latest_rows(self._scan(paths), self.key, self.order)
+            versions = versions.unionByName(matching(settled, versions, self.key))
+        return latest_rows(versions, self.key, self.order).unionByName(untouched)
 
     def upsert(self, versions: DataFrame) -> DataFrame:
         """Insert or replace rows, and return those written: the ones newer than the stored."""
