@@ -9,11 +9,11 @@ import pytest
 
 from tests.builders import frame, post, reply, rows_of, write_export
 from tests.comparison import assert_same_table, run_sql, sql_rows
-from threadtally.jobs.maintain import COUNTS_SCHEMA
 from threadtally.operators.activity import number_months
 from threadtally.operators.models.forecast import forecast_activity
 from threadtally.plans import predictions
 from threadtally.plans.catalog import sql_text
+from threadtally.schemas import COUNTS_SCHEMA
 
 ACTIVITY = f"({sql_text('dated_activity')})"
 

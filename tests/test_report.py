@@ -6,13 +6,13 @@ from functools import partial
 import pytest
 
 from tests.builders import as_logged, frame, post, reply, rows_of, user, write_export
-from threadtally.jobs.maintain import COUNTS_SCHEMA, update_counts
+from threadtally.jobs.maintain import update_counts
 from threadtally.jobs.publish import publish_matrix, publish_report, read_published
 from threadtally.operators import activity, matrix, report, trends
 from threadtally.operators.frames import union_all
 from threadtally.operators.versions import latest_rows
 from threadtally.plans.reports import activity_matrix_all_names
-from threadtally.schemas import ENTITIES, Tables
+from threadtally.schemas import COUNTS_SCHEMA, ENTITIES, Tables
 from threadtally.sources.archive import load_tables
 from threadtally.sources.export import Export
 

@@ -8,7 +8,7 @@ from tests.builders import as_logged, at, frame, land, page, post, reply, rows_o
 from tests.comparison import assert_matches_sql, sql_rows
 from threadtally.operators.listing import list_rows
 from threadtally.plans import streams
-from threadtally.schemas import ARRIVAL, ENTITIES, FEEDS, REPLY
+from threadtally.schemas import ARRIVAL, ENTITIES, FEEDS, REPLY, USER
 from threadtally.sources import tables
 from threadtally.sources.archive import Archive
 from threadtally.sources.export import Export
@@ -39,8 +39,9 @@ def step(spark, tmp_path):
 
 @pytest.mark.parametrize(("table", "after"), [("replies", False), ("posts", True)])
 def test_a_failed_ingest_batch_loses_and_doubles_nothing(
-    spark, unruly_dir, tmp_path, crash_at, table, after
+    spark, unruly_dir, tmp_path, monkeypatch, crash_at, table, after
 ):
+    monkeypatch.setattr(tables, "COMMITS_BEFORE_COMPACTION", 2)
     replay = Replay(Export(spark, unruly_dir), FEEDS, waves=2)
     folders = (replay.landing, str(tmp_path / "archive"), str(tmp_path / "checkpoint"))
     for wave in replay.waves():
@@ -51,6 +52,7 @@ def test_a_failed_ingest_batch_loses_and_doubles_nothing(
     archive = Archive(spark, folders[1])
     assert_matches_sql(list_rows(archive.read(), *ARRIVAL), "collect_archive", unruly_dir)
     assert_matches_sql(archive.rejects.written_rows(), "reject_records", unruly_dir)
+    assert len(archive.table(USER).paths()) == 1
 
 
 def test_ingest_takes_files_in_batches_and_only_once(spark, tmp_path):
@@ -108,6 +110,16 @@ def test_counts_follow_late_profiles_renames_and_edits(step):
     assert run(user_versions=[as_logged(user(7, "Older"), 1)]) == [("2001-01", "Anna", 1)]
 
 
+def test_compaction_drops_the_cells_of_former_names(spark, step, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "COMMITS_BEFORE_COMPACTION", 1)
+    run = partial(step, *STREAMS["stream_monthly_activity"])
+    posts = [as_logged(post(1, 7, "2024-03-01"), 1)]
+    for seq, name in enumerate(["Ann", "Anna"]):
+        run(user_versions=[as_logged(user(7, name), seq)], post_versions=posts)
+    written = tables.Table(spark, str(tmp_path / "output/counts")).written_rows()
+    assert rows_of(written, "username") == [("Anna",)]
+
+
 def test_a_reply_counts_only_under_its_current_parent(step):
     run = partial(step, *STREAMS["stream_thread_state"])
     first, moved = (as_logged(reply(1, parent, 7, "2024-03-01"), parent) for parent in (10, 20))

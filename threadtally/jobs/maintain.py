@@ -13,15 +13,13 @@ from threadtally.operators.frames import union_all
 from threadtally.operators.history import compaction_summary
 from threadtally.operators.threads import sample_threads
 from threadtally.operators.versions import with_stamps
-from threadtally.schemas import ENTITIES, Entity, Tables
+from threadtally.schemas import COUNTS_SCHEMA, ENTITIES, Entity, Tables
 from threadtally.session import concurrently
 from threadtally.sources.archive import Archive
 from threadtally.sources.locations import Location
 from threadtally.sources.scratch import materialize
 from threadtally.sources.tables import Table
 
-COUNTS_SCHEMA = "month string, username string, count bigint"
-
 
 def import_table(rows: DataFrame, entity: Entity, archive_dir: str) -> DataFrame:
     """Add rows from elsewhere to an archive, which is created if absent, and return those added.

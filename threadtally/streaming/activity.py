@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from threadtally.operators import increments
 from threadtally.operators.activity import all_activity
 from threadtally.operators.frames import union_all
-from threadtally.schemas import ARRIVAL, ENTITIES
+from threadtally.schemas import ARRIVAL, COUNTS_SCHEMA, ENTITIES
 from threadtally.session import concurrently
 from threadtally.sources.landing import Landing
 from threadtally.sources.scratch import cached
@@ -20,7 +20,7 @@ _ACTIVITY = Ledger(
     "activity", "type string, id bigint, actor_id bigint, posted timestamp", key=["type", "id"]
 )
 _NAMES = Ledger("names", "actor_id bigint, username string", key=["actor_id"])
-_COUNTS = LiveTable("counts", "month string, username string, count bigint", key=increments.CELL)
+_COUNTS = LiveTable("counts", COUNTS_SCHEMA, key=increments.CELL, is_present="count > 0")
 
 
 def stream_monthly_activity(landing: Landing, output_dir: str) -> StreamingQuery:
@@ -57,4 +57,4 @@ def stream_monthly_activity(landing: Landing, output_dir: str) -> StreamingQuery
 
 def read_monthly_activity(spark: SparkSession, output_dir: str) -> DataFrame:
     """``(month, username, count)`` after the last batch, without cells that fell to zero."""
-    return _COUNTS.read(spark, output_dir).where(F.col("count") > 0)
+    return _COUNTS.read(spark, output_dir)

@@ -21,17 +21,22 @@ def checkpoint_in(output_dir: str) -> str:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A keyed result of which each batch writes only the rows that it changes."""
+    """A keyed result of which each batch writes only the rows that it changes.
+
+    A batch removes a key by writing a row that fails the SQL condition ``is_present``. Readers
+    don't see such rows, and compaction drops them.
+    """
 
     name: str
     schema: str
     key: Sequence[str]
+    is_present: str = "true"
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
-        """The current rows, including any that a stream has written to mark a removal."""
+        """The rows after the last batch."""
         if not Location(spark, checkpoint_in(output_dir)).exists():
             raise FileNotFoundError(f"no stream has run in {output_dir}")
-        return self._table(spark, output_dir).read().drop("batch_id")
+        return self._table(spark, output_dir).read().where(self.is_present).drop("batch_id")
 
     def touched_by(
         self, rows: DataFrame, output_dir: str, before: int, on: Sequence[str] | None = None
@@ -39,14 +44,14 @@ class LiveTable:
         """The rows from ``before`` a batch that share their key, or ``on``, with ``rows``."""
         table = self._table(rows.sparkSession, output_dir)
         versions = matching(table.written_rows(before), rows, on or self.key)
-        return latest_rows(versions, table.key, table.order).drop("batch_id")
+        return latest_rows(versions, table.key, table.order).where(self.is_present).drop("batch_id")
 
     def update(self, rows: DataFrame, output_dir: str, batch_id: int) -> None:
         """Insert or replace ``rows``, unless this batch has already done so."""
         table = self._table(rows.sparkSession, output_dir)
         table.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
         if table.needs_compaction():
-            table.compact()
+            table.replace(table.read(before=batch_id + 1).where(self.is_present), batch_id)
 
     def _table(self, spark: SparkSession, output_dir: str) -> KeyedTable:
         schema = f"{self.schema}, batch_id bigint"

@@ -31,11 +31,13 @@ _THREADS = LiveTable(
     "post_id bigint, has_post boolean, owner_id bigint, "
     "n_replies bigint, n_repliers bigint, last_reply_at timestamp",
     key=["post_id"],
+    is_present="has_post IS NOT NULL",
 )
 _STRETCHES = LiveTable(
     "stretches",
     "post_id bigint, start timestamp, end timestamp, n_events bigint",
     key=["post_id", "start"],
+    is_present="n_events > 0",
 )
 
 
@@ -81,7 +83,7 @@ def stream_thread_state(landing: Landing, output_dir: str) -> StreamingQuery:
 
 def read_thread_state(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each thread that has a post or a reply after the last batch."""
-    return _THREADS.read(spark, output_dir).where(F.col("has_post").isNotNull())
+    return _THREADS.read(spark, output_dir)
 
 
 def stream_reply_bursts(
@@ -110,7 +112,7 @@ def read_reply_bursts(
     spark: SparkSession, output_dir: str, min_events: int = MIN_BURST_EVENTS
 ) -> DataFrame:
     """The stretches with enough events, including those that may still grow."""
-    bursts = _STRETCHES.read(spark, output_dir).where(F.col("n_events") >= max(min_events, 1))
+    bursts = _STRETCHES.read(spark, output_dir).where(F.col("n_events") >= min_events)
     return bursts.withColumnsRenamed({"start": "burst_start", "end": "burst_end"})
 
 
