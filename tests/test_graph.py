@@ -141,13 +141,14 @@ def test_communities_are_connected_and_dense(spark, sample_dir):
     assert checked_modularity(graph, rows_of(result)) > 0.65
 
 
-def test_blurred_circles_are_found(spark):
-    # Ten circles of 100 with over a third of the edges between them: modularity about 0.55.
+@pytest.mark.parametrize(("size", "n_edges"), [(100, 8_000), (2_000, 120_000)])
+def test_blurred_circles_are_found(spark, size, n_edges):
+    # Ten circles with over a third of the edges between them: modularity about 0.55.
     chance = Random(5)
     pairs = []
-    for start in chance.choices(range(1_000), k=8_000):
-        circle = chance.randrange(10) if chance.random() < 0.38 else start // 100
-        pairs.append((start, circle * 100 + chance.randrange(100)))
+    for start in chance.choices(range(10 * size), k=n_edges):
+        circle = chance.randrange(10) if chance.random() < 0.38 else start // size
+        pairs.append((start, circle * size + chance.randrange(size)))
     graph = neighbours((a, b) for a, b in pairs if a != b)
     assert checked_modularity(graph, rows_of(find_communities(edge_table(spark, graph)))) > 0.45
 

@@ -1,7 +1,9 @@
 """Communities by a parallel form of the Louvain method (Blondel and others, 2008).
 
-Nodes move to the neighbouring group that raises modularity most. When that stops paying, each group
-becomes a node of a smaller graph and the moving starts again.
+Nodes move to the neighbouring group that raises modularity most. When that has converged, each
+group becomes a node of a smaller graph and the moving starts again. On the way back, the nodes of
+every finer graph move once more, starting from the merged groups (Rotta and Noack, 2011). That
+frees the many nodes that joined a wrong group while all groups were still tiny.
 
 All nodes decide at once, so two neighbours could swap places for ever. A node whose best group is
 smaller than its own therefore goes there only by chance, and not in the first iteration. Hashes
@@ -22,13 +24,13 @@ from threadtally.operators.graph.groups import contract_edges, follow_groups, wi
 from threadtally.operators.skew import SaltedRows, join_lookup
 from threadtally.sources.scratch import Scratch, materialize
 
-# An iteration or level that raises modularity by less than this part of its value is the last one.
-MIN_GAIN = 0.03
+# Moves have converged when they raise modularity by no more than this.
+TOLERANCE = 0.002
 # The chance that a node may move to a smaller group.
 DOWNWARD_PERCENT = 65
 
 
-def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
+def find_communities(edges: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """``(node, degree, community_id)`` for two-way edges. The id is the community's least node.
 
     Every community is connected: a group that fell apart as nodes left it is split at the end,
@@ -39,53 +41,52 @@ def find_communities(edges: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
         nodes = materialize(degrees(edges))
         # A node's edge to itself holds the weight inside it, and offers the node its own group.
         graph = edges.withColumn("weight", F.lit(1)).union(nodes.select("node", "node", F.lit(0)))
-        members = _group_nodes(graph, edges.count(), min_gain, scratch)
+        members, _ = _group_nodes(graph, edges.count(), tolerance, scratch)
         inner_edges = with_end_groups(graph, members).where("src_group = dst_group")
         parts = connected_components(inner_edges)
     return nodes.join(parts.select("node", F.col("component_id").alias("community_id")), "node")
 
 
 def _group_nodes(
-    graph: DataFrame, total_weight: int, min_gain: float, scratch: Scratch
-) -> DataFrame:
-    """``(node, group)`` after moving nodes, then groups, then groups of groups, while that pays."""
-    groups, has_paid = _move_nodes(graph, total_weight, min_gain, scratch)
-    if not has_paid:
-        return groups
-    between_groups = contract_edges(graph, groups).groupBy("src", "dst")
-    coarser = scratch.keep(between_groups.agg(F.sum("weight").alias("weight")))
-    merges = _group_nodes(coarser, total_weight, min_gain, scratch)
-    return scratch.keep(follow_groups(groups, merges))
-
-
-def _move_nodes(
-    graph: DataFrame, total_weight: int, min_gain: float, scratch: Scratch
+    graph: DataFrame, total_weight: int, tolerance: float, scratch: Scratch
 ) -> tuple[DataFrame, bool]:
-    """The best ``(node, group)`` table found, and whether it is enough better than no grouping."""
-
-    def pays(gain: float, modularity: float) -> bool:
-        return gain > min_gain * abs(modularity)
-
-    groups = scratch.keep(
+    """``(node, group)`` from this level and all coarser ones, and whether grouping has paid."""
+    alone = scratch.keep(
         graph.groupBy(F.col("src").alias("node"))
         .agg(F.sum("weight").alias("degree"))
         .withColumn("group", F.col("node"))
     )
     if not total_weight:
-        return groups, False
-    tried: list[tuple[float, DataFrame]] = []
+        return alone, False
     with SaltedRows.of(graph, "src", spread_by="dst").pinned() as outgoing:
-        for iteration in count():
-            choices = scratch.keep(_choose(outgoing, groups, total_weight, iteration))
-            modularity, potential = _measure(choices, total_weight)
-            # The first moves only seed the groups, and may bring no gain themselves.
-            has_stalled = iteration > 1 and not pays(modularity - tried[-1][0], modularity)
-            tried.append((modularity, groups))
-            if has_stalled or not pays(potential, modularity):
-                break
-            groups = choices.select("node", "degree", "group")
+        groups, gain = _move_nodes(outgoing, alone, total_weight, tolerance, scratch)
+        if gain <= tolerance:
+            return groups, False
+        between_groups = contract_edges(graph, groups).groupBy("src", "dst")
+        coarser = scratch.keep(between_groups.agg(F.sum("weight").alias("weight")))
+        merges, have_paid = _group_nodes(coarser, total_weight, tolerance, scratch)
+        if have_paid:
+            merged = scratch.keep(follow_groups(groups, merges).join(alone.drop("group"), "node"))
+            groups, _ = _move_nodes(outgoing, merged, total_weight, tolerance, scratch)
+    return groups, True
+
+
+def _move_nodes(
+    outgoing: SaltedRows, groups: DataFrame, total_weight: int, tolerance: float, scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """The best ``(node, degree, group)`` table that moves lead to, and its gain in modularity."""
+    tried: list[tuple[float, DataFrame]] = []
+    for iteration in count():
+        choices = scratch.keep(_choose(outgoing, groups, total_weight, iteration))
+        modularity, potential = _measure(choices, total_weight)
+        # The first moves only seed the groups, and may bring no gain themselves.
+        has_stalled = iteration > 1 and modularity - tried[-1][0] <= tolerance
+        tried.append((modularity, groups))
+        if has_stalled or potential <= tolerance:
+            break
+        groups = choices.select("node", "degree", "group")
     modularity, best = max(tried, key=lambda attempt: attempt[0])
-    return best, pays(modularity - tried[0][0], modularity)
+    return best, modularity - tried[0][0]
 
 
 def _choose(

@@ -16,7 +16,6 @@ from threadtally.functions.values import nested_literal
 from threadtally.sources.scratch import materialize
 
 HOURS = 24
-MAX_ITERATIONS = 30
 # An iteration that adds less than this part to the spread between the groups is the last one.
 MIN_GAIN = 0.002
 # Shares are held as parts per million.
@@ -28,7 +27,7 @@ def cluster_rhythms(activity: DataFrame, groups: int = 4, min_activities: int =
     profiles = materialize(hourly_profiles(activity, min_activities))
     centres = _starting_centres(*_means(profiles, F.col("peak_hour")), groups)
     spread = 0.0
-    for _ in range(MAX_ITERATIONS if len(centres) > 1 else 0):
+    while len(centres) > 1:
         centres, sizes = _means(profiles, _nearest(centres))
         overall = np.average(centres, axis=0, weights=sizes)
         previous, spread = spread, sizes @ _squared_distances(centres, overall)
