@@ -11,7 +11,6 @@ from threadtally.jobs.publish import publish_matrix, publish_report, read_publis
 from threadtally.operators import activity, matrix, report, trends
 from threadtally.operators.frames import union_all
 from threadtally.operators.versions import latest_rows
-from threadtally.plans.reports import activity_matrix_all_names
 from threadtally.schemas import COUNTS_SCHEMA, ENTITIES, Tables
 from threadtally.sources.archive import load_tables
 from threadtally.sources.export import Export
@@ -59,33 +58,21 @@ def counts(spark, archive_dir):
     return activity.monthly_counts(load_tables(spark, archive_dir))
 
 
-def test_the_full_matrix_has_months_ascending_and_names_in_code_point_order(counts):
-    wide = matrix.full_matrix(counts, AS_OF)
-    assert rows_of(wide) == MATRIX
-    assert wide.columns == ["month", "Anna", "Bo", "J_R_", "bo_3"]
-    assert rows_of(matrix.legend(wide), "username") == [("Anna",), ("Bo",), ("J.R.",), ("bo",)]
-
-
 @pytest.mark.parametrize("folder", ["sample_dir", "unruly_dir"])
 def test_the_written_full_matrix_equals_the_long_report(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
-    wide = publish_matrix(spark, data_dir, str(tmp_path), as_of=AS_OF)
-    names = dict(rows_of(read_published(spark, str(tmp_path / "legend"))))
+    blocks = publish_matrix(spark, data_dir, str(tmp_path), as_of=AS_OF)
+    legend = rows_of(read_published(spark, str(tmp_path / "legend")))
+    names = {(block, place): name for block, place, name in legend}
     cells = [
-        (month, names[column], count)
-        for month, *row in rows_of(wide)
-        for column, count in zip(wide.columns[1:], row)
+        (month, names[block, place], count)
+        for month, block, _, row in rows_of(blocks)
+        for place, count in enumerate(row)
     ]
     long = report.fill_months(activity.monthly_counts(load_tables(spark, data_dir)), AS_OF)
     assert cells == sorted(rows_of(long))
 
 
-def test_too_many_names_are_an_error_and_not_a_narrower_matrix(counts, configure):
-    configure(matrix.MAX_COLUMNS_SETTING, "3")
-    with pytest.raises(ValueError, match="more than 3 names"):
-        matrix.full_matrix(counts, AS_OF)
-
-
 @pytest.mark.usefixtures("as_if_large")
 def test_blocks_hold_the_matrix_side_by_side(counts):
     assert sorted(rows_of(matrix.matrix_blocks(counts, AS_OF, width=3))) == [
@@ -95,18 +82,14 @@ def test_blocks_hold_the_matrix_side_by_side(counts):
     ]
 
 
-def test_the_named_query_turns_to_blocks_rather_than_lose_a_name(spark, tmp_path):
-    numbers = range(int(spark.conf.get(matrix.MAX_COLUMNS_SETTING)) + 1)
+@pytest.mark.parametrize("n_names", [10, 10_001])
+def test_the_full_matrix_has_one_shape_for_any_number_of_names(spark, tmp_path, n_names):
+    numbers = range(n_names)
     users, posts = [user(n, f"n{n}") for n in numbers], [post(n, n, "2024-05-01") for n in numbers]
     data_dir = write_export(tmp_path, users=users, posts=posts)
-    with pytest.warns(UserWarning, match="in blocks"):
-        blocks = activity_matrix_all_names(spark, data_dir)
-    assert sum(sum(cells) for (cells,) in rows_of(blocks, "counts")) == len(numbers)
-
-
-def test_column_labels_never_clash():
-    labels = matrix.column_labels(["", " ", "Month", "a", "A_5", "A", "a.b", "a`b"])
-    assert labels == ["_", "__1", "Month_2", "a", "A_5", "A_5_5", "a_b", "a_b_7"]
+    blocks = publish_matrix(spark, data_dir, str(tmp_path / "output"), as_of=AS_OF)
+    assert blocks.columns == ["month", "block", "usernames", "counts"]
+    assert sum(sum(cells) for (cells,) in rows_of(blocks, "counts")) == n_names
 
 
 def test_a_listed_matrix_is_written_in_order_with_its_legend(spark, archive_dir, tmp_path):

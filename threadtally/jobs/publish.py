@@ -43,14 +43,18 @@ def publish_matrix(
     names: Iterable[str] | None = None,
     as_of: date | None = None,
 ) -> DataFrame:
-    """Write the wide report for the given names, or for all, as ``matrix`` and its ``legend``."""
-    tables = load_tables(spark, archive_dir)
+    """Write the wide report as ``matrix`` and its ``legend``.
+
+    Listed names get a column each. Without a list, the matrix holds all names, in blocks.
+    """
+    tables, matrix_dir = load_tables(spark, archive_dir), f"{output_dir}/matrix"
     if names is None:
-        wide = matrix.full_matrix(monthly_counts(tables), as_of)
+        written = publish(matrix.matrix_blocks(monthly_counts(tables), as_of), matrix_dir)
+        legend = matrix.block_legend(written)
     else:
         wide = matrix.activity_matrix(partial_counts(tables, "month_no"), names, as_of)
-    written = publish(wide, f"{output_dir}/matrix")
-    publish(matrix.legend(wide), f"{output_dir}/legend")
+        written, legend = publish(wide, matrix_dir), matrix.legend(wide)
+    publish(legend, f"{output_dir}/legend")
     return written.orderBy("month")
 
 

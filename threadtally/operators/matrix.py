@@ -3,19 +3,19 @@
 Display names make poor column names: they may be empty, hold dots or backticks, read ``month`` or
 differ only by case. Columns are therefore built by position, and each carries the name that it
 stands for in its metadata, under ``username``.
+
+A schema is held by one process and a row by one task, so only a list of names can be columns. The
+matrix of all names comes in blocks, which have the same shape for ten names as for millions.
 """
 
 from __future__ import annotations
 
-import re
-import warnings
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from threadtally.functions.numbers import quotient, sum_where
 from threadtally.functions.values import nested_literal
@@ -24,8 +24,6 @@ from threadtally.operators.frames import one_row
 from threadtally.operators.report import Calendar, on_calendar, series_order
 from threadtally.sources.scratch import materialize
 
-# A schema is held by one process and a row by one task, so a table cannot be of any width.
-MAX_COLUMNS_SETTING = "spark.sql.pivotMaxValues"
 NAMES_PER_BLOCK = 1_000
 
 
@@ -50,27 +48,6 @@ def activity_matrix(
     return on_calendar(pivot_activity(counts, names), as_of).drop("month_start").orderBy("month")
 
 
-def full_matrix(
-    counts: DataFrame, as_of: date | None = None, blocks_if_too_wide: bool = False
-) -> DataFrame:
-    """A column for every active name, in name order, with months ascending.
-
-    No name is ever left out. With more names than the session allows a pivot, this raises
-    ``ValueError`` or, if asked to, warns and returns the same cells as ``matrix_blocks``.
-    """
-    limit = int(counts.sparkSession.conf.get(MAX_COLUMNS_SETTING))
-    cells = materialize(counts)
-    names = sorted(name for (name,) in cells.select("username").distinct().take(limit + 1))
-    if len(names) <= limit:
-        rows = Calendar.of(cells, as_of).fill(cells).groupBy("month_no").agg(*_in_name_order())
-        return _spread(label_months(rows.orderBy("month_no")), names)
-    problem = f"more than {limit} names ({MAX_COLUMNS_SETTING})"
-    if not blocks_if_too_wide:
-        raise ValueError(f"{problem}: list some, or use the matrix in blocks")
-    warnings.warn(f"{problem}, so the matrix comes in blocks", stacklevel=2)
-    return _blocks(cells, as_of, NAMES_PER_BLOCK)
-
-
 def matrix_blocks(
     counts: DataFrame, as_of: date | None = None, width: int = NAMES_PER_BLOCK
 ) -> DataFrame:
@@ -78,52 +55,23 @@ def matrix_blocks(
 
     A row is ``(month, block, usernames, counts)``, with the two arrays in name order.
     """
-    return _blocks(materialize(counts), as_of, width)
-
-
-def legend(matrix: DataFrame) -> DataFrame:
-    """Which name each column of a matrix stands for."""
-    names = {f.name: f.metadata["username"] for f in matrix.schema if "username" in f.metadata}
-    entries = F.explode(nested_literal(names, "map<string, string>"))
-    return one_row(matrix.sparkSession).select(entries.alias("column", "username"))
-
-
-def column_labels(names: Sequence[str]) -> list[str]:
-    """A readable column name for each display name, distinct even where case is ignored."""
-    taken = {"month"}
-    labels = []
-    for place, name in enumerate(names):
-        label = re.sub(r"\W", "_", name) or "_"
-        while label.upper().casefold() in taken:
-            label = f"{label}_{place}"
-        taken.add(label.upper().casefold())
-        labels.append(label)
-    return labels
-
-
-def _blocks(cells: DataFrame, as_of: date | None, width: int) -> DataFrame:
+    cells = materialize(counts)
     block = quotient(F.col("series_index"), width).alias("block")
     placed = cells.join(series_order(cells).select("username", block), "username")
     dense = Calendar.of(cells, as_of).fill(placed.repartition("block"), by=["block", "username"])
-    return label_months(dense.groupBy("month_no", "block").agg(*_in_name_order()))
-
+    row = F.sort_array(F.collect_list(F.struct("username", "count")))
+    arrays = row["username"].alias("usernames"), row["count"].alias("counts")
+    return label_months(dense.groupBy("month_no", "block").agg(*arrays))
 
-def _in_name_order() -> list[Column]:
-    """Aggregates ``usernames`` and ``counts``, for groups whose size has been bounded."""
-    cells = F.sort_array(F.collect_list(F.struct("username", "count")))
-    return [cells["username"].alias("usernames"), cells["count"].alias("counts")]
 
+def block_legend(blocks: DataFrame) -> DataFrame:
+    """``(block, place, username)``: where each name lies in ``matrix_blocks``, counted from 0."""
+    one_month = blocks.where(F.col("month") == blocks.agg(F.max("month")).scalar())
+    return one_month.select("block", F.posexplode("usernames").alias("place", "username"))
 
-def _spread(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Turn the array ``counts`` into one column per name.
 
-    Going through JSON takes a single expression. One per column is slow to plan and compile.
-    """
-    labels = column_labels(names)
-    columns = [
-        StructField(label, LongType(), metadata={"username": name})
-        for label, name in zip(labels, names)
-    ]
-    labelled = F.map_from_arrays(nested_literal(labels, "array<string>"), "counts")
-    wide = F.from_json(F.to_json(F.array(labelled)), ArrayType(StructType(columns)))
-    return rows.select("month", F.inline(wide)) if names else rows.select("month")
+def legend(matrix: DataFrame) -> DataFrame:
+    """Which name each column of a matrix stands for."""
+    names = {f.name: f.metadata["username"] for f in matrix.schema if "username" in f.metadata}
+    entries = F.explode(nested_literal(names, "map<string, string>"))
+    return one_row(matrix.sparkSession).select(entries.alias("column", "username"))

@@ -31,16 +31,6 @@ def activity_matrix(
     return publish_matrix(spark, data_dir, scratch_path(spark, "matrix"), names, as_of)
 
 
-def activity_matrix_all_names(
-    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
-) -> DataFrame:
-    """The report as a wide table with a column for every active name.
-
-    With more names than a table can have columns, it is ``activity_matrix_blocks`` instead.
-    """
-    return matrix.full_matrix(_counts(spark, data_dir), as_of, blocks_if_too_wide=True)
-
-
 def activity_matrix_blocks(
     spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
 ) -> DataFrame:
