@@ -34,7 +34,8 @@ def test_a_body_is_bad_unless_it_is_one_complete_object_with_both_keys(spark):
     bad = [
         *(good[:length] for length in range(len(good))),
         *(None, "null", f"[{good}]", f"{good},", f"{good},{good}", f"{good}]", f'{good},"x":1'),
-        good.replace("null", "NaN"),
+        *(good + end for end in ('],"x":[1', '],"complete":true}<html>', f'],"items":[{good}')),
+        *(good.replace("null", odd) for odd in ("NaN", "01.5", "1.", "1.5.5", "+1.5", "{1.5: 1}")),
         good.replace("Ann", "A\nn"),
         good.replace("posts", "Posts"),
         json.dumps({"posts": [SENT]}),
@@ -75,6 +76,18 @@ def test_fields_are_typed_alike_in_regular_and_irregular_bodies(spark):
     assert rows_of(responses.scan_timeline(feeds.timeline), *columns) == [expected, expected]
 
 
+def test_numbers_in_string_fields_keep_their_spelling(spark):
+    values = ["1.10", "1e3", "-0", "20240301.5", "1E+999", "123456789012345678.901", '{"a":[1.10]}']
+    content = 'not a number \\": 1.10, ' * 20_000
+    record = {**SENT, "lang": "?", "content": content}
+    templates = [body(record, *more, users={"1": user(1, "?")}) for more in ([], [2.5])]
+    feeds = bodies(spark, *(text.replace('"?"', value) for text in templates for value in values))
+    posts = rows_of(responses.scan_timeline(feeds.timeline), "seq", "lang", "content")
+    assert sorted(posts) == [(seq, value, content) for seq, value in enumerate(values * 2)]
+    users = rows_of(responses.scan_users(feeds.timeline), "seq", "display_name")
+    assert sorted(users) == list(enumerate(values * 2))
+
+
 def test_profiles_keep_their_written_order_and_their_own_id(spark):
     profiles = ", ".join(
         f'"{key}": {json.dumps(value)}'

@@ -1,11 +1,13 @@
 """Strict reading of JSON response bodies.
 
 ``from_json`` alone is too forgiving for an archive: it ignores text after the first value, returns
-parts of a damaged body, and gives up on a whole array when one element has the wrong shape.
+parts of a damaged body, gives up on a whole array when one element has the wrong shape, and
+respells a number such as 1.10 on its way into a string.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -27,6 +29,16 @@ _OPTIONS = {
     "maxNumLen": "100000",
 }
 
+# Random names, which no body can hold by accident or design.
+_ITEMS, _END, _AS_WRITTEN = (f"k{uuid.uuid4().hex}" for _ in range(3))
+
+# The JSON numbers that the parser would respell: those with a fraction or exponent, and -0.
+_FRAGILE = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,\]}])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_MAY_HOLD_FRAGILE = rf"[:,\[]\s*+{_FRAGILE}"
+_NEXT_FRAGILE = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRAGILE})[\d-]++)*+)({_FRAGILE})'
+_QUOTED_FRAGILE = rf'"{_AS_WRITTEN}([^"]*)"|^{_AS_WRITTEN}'
+
 
 def read_body(body: Column, feed: Feed, record_type: str = ALL_FIELDS) -> Column:
     """A body as ``struct<records, profiles>``, or null if the body is bad.
@@ -36,8 +48,31 @@ def read_body(body: Column, feed: Feed, record_type: str = ALL_FIELDS) -> Column
     order, with a null for each element that is not an object. A page without posts ends a walk and
     delivers no profiles.
 
-    Regular bodies are parsed once. Only those that fail are taken apart element by element.
+    To keep their spelling, fragile numbers pass through the parser as marked strings.
     """
+    if record_type != ALL_FIELDS:
+        return _read_parts(body, feed, record_type)
+
+    def unquote(records: Column) -> Column:
+        def restore(_: Column, value: Column) -> Column:
+            return F.regexp_replace(value, _QUOTED_FRAGILE, "$1")
+
+        return F.transform(records, lambda record: F.transform_values(record, restore))
+
+    def read(quoted: Column) -> Column:
+        def finish(parts: Column) -> Column:
+            profiles = unquote(parts.profiles) if feed.profiles_key else parts.profiles
+            restored = _parts(unquote(parts.records), profiles)
+            return F.when(quoted.isNull() | parts.isNull(), parts).otherwise(restored)
+
+        return using(_read_parts(F.coalesce(quoted, body), feed, record_type), finish)
+
+    with_quotes = F.regexp_replace(body, _NEXT_FRAGILE, f'$1"{_AS_WRITTEN}$2"')
+    return using(F.when(body.rlike(_MAY_HOLD_FRAGILE), with_quotes), read)
+
+
+def _read_parts(body: Column, feed: Feed, record_type: str) -> Column:
+    """Regular bodies are parsed once. Only those that fail are taken apart element by element."""
 
     def accept(parts: Column) -> Column:
         good = parts.records.isNotNull()
@@ -76,7 +111,7 @@ def _read_irregular(body: Column, feed: Feed, record_type: str) -> Column:
         return _read_object(body, fields, lambda value: F.map_values(value[feed.profiles_key]))
 
     def as_record(text: Column, value: Column) -> Column:
-        # The text keeps numbers as written; the variant tells an object from a quoted one.
+        # The variant tells an object from a string that holds one.
         is_object = text.startswith("{") & ~is_json_string(value)
         return F.when(is_object, F.from_json(text, record_type, _OPTIONS))
 
@@ -96,14 +131,17 @@ def _read_object(
 ) -> Column:
     """``pick`` of the parsed text if it is exactly one JSON object that fits ``fields``.
 
-    The text is wrapped so that the parser has to read through to its very end.
+    The text is wrapped in an array with an end marker, so that the parser has to read through to
+    its very end. A text that closes the array itself leaves the marker outside.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    schema = f"items array<struct<{ddl(fields)}>>, complete boolean, damaged string"
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":true}}]}}'))
+    quoted = {"`" + name.replace("`", "``") + "`": kind for name, kind in fields.items()}
+    schema = f"{_ITEMS} array<struct<{ddl(quoted)}, {_END} boolean>>, damaged string"
 
     def unwrap(parsed: Column) -> Column:
-        intact = parsed.damaged.isNull() & parsed.complete & (F.size(parsed.items) == 1)
-        return F.when(intact, pick(parsed.items[0]))
+        items = parsed[_ITEMS]
+        intact = parsed.damaged.isNull() & (F.size(items) == 2) & F.get(items, 1)[_END]
+        return F.when(intact, pick(items[0]))
 
     return using(F.from_json(wrapped, schema, _OPTIONS), unwrap)
 
