@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,11 +16,6 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Unlike the default INT96, this encoding has statistics by which time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The streams' state never expires, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Loops and streams run the same plans again, with more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
@@ -30,8 +26,7 @@ _SETTINGS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Master and sizing are left to ``spark-submit``.
 
-    Any other session works too: the library neither needs nor changes a setting, apart from
-    reading ``spark.checkpoint.dir``.
+    Any other session works too. On a cluster it has to name ``spark.checkpoint.dir``.
     """
     builder = SparkSession.builder.appName("threadtally")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
@@ -43,5 +38,8 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
     Waits for all of them, also when one fails.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]

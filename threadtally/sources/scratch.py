@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ from threadtally.sources.locations import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_current_job: ContextVar[ExitStack | None] = ContextVar("current_job", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without one."""
@@ -54,8 +57,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for a result that reads them several times or much later."""
-    return Scratch(rows.sparkSession).keep(rows)
+    """Compute ``rows`` once, for a result that reads them several times or much later.
+
+    They are kept until the enclosing ``job_space`` ends or, without one, the application does.
+    """
+    scratch = Scratch(rows.sparkSession)
+    if job := _current_job.get():
+        job.push(scratch)
+    return scratch.keep(rows)
+
+
+@contextmanager
+def job_space() -> Iterator[None]:
+    """A block or, as a decorator, a function that frees all it has materialized when it ends.
+
+    Whatever it hands on must have been written somewhere else.
+    """
+    with ExitStack() as job:
+        job.callback(_current_job.reset, _current_job.set(job))
+        yield
 
 
 @contextmanager

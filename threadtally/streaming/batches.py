@@ -3,12 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadtally.sources.scratch import cached
+from threadtally.sources.scratch import cached, job_space
+
+# The streams' state never expires, so it belongs on disk and not on the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start_batches(
@@ -18,19 +27,28 @@ def start_batches(
 
     A batch is computed once, in full, however often the handler reads it. After a failure the same
     batch comes again under the same id, so the handler has to be repeatable.
+
+    State is kept in RocksDB unless the session has chosen a store itself.
     """
 
     def handle_computed(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), job_space():
             handle(batch, batch_id)
 
-    return (
-        stream.writeStream.foreachBatch(handle_computed)
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    settings = stream.sparkSession.conf
+    # A query copies the session's settings as it starts.
+    with ExitStack() as restore:
+        for name, value in _STATE_SETTINGS.items():
+            if settings.get(name, None) is None:
+                settings.set(name, value)
+                restore.callback(settings.unset, name)
+        return (
+            stream.writeStream.foreachBatch(handle_computed)
+            .outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
 
 
 def first_sightings(stream: DataFrame, key: Sequence[str]) -> DataFrame:
