@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threadtally.functions.numbers import or_zero
 from threadtally.functions.times import month_of, month_start
 from threadtally.operators.activity import label_months, type_totals
-from threadtally.operators.frames import fill_gaps
+from threadtally.operators.frames import fill_gaps, union_all
 from threadtally.operators.ordered import SLICE, in_order
 from threadtally.sources.scratch import materialize
 
@@ -80,34 +80,23 @@ def stack_activity(counts: DataFrame, as_of: date | None = None) -> DataFrame:
 
     A bar has a segment for every name, so no task is given a whole month. Names are cut into
     alphabetical slices while the data is still sparse. Each task fills and stacks one slice, on top
-    of the height that the earlier slices reach.
+    of the height that the earlier slices reach. That floor travels with the slice as a first
+    series without a name, so the filled report is neither joined nor shuffled.
     """
     slices = in_order(counts, "username")
-    cells = Calendar.of(slices.rows, as_of).fill(slices.one_per_task(), by=[SLICE, "username"])
-
-    bar = Window.partitionBy("month_no")
-    earlier_slices = bar.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per slice and month, however many names there are.
-    floors = (
-        cells.groupBy(SLICE, "month_no")
-        .agg(F.count("*").alias("n_names"), F.sum("count").alias("height"))
-        .select(
-            SLICE,
-            "month_no",
-            or_zero(F.sum("n_names").over(earlier_slices)).alias("names_below"),
-            or_zero(F.sum("height").over(earlier_slices)).alias("floor"),
-            F.sum("height").over(bar).alias("month_total"),
-        )
-    )
+    calendar = Calendar.of(slices.rows, as_of)
+    on_floors = slices._replace(rows=union_all([slices.rows, _floors(slices.rows, calendar)]))
+    cells = calendar.fill(on_floors.one_per_task(), by=[SLICE, "username"])
 
     upwards = Window.partitionBy(SLICE, "month_no").orderBy("username")
     so_far = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stacked = cells.join(F.broadcast(floors), [SLICE, "month_no"]).withColumns(
+    stacked = cells.withColumns(
         {
-            "series_index": F.col("names_below") + F.row_number().over(upwards) - 1,
-            "stack_top": F.col("floor") + F.sum("count").over(so_far),
+            "series_index": F.first("names_below").over(so_far) + F.row_number().over(upwards) - 2,
+            "stack_top": F.sum("count").over(so_far),
+            "month_total": F.first("month_total").over(so_far),
         }
-    )
+    ).where(F.col("username").isNotNull())
     bottom = (F.col("stack_top") - F.col("count")).alias("stack_bottom")
     return label_months(
         stacked.select(
@@ -116,6 +105,25 @@ def stack_activity(counts: DataFrame, as_of: date | None = None) -> DataFrame:
     )
 
 
+def _floors(sliced: DataFrame, calendar: Calendar) -> DataFrame:
+    """Per slice and month: the ``count`` and ``names_below`` of earlier slices, and the total."""
+    heights = sliced.groupBy(SLICE, "month_no").agg(F.sum("count").alias("height"))
+    widths = sliced.groupBy(SLICE).agg(F.count_distinct("username").alias("n_names"))
+    bar = Window.partitionBy("month_no")
+    earlier_slices = bar.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        calendar.fill(heights, by=[SLICE])
+        .join(widths, SLICE)
+        .select(
+            SLICE,
+            "month_no",
+            or_zero(F.sum("height").over(earlier_slices)).alias("count"),
+            or_zero(F.sum("n_names").over(earlier_slices)).alias("names_below"),
+            F.sum("height").over(bar).alias("month_total"),
+        )
+    )
+
+
 def name_totals(counts: DataFrame) -> DataFrame:
     """Each name's ``total`` over all months."""
     return counts.groupBy("username").agg(F.sum("count").alias("total"))

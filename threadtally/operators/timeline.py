@@ -16,7 +16,7 @@ from threadtally.functions.numbers import quotient
 from threadtally.functions.times import EPOCH, cursor_text, instant_literal
 from threadtally.operators.frames import matching, union_all
 from threadtally.operators.ordered import in_order
-from threadtally.operators.skew import hot_keys, join_lookup
+from threadtally.operators.skew import join_lookup
 from threadtally.operators.versions import latest_rows
 from threadtally.schemas import ENTITIES, Tables
 from threadtally.sources.scratch import materialize
@@ -139,18 +139,8 @@ def backfill(records: Tables, cursor: Cursor | None) -> Tables:
     them, and the profiles of every page that carried one of those posts.
     """
     posts = materialize(posts_before(latest_rows(records.posts, ["post_id"]), cursor))
-
-    def under_taken_posts(rows: DataFrame, by: str) -> DataFrame:
-        """The latest of ``rows`` per post and value of ``by``, for the posts that are taken."""
-        return join_lookup(
-            latest_rows(rows, ["post_id", by]),
-            posts.select("post_id"),
-            "post_id",
-            spread_by=by,
-            how="left_semi",
-            salts=hot_keys(rows, "post_id"),
-        )
-
-    users = matching(records.users.distinct(), under_taken_posts(records.posts, "seq"), ["seq"])
-    replies = under_taken_posts(records.replies, "id")
+    post_ids = posts.select("post_id")
+    deliveries = join_lookup(records.posts, post_ids, "post_id", spread_by="seq", how="left_semi")
+    users = matching(records.users, deliveries, ["seq"])
+    replies = replies_for_posts(records.replies, posts)
     return Tables(latest_rows(users, ["id"]), posts, latest_rows(replies, ["id"]))
