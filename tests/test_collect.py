@@ -10,7 +10,7 @@ from threadtally.jobs.collect import collect_archive, refresh_archive, resume_ba
 from threadtally.jobs.maintain import superseded_paths
 from threadtally.operators.listing import list_rows
 from threadtally.plans.catalog import sql_text
-from threadtally.schemas import ENTITIES, FEEDS
+from threadtally.schemas import ENTITIES, FEEDS, SOURCE
 from threadtally.sources.archive import Archive, load_tables
 from threadtally.sources.export import Export
 from threadtally.sources.replay import Replay
@@ -79,12 +79,13 @@ def test_a_collection_stores_all_declared_columns_and_every_reject(spark, unruly
     landing_dir = Replay(Export(spark, unruly_dir), FEEDS).deliver_all()
     collect_archive(spark, landing_dir, str(tmp_path))
     archive = Archive(spark, str(tmp_path))
-    for entity, scan in zip(ENTITIES, ["scan_users", "scan_timeline", "scan_replies"]):
+    scans = ["scan_users", "scan_timeline", "scan_replies"]
+    for entity, rows, scan in zip(ENTITIES, archive.read(), scans):
         latest = f"""
             SELECT DISTINCT ON ({entity.key}) * EXCLUDE (seq, pos), seq, pos
             FROM ({sql_text(scan)}) ORDER BY seq DESC, pos DESC"""
-        assert_same_table(archive.table(entity).read().toArrow(), run_sql(unruly_dir, latest))
-    assert_matches_sql(archive.rejects.read(), "reject_records", unruly_dir)
+        assert_same_table(rows.toArrow(), run_sql(unruly_dir, latest))
+    assert_matches_sql(archive.rejects.read().drop("line", SOURCE), "reject_records", unruly_dir)
 
 
 def test_a_second_collection_changes_no_file(spark, landing_dir, tmp_path):
@@ -100,14 +101,16 @@ def test_a_second_collection_changes_no_file(spark, landing_dir, tmp_path):
 
 def test_without_valid_records_the_tables_exist_and_are_empty(spark, tmp_path):
     landing_dir = land(tmp_path / "landing", reply_responses=[{"seq": 1, "body": ""}])
-    # A line that a fetcher did not finish, made up for the test.
-    (tmp_path / "landing/reply_responses/cut").write_text('{"se')
-    collect_archive(spark, landing_dir, str(tmp_path / "new"))
+    # Three lines that fetchers did not finish, made up for the test.
+    (tmp_path / "landing/reply_responses/cut").write_text('{"se\n{"bo')
+    (tmp_path / "landing/reply_responses/also_cut").write_text('{"se')
+    for _ in range(2):
+        collect_archive(spark, landing_dir, str(tmp_path / "new"))
     archive = Archive(spark, str(tmp_path / "new"))
     for entity in ENTITIES:
         written = spark.read.parquet(*archive.table(entity).paths())
-        assert (written.columns, written.count()) == ([*entity.fields, "seq", "pos"], 0)
-    assert rows_of(archive.rejects.read(), "reason") == [("bad_response",)] * 2
+        assert (written.columns, written.count()) == ([*entity.fields, "seq", "pos", SOURCE], 0)
+    assert rows_of(archive.rejects.read(), "reason") == [("bad_response",)] * 4
 
 
 def test_a_backfill_takes_only_what_lies_before_the_oldest_post(spark, landing_dir, archive_dir):

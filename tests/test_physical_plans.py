@@ -7,12 +7,16 @@ from io import StringIO
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tests.builders import frame
+from threadtally.operators.lookup import near
 from threadtally.operators.skew import SaltedRows
+from threadtally.operators.timeline import backfill
 from threadtally.operators.versions import latest_rows
 from threadtally.plans.catalog import named_queries
 from threadtally.schemas import POST
 from threadtally.sources.archive import Archive
 from threadtally.sources.export import Export
+from threadtally.sources.tables import Table
 from threadtally.streaming.outputs import Ledger, LiveTable
 
 QUERIES = named_queries()
@@ -101,8 +105,9 @@ def test_versions_are_reduced_before_the_shuffle_and_unused_columns_are_not_read
 
 
 def test_compacted_rows_are_not_shuffled_even_after_a_small_write(spark, sample_dir, tmp_path):
-    table = Archive.create(spark, str(tmp_path), base=sample_dir).table(POST)
-    table.upsert(Export(spark, sample_dir).log(POST))
+    archive = Archive.create(spark, str(tmp_path), base=sample_dir)
+    archive.upsert(POST, Export(spark, sample_dir).log(POST), source="logs")
+    table = archive.table(POST)
     table.compact()
     assert "Exchange" not in plan_text(table.read())
 
@@ -129,3 +134,27 @@ def test_a_small_batch_picks_its_stored_rows_before_any_shuffle(spark, tmp_path)
     for table in (live, ledger):
         plan = plan_text(table.touched_by(batch, str(tmp_path), before=1))
         assert "Exchange" not in plan[plan.index("LeftSemi") : plan.index("FileScan")]
+
+
+@pytest.mark.parametrize("keys", [range(7, 400_000, 20_000), [*range(500), *range(90_000, 90_500)]])
+def test_a_lookup_reads_only_the_pages_around_its_keys(spark, tmp_path, keys):
+    table = Table(spark, str(tmp_path), "id bigint", sorted_by="id")
+    table.append(table.in_ranges(spark.range(400_000).selectExpr("id * 7919 % 400000 AS id")))
+    found = table.read().where(near(frame(spark, zip(keys), "id bigint"), "id"))
+    assert {row.id for row in found.collect()} >= set(keys)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 25_000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_backfill_drops_other_replies_before_it_picks_the_latest(spark, sample_dir):
+    plan = plan_text(backfill(Export(spark, sample_dir).logs(), cursor=None).replies)
+    assert plan.rindex("Window") < plan.index("LeftSemi")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_filled_report_is_neither_joined_nor_shuffled(plans_of):
+    plan = plans_of("monthly_activity_report")
+    from_the_result_to_the_filling = re.search(r"AS stack_bottom.*?Generate", plan, re.DOTALL)[0]
+    assert not re.findall("Exchange|Join", from_the_result_to_the_filling)
+    assert "Broadcast" not in plan

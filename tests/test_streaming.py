@@ -8,13 +8,13 @@ from tests.builders import as_logged, at, frame, land, page, post, reply, rows_o
 from tests.comparison import assert_matches_sql, sql_rows
 from threadtally.operators.listing import list_rows
 from threadtally.plans import streams
-from threadtally.schemas import ARRIVAL, ENTITIES, FEEDS, REPLY, USER
+from threadtally.schemas import ARRIVAL, ENTITIES, FEEDS, REPLY, SOURCE, USER
 from threadtally.sources import tables
 from threadtally.sources.archive import Archive
 from threadtally.sources.export import Export
 from threadtally.sources.landing import Landing
 from threadtally.sources.replay import Replay
-from threadtally.streaming import activity, ingest, monitors, threads
+from threadtally.streaming import activity, ingest, monitors, progress, threads
 
 STREAMS = {
     "stream_monthly_activity": (activity.stream_monthly_activity, activity.read_monthly_activity),
@@ -51,7 +51,8 @@ def test_a_failed_ingest_batch_loses_and_doubles_nothing(
         ingest.ingest_stream(spark, *folders).awaitTermination()
     archive = Archive(spark, folders[1])
     assert_matches_sql(list_rows(archive.read(), *ARRIVAL), "collect_archive", unruly_dir)
-    assert_matches_sql(archive.rejects.written_rows(), "reject_records", unruly_dir)
+    rejects = archive.rejects.written_rows().drop("line", SOURCE)
+    assert_matches_sql(rejects, "reject_records", unruly_dir)
     assert len(archive.table(USER).paths()) == 1
 
 
@@ -72,6 +73,40 @@ def test_ingest_takes_files_in_batches_and_only_once(spark, tmp_path):
     assert rows_of(posts, "content") == [("edit 9",)]
 
 
+def test_each_batch_has_one_progress_row_and_only_a_failure_causes_a_recount(
+    spark, tmp_path, monkeypatch, crash_at
+):
+    folders = [str(tmp_path / name) for name in ("landing", "archive", "checkpoint")]
+    recounts, count = [], progress._count
+    monkeypatch.setattr(progress, "_count", lambda rows: recounts.append(rows) or count(rows))
+
+    def run(*pages):
+        if pages:
+            land(tmp_path / "landing", timeline_responses=pages)
+        ingest.ingest_stream(spark, *folders, progress_dir=f"{tmp_path}/rows").awaitTermination()
+
+    run(page(5, [post(1, 1, "2024-01-01"), post(2, 1, "2024-03-01")], [user(1, "Ann")]))
+    run(page(6, [post(1, 1, "2024-04-01")], [user(1, "Anna")]), page(4, [post(2, 1, "2001-01-01")]))
+    assert len(recounts) == 1
+    with crash_at("rows"):
+        run(page(7, [post(3, 2, "2024-02-01")], [user(2, "Bo")]))
+    run()
+    assert sorted(rows_of(progress.read_progress(spark, f"{tmp_path}/rows"))) == [
+        (-1, 0, 0, 0, None, None),
+        (0, 1, 2, 0, at("2024-01-01"), at("2024-03-01")),
+        (1, 1, 2, 0, at("2024-03-01"), at("2024-04-01")),
+        (2, 2, 3, 0, at("2024-02-01"), at("2024-04-01")),
+    ]
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path):
+    landing_dir = land(tmp_path / "landing", reply_versions=[as_logged(reply(1, 1, 1, None), 1)])
+    query = threads.stream_reply_bursts(Landing(spark, landing_dir), str(tmp_path / "output"))
+    query.awaitTermination()
+    assert "rocksdb" in query.lastProgress.json
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 @pytest.mark.parametrize(
     ("name", "table", "after"),
     [

@@ -92,9 +92,29 @@ def test_a_trickle_does_not_call_for_rewriting_a_large_table(table, rows, monkey
     assert table.needs_compaction()
 
 
-@pytest.mark.parametrize("few_bytes", [0, tables.FEW_APPENDED_BYTES])
-def test_stamps_survive_compaction(table, rows, monkeypatch, few_bytes):
-    monkeypatch.setattr(tables, "FEW_APPENDED_BYTES", few_bytes)
+def test_a_trickle_is_folded_into_few_commits_and_the_settled_rows_stay(
+    table, rows, monkeypatch, crash_at
+):
+    monkeypatch.setattr(tables, "COMMITS_BEFORE_COMPACTION", 3)
+    table.replace(rows(*((number, str(number), 1, 0) for number in range(20_000))))
+    [settled] = table.paths()
+    for seq in range(2, 14):
+        table.append(rows((seq % 5, "edit", seq, 0), (10, "too old", 0, seq)))
+        if seq == 5:
+            with crash_at("things"):
+                table.tidy()
+        table.tidy()
+        assert table.paths()[0] == settled and len(table.paths()) <= 4
+
+    def edits(**options):
+        return sorted(rows_of(table.read(**options).where("seq <> 1"), "seq"))
+
+    assert edits() == [(9,), (10,), (11,), (12,), (13,)]
+    assert edits(before=3) == [(2,), (3,)]
+    assert table.read().count() == 20_000
+
+
+def test_stamps_survive_compaction(table, rows):
     table.append(rows((1, "new", 2, 0), (2, "old", 2, 1), (3, "only", 2, 2)))
     table.compact()
     table.append(rows((1, "old", 1, 0), (2, "new", 3, 0)))

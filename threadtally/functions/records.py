@@ -10,34 +10,40 @@ from pyspark.sql import functions as F
 
 from threadtally.functions.times import parse_time_text
 from threadtally.functions.values import nested_literal
-from threadtally.schemas import Entity
+from threadtally.schemas import USUAL_KEYS, Entity, KeyMapping
 
 _INTEGER_TYPES = ("int", "bigint")
 _WHOLE_NUMBER = r"\A-?\d+\z"
 
 
-def typed_record(record: Column, entity: Entity) -> Column:
+def typed_record(record: Column, entity: Entity, keys: KeyMapping = USUAL_KEYS) -> Column:
     """A struct of the entity's declared fields. A value that doesn't fit its type becomes null."""
     return F.struct(
-        *(_typed(record[name], sql_type).alias(name) for name, sql_type in entity.fields.items())
+        *(
+            _typed(record[keys.get(name, name)], sql_type).alias(name)
+            for name, sql_type in entity.fields.items()
+        )
     )
 
 
-def record_fault(record: Column, typed: Column, entity: Entity) -> Column:
+def record_fault(
+    record: Column, typed: Column, entity: Entity, keys: KeyMapping = USUAL_KEYS
+) -> Column:
     """The first reason why a record cannot be stored, or null if it is valid.
 
     ``typed`` is the record's ``typed_record``, passed in so that nothing is converted twice.
     """
-    declared = nested_literal(list(entity.fields), "array<string>")
+    sent_as = {name: keys.get(name, name) for name in entity.fields}
+    declared = nested_literal(list(sent_as.values()), "array<string>")
     absent = F.array_except(declared, F.map_keys(record))
     mistyped = (
-        typed[name].isNull() & record[name].isNotNull()
+        typed[name].isNull() & record[sent_as[name]].isNotNull()
         for name, sql_type in entity.fields.items()
         if sql_type in _INTEGER_TYPES
     )
     fault = (
         F.when(record.isNull() | (F.size(absent) > 0), "missing_field")
-        .when(record[entity.key].isNull(), "null_key")
+        .when(record[sent_as[entity.key]].isNull(), "null_key")
         .when(reduce(or_, mistyped), "bad_type")
     )
     if "posted" in entity.fields:

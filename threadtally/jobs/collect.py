@@ -1,87 +1,107 @@
-"""Filling an archive from landed responses."""
+"""Filling an archive from landed responses.
+
+Each job takes ``keys``, which maps the usual JSON keys to those of a service that has its own.
+"""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from threadtally.functions.times import cursor_text
 from threadtally.operators.listing import compare_written, mark_changes
 from threadtally.operators.responses import check_responses, reject_records, valid_tables
 from threadtally.operators.timeline import archive_status, backfill, resume_cursor
-from threadtally.schemas import POST, REPLY, USER, Tables
+from threadtally.schemas import POST, REPLY, SOURCE, USER, USUAL_KEYS, KeyMapping, Tables
 from threadtally.session import concurrently
 from threadtally.sources.archive import Archive
 from threadtally.sources.landing import Landing
-from threadtally.sources.scratch import cached
+from threadtally.sources.scratch import job_space, materialize
 from threadtally.sources.tables import KeyedTable
 
 logger = logging.getLogger(__name__)
 
 
-def collect_archive(spark: SparkSession, landing_dir: str, archive_dir: str) -> Row:
+@job_space()
+def collect_archive(
+    spark: SparkSession, landing_dir: str, archive_dir: str, keys: KeyMapping = USUAL_KEYS
+) -> Row:
     """Store the latest valid record of every key, creating the archive if it is absent.
 
     Returns the archive's status: its row counts, and its oldest and newest post as UTC text.
     """
-    with _checked_landing(spark, landing_dir) as checked:
-        archive = Archive.create(spark, archive_dir)
-        store(archive, valid_tables(checked), reject_records(checked))
+    landing = Landing(spark, landing_dir)
+    checked = checked_records(landing, keys)
+    archive = Archive.create(spark, archive_dir)
+    store(archive, landing.source, valid_tables(checked), reject_records(checked))
     in_utc = {name: cursor_text(name) for name in ("oldest", "newest")}
     status = archive_status(archive.read()).withColumns(in_utc).first()
     logger.info("archive %s holds %s", archive_dir, status.asDict())
     return status
 
 
-def refresh_archive(spark: SparkSession, landing_dir: str, archive_dir: str) -> Tables:
+@job_space()
+def refresh_archive(
+    spark: SparkSession, landing_dir: str, archive_dir: str, keys: KeyMapping = USUAL_KEYS
+) -> Tables:
     """Merge all that has landed into an existing archive: new posts, late replies, edits, renames.
 
     Returns the resulting tables, with each row's ``change``.
     """
-    archive = Archive(spark, archive_dir)
+    archive, landing = Archive(spark, archive_dir), Landing(spark, landing_dir)
     before = archive.read()
-    with _checked_landing(spark, landing_dir) as checked:
-        written = store(archive, valid_tables(checked), reject_records(checked))
+    checked = checked_records(landing, keys)
+    written = store(archive, landing.source, valid_tables(checked), reject_records(checked))
     return mark_changes(archive.read(), compare_written(before, written))
 
 
-def resume_backfill(spark: SparkSession, landing_dir: str, archive_dir: str) -> Tables:
+@job_space()
+def resume_backfill(
+    spark: SparkSession, landing_dir: str, archive_dir: str, keys: KeyMapping = USUAL_KEYS
+) -> Tables:
     """Continue an existing archive into the past, from its oldest post.
 
     Returns the rows that were written, with whether each key ``was_stored`` before.
     """
-    archive = Archive(spark, archive_dir)
+    archive, landing = Archive(spark, archive_dir), Landing(spark, landing_dir)
     before = archive.read()
     cursor = resume_cursor(before.posts)
     logger.info("resuming %s at %s", archive_dir, cursor or "the newest post")
-    with _checked_landing(spark, landing_dir) as checked:
-        written = store(archive, backfill(valid_tables(checked), cursor), reject_records(checked))
-    return compare_written(before, written)
+    checked = checked_records(landing, keys)
+    older = backfill(valid_tables(checked), cursor)
+    return compare_written(before, store(archive, landing.source, older, reject_records(checked)))
+
+
+def checked_records(landing: Landing, keys: KeyMapping = USUAL_KEYS) -> DataFrame:
+    """All landed records, parsed once and written to the shared folder.
+
+    Each entity has a column of its own there, so every table's writer reads only its own part.
+    """
+    return materialize(check_responses(landing.responses(), keys))
 
 
 def store(
     archive: Archive,
+    source: str,
     records: Tables,
-    rejects: DataFrame,
+    rejects: DataFrame | None = None,
     write: Callable[[KeyedTable, DataFrame], DataFrame] = KeyedTable.upsert,
 ) -> Tables:
-    """Write records and rejects, and return the written rows.
+    """Write the records and rejects of the named source, and return the written rows.
 
     The oldest stored post is the cursor of a backfill. Posts are therefore written last: a run that
     stops earlier has not moved the cursor past any reply or user that it still owes.
     """
-    users, replies, _ = concurrently(
-        archive.spark,
+    number = F.lit(archive.source_number(source))
+    records = Tables(*(rows.withColumn(SOURCE, number) for rows in records))
+    steps = [
         lambda: write(archive.table(USER), records.users),
         lambda: write(archive.table(REPLY), records.replies),
-        lambda: archive.add_rejects(rejects),
-    )
+    ]
+    if rejects is not None:
+        steps.append(lambda: archive.add_rejects(rejects.withColumn(SOURCE, number)))
+    users, replies, *_ = concurrently(archive.spark, *steps)
     return Tables(users, write(archive.table(POST), records.posts), replies)
-
-
-def _checked_landing(spark: SparkSession, landing_dir: str) -> AbstractContextManager[DataFrame]:
-    """All landed records, parsed once for the four tables that they go to."""
-    return cached(check_responses(Landing(spark, landing_dir).responses()))

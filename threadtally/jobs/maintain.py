@@ -13,7 +13,7 @@ from threadtally.operators.frames import union_all
 from threadtally.operators.history import compaction_summary
 from threadtally.operators.threads import sample_threads
 from threadtally.operators.versions import with_stamps
-from threadtally.schemas import COUNTS_SCHEMA, ENTITIES, Entity, Tables
+from threadtally.schemas import COUNTS_SCHEMA, ENTITIES, SOURCE, Entity, Tables
 from threadtally.session import concurrently
 from threadtally.sources.archive import Archive
 from threadtally.sources.locations import Location
@@ -28,7 +28,8 @@ def import_table(rows: DataFrame, entity: Entity, archive_dir: str) -> DataFrame
     """
     key = F.coalesce(entity.key, F.raise_error(f"cannot import a row without {entity.key}"))
     table = Archive.create(rows.sparkSession, archive_dir).table(entity)
-    return table.upsert(with_stamps(rows.select(*entity.fields).withColumn(entity.key, key)))
+    unstamped = with_stamps(rows.select(*entity.fields).withColumn(entity.key, key))
+    return table.upsert(unstamped.withColumn(SOURCE, F.lit(None).cast("int")))
 
 
 def compact_archive(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from threadtally.functions.times import month_label, month_number
 from threadtally.operators.frames import matching, union_all
 from threadtally.operators.ordered import greatest, in_order, least, total
 from threadtally.operators.versions import earliest_rows
-from threadtally.schemas import ARRIVAL, ENTITIES, POST, Entity, Tables
+from threadtally.schemas import ARRIVAL, ENTITIES, POST, SOURCE, Entity, Tables
 
 
 def ingest_progress(logs: Tables) -> DataFrame:
@@ -121,7 +121,7 @@ def names_at_arrival(user_log: DataFrame, reply_log: DataFrame) -> DataFrame:
 def compaction_summary(entity: Entity, versions: DataFrame, current: DataFrame) -> DataFrame:
     """Per month of a table's current rows: their number, and how many versions they replaced."""
     month = month_label(month_number("posted")) if entity.actor else F.lit(None)
-    depths = versions.select(entity.key, *ARRIVAL).distinct().groupBy(entity.key).count()
+    depths = versions.select(entity.key, SOURCE, *ARRIVAL).distinct().groupBy(entity.key).count()
     return (
         current.join(depths, entity.key)
         .groupBy(

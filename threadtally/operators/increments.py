@@ -24,6 +24,15 @@ def name_versions(users: DataFrame) -> DataFrame:
     return users.selectExpr("id AS actor_id", "display_name AS username", *ARRIVAL)
 
 
+def renames(name_changes: DataFrame) -> DataFrame:
+    """``(actor_id, username, direction)``: -1 for a name that is given up, 1 for a new one."""
+    return (
+        name_changes.groupBy("actor_id", "username")
+        .agg(F.sum("weight").alias("direction"))
+        .where(F.col("direction") != 0)
+    )
+
+
 def count_changes(
     old_activity: DataFrame,
     activity_changes: DataFrame,
@@ -36,14 +45,10 @@ def count_changes(
     activity of a renamed user moves from the old name to the new one. A first profile is a rename
     from no name.
     """
-    renames = (
-        name_changes.groupBy("actor_id", "username")
-        .agg(F.sum("weight").alias("direction"))
-        .where(F.col("direction") != 0)
-    )
+    renamed = renames(name_changes)
     # Spark moves the semi join below the aggregate when few users were renamed.
-    history = _actor_months(old_activity).join(renames, "actor_id", "left_semi")
-    moved = history.join(renames, "actor_id").withColumn("weight", F.expr("weight * direction"))
+    history = _actor_months(old_activity).join(renamed, "actor_id", "left_semi")
+    moved = history.join(renamed, "actor_id").withColumn("weight", F.expr("weight * direction"))
     booked = _actor_months(activity_changes).join(new_names, "actor_id")
     columns = ["month_no", "username", "weight"]
     return label_months(

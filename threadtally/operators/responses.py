@@ -22,8 +22,10 @@ from threadtally.schemas import (
     REPLY_FEED,
     TIMELINE_FEED,
     USER,
+    USUAL_KEYS,
     Entity,
     Feed,
+    KeyMapping,
     Responses,
     Tables,
 )
@@ -45,51 +47,58 @@ def read_bodies(landed: DataFrame, feed: Feed, record_type: str = ALL_FIELDS) ->
 def raw_records(landed: DataFrame, feed: Feed) -> DataFrame:
     """One row ``(record_type, seq, pos, record)`` per record, valid or not.
 
-    A bad body gives one row of type ``<feed>_response`` at position ``WHOLE_RESPONSE``.
+    A bad body gives one row of type ``<feed>_response`` at position ``WHOLE_RESPONSE``. The column
+    ``line`` of a landing folder's responses is handed on.
     """
+    response = [name for name in ("seq", "line") if name in landed.columns]
     lists = [F.lit(feed.entity.name), F.col("body.records")]
     if feed.profiles_key:
         lists += [F.lit(USER.name), F.col("body.profiles")]
     by_type = F.when(F.col("body").isNotNull(), F.create_map(*lists))
     return (
-        read_bodies(landed.select("seq", "body"), feed)
-        .select("seq", F.explode_outer(by_type).alias("record_type", "records"))
-        .select("seq", "record_type", F.posexplode_outer("records").alias("pos", "record"))
+        read_bodies(landed.select(*response, "body"), feed)
+        .select(*response, F.explode_outer(by_type).alias("record_type", "records"))
+        .select(*response, "record_type", F.posexplode_outer("records").alias("pos", "record"))
         .where(F.col("pos").isNotNull() | F.col("record_type").isNull())
         .select(
             F.coalesce("record_type", F.lit(f"{feed.name}_response")).alias("record_type"),
-            "seq",
+            *response,
             F.coalesce("pos", F.lit(WHOLE_RESPONSE)).alias("pos"),
             "record",
         )
     )
 
 
-def conform_records(raw: DataFrame, *entities: Entity) -> DataFrame:
+def conform_records(raw: DataFrame, *entities: Entity, keys: KeyMapping = USUAL_KEYS) -> DataFrame:
     """Type and check raw records.
 
     The result has a ``reason``, which is null for valid records, and one struct per entity that is
     filled in the rows of that type.
     """
-    record = F.col("record")
+    record, identity = F.col("record"), [name for name in raw.columns if name != "record"]
     reasons = [F.when(F.col("pos") == WHOLE_RESPONSE, "bad_response")]
     for entity in entities:
         is_of_type = F.col("record_type") == entity.name
-        typed = F.when(is_of_type, typed_record(record, entity))
+        typed = F.when(is_of_type, typed_record(record, entity, keys))
         raw = select_once(raw, "*", typed.alias(entity.name))
-        reasons.append(F.when(is_of_type, record_fault(record, F.col(entity.name), entity)))
+        reasons.append(F.when(is_of_type, record_fault(record, F.col(entity.name), entity, keys)))
     reason = F.coalesce(*reasons).alias("reason")
-    return select_once(raw, "record_type", *ARRIVAL, reason, *(entity.name for entity in entities))
+    return select_once(raw, *identity, reason, *(entity.name for entity in entities))
 
 
-def check_responses(responses: Responses) -> DataFrame:
+def check_responses(responses: Responses, keys: KeyMapping = USUAL_KEYS) -> DataFrame:
     """``conform_records`` of everything in both feeds, from one reading of each body.
 
     Copies of a response stay in. Upserts ignore them, so collecting need not shuffle any body.
+    A key that ``keys`` maps is read under the service's name, and its usual name is an extra.
     """
-    pages = conform_records(raw_records(responses.timeline, TIMELINE_FEED), USER, POST)
-    threads = conform_records(raw_records(responses.reply, REPLY_FEED), REPLY)
-    return union_all([pages, threads])
+    in_bodies = {key for feed in FEEDS for key in (feed.records_key, feed.profiles_key)}
+    if unknown := keys.keys() - in_bodies.union(*(entity.fields for entity in ENTITIES)):
+        raise ValueError(f"not keys of a response: {', '.join(sorted(unknown))}")
+    pages, threads = (raw_records(rows, feed.spelled(keys)) for rows, feed in zip(responses, FEEDS))
+    return union_all(
+        [conform_records(pages, USER, POST, keys=keys), conform_records(threads, REPLY, keys=keys)]
+    )
 
 
 def valid_records(checked: DataFrame, entity: Entity) -> DataFrame:
@@ -105,7 +114,7 @@ def valid_tables(checked: DataFrame) -> Tables:
 
 def reject_records(checked: DataFrame) -> DataFrame:
     """Each bad response and invalid record once, with the reason."""
-    return checked.select("record_type", *ARRIVAL, "reason").dropna(subset="reason").distinct()
+    return checked.drop(*(entity.name for entity in ENTITIES)).dropna(subset="reason").distinct()
 
 
 def scan_timeline(timeline: DataFrame) -> DataFrame:

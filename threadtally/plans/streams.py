@@ -13,12 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadtally.operators.listing import list_rows
 from threadtally.schemas import ARRIVAL, ENTITIES, FEEDS, POST, REPLY, TIMELINE_FEED, Entity, Feed
-from threadtally.sources.archive import load_tables
+from threadtally.sources.archive import Archive, load_tables
 from threadtally.sources.export import Export
 from threadtally.sources.landing import Landing
 from threadtally.sources.replay import Replay
 from threadtally.sources.scratch import scratch_path
-from threadtally.streaming import activity, ingest, monitors, threads
+from threadtally.streaming import activity, ingest, monitors, progress, threads
 
 WAVES = 2
 
@@ -32,6 +32,18 @@ def ingest_stream(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFra
     return list_rows(load_tables(spark, archive_dir), *ARRIVAL)
 
 
+def stream_collection_progress(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
+    """The last progress row of streaming all responses into the stored archive."""
+    archive_dir = Archive.create(spark, scratch_path(spark, "archive"), base=data_dir).root.path
+    checkpoint_dir, progress_dir = (scratch_path(spark, n) for n in ("checkpoint", "progress"))
+    replay = Replay(Export(spark, data_dir), FEEDS, waves)
+    folders = (replay.landing, archive_dir, checkpoint_dir)
+    for _ in replay.waves():
+        ingest.ingest_stream(spark, *folders, progress_dir=progress_dir).awaitTermination()
+    rows = progress.read_progress(spark, progress_dir)
+    return rows.orderBy("batch_id", ascending=False).limit(1).drop("batch_id")
+
+
 def stream_monthly_activity(spark: SparkSession, data_dir: str, waves: int = WAVES) -> DataFrame:
     """The monthly counts per current name, kept up to date from the three write logs."""
     output_dir = _run(spark, data_dir, ENTITIES, waves, activity.stream_monthly_activity)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.jobs import maintain
 from threadtally.operators import activity, history
-from threadtally.schemas import ARRIVAL, ENTITIES, POST, REPLY, USER, Entity
+from threadtally.schemas import ARRIVAL, ENTITIES, POST, REPLY, SOURCE, USER, Entity
 from threadtally.session import concurrently
 from threadtally.sources.archive import Archive
 from threadtally.sources.export import Export
@@ -74,6 +74,6 @@ def replies_with_name_at_arrival(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _upsert(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
-    table = Archive.create(spark, scratch_path(spark, "archive"), base=data_dir).table(entity)
-    table.upsert(Export(spark, data_dir).log(entity))
-    return table.read()
+    archive = Archive.create(spark, scratch_path(spark, "archive"), base=data_dir)
+    archive.upsert(entity, Export(spark, data_dir).log(entity), source="logs")
+    return archive.table(entity).read().drop(SOURCE)

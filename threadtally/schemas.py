@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from types import MappingProxyType
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,14 @@ from pyspark.sql import DataFrame
 # Among the rows of one key, the greatest stamp is the current one.
 ARRIVAL_FIELDS = {"seq": "bigint", "pos": "int"}
 ARRIVAL = tuple(ARRIVAL_FIELDS)
+# Arrival numbers compare only within one source, so an archive orders its rows by source first.
+SOURCE = "source_no"
+
+EXACT_JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+# From the usual name of a JSON key, such as "posts" or "post_id", to the one that a service uses.
+KeyMapping = Mapping[str, str]
+USUAL_KEYS: KeyMapping = MappingProxyType({})
 
 
 def ddl(fields: Mapping[str, str]) -> str:
@@ -36,8 +45,8 @@ class Entity:
 
     @property
     def stamped_schema(self) -> str:
-        """The declared columns followed by the arrival stamp, as the archive keeps them."""
-        return ddl({**self.fields, **ARRIVAL_FIELDS})
+        """The declared columns with the arrival stamp and source, as the archive keeps them."""
+        return ddl({**self.fields, **ARRIVAL_FIELDS, SOURCE: "int"})
 
     @property
     def log(self) -> str:
@@ -128,6 +137,11 @@ class Feed:
     def table(self) -> str:
         return f"{self.name}_responses"
 
+    def spelled(self, keys: KeyMapping) -> Feed:
+        """The feed of a service that has its own names for the body's keys."""
+        records, profiles = (keys.get(key, key) for key in (self.records_key, self.profiles_key))
+        return replace(self, records_key=records, profiles_key=profiles)
+
 
 TIMELINE_FEED = Feed(
     name="timeline",
@@ -154,5 +168,6 @@ class Responses(NamedTuple):
     reply: DataFrame
 
 
-REJECT_SCHEMA = "record_type string, seq bigint, pos int, reason string"
+# A landed line whose ``seq`` cannot be read is identified by ``line``: its file and a hash of it.
+REJECT_SCHEMA = f"record_type string, seq bigint, pos int, reason string, line string, {SOURCE} int"
 COUNTS_SCHEMA = "month string, username string, count bigint"

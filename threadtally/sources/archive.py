@@ -3,12 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from threadtally.schemas import ENTITIES, POST, REJECT_SCHEMA, REPLY, Entity, Tables
-from threadtally.sources.locations import Location
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from threadtally.operators.lookup import near
+from threadtally.schemas import (
+    ARRIVAL,
+    ENTITIES,
+    POST,
+    REJECT_SCHEMA,
+    REPLY,
+    SOURCE,
+    Entity,
+    Tables,
+)
+from threadtally.sources.locations import Location, OwnFolder
 from threadtally.sources.tables import KeyedTable, Table
 
+# Small files that name the folder of the plain tables, the folder that the archive was created on,
+# and each source.
 _BASE_POINTER = "_base"
+_ORIGIN_POINTER = "_origin"
+_SOURCES = "_sources"
 
 
 class Archive:
@@ -18,6 +34,10 @@ class Archive:
     ``replies.parquet``, where there are any: those in the folder itself, or those of the export it
     was created on. They are only ever read. Their rows have no arrival stamp, so any write
     replaces them.
+
+    Each landing folder or log numbers its arrivals in its own way. The archive therefore numbers
+    its sources as it first meets them. A later source wins over an earlier one whatever its
+    ``seq``, and merging a source again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -25,17 +45,18 @@ class Archive:
         self.root = Location(spark, path)
         pointer = self.root / _BASE_POINTER
         self._base = Location(spark, pointer.read_text()) if pointer.exists() else self.root
-        self.rejects = Table(spark, f"{self.root.path}/rejects", REJECT_SCHEMA)
+        self.rejects = Table(spark, f"{self.root.path}/rejects", REJECT_SCHEMA, sorted_by="seq")
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, base: str | None = None) -> Archive:
         """Open an archive, creating its tables if they are absent and leaving their data alone.
 
-        A new archive can be laid over the export folder ``base``, which is not copied.
+        A new archive can be laid over the export folder ``base``, which is not copied. If
+        ``base`` is an archive that has been written to, its current rows are copied instead.
         """
         root = Location(spark, path)
         if base:
-            _point_at(root, Location(spark, base))
+            _start_from(root, cls(spark, base))
         for entity in ENTITIES:
             Table(spark, f"{root.path}/{entity.table}").create()
         return cls(spark, path)
@@ -52,6 +73,7 @@ class Archive:
             folder.path,
             entity.stamped_schema,
             key=[entity.key],
+            order=[SOURCE, *ARRIVAL],
             base=base.path if has_base else None,
         )
 
@@ -61,7 +83,25 @@ class Archive:
 
     def read(self) -> Tables:
         """The current rows. Later writes don't change the returned DataFrames."""
-        return Tables(*(self.table(entity).read() for entity in ENTITIES))
+        return Tables(*(self.table(entity).read().drop(SOURCE) for entity in ENTITIES))
+
+    def sources(self) -> list[str]:
+        """The names of the sources that have been merged in, in the order of their numbers."""
+        folder = self.root / _SOURCES
+        return [(folder / number).read_text() for number in folder.names()]
+
+    def source_number(self, name: str) -> int:
+        """A source's place in ``sources``. An unknown one is added, after all others."""
+        known = self.sources()
+        if name in known:
+            return known.index(name)
+        (self.root / f"{_SOURCES}/{len(known):010d}").write_text(name)
+        return len(known)
+
+    def upsert(self, entity: Entity, versions: DataFrame, source: str) -> DataFrame:
+        """Merge in stamped rows from the named source, and return those that were written."""
+        number = F.lit(self.source_number(source))
+        return self.table(entity).upsert(versions.withColumn(SOURCE, number))
 
     def create_views(self) -> Tables:
         """Make the current rows available to Spark SQL as ``users``, ``posts`` and ``replies``."""
@@ -71,7 +111,20 @@ class Archive:
 
     def add_rejects(self, rejects: DataFrame) -> None:
         """Write each reject once, however often its response is delivered."""
-        self.rejects.append(rejects.subtract(self.rejects.read()))
+        rejects = rejects.to(StructType.fromDDL(REJECT_SCHEMA))
+        if self.rejects.commits():
+            may_be_same = near(rejects, "seq") | F.col("seq").isNull()
+            rejects = rejects.subtract(self.rejects.read().where(may_be_same))
+        self.rejects.append(rejects)
+
+    def plain_tables(self, parent: Location) -> Location:
+        """A folder with the current rows as plain tables: the base, or a new one in ``parent``."""
+        if not any(Table(self.spark, f"{self.root.path}/{e.table}").commits() for e in ENTITIES):
+            return self._base
+        copy = OwnFolder(parent, "start")
+        for entity, rows in zip(ENTITIES, self.read()):
+            rows.select(*entity.fields).write.parquet(f"{copy.path}/{entity.table}.parquet")
+        return copy
 
 
 def load_tables(spark: SparkSession, path: str) -> Tables:
@@ -87,12 +140,15 @@ def load_table(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
 def load_threads(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """The current posts and replies."""
     archive = Archive(spark, path)
-    return archive.table(POST).read(), archive.table(REPLY).read()
+    return archive.table(POST).read().drop(SOURCE), archive.table(REPLY).read().drop(SOURCE)
 
 
-def _point_at(root: Location, base: Location) -> None:
-    pointer = root / _BASE_POINTER
+def _start_from(root: Location, base: Archive) -> None:
+    origin, pointer = root / _ORIGIN_POINTER, root / _BASE_POINTER
     if not root.names():
-        pointer.write_text(base.absolute())
-    elif not pointer.exists() or pointer.read_text() != base.absolute():
-        raise ValueError(f"{root.path} is in use and was not created on {base.path}")
+        origin.write_text(base.root.absolute())
+    noted = origin if origin.exists() else pointer
+    if not noted.exists() or noted.read_text() != base.root.absolute():
+        raise ValueError(f"{root.path} is in use and was not created on {base.root.path}")
+    if not pointer.exists():
+        pointer.write_text(base.plain_tables(root).absolute())

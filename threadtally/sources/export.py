@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadtally.operators.versions import with_instants
 from threadtally.schemas import ENTITIES, FEEDS, Entity, Feed, Responses, Tables
+from threadtally.sources.archive import load_table
 
 
 class Export:
@@ -19,7 +20,8 @@ class Export:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
 
     def table(self, entity: Entity) -> DataFrame:
-        return self.read(entity.table, entity.schema)
+        """The current rows, also where the folder has since been written to as an archive."""
+        return load_table(self.spark, self.path, entity)
 
     def tables(self) -> Tables:
         return Tables(*map(self.table, ENTITIES))

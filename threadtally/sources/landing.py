@@ -11,6 +11,7 @@ Files may lie in subfolders. They must appear complete, and must not change afte
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadtally.operators.versions import with_instants
 from threadtally.schemas import FEEDS, Entity, Feed, Responses
@@ -20,9 +21,14 @@ FILES_PER_BATCH = 1_000
 
 RESPONSE_FORMAT = "json"
 LOG_FORMAT = "parquet"
-_OPTIONS = {"recursiveFileLookup": "true", "timeZone": "UTC"}
 # Spark would otherwise skip a file that is a week older than the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
+_UNREADABLE = "unreadable"
+_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "timeZone": "UTC",
+    "columnNameOfCorruptRecord": _UNREADABLE,
+}
 
 
 class Landing:
@@ -35,22 +41,38 @@ class Landing:
         if not self.root.exists():
             raise FileNotFoundError(f"no landing folder at {path}")
 
+    @property
+    def source(self) -> str:
+        """The name under which an archive knows this folder's responses."""
+        return f"landed:{self.root.absolute()}"
+
     def feed(self, feed: Feed) -> DataFrame:
-        """All landed responses of a feed. An unreadable line is a response without a body."""
-        folder = self.root / feed.table
-        paths = [folder.path] if folder.exists() else []
-        return self.spark.read.load(paths, RESPONSE_FORMAT, feed.schema, **_OPTIONS)
+        """All landed responses of a feed.
+
+        An unreadable line is a response without a body. Where ``seq`` is missing, the column
+        ``line`` tells the response from others: it names the file and a hash of the line.
+        """
+        return _with_lines(self._read(feed.table, RESPONSE_FORMAT, _with_unreadable(feed)))
 
     def responses(self) -> Responses:
         return Responses(*map(self.feed, FEEDS))
 
+    def log(self, entity: Entity) -> DataFrame:
+        """An entity's whole write log, with its epoch text turned into instants."""
+        return with_instants(self._read(entity.log, LOG_FORMAT, entity.log_schema))
+
     def feed_stream(self, feed: Feed) -> DataFrame:
-        return self._stream(feed.table, RESPONSE_FORMAT, feed.schema)
+        return _with_lines(self._stream(feed.table, RESPONSE_FORMAT, _with_unreadable(feed)))
 
     def log_stream(self, entity: Entity) -> DataFrame:
         """An entity's write log, with its epoch text turned into instants."""
         return with_instants(self._stream(entity.log, LOG_FORMAT, entity.log_schema))
 
+    def _read(self, name: str, file_format: str, schema: str) -> DataFrame:
+        folder = self.root / name
+        paths = [folder.path] if folder.exists() else []
+        return self.spark.read.load(paths, file_format, schema, **_OPTIONS)
+
     def _stream(self, name: str, file_format: str, schema: str) -> DataFrame:
         folder = self.root / name
         folder.make_folder()
@@ -58,3 +80,12 @@ class Landing:
             maxFilesPerTrigger=self.files_per_batch, maxFileAge=_MAX_FILE_AGE, **_OPTIONS
         )
         return reader.load(folder.path, file_format, schema)
+
+
+def _with_unreadable(feed: Feed) -> str:
+    return f"{feed.schema}, {_UNREADABLE} string"
+
+
+def _with_lines(responses: DataFrame) -> DataFrame:
+    line = F.concat_ws("#", "_metadata.file_path", F.sha1(F.coalesce(_UNREADABLE, "body")))
+    return responses.withColumn("line", F.when(F.col("seq").isNull(), line)).drop(_UNREADABLE)

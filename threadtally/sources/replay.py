@@ -10,14 +10,12 @@ from functools import partial
 
 from pyspark.sql import functions as F
 
-from threadtally.schemas import Entity, Feed
+from threadtally.schemas import EXACT_JSON_TIMES, Entity, Feed
 from threadtally.session import concurrently
 from threadtally.sources.export import Export
 from threadtally.sources.landing import LOG_FORMAT, RESPONSE_FORMAT
 from threadtally.sources.scratch import Scratch
 
-_EXACT_JSON_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
 
 class Replay:
     """Delivers feeds, and the write logs of entities, to a fresh landing folder in waves.
@@ -61,7 +59,7 @@ class Replay:
             name, schema, file_format = source.log, source.log_schema, LOG_FORMAT
         rows, folder = self._export.read(name, schema), f"{self._waiting.path}/{name}"
         if self._waves == 1:
-            rows.write.save(f"{folder}/wave=0", file_format, **_EXACT_JSON_TIMES)
+            rows.write.save(f"{folder}/wave=0", file_format, **EXACT_JSON_TIMES)
         else:
             dealt = rows.withColumn("wave", F.floor(F.rand(seed=0) * self._waves))
-            dealt.write.partitionBy("wave").save(folder, file_format, **_EXACT_JSON_TIMES)
+            dealt.write.partitionBy("wave").save(folder, file_format, **EXACT_JSON_TIMES)

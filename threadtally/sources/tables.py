@@ -11,37 +11,46 @@ writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadtally.operators.frames import matching, no_rows
+from threadtally.operators.lookup import look_up
 from threadtally.operators.versions import latest_rows, newer_rows
-from threadtally.schemas import ARRIVAL
+from threadtally.schemas import ARRIVAL, EXACT_JSON_TIMES
 from threadtally.sources.locations import Location, OwnFolder
 
-COMMITS_BEFORE_COMPACTION = 64
+COMMITS_BEFORE_COMPACTION = 16
 SHARE_BEFORE_COMPACTION = 0.2
-# Beyond this, one shuffle of all rows is cheaper than picking out the keys that were written again.
-FEW_APPENDED_BYTES = 100 * 2**20
 
 _MARKERS = "_commits"
-_FOLDER_NAME = re.compile(r"\d+-(full|more)-[0-9a-f]{32}")
+_FOLDER_NAME = re.compile(r"\d+-(full|more|since\d+)-[0-9a-f]{32}")
+# A lookup reads whole pages, and the dictionary of every column that it touches.
+_FOR_LOOKUPS = {"parquet.page.row.count.limit": 1_000, "parquet.dictionary.page.size": 2**16}
+_EVERYTHING = -1
 
 
 class Commit(NamedTuple):
-    """One finished write. A full commit holds the whole table and hides all earlier ones."""
+    """One finished write. It stands for all commits from ``first`` to ``number`` and hides them."""
 
     number: int
-    full: bool
+    first: int
     folder: str
 
     @classmethod
     def parse(cls, folder: str) -> Commit:
         number, kind, _ = folder.split("-")
-        return cls(int(number), kind == "full", folder)
+        first = {"full": _EVERYTHING, "more": number}.get(kind, kind.removeprefix("since"))
+        return cls(int(number), int(first), folder)
+
+    @property
+    def full(self) -> bool:
+        """Whether the commit holds the whole table."""
+        return self.first == _EVERYTHING
 
 
 class Table:
@@ -49,16 +58,23 @@ class Table:
 
     Commits are numbered consecutively unless the caller passes a ``number``, such as a stream's
     batch id. Writing a number again has no effect, which makes retries safe. ``base`` is a plain
-    Parquet table that the table starts from.
+    Parquet table that the table starts from. Files are written in the order of ``sorted_by``, so
+    that ``look_up`` can skip most of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, base: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        base: str | None = None,
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.root = Location(spark, path)
         self.schema = schema
         self.base = base
+        self.sorted_by = sorted_by
 
     def create(self) -> None:
         """Make the table exist. Rows that it already has stay."""
@@ -66,13 +82,20 @@ class Table:
 
     def commits(self) -> list[Commit]:
         markers = filter(_FOLDER_NAME.fullmatch, (self.root / _MARKERS).names())
-        return sorted(map(Commit.parse, markers))
+        return sorted(map(Commit.parse, markers), key=lambda commit: (commit.number, -commit.first))
 
     def live_commits(self, before: int | None = None) -> list[Commit]:
         """The commits that make up the table, now or just before the given number."""
-        commits = [commit for commit in self.commits() if before is None or commit.number < before]
-        start = max((place for place, commit in enumerate(commits) if commit.full), default=0)
-        return commits[start:]
+        live = []
+        for commit in reversed(self.commits()):
+            if before is None or commit.number < before:
+                live.append(commit)
+                before = commit.first
+        return live[::-1]
+
+    def version(self) -> int:
+        """A number that rises whenever the content changes. It is 0 before the first commit."""
+        return max((commit.number + 1 for commit in self.commits()), default=0)
 
     def paths(self) -> list[str]:
         """The Parquet folders that make up the table, for readers outside this library."""
@@ -88,18 +111,23 @@ class Table:
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows, and return them as read back."""
-        return self._commit(rows, number, full=False)
+        return self._commit(rows, number, "more")
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as read back."""
-        return self._commit(rows, number, full=True)
+        return self._commit(rows, number, "full")
+
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """Give each file of a commit its own range of ``sorted_by``. Hot values span several."""
+        if not self.sorted_by:
+            return rows
+        return rows.repartitionByRange(self.sorted_by, F.xxhash64(*rows.columns))
 
-    def compact(self) -> None:
-        """Rewrite the content as one commit, unless nothing has been appended."""
-        appended = [commit for commit in self.live_commits() if not commit.full]
-        if appended:
+    def compact(self, settle: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite ``settle`` of the content as one commit, unless nothing has been appended."""
+        if appended := self._appended():
             newest = appended[-1].number
-            self.replace(self.read(before=newest + 1), newest)
+            self.replace(self.in_ranges(settle(self.read(before=newest + 1))), newest)
 
     def needs_compaction(self) -> bool:
         """Whether many commits have been appended, and they make up a good part of the table.
@@ -107,12 +135,34 @@ class Table:
         The second condition keeps the cost of compacting in proportion to what was written. A
         trickle of small batches doesn't cause a large table to be rewritten again and again.
         """
-        commits = self.live_commits()
-        n_appended = sum(not commit.full for commit in commits)
-        if n_appended <= COMMITS_BEFORE_COMPACTION:
+        appended = self._appended()
+        if len(appended) <= COMMITS_BEFORE_COMPACTION:
             return False
-        paths = self._paths(commits)
-        return self._size(paths[-n_appended:]) >= SHARE_BEFORE_COMPACTION * self._size(paths)
+        oldest, added = self.live_commits()[0], sum(map(self._size, appended))
+        if oldest.full:
+            settled = self._size(oldest)
+        else:
+            settled = Location(self.spark, self.base).size() if self.base else 0
+        return added >= SHARE_BEFORE_COMPACTION * (settled + added)
+
+    def tidy(self, settle: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Keep the live commits few: compact if that is due, or else fold the newest into one.
+
+        A fold takes in an older commit only if that is no larger than the rest, so a row is
+        rewritten about once each time its commit doubles.
+        """
+        appended = self._appended()
+        if len(appended) <= COMMITS_BEFORE_COMPACTION:
+            return
+        if self.needs_compaction():
+            self.compact(settle)
+            return
+        sizes = list(map(self._size, appended))
+        start = COMMITS_BEFORE_COMPACTION // 2
+        while start and sizes[start - 1] <= sum(sizes[start:]):
+            start -= 1
+        rows = self._fold(self._scan(list(map(self._path, appended[start:]))))
+        self._commit(self.in_ranges(rows), appended[-1].number, f"since{appended[start].first}")
 
     def superseded(self) -> list[str]:
         """The markers and folders that new readers no longer use, unfinished writes included.
@@ -134,38 +184,67 @@ class Table:
     def _path(self, commit: Commit) -> str:
         return f"{self.root.path}/{commit.folder}"
 
-    def _size(self, paths: list[str]) -> int:
-        return sum(Location(self.spark, path).size() for path in paths)
+    def _appended(self) -> list[Commit]:
+        return [commit for commit in self.live_commits() if not commit.full]
+
+    def _size(self, commit: Commit) -> int:
+        """A commit's bytes, which its marker holds."""
+        noted = (self.root / f"{_MARKERS}/{commit.folder}").read_text()
+        return int(noted) if noted else (self.root / commit.folder).size()
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        """What one commit has to hold to stand for several with these rows."""
+        return rows
 
     def _scan(self, paths: list[str]) -> DataFrame:
         if paths:
-            return self.spark.read.load(paths, "parquet", self.schema)
+            return self._load(paths, self.schema)
         if not self.schema:
             raise FileNotFoundError(f"nothing has been written to {self.root.path}")
         return no_rows(self.spark, StructType.fromDDL(self.schema))
 
-    def _commit(self, rows: DataFrame, number: int | None, full: bool) -> DataFrame:
+    def _load(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
+        return self.spark.read.load(paths, "parquet", schema)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        if self.sorted_by:
+            rows.sortWithinPartitions(self.sorted_by).write.options(**_FOR_LOOKUPS).parquet(path)
+        else:
+            rows.write.parquet(path)
+
+    def _commit(self, rows: DataFrame, number: int | None, kind: str) -> DataFrame:
         commits = self.commits()
         for commit in commits:
-            if (commit.number, commit.full) == (number, full):
+            if commit.number == number and f"-{kind}-" in commit.folder:
                 return self._scan([self._path(commit)])
         # An empty commit is kept where it records something: the schema, a batch or a reset.
-        skip_if_empty = bool(commits) and number is None and not full
+        skip_if_empty = bool(commits) and number is None and kind == "more"
         if number is None:
             number = commits[-1].number + 1 if commits else 0
         if self.schema:
             rows = rows.to(StructType.fromDDL(self.schema))
 
-        folder = OwnFolder(self.root, f"{number:010d}-{'full' if full else 'more'}")
-        rows.write.parquet(folder.path)
-        written = self.spark.read.schema(rows.schema).parquet(folder.path)
+        folder = OwnFolder(self.root, f"{number:010d}-{kind}")
+        self._save(rows, folder.path)
+        written = self._load([folder.path], rows.schema)
         if skip_if_empty and written.isEmpty():
             folder.remove()
             return no_rows(self.spark, written.schema)
-        (self.root / f"{_MARKERS}/{folder.name}").write_text()
+        (self.root / f"{_MARKERS}/{folder.name}").write_text(str(folder.size()))
         return written
 
 
+class JsonTable(Table):
+    """A table whose files are JSON Lines with explicit nulls and UTC times. It needs a schema."""
+
+    def _load(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
+        strictly = {"mode": "FAILFAST", "maxStringLen": 2**31 - 1}
+        return self.spark.read.load(paths, "json", schema, **EXACT_JSON_TIMES, **strictly)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.save(path, "json", ignoreNullFields=False, **EXACT_JSON_TIMES)
+
+
 class KeyedTable(Table):
     """A table in which each key has one current row: the written row that is greatest by ``order``.
 
@@ -181,8 +260,9 @@ class KeyedTable(Table):
         key: Sequence[str],
         order: Sequence[str] = ARRIVAL,
         base: str | None = None,
+        sorted_by: str | None = None,
     ):
-        super().__init__(spark, path, schema, base)
+        super().__init__(spark, path, schema, base, sorted_by or key[-1])
         self.key = list(key)
         self.order = list(order)
 
@@ -190,7 +270,8 @@ class KeyedTable(Table):
         """The current row of each key, now or just before the given number.
 
         The settled rows, which are the base or the last full commit, are usually most of the table.
-        As long as the appended keys are few enough for Spark to broadcast, they are not shuffled.
+        Only those whose key was written again take part in the merge. As long as these keys are few
+        enough for Spark to broadcast, the others are not even shuffled.
         """
         commits = self.live_commits(before)
         paths = self._paths(commits)
@@ -201,8 +282,6 @@ class KeyedTable(Table):
         untouched = settled.join(versions.select(self.key).distinct(), self.key, "left_anti")
         if commits[0].full:
             # Unlike rows of the base, compacted rows have stamps and can beat a later write.
-            if self._size(appended) > FEW_APPENDED_BYTES:
-                return latest_rows(self._scan(paths), self.key, self.order)
             versions = versions.unionByName(matching(settled, versions, self.key))
         return latest_rows(versions, self.key, self.order).unionByName(untouched)
 
@@ -210,6 +289,9 @@ class KeyedTable(Table):
         """Insert or replace rows, and return those written: the ones newer than the stored."""
         winners = latest_rows(versions, self.key, self.order)
         if commits := self.live_commits():
-            stored = matching(self._scan(list(map(self._path, commits))), versions, self.key)
+            stored = look_up(self._scan(list(map(self._path, commits))), versions, self.key)
             return self.append(newer_rows(winners, stored, self.key, self.order))
         return self.append(winners) if self.base else self.replace(winners)
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self.key, self.order)

@@ -17,7 +17,10 @@ from threadtally.streaming.batches import start_batches
 from threadtally.streaming.outputs import Ledger, LiveTable, checkpoint_in
 
 _ACTIVITY = Ledger(
-    "activity", "type string, id bigint, actor_id bigint, posted timestamp", key=["type", "id"]
+    "activity",
+    "type string, id bigint, actor_id bigint, posted timestamp",
+    key=["type", "id"],
+    group_by="actor_id",
 )
 _NAMES = Ledger("names", "actor_id bigint, username string", key=["actor_id"])
 _COUNTS = LiveTable("counts", COUNTS_SCHEMA, key=increments.CELL, is_present="count > 0")
@@ -41,8 +44,9 @@ def stream_monthly_activity(landing: Landing, output_dir: str) -> StreamingQuery
             lambda: _ACTIVITY.book(new_activity, output_dir, batch_id),
             lambda: _NAMES.book(new_names, output_dir, batch_id),
         )
+        renamed = increments.renames(name_changes)
         changes = increments.count_changes(
-            old_activity=_ACTIVITY.entries(spark, output_dir, before=batch_id),
+            old_activity=_ACTIVITY.entries(renamed, output_dir, before=batch_id),
             activity_changes=activity_changes,
             name_changes=name_changes,
             new_names=_NAMES.touched_by(activity_changes, output_dir, before=batch_id + 1),

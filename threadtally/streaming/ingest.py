@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtally.jobs.collect import store
 from threadtally.operators.responses import check_responses, reject_records, valid_tables
 from threadtally.operators.versions import latest_rows
-from threadtally.schemas import FEEDS, Responses
+from threadtally.schemas import FEEDS, USUAL_KEYS, KeyMapping, Responses
 from threadtally.sources.archive import Archive
 from threadtally.sources.landing import FILES_PER_BATCH, Landing
 from threadtally.sources.tables import KeyedTable
 from threadtally.streaming.batches import start_batches
+from threadtally.streaming.progress import Progress
 
 
 def ingest_stream(
@@ -21,22 +24,31 @@ def ingest_stream(
     archive_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = FILES_PER_BATCH,
+    keys: KeyMapping = USUAL_KEYS,
+    progress_dir: str | None = None,
 ) -> StreamingQuery:
     """Upsert each batch of responses into the archive, which is created if it is absent.
 
     The arrival stamp decides which version of a key is current, not the order of writing. So a
     batch is appended without reading the stored rows, and one that comes twice changes nothing.
+    With ``progress_dir``, which belongs to this checkpoint alone, the archive's figures after each
+    batch are logged and appended to a table there.
     """
     landing = Landing(spark, landing_dir, files_per_batch)
     archive = Archive.create(spark, archive_dir)
+    progress = Progress(archive, progress_dir) if progress_dir else None
 
     def ingest(checked: DataFrame, batch_id: int) -> None:
-        store(archive, valid_tables(checked), reject_records(checked), write=_append_latest)
+        records, rejects = valid_tables(checked), reject_records(checked)
+        write = partial(store, archive, landing.source, records, rejects, _append_latest)
+        if progress:
+            progress.follow(batch_id, write)
+        else:
+            write()
         for table in archive.all_tables():
-            if table.needs_compaction():
-                table.compact()
+            table.tidy()
 
-    checked = check_responses(Responses(*map(landing.feed_stream, FEEDS)))
+    checked = check_responses(Responses(*map(landing.feed_stream, FEEDS)), keys)
     return start_batches(checked, checkpoint_dir, ingest)
 
 

@@ -21,6 +21,7 @@ _HOURS = LiveTable(
     "source string, hour_start timestamp, "
     "n_responses bigint, n_bad bigint, n_empty bigint, n_records bigint",
     key=["source", "hour_start"],
+    sorted_by="source",
 )
 _CURSORS = LiveTable(
     "cursors",

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.operators.frames import matching
+from threadtally.operators.lookup import look_up, near
 from threadtally.operators.versions import latest_rows, signed_changes
 from threadtally.sources.locations import Location
 from threadtally.sources.tables import KeyedTable, Table
@@ -24,13 +24,15 @@ class LiveTable:
     """A keyed result of which each batch writes only the rows that it changes.
 
     A batch removes a key by writing a row that fails the SQL condition ``is_present``. Readers
-    don't see such rows, and compaction drops them.
+    don't see such rows, and compaction drops them. Batches find their rows by ``sorted_by``, which
+    defaults to the last key column.
     """
 
     name: str
     schema: str
     key: Sequence[str]
     is_present: str = "true"
+    sorted_by: str | None = None
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The rows after the last batch."""
@@ -43,19 +45,18 @@ class LiveTable:
     ) -> DataFrame:
         """The rows from ``before`` a batch that share their key, or ``on``, with ``rows``."""
         table = self._table(rows.sparkSession, output_dir)
-        versions = matching(table.written_rows(before), rows, on or self.key)
+        versions = _stored_with(table, rows, on or self.key, before)
         return latest_rows(versions, table.key, table.order).where(self.is_present).drop("batch_id")
 
     def update(self, rows: DataFrame, output_dir: str, batch_id: int) -> None:
         """Insert or replace ``rows``, unless this batch has already done so."""
         table = self._table(rows.sparkSession, output_dir)
-        table.append(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
-        if table.needs_compaction():
-            table.replace(table.read(before=batch_id + 1).where(self.is_present), batch_id)
+        table.append(table.in_ranges(rows.withColumn("batch_id", F.lit(batch_id))), batch_id)
+        table.tidy(lambda current: current.where(self.is_present))
 
     def _table(self, spark: SparkSession, output_dir: str) -> KeyedTable:
-        schema = f"{self.schema}, batch_id bigint"
-        return KeyedTable(spark, f"{output_dir}/{self.name}", schema, self.key, ["batch_id"])
+        path, schema = f"{output_dir}/{self.name}", f"{self.schema}, batch_id bigint"
+        return KeyedTable(spark, path, schema, self.key, ["batch_id"], sorted_by=self.sorted_by)
 
 
 @dataclass(frozen=True)
@@ -63,34 +64,45 @@ class Ledger:
     """A keyed table held as its signed changes: weight 1 when a row wins, -1 when it is replaced.
 
     A sum of weights over any group counts the group's current rows, without finding the latest
-    version of every key first.
+    version of every key first. The entries are sorted by the last key column. If there is a column
+    to ``group_by``, a second copy is sorted by that, so either lookup skips most of the table.
     """
 
     name: str
     schema: str
     key: Sequence[str]
+    group_by: str | None = None
 
-    def entries(self, spark: SparkSession, output_dir: str, before: int) -> DataFrame:
-        """All weighted rows from ``before`` a batch."""
-        return self._table(spark, output_dir).read(before)
+    def entries(self, rows: DataFrame, output_dir: str, before: int) -> DataFrame:
+        """The weighted rows from ``before`` a batch, at least those of the groups in ``rows``."""
+        table = self._table(rows.sparkSession, output_dir, self.group_by)
+        return table.read(before).where(near(rows, self.group_by))
 
     def touched_by(self, rows: DataFrame, output_dir: str, before: int) -> DataFrame:
         """The winning rows from ``before`` a batch that share their key with ``rows``."""
-        entries = self.entries(rows.sparkSession, output_dir, before)
-        return self._winners(matching(entries, rows, self.key)).drop("weight")
+        entries = _stored_with(self._table(rows.sparkSession, output_dir), rows, self.key, before)
+        return self._winners(entries).drop("weight")
 
     def book(self, versions: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
         """Record what a batch of versions changes, and return those entries."""
-        table = self._table(versions.sparkSession, output_dir)
         stored = self.touched_by(versions, output_dir, before=batch_id)
-        changes = table.append(signed_changes(stored, versions, self.key), batch_id)
-        if table.needs_compaction():
-            table.replace(self._winners(table.read(before=batch_id + 1)), batch_id)
+        changes = signed_changes(stored, versions, self.key)
+        for copy_by in dict.fromkeys([None, self.group_by]):
+            table = self._table(versions.sparkSession, output_dir, copy_by)
+            changes = table.append(table.in_ranges(changes), batch_id)
+            table.tidy(self._winners)
         return changes
 
     def _winners(self, entries: DataFrame) -> DataFrame:
         return latest_rows(entries.where(F.col("weight") == 1), self.key)
 
-    def _table(self, spark: SparkSession, output_dir: str) -> Table:
+    def _table(self, spark: SparkSession, output_dir: str, copy_by: str | None = None) -> Table:
         schema = f"{self.schema}, seq bigint, pos int, weight int"
-        return Table(spark, f"{output_dir}/{self.name}", schema)
+        name = f"{self.name}_by_{copy_by}" if copy_by else self.name
+        return Table(spark, f"{output_dir}/{name}", schema, sorted_by=copy_by or self.key[-1])
+
+
+def _stored_with(table: Table, rows: DataFrame, key: Sequence[str], before: int) -> DataFrame:
+    """The rows written ``before`` a batch that share their key with ``rows``."""
+    written = table.written_rows(before)
+    return look_up(written, rows, key, table.sorted_by) if table.live_commits(before) else written

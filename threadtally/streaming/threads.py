@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtally.operators.activity import all_activity
-from threadtally.operators.frames import matching, union_all
+from threadtally.operators.frames import union_all
+from threadtally.operators.lookup import look_up
 from threadtally.operators.sessions import MAX_PAUSE_SECONDS, merge_stretches, time_slots
 from threadtally.operators.skew import join_lookup
 from threadtally.operators.threads import thread_totals
@@ -25,6 +26,7 @@ _MEMBERS = Ledger(
     "members",
     "type string, id bigint, actor_id bigint, posted timestamp, post_id bigint",
     key=["type", "id"],
+    group_by="post_id",
 )
 _THREADS = LiveTable(
     "threads",
@@ -38,6 +40,7 @@ _STRETCHES = LiveTable(
     "post_id bigint, start timestamp, end timestamp, n_events bigint",
     key=["post_id", "start"],
     is_present="n_events > 0",
+    sorted_by="post_id",
 )
 
 
@@ -45,8 +48,10 @@ def stream_new_replies(landing: Landing, output_dir: str, stored: DataFrame) ->
     """Append each reply that is not ``stored``, in the batch that first brings it."""
 
     def announce(replies: DataFrame, batch_id: int) -> None:
-        unknown = replies.join(matching(stored, replies, ["id"]), "id", "left_anti")
-        _announced(landing.spark, output_dir).append(unknown, batch_id)
+        unknown = replies.join(look_up(stored, replies, ["id"]), "id", "left_anti")
+        announced = _announced(landing.spark, output_dir)
+        announced.append(unknown, batch_id)
+        announced.tidy()
 
     versions = landing.log_stream(REPLY).select("id", *ARRIVAL, "post_id", "user_id")
     return start_batches(first_sightings(versions, ["id"]), checkpoint_in(output_dir), announce)
@@ -66,7 +71,7 @@ def stream_thread_state(landing: Landing, output_dir: str) -> StreamingQuery:
     def recount(versions: DataFrame, batch_id: int) -> None:
         changes = _MEMBERS.book(versions, output_dir, batch_id)
         touched = changes.select("post_id").dropna().distinct()
-        entries = _MEMBERS.entries(versions.sparkSession, output_dir, before=batch_id + 1)
+        entries = _MEMBERS.entries(changes, output_dir, before=batch_id + 1)
         members = (
             join_lookup(entries, touched, "post_id", spread_by="id", how="left_semi")
             .groupBy(versions.columns)
