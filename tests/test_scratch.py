@@ -4,7 +4,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from threadtally.sources.scratch import CHECKPOINT_SETTING, Scratch, materialize, shared_folder
+from threadtally.jobs.publish import publish_report
+from threadtally.session import concurrently
+from threadtally.sources.scratch import (
+    CHECKPOINT_SETTING,
+    Scratch,
+    job_space,
+    materialize,
+    shared_folder,
+)
 
 
 def cluster_session(settings):
@@ -37,3 +45,18 @@ def test_a_block_removes_its_own_scratch_space_and_no_other(spark):
         scratch.keep(spark.range(5))
     assert not scratch.folder.exists()
     assert lasting.count() == 3
+
+
+def test_a_job_frees_what_it_and_its_threads_have_materialized(
+    spark, sample_dir, tmp_path, monkeypatch
+):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr("threadtally.sources.scratch.shared_folder", lambda _: str(shared))
+    lasting = materialize(spark.range(3))
+    folders = set(shared.iterdir())
+    with job_space():
+        concurrently(spark, lambda: materialize(spark.range(5)))
+        assert set(shared.iterdir()) > folders
+    report = publish_report(spark, sample_dir, str(tmp_path / "report"))
+    assert set(shared.iterdir()) == folders
+    assert report.count() and lasting.count() == 3

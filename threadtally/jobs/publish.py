@@ -11,11 +11,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtally.jobs.collect import collect_archive
+from threadtally.jobs.collect import checked_records, collect_archive
 from threadtally.operators import matrix, report, sketches
+from threadtally.operators.accounts import account_reports
 from threadtally.operators.activity import dated_activity, monthly_counts, partial_counts
+from threadtally.operators.responses import reject_records, valid_tables
+from threadtally.operators.thread_documents import DOCUMENT_SCHEMA, PART_SIZE, thread_documents
+from threadtally.schemas import TIMELINE_FEED, USUAL_KEYS, KeyMapping
 from threadtally.sources.archive import load_tables, load_threads
-from threadtally.sources.tables import Table
+from threadtally.sources.landing import Landing
+from threadtally.sources.scratch import job_space
+from threadtally.sources.tables import JsonTable, Table
 
 
 def publish(rows: DataFrame, output_dir: str) -> DataFrame:
@@ -28,6 +34,7 @@ def read_published(spark: SparkSession, output_dir: str) -> DataFrame:
     return Table(spark, output_dir).read()
 
 
+@job_space()
 def publish_report(
     spark: SparkSession, archive_dir: str, output_dir: str, as_of: date | None = None
 ) -> DataFrame:
@@ -36,6 +43,7 @@ def publish_report(
     return publish(report.stack_activity(counts, as_of), output_dir)
 
 
+@job_space()
 def publish_matrix(
     spark: SparkSession,
     archive_dir: str,
@@ -64,12 +72,39 @@ def collect_and_report(
     archive_dir: str,
     output_dir: str,
     as_of: date | None = None,
+    keys: KeyMapping = USUAL_KEYS,
 ) -> DataFrame:
     """From landed responses through the archive to the written report."""
-    collect_archive(spark, landing_dir, archive_dir)
+    collect_archive(spark, landing_dir, archive_dir, keys)
     return publish_report(spark, archive_dir, output_dir, as_of)
 
 
+@job_space()
+def publish_account_reports(
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    as_of: date | None = None,
+    keys: KeyMapping = USUAL_KEYS,
+) -> DataFrame:
+    """Write every collected account's monthly counts as ``reports``, and the ``rejects``."""
+    landing = Landing(spark, landing_dir)
+    checked = checked_records(landing, keys)
+    publish(reject_records(checked), f"{output_dir}/rejects")
+    reports = account_reports(valid_tables(checked), landing.feed(TIMELINE_FEED), as_of)
+    table = Table(spark, f"{output_dir}/reports", sorted_by="account_id")
+    return table.replace(table.in_ranges(reports))
+
+
+@job_space()
+def export_threads(
+    spark: SparkSession, archive_dir: str, output_dir: str, part_size: int = PART_SIZE
+) -> DataFrame:
+    """Write an archive's ``thread_documents`` as JSON Lines, and return them as read back."""
+    documents = thread_documents(load_tables(spark, archive_dir), part_size)
+    return JsonTable(spark, output_dir, DOCUMENT_SCHEMA).replace(documents)
+
+
 def publish_active_users(spark: SparkSession, archive_dir: str, sketch_dir: str) -> DataFrame:
     """Write one sketch of active users per month, and derive all periods from the written ones."""
     monthly = sketches.monthly_actor_sketches(dated_activity(*load_threads(spark, archive_dir)))

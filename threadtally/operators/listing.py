@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.operators.frames import matching, union_all
-from threadtally.schemas import ENTITIES, Entity, Tables
+from threadtally.schemas import ENTITIES, EXACT_JSON_TIMES, Entity, Tables
 
 
 def list_rows(tables: Tables, *extra: str) -> DataFrame:
@@ -56,3 +58,19 @@ def mark_changes(tables: Tables, compared: Tables) -> Tables:
         return joined.fillna("unchanged", "change")
 
     return Tables(*map(marked, ENTITIES, tables, compared))
+
+
+def compare_sources(entity: Entity, sources: Sequence[DataFrame]) -> DataFrame:
+    """Per key: the ``n_sources`` that have a row for it, and whether these are in ``conflict``.
+
+    Only a hash of each row is shuffled.
+    """
+    content = F.sha2(F.to_json(F.struct(*entity.fields), EXACT_JSON_TIMES), 256).alias("content")
+    return (
+        union_all(rows.select(entity.key, content) for rows in sources)
+        .groupBy(entity.key)
+        .agg(
+            F.count("*").cast("int").alias("n_sources"),
+            (F.min("content") != F.max("content")).alias("conflict"),
+        )
+    )

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadtally.jobs import publish
 from threadtally.jobs.maintain import sample_archive
 from threadtally.operators import archive_audits, timeline
 from threadtally.operators.threads import thread_listing
@@ -88,3 +89,17 @@ def shared_display_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_threads(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """The posts of a written, repeatable sample of whole threads."""
     return thread_listing(sample_archive(spark, data_dir, scratch_path(spark, "sample"), fraction))
+
+
+def export_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every thread in parts of 100 replies, as read back from its written JSON documents."""
+    return publish.export_threads(spark, data_dir, scratch_path(spark, "threads")).selectExpr(
+        "post_id",
+        "part",
+        "post IS NOT NULL AS has_post",
+        "post.owner_name",
+        "post.content",
+        "replies.id AS reply_ids",
+        "replies.user_name AS reply_names",
+        "replies.content AS reply_contents",
+    )

@@ -6,12 +6,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtally.jobs import collect
-from threadtally.jobs.publish import collect_and_report, publish
+from threadtally.jobs import collect, merge
+from threadtally.jobs.publish import collect_and_report, publish, publish_account_reports
 from threadtally.operators import fetch_audits, responses
 from threadtally.operators.listing import list_rows
 from threadtally.plans.defaults import YEAR_END_REPORT
-from threadtally.schemas import ARRIVAL, FEEDS, REPLY, REPLY_FEED, TIMELINE_FEED, Responses
+from threadtally.schemas import (
+    ARRIVAL,
+    ENTITIES,
+    FEEDS,
+    REPLY,
+    REPLY_FEED,
+    TIMELINE_FEED,
+    Responses,
+)
 from threadtally.sources.archive import Archive
 from threadtally.sources.export import Export
 from threadtally.sources.replay import Replay
@@ -101,6 +109,22 @@ def responses_to_report(
     return report.select("month", "username", "count")
 
 
+def merge_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows, the responses and the write logs as one archive, and where they disagree."""
+    landing_dir = Replay(Export(spark, data_dir), [*FEEDS, *ENTITIES]).deliver_all()
+    sources = list(map(merge.Source, merge.KINDS, [data_dir, landing_dir, landing_dir]))
+    merged = merge.merge_collections(spark, sources, scratch_path(spark, "archive"))
+    return list_rows(merged, "source", "n_sources", "conflict")
+
+
+def account_timeline_reports(
+    spark: SparkSession, data_dir: str, as_of: date = YEAR_END_REPORT
+) -> DataFrame:
+    """For every collected account, the monthly counts of its own timeline and its threads."""
+    output_dir = scratch_path(spark, "accounts")
+    return publish_account_reports(spark, _land_responses(spark, data_dir), output_dir, as_of)
+
+
 def _land_responses(spark: SparkSession, data_dir: str) -> str:
     return Replay(Export(spark, data_dir), FEEDS).deliver_all()
 

@@ -13,10 +13,10 @@ from threadtally.sources.archive import load_tables, load_threads
 
 
 def forecast_monthly_activity(
-    spark: SparkSession, data_dir: str, start: date = FORECAST_START
+    spark: SparkSession, data_dir: str, cutoff: date = FORECAST_START
 ) -> DataFrame:
     """Every series of the report, extended three months into the future."""
-    return forecast.forecast_activity(monthly_counts(load_tables(spark, data_dir)), start)
+    return forecast.forecast_activity(monthly_counts(load_tables(spark, data_dir)), cutoff)
 
 
 def predict_user_lapse(
