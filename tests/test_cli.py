@@ -1,5 +1,11 @@
 """The command line, from landed files to a report."""
 
+import json
+from datetime import UTC, datetime
+from functools import partial
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import as_logged, land, page, post, reply, rows_of, thread, user
@@ -55,6 +61,8 @@ def test_queries_and_sql_on_a_collected_archive(spark, tmp_path, run):
     ("name", "folders", "arguments", "table"),
     [
         ("matrix", "archive output", ["--as-of=2024-03-01", "--names", "Ann"], "matrix"),
+        ("matrix", "archive output", ["--as-of=2024-03-01"], "legend"),
+        ("accounts", "landing output", ["--as-of=2024-03-01"], "reports"),
         ("sample", "archive output", ["--fraction=1"], "replies"),
         ("watch", "landing output", ["account-cursors"], "cursors"),
         ("announce", "landing archive output", [], "replies"),
@@ -64,3 +72,28 @@ def test_commands_write_their_table(spark, tmp_path, run, name, folders, argumen
     run("collect", "landing archive")
     run(name, folders, *arguments)
     assert spark.read.parquet(str(tmp_path / "output" / table / "0*")).count() == 1
+
+
+def test_a_query_runs_up_to_today_and_from_the_newest_post_unless_told_otherwise(tmp_path, run):
+    land(tmp_path / "landing", timeline_responses=[page(3, [post(1111, 1, "2024-03-05")])])
+    run("collect", "landing archive")
+    query = partial(run, "query", "", f"--data={tmp_path / 'archive'}")
+    saved = query("month_spine", f"--save-to={tmp_path / 'months'}")
+    assert max(pq.read_table(saved)["month"].to_pylist()) == f"{datetime.now(UTC):%Y-%m}"
+    assert "2024-05" not in query("month_spine", "--as-of=2024-04-30")
+    assert "|1111 " in query("timeline_page")
+    later_page = query("timeline_page", "--before=2024-03-05T00:00", "--before-id=1111")
+    assert "|10 " in later_page and "|1111 " not in later_page
+    with pytest.raises(SystemExit, match="takes no as_of"):
+        query("timeline_page", "--as-of=2024-04-30")
+
+
+def test_ingest_logs_its_figures_and_merge_and_export_follow(tmp_path, run, caplog):
+    run("ingest", "landing archive checkpoint", "--key=responses=comments")
+    assert "'batch_id': 0, 'n_users': 1, 'n_posts': 1, 'n_replies': 0" in caplog.text
+    landing_dir = tmp_path / "landing"
+    assert "|replies   |logged|false   |2 " in run("merge", "archive", f"logged={landing_dir}")
+    files = Path(run("export", "archive output", "--part-size=1")).glob("*.json")
+    documents = [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    assert sorted(document["replies"][0]["id"] for document in documents) == [100, 101]
+    assert documents[0]["post"]["posted"] == "2024-03-05T00:00:00.000000Z"

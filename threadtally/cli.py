@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtally.jobs import collect, maintain, publish
+from threadtally.jobs import collect, maintain, merge, publish
 from threadtally.operators.listing import list_rows
-from threadtally.operators.timeline import archive_status, table_counts
+from threadtally.operators.thread_documents import PART_SIZE
+from threadtally.operators.timeline import Cursor, archive_status, table_counts
 from threadtally.plans.catalog import named_queries
 from threadtally.schemas import ENTITIES, REPLY
 from threadtally.session import build_session
@@ -23,6 +25,19 @@ from threadtally.streaming import activity, ingest, monitors, threads
 
 SHOWN_ROWS = 40
 
+
+def _pair(text: str) -> tuple[str, str]:
+    left, right = text.split("=", 1)
+    return left, right
+
+
+def _instant(text: str) -> datetime:
+    """An ISO time, in UTC unless it names a zone."""
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+_PAIRS = {"action": "append", "default": [], "type": _pair}
 _OPTIONS = {
     "landing": {"required": True, "help": "folder in which responses and write logs land"},
     "archive": {"required": True, "help": "archive folder"},
@@ -30,12 +45,18 @@ _OPTIONS = {
     "checkpoint": {"required": True, "help": "folder for the stream's progress"},
     "base": {"help": "export folder whose tables the archive starts from"},
     "format": {"choices": DUMP_FORMATS, "default": "parquet", "help": "format of the dump"},
-    "rename": {"action": "append", "default": [], "metavar": "OLD=NEW", "help": "column to rename"},
+    "rename": {**_PAIRS, "metavar": "OLD=NEW", "help": "column to rename"},
+    "key": {**_PAIRS, "metavar": "USUAL=SENT", "help": "JSON key that the service names otherwise"},
+    "before": {"type": _instant, "help": "time of the cursor (default: start at the newest post)"},
+    "before-id": {"type": int, "help": "post id of the cursor, for posts that share its time"},
+    "cutoff": {"type": _instant, "help": "models learn from what lies before this time"},
+    "zone": {"help": "the reader's time zone"},
+    "part-size": {"type": int, "default": PART_SIZE, "help": "most replies per document"},
     "as-of": {"type": date.fromisoformat, "help": "report date (default: today in UTC)"},
     "files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files per feed"},
     "fraction": {"type": float, "default": 0.1, "help": "chance of a thread to be chosen"},
     "seed": {"type": int, "default": 0, "help": "another seed chooses other threads"},
-    "names": {"nargs": "+", "help": "display names to give a column (default: all)"},
+    "names": {"nargs": "+", "help": "display names to give a column (default: all, in blocks)"},
     "save-to": {"help": "folder to write the whole result to, instead of showing its first rows"},
 }
 
@@ -71,21 +92,26 @@ def build_parser() -> ArgumentParser:
     importing = add(_import, "archive", "format", "rename")
     importing.add_argument("table", choices=_ENTITIES)
     importing.add_argument("dump", help="file or folder to read")
-    add(_collect, "landing", "archive")
-    add(_backfill, "landing", "archive")
-    add(_refresh, "landing", "archive")
-    add(_ingest, "landing", "archive", "checkpoint", "files-per-batch")
+    add(_collect, "landing", "archive", "key")
+    add(_backfill, "landing", "archive", "key")
+    add(_refresh, "landing", "archive", "key")
+    add(_ingest, "landing", "archive", "checkpoint", "files-per-batch", "key")
+    add(_merge, "archive", "key").add_argument(
+        "sources", nargs="+", type=_pair, metavar="KIND=FOLDER", help=", ".join(merge.KINDS)
+    )
     add(_status, "archive")
     add(_compact, "archive")
     add(_superseded).add_argument("folder")
     add(_sample, "archive", "output", "fraction", "seed")
     add(_report, "archive", "output", "as-of")
     add(_matrix, "archive", "output", "as-of", "names")
-    add(_run, "landing", "archive", "output", "as-of")
+    add(_accounts, "landing", "output", "as-of", "key")
+    add(_export, "archive", "output", "part-size")
+    add(_run, "landing", "archive", "output", "as-of", "key")
     add(_watch, "landing", "output", "files-per-batch").add_argument("stream", choices=_WATCHES)
     add(_announce, "landing", "archive", "output", "files-per-batch")
     add(_sql, "archive", "save-to").add_argument("statement")
-    query = add(_query, "save-to")
+    query = add(_query, "save-to", "as-of", "before", "before-id", "cutoff", "names", "zone")
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("--data", required=True, help="export or archive folder")
     return parser
@@ -98,31 +124,41 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Add a table dump from another database to an archive."""
-    entity, renames = _ENTITIES[args.table], dict(pair.split("=", 1) for pair in args.rename)
+    entity, renames = _ENTITIES[args.table], dict(args.rename)
     rows = read_dump(spark, args.dump, args.format, entity, renames)
     print(maintain.import_table(rows, entity, args.archive).count(), "rows added")
 
 
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Store all landed responses, creating the archive if it is absent."""
-    collect.collect_archive(spark, args.landing, args.archive)
+    collect.collect_archive(spark, args.landing, args.archive, dict(args.key))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Add the landed posts that are older than the archive, with their replies and users."""
-    _show(table_counts(collect.resume_backfill(spark, args.landing, args.archive)))
+    _show(table_counts(collect.resume_backfill(spark, args.landing, args.archive, dict(args.key))))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge all landed responses into an archive and count what changed."""
-    rows = list_rows(collect.refresh_archive(spark, args.landing, args.archive), "change")
+    tables = collect.refresh_archive(spark, args.landing, args.archive, dict(args.key))
+    rows = list_rows(tables, "change")
     _show(rows.groupBy("table_name", "change").count().orderBy("table_name", "change"))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Stream the responses that have landed since the last run into an archive."""
+    """Stream the responses that have landed since the last run into an archive, with progress."""
     folders = (args.landing, args.archive, args.checkpoint)
-    ingest.ingest_stream(spark, *folders, args.files_per_batch).awaitTermination()
+    options = {"keys": dict(args.key), "progress_dir": f"{args.checkpoint}/progress"}
+    ingest.ingest_stream(spark, *folders, args.files_per_batch, **options).awaitTermination()
+
+
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Merge archives, responses and write logs, the later source winning, and count conflicts."""
+    sources = [merge.Source(*source) for source in args.sources]
+    tables = merge.merge_collections(spark, sources, args.archive, dict(args.key))
+    groups = ["table_name", "source", "conflict"]
+    _show(list_rows(tables, *groups[1:]).groupBy(groups).count().orderBy(groups))
 
 
 def _status(spark: SparkSession, args: Namespace) -> None:
@@ -159,9 +195,21 @@ def _matrix(spark: SparkSession, args: Namespace) -> None:
     publish.publish_matrix(spark, args.archive, args.output, args.names, args.as_of)
 
 
+def _accounts(spark: SparkSession, args: Namespace) -> None:
+    """Write the monthly counts of each collected account's own timeline."""
+    publish.publish_account_reports(spark, args.landing, args.output, args.as_of, dict(args.key))
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write every thread as nested JSON documents and print where they are."""
+    publish.export_threads(spark, args.archive, args.output, args.part_size)
+    print(*Table(spark, args.output).paths())
+
+
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Collect and report in one go."""
-    publish.collect_and_report(spark, args.landing, args.archive, args.output, args.as_of)
+    folders = (args.landing, args.archive, args.output)
+    publish.collect_and_report(spark, *folders, args.as_of, dict(args.key))
     print(*Table(spark, args.output).paths())
 
 
@@ -186,7 +234,18 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
-    _deliver(named_queries()[args.name](spark, args.data), args.save_to)
+    query = named_queries()[args.name]
+    parameters = inspect.signature(query).parameters
+    if args.before_id is not None and args.before is None:
+        raise SystemExit("--before-id needs --before")
+    options = {name: getattr(args, name) for name in ("as_of", "cutoff", "names", "zone")}
+    options["cursor"] = args.before and Cursor(args.before, args.before_id)
+    given = {name: value for name, value in options.items() if value is not None}
+    if unused := given.keys() - parameters.keys():
+        raise SystemExit(f"{args.name} takes no {', '.join(sorted(unused))}")
+    current = {"as_of": datetime.now(UTC).date(), "cursor": None}
+    defaults = {name: value for name, value in current.items() if name in parameters}
+    _deliver(query(spark, args.data, **defaults | given), args.save_to)
 
 
 def _deliver(result: DataFrame, output_dir: str | None) -> None:
