@@ -22,7 +22,7 @@ from threadtally.llm.pieces.tokenize import encode, load_model
 from threadtally.llm.quality import keep_resampled
 from threadtally.llm.queries import default_model_path, good_texts
 from threadtally.session import build_session
-from threadtally.sources.scratch import Scratch
+from threadtally.sources.scratch import Scratch, job_space
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with ExitStack() as previous:
         for _, stage in STAGES:
             scratch = Scratch(spark)
-            docs = scratch.keep(stage(spark, docs, sf_dir))
+            with job_space():
+                docs = scratch.keep(stage(spark, docs, sf_dir))
             previous.close()
             previous.push(scratch)
         previous.pop_all()
