@@ -27,9 +27,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from threadtally.llm.arrays import Ragged, text_pieces
-from threadtally.llm.minhash.panels import exact_links, signature_matrix, suspect_panels
+from threadtally.llm.minhash.panels import exact_links, signature_matrix, suspects
 from threadtally.llm.minhash.signatures import MinHash
-from threadtally.operators.frames import union_all
 from threadtally.operators.graph.components import connected_components
 from threadtally.operators.skew import join_lookup
 from threadtally.sources.scratch import Scratch, materialize
@@ -54,7 +53,7 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         sketches = scratch.keep(_sketch(texts, minhash))
         copies = scratch.keep(_copies(sketches, scratch))
-        originals = sketches.join(copies.selectExpr("src AS doc_id"), "doc_id", "left_anti")
+        originals = sketches.join(copies, "doc_id", "left_anti")
         members = scratch.keep(_shared_buckets(originals, scratch))
         involved = scratch.keep(members.select("doc_id").distinct())
         worded = texts.where(F.col("text").rlike(r"\S"))
@@ -64,12 +63,17 @@ def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> Dat
 
         anchored = _anchor_panels(members, signed, minhash, scratch)
         first_links = scratch.keep(_confirm(anchored, texts, minhash))
-        tiles = _open_tiles(members, _with_components(signed, first_links), scratch)
-        other_links = scratch.keep(_confirm(_suspect_panels(tiles, minhash), texts, minhash))
-
-        links = union_all([copies, first_links, other_links])
+        signed = _with_components(signed, _components(first_links))
+        suspected = _suspects(_open_tiles(members, signed, scratch), minhash)
+        panels = _open_tiles(suspected, signed, scratch).selectExpr("tile AS panel", "doc_id")
+        other_links = scratch.keep(_confirm(panels, texts, minhash))
+
+        classes = _components(first_links.union(other_links))
+        of_leaders = classes.withColumnRenamed("doc_id", "leader")
+        of_copies = join_lookup(copies, of_leaders, "leader", spread_by="doc_id", how="left")
+        classes = classes.union(of_copies.select("doc_id", F.coalesce("component", "leader")))
         return materialize(
-            _with_components(sketches, links).select(
+            _with_components(sketches, classes).select(
                 "doc_id",
                 "n_shingles",
                 F.col("component").alias("component_id"),
@@ -125,10 +129,10 @@ def _with_leaders(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
 
 
 def _copies(sketches: DataFrame, scratch: Scratch) -> DataFrame:
-    """``(src, dst)`` from each document to the first one with the same 128-bit hash of its set."""
+    """``(doc_id, leader)`` where an earlier document's set has the same 128-bit hash."""
     sets = sketches.where("n_shingles > 0").select("doc_id", F.hex("fingerprint").alias("set"))
     later = _with_leaders(sets, "set", scratch).where("doc_id > leader")
-    return later.select(F.col("doc_id").alias("src"), F.col("leader").alias("dst"))
+    return later.groupBy("doc_id").agg(F.min("leader").alias("leader"))
 
 
 def _shared_buckets(sketches: DataFrame, scratch: Scratch) -> DataFrame:
@@ -169,14 +173,13 @@ def _anchor_panels(
 
 
 def _open_tiles(members: DataFrame, signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row of ``members`` per tile; together they hold all pairs that are not yet connected.
+    """Deal buckets' members to each ``tile`` and ``side``, so that all unconnected pairs meet.
 
     In a bucket of more than one block, the largest class gets the last blocks to itself. They are
     never paired with one another, so a huge class with a few strangers costs linear work.
     """
     rows = scratch.keep(members.select("bucket", "doc_id").join(signed, "doc_id").distinct())
-    is_large = F.col("total") > BLOCK_BYTES
-    settled = F.when(is_large, F.col("largest.weight")).otherwise(0)
+    settled = F.when(F.col("total") > BLOCK_BYTES, F.col("largest.weight")).otherwise(0)
     open_buckets = scratch.keep(
         rows.groupBy("bucket", "component")
         .agg(F.sum("weight").alias("weight"))
@@ -187,34 +190,31 @@ def _open_tiles(members: DataFrame, signed: DataFrame, scratch: Scratch) -> Data
         .where("total > largest.weight")
         .select(
             "bucket",
-            F.when(is_large, F.col("largest.component")).alias("settled_component"),
+            F.col("largest.component").alias("largest"),
             _n_blocks(F.col("total") - settled).alias("n_open"),
             _n_blocks(settled).alias("n_settled"),
         )
     )
 
-    is_settled = F.col("component") == F.col("settled_component")
+    is_settled = (F.col("component") == F.col("largest")) & (F.col("n_settled") > 0)
     block = F.when(is_settled, F.col("n_open") + _block_among("n_settled"))
     n_partners = F.col("n_open") + F.when(is_settled, 0).otherwise(F.col("n_settled"))
     # Where a block meets itself, every document is a side of its own.
     side = F.when(F.col("block") == F.col("partner"), F.col("doc_id")).otherwise(F.col("block"))
-    member = F.struct("doc_id", side.alias("side"), "component", "signature")
+    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
         join_lookup(rows, open_buckets, "bucket", spread_by="doc_id")
         .withColumn("block", block.otherwise(_block_among("n_open")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
-        .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .select("members")
+        .withColumns({"tile": tile, "side": side})
     )
 
 
-def _suspect_panels(tiles: DataFrame, minhash: MinHash) -> DataFrame:
-    """``(panel, doc_id)``. Documents that meet in several bands are confirmed once."""
-    panels = tiles.mapInArrow(partial(suspect_panels, minhash=minhash), "doc_ids array<long>")
-    return panels.distinct().select(
-        F.xxhash64("doc_ids").alias("panel"), F.explode("doc_ids").alias("doc_id")
-    )
+def _suspects(tiles: DataFrame, minhash: MinHash) -> DataFrame:
+    """``(bucket, doc_id)`` of the documents that the estimates could not tell apart."""
+    member = F.struct("doc_id", "side", "component", "largest", "signature")
+    whole_tiles = tiles.groupBy("tile").agg(F.collect_list(member).alias("members"))
+    return whole_tiles.mapInArrow(partial(suspects, minhash=minhash), "bucket long, doc_id long")
 
 
 def _confirm(panels: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -225,11 +225,15 @@ def _confirm(panels: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame
     )
 
 
-def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component``: the least id that the links lead to from ``doc_id``."""
-    linked = connected_components(links).select(F.col("node").alias("doc_id"), "component_id")
-    joined = rows.join(linked, "doc_id", "left")
-    return joined.withColumn("component", F.coalesce("component_id", "doc_id")).drop("component_id")
+def _components(links: DataFrame) -> DataFrame:
+    """``(doc_id, component)`` of the linked documents: the least id that the links lead to."""
+    return connected_components(links).selectExpr("node AS doc_id", "component_id AS component")
+
+
+def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add ``component``, which is a document's own id if it is not listed."""
+    joined = rows.join(components, "doc_id", "left")
+    return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def _n_blocks(weight: Column) -> Column:

@@ -11,11 +11,12 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
-from threadtally.llm.arrays import Ragged, in_pieces, jump_to_ends
+from threadtally.llm.arrays import Ragged, in_pieces, jump_to_ends, mix
 from threadtally.llm.minhash.signatures import MinHash
 
 _MEMBERS_AT_ONCE = 4096
 _SHINGLES_AT_ONCE = 4096
+_BRANCHES = 32
 
 
 def signature_matrix(signatures: pa.Array, minhash: MinHash) -> np.ndarray:
@@ -24,38 +25,54 @@ def signature_matrix(signatures: pa.Array, minhash: MinHash) -> np.ndarray:
     return words.reshape(len(signatures), minhash.bits * minhash.n_hashes // 64)
 
 
-def suspect_panels(tiles: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
-    """``doc_ids``: the groups that promising estimates connect within each tile.
+def suspects(tiles: Iterator[pa.RecordBatch], minhash: MinHash) -> Iterator[pa.RecordBatch]:
+    """``(bucket, doc_id)``: new buckets that hold both ends of every promising pair of the tiles.
 
-    A tile's ``members`` have the fields ``doc_id``, ``side``, ``component`` and ``signature`` and
-    are sorted by id. Two are compared if both their sides and their components differ.
+    A tile's ``members`` have the fields ``doc_id``, ``side``, ``component``, ``signature`` and
+    ``largest``, the largest component of their bucket. Pairs with that component go to a bucket
+    named after it, so a crowd meets its fringe once and not once per band. The other pairs go to
+    one named after the documents that they connect.
     """
     for batch in tiles:
         sizes = batch["members"].value_lengths().to_numpy()
         for piece in in_pieces(batch, sizes, _MEMBERS_AT_ONCE):
             members = piece["members"].flatten()
-            roots = _components(len(members), *_promising_pairs(piece["members"], minhash))
-            n_in_group = np.bincount(roots)
-            suspects = np.flatnonzero(n_in_group[roots] > 1)
-            grouped = suspects[np.argsort(roots[suspects], kind="stable")]
-            doc_ids = members.field("doc_id").to_numpy()[grouped]
-            panels = Ragged.of_sizes(doc_ids, n_in_group[n_in_group > 1])
-            yield pa.record_batch({"doc_ids": panels.to_lists()})
+            doc_ids, component, largest = (
+                members.field(name).to_numpy() for name in ("doc_id", "component", "largest")
+            )
+            pairs = _promising_pairs(piece["members"], minhash)
+            with_largest = (component == largest)[pairs].any(axis=0)
+            roots = _components(len(members), *pairs[:, ~with_largest])
+            names = np.zeros(len(members), np.int64)
+            np.add.at(names, roots, mix(~doc_ids.view(np.uint64)).view(np.int64))
+            for buckets, chosen in ((largest, with_largest), (names[roots], ~with_largest)):
+                ends = np.unique(pairs[:, chosen])
+                yield pa.record_batch({"bucket": buckets[ends], "doc_id": doc_ids[ends]})
 
 
 def exact_links(panel: pa.Table, minhash: MinHash) -> pa.Table:
-    """``(src, dst)``: a forest that connects just what the true links among the texts connect."""
+    """``(src, dst)``: a forest that connects just what the true links among the texts connect.
+
+    Its trees are shallow but have no hub, which suits the search for components.
+    """
     sets = minhash.shingle_sets(panel["text"].combine_chunks())
     shared = _intersection_sizes(sets)
     either = sets.sizes[:, None] + sets.sizes - shared
     roots = _components(len(sets), *np.nonzero(100 * shared >= minhash.percent * either))
-    doc_ids = panel["doc_id"].to_numpy()
-    linked = doc_ids != doc_ids[roots]
-    return pa.table({"src": doc_ids[linked], "dst": doc_ids[roots][linked]})
+
+    order = np.argsort(roots, kind="stable")
+    doc_ids, roots = panel["doc_id"].to_numpy()[order], roots[order]
+    first_of_tree = np.searchsorted(roots, roots)
+    parents = doc_ids[first_of_tree + (np.arange(len(sets)) - first_of_tree) // _BRANCHES]
+    linked = doc_ids != parents
+    return pa.table({"src": doc_ids[linked], "dst": parents[linked]})
 
 
-def _promising_pairs(tiles: pa.Array, minhash: MinHash) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each member with the one that follows it at distance 1, 2, ... within its tile."""
+def _promising_pairs(tiles: pa.Array, minhash: MinHash) -> np.ndarray:
+    """The two ends of the pairs from different sides and components that have a good estimate.
+
+    Each member is compared with the one that follows it at distance 1, 2, ... within its tile.
+    """
     members, sizes = tiles.flatten(), tiles.value_lengths().to_numpy()
     side, component = (members.field(name).to_numpy() for name in ("side", "component"))
     signatures = signature_matrix(members.field("signature"), minhash)
@@ -69,7 +86,7 @@ def _promising_pairs(tiles: pa.Array, minhash: MinHash) -> tuple[np.ndarray, np.
         left = left[estimates >= minhash.least_estimate]
         found.append([left, left + distance])
         if not len(active):
-            return tuple(np.hstack(found))
+            return np.hstack(found)
 
 
 def _intersection_sizes(sets: Ragged) -> np.ndarray:
