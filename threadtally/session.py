@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Unlike the default INT96, this encoding has statistics by which time filters skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Parsing bodies is bound by the CPU, so a batch is worth splitting finer than the default 4 MB.
+    "spark.sql.files.openCostInBytes": "1m",
     # Loops and streams run the same plans again, with more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
