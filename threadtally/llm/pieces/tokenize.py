@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from threadtally.llm.arrays import Ragged, in_pieces, text_pieces
 from threadtally.llm.pieces.unigram import UnigramModel, read_pieces
+from threadtally.sources.locations import Location
 
 _IDS_AT_ONCE = 2**19
 
 
 def load_model(spark: SparkSession, path: str) -> UnigramModel:
-    """The model of a SentencePiece file on any file system that Spark can read."""
-    [file] = spark.read.format("binaryFile").load(path).select("content").collect()
-    return UnigramModel(read_pieces(bytes(file.content)))
+    """The model of a SentencePiece file on any file system. Executors need not see the file."""
+    return UnigramModel(read_pieces(Location(spark, path).read_bytes()))
 
 
 def encode(docs: DataFrame, model: UnigramModel, verify: bool = False) -> DataFrame:
