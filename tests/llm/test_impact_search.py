@@ -3,7 +3,6 @@
 import math
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
@@ -32,9 +31,10 @@ def test_a_search_stops_early_where_a_few_impacts_dominate():
     assert hits.n_read < 0.5 * np.count_nonzero(vectors)
 
 
-def test_an_overflow_is_an_error_and_not_a_wrong_score():
-    with pytest.raises(OverflowError):
-        ImpactIndex(np.array([[2**40]])).search(np.array([2**40]), 1)
+def test_huge_components_give_exact_scores():
+    vectors = np.array([[2**40, 1], [2**40, -(2**40)], [3, 0], [-(2**63), 0]])
+    rows, scores, _ = ImpactIndex(vectors).search(np.array([2**40, 2**40]), 3)
+    assert list(zip(rows, scores)) == [(0, 2**80 + 2**40), (2, 3 * 2**40), (1, 0)]
 
 
 def test_many_shards_and_blocks_with_copies_and_odd_rows(spark, as_if_large):

@@ -6,7 +6,7 @@ k rows per query. A top-k that Spark applies before the shuffle merges the shard
 
 Special cases: a row with a null id, a null vector or a null component takes no part. Shorter
 vectors count as filled up with zeros. Of rows with the same id, the least vector counts. Equal
-scores go to the smaller id. A score that could overflow 64 bits raises an error.
+scores go to the smaller id. A score beyond 64 bits among a shard's best raises an error.
 """
 
 from __future__ import annotations
@@ -62,21 +62,22 @@ class ImpactIndex:
         that rescoring them costs less than the unread postings would.
         """
         if np.abs(query.astype(float)) @ self.largest >= 2.0**62:
-            raise OverflowError("these vectors' inner products may not fit in 64 bits")
+            # The bounds could overflow, so this query counts in Python's unlimited integers.
+            query = query.astype(object)
         weight = query[self.dimension]
         gain = np.maximum(weight * self.low, weight * self.high)
         queue = np.argsort(-np.abs(gain))[: np.count_nonzero(gain)]
         n_before = np.concatenate([[0], np.cumsum(self.postings.sizes[queue])])
         n_postings = n_before[-1]
 
-        credit = np.zeros(len(self.vectors), np.int64)
+        credit = np.zeros(len(self.vectors), query.dtype)
         done = 0
         for attempt in range(1, PROOF_ATTEMPTS + 1):
             stop = np.searchsorted(n_before, n_postings * attempt // PROOF_ATTEMPTS)
             read = self.postings.take(queue[done:stop])
             np.add.at(credit, read.values, np.repeat(gain[queue[done:stop]], read.sizes))
             done = stop
-            unread_gain = np.zeros(len(query), np.int64)
+            unread_gain = np.zeros_like(query)
             np.maximum.at(unread_gain, self.dimension[queue[done:]], gain[queue[done:]])
             leaders = np.argpartition(-credit, min(k, len(credit)) - 1)[:k]
             floor = (self.vectors[leaders] @ query).min()
@@ -119,7 +120,10 @@ def top_k_inner_products(
             index = ImpactIndex(vectors)
             for query_id, query in zip(query_ids, query_vectors):
                 rows, scores, _ = index.search(query, k + skip_own_id)
-                found.append([np.full(len(rows), query_id), vec_ids[rows], scores])
+                if skip_own_id:
+                    is_other = vec_ids[rows] != query_id
+                    rows, scores = rows[is_other], scores[is_other]
+                found.append([np.full(len(rows), query_id), vec_ids[rows], scores.astype(np.int64)])
         return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
 
     n_cells = {
@@ -141,8 +145,6 @@ def top_k_inner_products(
         .cogroup(in_cells(candidates, "shard", "block").groupBy(*n_cells))
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
-    if skip_own_id:
-        hits = hits.where("query_id <> vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
