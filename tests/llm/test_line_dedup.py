@@ -61,9 +61,9 @@ def test_cleaning_keeps_other_columns_and_drops_emptied_documents(spark):
     assert cleaned.dtypes == docs.dtypes
     assert rows_of(cleaned.select("doc_id", "text", "n_chars", "row")) == [
         (2, "own", 3, "extra"),
-        (3, None, None, "extra"),
-        (4, "", 0, "extra"),
-        (5, "x\ny\nz", 5, "extra"),
-        (5, "x\ny\nz", 5, "extra"),
-        (None, "a\nb\nc", 5, "extra"),
+        (3, None, -1, "extra"),
+        (4, "", -1, "extra"),
+        (5, "x\ny\nz", -1, "extra"),
+        (5, "x\ny\nz", -1, "extra"),
+        (None, "a\nb\nc", -1, "extra"),
     ]

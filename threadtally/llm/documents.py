@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtally.operators.frames import select_once
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a corpus folder, such as ``documents`` from ``documents.parquet``."""
@@ -30,11 +32,12 @@ def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def with_text(packed: DataFrame, text: Column) -> DataFrame:
-    """Unpack the result of ``with_findings`` with a new text. A column ``n_chars`` follows it."""
-    changed = packed.select(F.col("row").withField("text", text).alias("row")).select("row.*")
-    if "n_chars" not in changed.columns:
-        return changed
-    return changed.withColumn("n_chars", F.length("text").cast(changed.schema["n_chars"].dataType))
+    """Unpack the result of ``with_findings`` with a new text. ``n_chars`` follows a change."""
+    row = F.col("row").withField("text", text)
+    if length_type := dict(packed.select("row.*").dtypes).get("n_chars"):
+        unchanged = F.when(text.eqNullSafe(F.col("row.text")), F.col("row.n_chars"))
+        row = row.withField("n_chars", unchanged.otherwise(F.length(text).cast(length_type)))
+    return select_once(packed, row.alias("row")).select("row.*")
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, column: str, limit: int) -> DataFrame:
