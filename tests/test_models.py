@@ -1,7 +1,7 @@
 """Models are scored on what they were not shown, and must not see past their cutoff."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import UTC, date, datetime
 
 import numpy as np
 import pandas as pd
@@ -117,6 +117,25 @@ def test_answer_scores_rank_the_posts_that_were_answered(spark, data_dir, has_si
     assert not has_signal or area_under_curve(rows.answered, rows.p_answered) > 0.67
 
 
+def test_the_models_also_hold_at_an_earlier_cutoff(spark, large_dir):
+    cutoff = datetime(2022, 10, 1, tzinfo=UTC)
+    counts = run_sql(large_dir, sql_text("monthly_counts")).to_pandas()
+    last_month = counts[counts.month == "2022-09"].drop(columns="month")
+    rows = predictions.forecast_monthly_activity(spark, large_dir, cutoff).toPandas()
+    rows = rows[["username", "month", "forecast"]].merge(counts, how="left")
+    rows = rows.merge(last_month, "left", on="username", suffixes=("", "_before")).fillna(0)
+    errors = [np.linalg.norm(rows[guess] - rows["count"]) for guess in ("forecast", "count_before")]
+
+    truth = f"""
+        SELECT post_id, EXISTS (
+            FROM replies r WHERE r.post_id = p.post_id AND r.user_id <> p.owner_id
+            AND epoch(r.posted) - epoch(p.posted) BETWEEN 0 AND 86400) AS answered
+        FROM posts p WHERE owner_id IS NOT NULL AND posted >= TIMESTAMPTZ '{cutoff}'"""
+    posts = beside(predictions.predict_post_reply(spark, large_dir, cutoff), large_dir, truth)
+    area = area_under_curve(posts.answered, posts.p_answered)
+    assert errors[0] < errors[1] and area > 0.62
+
+
 def test_rhythm_groups_are_tighter_than_the_whole(spark, data_dir, has_signal):
     truth = f"""
         SELECT actor_id, len(hours) AS n_activities,
