@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, prose, rows_of, words
+from tests.llm.corpus import documents, physical_plan, prose, rows_of, words
 from threadtally.llm.documents import labelled_texts, read_table
 from threadtally.llm.quality import gumbel_top_k, importance_resample, keep_resampled
 
@@ -26,14 +26,19 @@ def test_the_filter_keeps_clean_rows_whole_and_drops_junk_and_blanks(spark, targ
     bad = [*SHOUTED, *STUTTERED, (None, "!! " * 99), (500, None), (501, ""), (502, " \n")]
     docs = documents(spark, good + bad, "doc kept")
     expected = documents(spark, good, "doc kept")
-    assert rows_of(keep_resampled(docs, target)) == rows_of(expected)
+    kept = keep_resampled(docs, target)
+    assert rows_of(kept) == rows_of(expected)
+    assert "Exchange" not in physical_plan(kept)
 
 
 def test_a_given_k_takes_exactly_the_greatest_keys(spark, target):
-    sample = importance_resample(documents(spark, CLEAN + SHOUTED), target, k=30).collect()
+    docs = documents(spark, CLEAN + SHOUTED)
+    sample = importance_resample(docs, target, k=30).collect()
     by_key = sorted(sample, key=lambda row: -row.sample_key)
     assert [(row.rank, row.kept) for row in by_key] == [(n, n <= 30) for n in range(1, 111)]
     assert {row.doc_id for row in by_key[100:]} == dict(SHOUTED).keys()
+    kept = keep_resampled(docs.repartition(3), target, k=30).collect()
+    assert {row.doc_id for row in kept} == {row.doc_id for row in by_key[:30]}
 
 
 def test_without_a_target_all_weights_are_equal(spark):

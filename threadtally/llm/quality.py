@@ -20,11 +20,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.llm.arrays import Ragged, text_pieces
-from threadtally.llm.documents import identity, without
+from threadtally.llm.documents import identity
 from threadtally.llm.tokens import ngram_hashes, split_words
 from threadtally.operators.ordered import in_order
 from threadtally.sources.scratch import Scratch
@@ -56,15 +56,25 @@ def importance_resample(
     greatest keys are kept. By default k is the number of documents that resemble the target, which
     makes the sample a filter: it is as large as the good part of the corpus.
     """
-    sample = _resample(docs, target, k, seed)
+    sample = _resample(docs, fit_importance_model(docs, target), k, seed)
     return sample.select("doc.doc_id", "n_grams", "log_weight", "sample_key", "rank", "kept")
 
 
 def keep_resampled(
     docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 0
 ) -> DataFrame:
-    """The documents that ``importance_resample`` keeps."""
-    return without(docs, _resample(docs, target, k, seed).where(~F.col("kept")).select("doc"))
+    """The documents that ``importance_resample`` keeps.
+
+    Each is weighed again and held against the k-th greatest key, so that no text is shuffled.
+    """
+    model = fit_importance_model(docs, target)
+    [least_key] = _resample(docs, model, k, seed).where("kept").agg(F.min("sample_key")).first()
+
+    @F.arrow_udf("double")
+    def log_weight(texts: pa.Array) -> pa.Array:
+        return _weigh(texts, model.log_ratios)["log_weight"]
+
+    return docs.where(log_weight("text") + _gumbel(identity(), seed) >= F.lit(least_key))
 
 
 def fit_importance_model(raw: DataFrame, target: DataFrame) -> ImportanceModel:
@@ -88,9 +98,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int) -> DataFrame:
 
     The ranks are exact and come from a range-partitioned sort, so k may be most of the corpus.
     """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc"), 12)
-    gumbel = -F.log(-F.log((bits + 0.5) / 2**52))
-    keyed = weights.withColumn("sample_key", F.col("log_weight") + gumbel)
+    keyed = weights.withColumn("sample_key", F.col("log_weight") + _gumbel(F.col("doc"), seed))
     ranked = in_order(keyed, F.desc("sample_key"), "doc").numbered("rank")
     return ranked.withColumn("kept", F.isnotnull("sample_key") & (F.col("rank") <= k))
 
@@ -105,8 +113,12 @@ def hashed_ngrams(texts: pa.Array) -> Iterator[Ragged]:
         yield Ragged(((grams.values >> 32) * N_BUCKETS >> 32).astype(np.intp), grams.offsets)
 
 
-def _resample(docs: DataFrame, target: DataFrame, k: int | None, seed: int) -> DataFrame:
-    model = fit_importance_model(docs, target)
+def _gumbel(doc: Column, seed: int) -> Column:
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc), 12)
+    return -F.log(-F.log((bits + 0.5) / 2**52))
+
+
+def _resample(docs: DataFrame, model: ImportanceModel, k: int | None, seed: int) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
         weights = scratch.keep(_log_weights(docs, model.log_ratios).distinct())
         if k is None:
@@ -135,14 +147,24 @@ def _log_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     """``(doc, n_grams, log_weight)`` for every row."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in text_pieces(batches):
-            n_grams, total = np.zeros(len(piece), np.int64), np.zeros(len(piece))
-            for grams in hashed_ngrams(piece["text"]):
-                n_grams += grams.sizes
-                total += np.bincount(grams.row_numbers(), ratios[grams.values], len(piece))
-            weights = pa.array(total / np.maximum(n_grams / PASSAGE_GRAMS, 1), mask=n_grams == 0)
-            yield pa.record_batch({"doc": piece["doc"], "n_grams": n_grams, "log_weight": weights})
+        for batch in batches:
+            yield pa.record_batch({"doc": batch["doc"], **_weigh(batch["text"], ratios)})
 
     texts = docs.select(identity(), "text")
     doc_type = texts.schema["doc"].dataType.simpleString()
     return texts.mapInArrow(weigh, f"doc {doc_type}, n_grams long, log_weight double")
+
+
+def _weigh(texts: pa.Array, ratios: np.ndarray) -> dict[str, pa.Array]:
+    """``n_grams`` and ``log_weight`` of each text. Neither depends on the texts around it."""
+    sums = [np.zeros((2, 0))]
+    for piece in text_pieces([pa.record_batch({"text": texts})]):
+        sums.append(np.zeros((2, len(piece))))
+        for grams in hashed_ngrams(piece["text"]):
+            total = np.bincount(grams.row_numbers(), ratios[grams.values], len(piece))
+            sums[-1] += [grams.sizes, total]
+    n_grams, total = np.hstack(sums)
+    return {
+        "n_grams": pa.array(n_grams.astype(np.int64)),
+        "log_weight": pa.array(total / np.maximum(n_grams / PASSAGE_GRAMS, 1), mask=n_grams == 0),
+    }
