@@ -10,7 +10,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtally.jobs import collect, maintain, merge, publish
+from threadtally.jobs import collect, erase, maintain, merge, publish
 from threadtally.operators.listing import list_rows
 from threadtally.operators.thread_documents import PART_SIZE
 from threadtally.operators.timeline import Cursor, archive_status, table_counts
@@ -101,6 +101,7 @@ def build_parser() -> ArgumentParser:
     )
     add(_status, "archive")
     add(_compact, "archive")
+    add(_erase, "archive", "output", "format").add_argument("people", help="table with a column id")
     add(_superseded).add_argument("folder")
     add(_sample, "archive", "output", "fraction", "seed")
     add(_report, "archive", "output", "as-of")
@@ -172,6 +173,13 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     _show(summary.groupBy("table_name").sum("n_rows", "n_replaced"))
 
 
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Write an archive's successor, without the listed users and all that they wrote."""
+    people = spark.read.load(args.people, args.format, header=True, mode="FAILFAST")
+    erase.erase_users(people, args.archive, args.output)
+    print(f"Use {args.output} from now on. {args.archive} still holds the erased rows: delete it.")
+
+
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List what is no longer read in an archive or output folder."""
     for path in maintain.superseded_paths(spark, args.folder):

@@ -15,7 +15,7 @@ from threadtally.functions.times import cursor_text
 from threadtally.operators.listing import compare_written, mark_changes
 from threadtally.operators.responses import check_responses, reject_records, valid_tables
 from threadtally.operators.timeline import archive_status, backfill, resume_cursor
-from threadtally.schemas import POST, REPLY, SOURCE, USER, USUAL_KEYS, KeyMapping, Tables
+from threadtally.schemas import POST, REPLY, SOURCE, USER, USUAL_KEYS, Entity, KeyMapping, Tables
 from threadtally.session import concurrently
 from threadtally.sources.archive import Archive
 from threadtally.sources.landing import Landing
@@ -96,12 +96,12 @@ def store(
     stops earlier has not moved the cursor past any reply or user that it still owes.
     """
     number = F.lit(archive.source_number(source))
-    records = Tables(*(rows.withColumn(SOURCE, number) for rows in records))
-    steps = [
-        lambda: write(archive.table(USER), records.users),
-        lambda: write(archive.table(REPLY), records.replies),
-    ]
+
+    def write_table(entity: Entity, rows: DataFrame) -> DataFrame:
+        return write(archive.table(entity), archive.admit(entity, rows).withColumn(SOURCE, number))
+
+    steps = [lambda: write_table(USER, records.users), lambda: write_table(REPLY, records.replies)]
     if rejects is not None:
         steps.append(lambda: archive.add_rejects(rejects.withColumn(SOURCE, number)))
     users, replies, *_ = concurrently(archive.spark, *steps)
-    return Tables(users, write(archive.table(POST), records.posts), replies)
+    return Tables(users, write_table(POST, records.posts), replies)

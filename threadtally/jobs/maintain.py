@@ -27,9 +27,10 @@ def import_table(rows: DataFrame, entity: Entity, archive_dir: str) -> DataFrame
     They count as older than anything written to the archive, so they replace no collected row.
     """
     key = F.coalesce(entity.key, F.raise_error(f"cannot import a row without {entity.key}"))
-    table = Archive.create(rows.sparkSession, archive_dir).table(entity)
+    archive = Archive.create(rows.sparkSession, archive_dir)
     unstamped = with_stamps(rows.select(*entity.fields).withColumn(entity.key, key))
-    return table.upsert(unstamped.withColumn(SOURCE, F.lit(None).cast("int")))
+    admitted = archive.admit(entity, unstamped)
+    return archive.table(entity).upsert(admitted.withColumn(SOURCE, F.lit(None).cast("int")))
 
 
 def compact_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -65,7 +66,7 @@ def sample_archive(
     sample = Archive.create(spark, sample_dir)
     if sample.root.absolute() == source.root.absolute():
         raise ValueError("a sample cannot replace the archive that it is drawn from")
-    chosen = sample_threads(source.read(), fraction, seed)
+    chosen = map(sample.admit, ENTITIES, sample_threads(source.read(), fraction, seed))
     writes = (partial(sample.table(e).replace, rows) for e, rows in zip(ENTITIES, chosen))
     return Tables(*concurrently(spark, *writes))
 

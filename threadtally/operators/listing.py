@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.operators.frames import matching, union_all
-from threadtally.schemas import ENTITIES, EXACT_JSON_TIMES, Entity, Tables
+from threadtally.schemas import ENTITIES, EXACT_JSON_TIMES, POST, Entity, Tables
 
 
 def list_rows(tables: Tables, *extra: str) -> DataFrame:
@@ -28,6 +28,22 @@ def list_rows(tables: Tables, *extra: str) -> DataFrame:
     return union_all(map(listed, ENTITIES, tables))
 
 
+def list_people(tables: Tables) -> DataFrame:
+    """``(table_name, id, actor_id, post_user_id, text)``: every row with the users it names."""
+
+    def listed(entity: Entity, rows: DataFrame) -> DataFrame:
+        named = F.col("user_id") if entity is POST else F.lit(None).cast("bigint")
+        return rows.select(
+            F.lit(entity.table).alias("table_name"),
+            F.col(entity.key).alias("id"),
+            F.col(entity.actor or entity.key).alias("actor_id"),
+            named.alias("post_user_id"),
+            F.col(entity.text).alias("text"),
+        )
+
+    return union_all(map(listed, ENTITIES, tables))
+
+
 def compare_written(stored: Tables, written: Tables) -> Tables:
     """Add ``was_stored`` and ``change`` (inserted, updated or unchanged) to the written rows."""
 

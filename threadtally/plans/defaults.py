@@ -7,6 +7,7 @@ from threadtally.operators.timeline import Cursor
 REPORT_DATE = date(2024, 5, 15)
 YEAR_END_REPORT = date(2024, 12, 15)
 MATRIX_NAMES = ("Q.X.", "Zuvi", "month", "nobody", "zuvi")
+ERASED_NAMES = ("Zuvi",)
 READER_ZONE = "Australia/Sydney"
 PAGE_CURSOR = Cursor(datetime(2022, 2, 14, 12, tzinfo=UTC), 202068636000000)
 

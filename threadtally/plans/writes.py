@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from threadtally.jobs import maintain
+from threadtally.jobs import collect, erase, maintain
 from threadtally.operators import activity, history
+from threadtally.operators.listing import list_people
+from threadtally.plans.defaults import ERASED_NAMES
 from threadtally.schemas import ARRIVAL, ENTITIES, POST, REPLY, SOURCE, USER, Entity
 from threadtally.session import concurrently
 from threadtally.sources.archive import Archive
@@ -38,6 +42,21 @@ def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain.compact_archive(spark, archive.root.path)
 
 
+def erase_users(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = ERASED_NAMES
+) -> DataFrame:
+    """The archive after erasing the nameless and the named users, and then merging in the logs.
+
+    A log can credit a stored row to an erased person. A second erasure takes it out of the files.
+    """
+    export, name = Export(spark, data_dir), F.col("display_name")
+    people = export.table(USER).where(name.isNull() | name.isin(list(names)))
+    archive = erase.erase_users(people, data_dir, scratch_path(spark, "archive"))
+    collect.store(archive, "logs", export.logs())
+    purged = erase.erase_users(people, archive.root.path, scratch_path(spark, "archive"))
+    return list_people(purged.read())
+
+
 def update_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the stored monthly counts that the logs' rows, edits and renames change."""
     export, counts_dir = Export(spark, data_dir), scratch_path(spark, "counts")

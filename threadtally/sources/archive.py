@@ -17,6 +17,7 @@ from threadtally.schemas import (
     Entity,
     Tables,
 )
+from threadtally.sources.erasures import Erasures
 from threadtally.sources.locations import Location, OwnFolder
 from threadtally.sources.tables import KeyedTable, Table
 
@@ -46,13 +47,15 @@ class Archive:
         pointer = self.root / _BASE_POINTER
         self._base = Location(spark, pointer.read_text()) if pointer.exists() else self.root
         self.rejects = Table(spark, f"{self.root.path}/rejects", REJECT_SCHEMA, sorted_by="seq")
+        self.erasures = Erasures(self.root)
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, base: str | None = None) -> Archive:
         """Open an archive, creating its tables if they are absent and leaving their data alone.
 
         A new archive can be laid over the export folder ``base``, which is not copied. If
-        ``base`` is an archive that has been written to, its current rows are copied instead.
+        ``base`` is an archive that has been written to, its current rows are copied instead, and
+        its erasures go on to hold.
         """
         root = Location(spark, path)
         if base:
@@ -75,6 +78,7 @@ class Archive:
             key=[entity.key],
             order=[SOURCE, *ARRIVAL],
             base=base.path if has_base else None,
+            hidden=self.erasures.hidden(entity) if self.erasures.exist() else None,
         )
 
     def all_tables(self) -> list[Table]:
@@ -98,10 +102,14 @@ class Archive:
         (self.root / f"{_SOURCES}/{len(known):010d}").write_text(name)
         return len(known)
 
+    def admit(self, entity: Entity, versions: DataFrame) -> DataFrame:
+        """The part of some writes that the archive's erasures allow. Every writer has to ask."""
+        return self.erasures.admit(entity, versions) if self.erasures.exist() else versions
+
     def upsert(self, entity: Entity, versions: DataFrame, source: str) -> DataFrame:
         """Merge in stamped rows from the named source, and return those that were written."""
         number = F.lit(self.source_number(source))
-        return self.table(entity).upsert(versions.withColumn(SOURCE, number))
+        return self.table(entity).upsert(self.admit(entity, versions).withColumn(SOURCE, number))
 
     def create_views(self) -> Tables:
         """Make the current rows available to Spark SQL as ``users``, ``posts`` and ``replies``."""
@@ -151,4 +159,6 @@ def _start_from(root: Location, base: Archive) -> None:
     if not noted.exists() or noted.read_text() != base.root.absolute():
         raise ValueError(f"{root.path} is in use and was not created on {base.root.path}")
     if not pointer.exists():
+        if base.erasures.exist():
+            Erasures(root).inherit(base.erasures)
         pointer.write_text(base.plain_tables(root).absolute())

@@ -249,7 +249,8 @@ class KeyedTable(Table):
     """A table in which each key has one current row: the written row that is greatest by ``order``.
 
     Writing costs in proportion to the new rows. Reading merges the commits, and needs no shuffle
-    once the table has been compacted. Rows given to ``replace`` must have distinct keys.
+    once the table has been compacted. Rows given to ``replace`` must have distinct keys. A key that
+    the table ``hidden`` lists has no current row.
     """
 
     def __init__(
@@ -261,19 +262,36 @@ class KeyedTable(Table):
         order: Sequence[str] = ARRIVAL,
         base: str | None = None,
         sorted_by: str | None = None,
+        hidden: Table | None = None,
     ):
         super().__init__(spark, path, schema, base, sorted_by or key[-1])
         self.key = list(key)
         self.order = list(order)
+        self.hidden = hidden
+
+    def version(self) -> int:
+        return super().version() + (self.hidden.version() if self.hidden else 0)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current row of each key, now or just before the given number.
+        """The current row of each key, now or just before the given number."""
+        rows = self._merged(self.live_commits(before))
+        return rows.join(self.hidden.read(), self.key, "left_anti") if self.hidden else rows
+
+    def upsert(self, versions: DataFrame) -> DataFrame:
+        """Insert or replace rows, and return those written: the ones newer than the stored."""
+        winners = latest_rows(versions, self.key, self.order)
+        if commits := self.live_commits():
+            stored = look_up(self._scan(list(map(self._path, commits))), versions, self.key)
+            return self.append(newer_rows(winners, stored, self.key, self.order))
+        return self.append(winners) if self.base else self.replace(winners)
+
+    def _merged(self, commits: list[Commit]) -> DataFrame:
+        """The greatest written row of each key.
 
         The settled rows, which are the base or the last full commit, are usually most of the table.
         Only those whose key was written again take part in the merge. As long as these keys are few
         enough for Spark to broadcast, the others are not even shuffled.
         """
-        commits = self.live_commits(before)
         paths = self._paths(commits)
         appended = [self._path(commit) for commit in commits if not commit.full]
         if not appended:
@@ -285,13 +303,5 @@ class KeyedTable(Table):
             versions = versions.unionByName(matching(settled, versions, self.key))
         return latest_rows(versions, self.key, self.order).unionByName(untouched)
 
-    def upsert(self, versions: DataFrame) -> DataFrame:
-        """Insert or replace rows, and return those written: the ones newer than the stored."""
-        winners = latest_rows(versions, self.key, self.order)
-        if commits := self.live_commits():
-            stored = look_up(self._scan(list(map(self._path, commits))), versions, self.key)
-            return self.append(newer_rows(winners, stored, self.key, self.order))
-        return self.append(winners) if self.base else self.replace(winners)
-
     def _fold(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.key, self.order)

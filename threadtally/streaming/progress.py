@@ -43,9 +43,9 @@ class Progress:
     """A table with one row of figures per batch, which can be read during the run.
 
     A row is worked out from the one before and the keys that the batch wrote. The archive is
-    counted in full only if the row before does not describe it: after a failed batch, or when
-    another job has written to it. Post times are scanned only if an edit moves in an end of their
-    range.
+    counted in full only if the row before does not describe it: after a failed batch, when another
+    job has written to it, or when the batch erases a key. Post times are scanned only if an edit
+    moves in an end of their range.
     """
 
     def __init__(self, archive: Archive, progress_dir: str):
@@ -59,9 +59,10 @@ class Progress:
         earlier = self.table.read().where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id"))
         _, *figures, versions = earlier.withColumns({t: F.unix_micros(t) for t in _TIMES}).first()
         before, is_described = self.archive.read(), versions == self._versions()
+        erased_before = self.archive.erasures.version()
         written = write()
         after = self.archive.read()
-        if is_described:
+        if is_described and erased_before == self.archive.erasures.version():
             self._record(batch_id, _advance(_Figures(*figures), before, written, after))
         else:
             self._record(batch_id, _count(after))
