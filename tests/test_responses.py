@@ -78,6 +78,7 @@ def test_fields_are_typed_alike_in_regular_and_irregular_bodies(spark):
 
 def test_numbers_in_string_fields_keep_their_spelling(spark):
     values = ["1.10", "1e3", "-0", "20240301.5", "1E+999", "123456789012345678.901", '{"a":[1.10]}']
+    values += ["1e-3", "-2.50E-07", "-0.0", "-12"]
     content = 'not a number \\": 1.10, ' * 20_000
     record = {**SENT, "lang": "?", "content": content}
     templates = [body(record, *more, users={"1": user(1, "?")}) for more in ([], [2.5])]

@@ -35,7 +35,8 @@ _ITEMS, _END, _AS_WRITTEN = (f"k{uuid.uuid4().hex}" for _ in range(3))
 # The JSON numbers that the parser would respell: those with a fraction or exponent, and -0.
 _FRAGILE = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*+[,\]}])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_MAY_HOLD_FRAGILE = rf"[:,\[]\s*+{_FRAGILE}"
+# How each of them ends. Unlike the start of a value, that is rare, and so cheap to search for.
+_MAY_HOLD_FRAGILE = r"[-+.eE]\d(?<![^eE]-[1-9])\d*+\s*+[,\]}]"
 _NEXT_FRAGILE = rf'\G((?:[^"\d-]++|{_STRING}|(?!{_FRAGILE})[\d-]++)*+)({_FRAGILE})'
 _QUOTED_FRAGILE = rf'"{_AS_WRITTEN}([^"]*)"|^{_AS_WRITTEN}'
 

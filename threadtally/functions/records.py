@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from threadtally.functions.times import parse_time_text
-from threadtally.functions.values import nested_literal
 from threadtally.schemas import USUAL_KEYS, Entity, KeyMapping
 
 _INTEGER_TYPES = ("int", "bigint")
@@ -34,15 +33,15 @@ def record_fault(
     ``typed`` is the record's ``typed_record``, passed in so that nothing is converted twice.
     """
     sent_as = {name: keys.get(name, name) for name in entity.fields}
-    declared = nested_literal(list(sent_as.values()), "array<string>")
-    absent = F.array_except(declared, F.map_keys(record))
+    sent_keys = F.map_keys(record)
+    absent = (~F.array_contains(sent_keys, key) for key in sent_as.values())
     mistyped = (
         typed[name].isNull() & record[sent_as[name]].isNotNull()
         for name, sql_type in entity.fields.items()
         if sql_type in _INTEGER_TYPES
     )
     fault = (
-        F.when(record.isNull() | (F.size(absent) > 0), "missing_field")
+        F.when(record.isNull() | reduce(or_, absent), "missing_field")
         .when(record[sent_as[entity.key]].isNull(), "null_key")
         .when(reduce(or_, mistyped), "bad_type")
     )
@@ -53,7 +52,9 @@ def record_fault(
 
 def whole_number(text: Column, sql_type: str) -> Column:
     """The value of digits with an optional minus, if it fits the integer type; otherwise null."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast(sql_type))
+    value = text.try_cast(sql_type)
+    # Nearly every number is spelled as Spark would print it, which spares it the pattern.
+    return F.when((value.cast("string") == text) | text.rlike(_WHOLE_NUMBER), value)
 
 
 def _typed(text: Column, sql_type: str) -> Column:

@@ -18,6 +18,8 @@ _SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Parsing bodies is bound by the CPU, so a batch is worth splitting finer than the default 4 MB.
     "spark.sql.files.openCostInBytes": "1m",
+    # The same holds after a shuffle, where the default of 1 MB a task would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Loops and streams run the same plans again, with more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of plans.
