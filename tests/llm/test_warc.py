@@ -2,12 +2,14 @@
 
 import gzip
 import hashlib
+import io
+import tracemalloc
 
 import pytest
 
 from tests.llm.corpus import in_fixed_order, prose, rows_of, table
 from threadtally.llm.warc.reader import DamagedArchive, read_warc
-from threadtally.llm.warc.records import record_bytes
+from threadtally.llm.warc.records import record_bytes, skip_record
 from threadtally.llm.warc.writer import write_warc
 
 PAGES = "page_id long, url string, html string, hash string"
@@ -63,6 +65,21 @@ def test_records_inside_payloads_are_rejected_wherever_blocks_begin(spark, tmp_p
     assert rows_of(records.select("payload")) == in_fixed_order(expected)
 
 
+@pytest.mark.parametrize("compressed", [False, True])
+def test_a_huge_candidate_is_judged_without_holding_it(compressed):
+    zeros = bytes(100 * 2**20)
+    candidate = gzip.compress(zeros) if compressed else resource(zeros)
+    stream = io.BytesIO(candidate)
+    tracemalloc.start()
+    try:
+        is_record = skip_record(stream, len(candidate), compressed)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert is_record == (stream.tell() == len(candidate)) == (not compressed)
+    assert peak_bytes < len(zeros) / 3
+
+
 def test_a_file_that_is_cut_off_is_reported(spark, tmp_path):
     first = resource(b"whole")
     # Deliberately damaged: the second record lacks its end, but holds a whole one.

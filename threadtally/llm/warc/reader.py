@@ -42,6 +42,7 @@ from threadtally.llm.warc.records import (
     file_system,
     read_fields,
     read_record,
+    skip_record,
     whole_number,
 )
 from threadtally.sources.scratch import Scratch, materialize
@@ -132,7 +133,7 @@ def _find_candidates(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         links = []
         for found in re.finditer(re.escape(magic), stream.read(end - start + len(magic) - 1)):
             stream.seek(start + found.start())
-            if read_record(stream, file_bytes, compressed):
+            if skip_record(stream, file_bytes, compressed):
                 links.append((start + found.start(), stream.tell()))
         if links:
             offsets, successors = np.array(links).T

@@ -54,6 +54,15 @@ def read_record(stream: BinaryIO, file_bytes: int, compressed: bool) -> Record |
     return record if content.tell() == len(member) else None
 
 
+def skip_record(stream: BinaryIO, file_bytes: int, compressed: bool) -> bool:
+    """Whether a record starts at the stream's position, which then moves past it.
+
+    A plain block is not read, since a header inside a payload can claim the rest of the file.
+    """
+    found = read_record(stream, file_bytes, True) if compressed else _read_frame(stream, file_bytes)
+    return found is not None
+
+
 def read_fields(stream: BinaryIO) -> dict[str, str] | None:
     """The ``Name: value`` lines up to a blank one. None if a line has another form."""
     fields, name = {}, None
@@ -76,27 +85,37 @@ def whole_number(text: str | None) -> int | None:
 
 
 def _read_plain(stream: BinaryIO, file_bytes: int) -> Record | None:
+    if not (frame := _read_frame(stream, file_bytes)):
+        return None
+    fields, start, length = frame
+    stream.seek(start)
+    return Record(fields, stream.read(length + len(BLANK_LINE))[:length])
+
+
+def _read_frame(stream: BinaryIO, file_bytes: int) -> tuple[dict[str, str], int, int] | None:
+    """A plain record's fields and the start and length of its block, from its two ends alone."""
     if not _VERSION_LINE.fullmatch(stream.read(len(b"WARC/1.1\r\n"))):
         return None
     fields = read_fields(stream) or {}
     start, length = stream.tell(), whole_number(fields.get("content-length"))
     if length is None or not 0 <= length <= file_bytes - start:
         return None
-    # Looking at the end first spares reading the block of a false candidate.
     stream.seek(start + length)
-    if stream.read(len(BLANK_LINE)) != BLANK_LINE:
-        return None
-    stream.seek(start)
-    return Record(fields, stream.read(length + len(BLANK_LINE))[:length])
+    return (fields, start, length) if stream.read(len(BLANK_LINE)) == BLANK_LINE else None
 
 
 def _inflate(stream: BinaryIO) -> bytes:
-    """The content of the gzip member at the stream's position; empty if it is not intact."""
-    inflater, parts = zlib.decompressobj(_GZIP), []
+    """The content of the gzip member at the stream's position; empty if it is not intact.
+
+    A member that does not begin like a record, such as an archived download, is given up at once.
+    """
+    inflater, content = zlib.decompressobj(_GZIP), bytearray()
     try:
         while not inflater.eof and (chunk := stream.read(_INFLATE_BYTES)):
-            parts.append(inflater.decompress(chunk))
+            content += inflater.decompress(chunk)
+            if not PLAIN_MAGIC.startswith(content[: len(PLAIN_MAGIC)]):
+                return b""
     except zlib.error:
         return b""
     stream.seek(-len(inflater.unused_data), io.SEEK_CUR)
-    return b"".join(parts) if inflater.eof else b""
+    return bytes(content) if inflater.eof else b""
