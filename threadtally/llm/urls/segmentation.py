@@ -10,6 +10,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +51,13 @@ def count_unigrams(texts: DataFrame, listed_words: Sequence[str] = ()) -> Unigra
 def segment_names(names: DataFrame, unigrams: Unigrams) -> DataFrame:
     """``(name, words)`` for a written table of distinct, non-empty names."""
     total = unigrams.total
-    split = F.udf(lambda name, counts: best_split(name, counts, total), "array<string>")
+
+    @F.arrow_udf("array<string>")
+    def split(batch: pa.Array, counts: pa.Array) -> pa.Array:
+        rows = zip(batch.to_pylist(), counts.to_pylist())
+        words = [best_split(name, dict(known), total) for name, known in rows]
+        return pa.array(words, pa.list_(pa.string()))
+
     longest = F.least(F.length("name") - F.col("start") + 1, F.lit(MAX_WORD_LETTERS))
     substrings = (
         names.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("name"))))
