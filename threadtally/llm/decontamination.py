@@ -70,14 +70,15 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The documents in which no window of the benchmark occurs."""
-    return without(docs, find_leaks(docs, benchmark, window_words).select("doc"))
+    return without(docs, find_leaks(docs, _unnamed(benchmark), window_words).select("doc"))
 
 
 def cut_contaminated_spans(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """All documents, less the words that are hit and the punctuation that follows each of them."""
-    found = with_findings(docs, find_leaks(docs, benchmark, window_words).select("doc", "spans"))
+    leaks = find_leaks(docs, _unnamed(benchmark), window_words)
+    found = with_findings(docs, leaks.select("doc", "spans"))
     text, spans = F.col("row.text"), F.col("spans")
     remaining = using(
         F.regexp_extract_all(text, F.lit(_WORD + _GAP), 0),
@@ -117,6 +118,11 @@ def find_leaks(
         )
 
 
+def _unnamed(benchmark: DataFrame) -> DataFrame:
+    """The items without ids, so that a hit on a prompt which many share carries no list of them."""
+    return benchmark.select(F.lit(None).cast("long").alias("item_id"), "text")
+
+
 def _words() -> Column:
     return F.regexp_extract_all(ascii_lower(or_empty("text")), F.lit(_WORD), 0)
 
