@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import documents, in_fixed_order, rows_of, table
 from threadtally.llm.decontamination import (
     contamination_report,
@@ -83,3 +85,32 @@ def test_a_benchmark_broadcast_in_parts_matches_brute_force(spark, as_if_large):
         for doc, spans, item_ids in rows_of(leaks)
     ]
     assert in_fixed_order(found) == in_fixed_order(expected)
+
+
+def test_items_with_one_opening_are_told_apart_up_to_the_end_of_a_text(spark):
+    items = benchmark(spark, [(1, "a b c"), (2, "a b c d"), (3, "a b c d e f"), (4, "ab c d")])
+    docs = documents(spark, [(1, "x a b c d"), (2, "a b c d e x"), (3, "a b"), (4, "a bc d")])
+    assert rows_of(contamination_report(docs, items)) == [
+        (1, 5, 4, [(1, 5)], [1, 2]),
+        (2, 6, 4, [(0, 4)], [1, 2]),
+        (3, 2, 0, [], []),
+        (4, 3, 0, [], []),
+    ]
+
+
+def test_words_that_only_share_a_hash_with_a_window_are_no_hit(spark, monkeypatch):
+    docs, items = documents(spark, DOCS), benchmark(spark, ITEMS)
+    expected = rows_of(contamination_report(docs, items))
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(F.hash(*columns), 2))
+    assert rows_of(contamination_report(docs, items)) == expected
+
+
+def test_a_passage_in_a_third_of_the_documents_is_found_in_each(spark, as_if_large):
+    docs = documents(spark, [(i, f"text {i}" + " secret" * (i % 3 == 0)) for i in range(900)])
+    kept = drop_contaminated(docs, benchmark(spark, ITEMS))
+    assert {row.doc_id for row in kept.collect()} == {i for i in range(900) if i % 3}
+
+
+def test_an_empty_benchmark_hits_nothing(spark):
+    docs = documents(spark, DOCS)
+    assert rows_of(drop_contaminated(docs, benchmark(spark, []))) == rows_of(docs)

@@ -2,9 +2,10 @@
 
 Texts are normalised to words: A to Z are lower-cased, and every ASCII character other than a
 letter or digit separates. Each run of ten words of an item is a window; a shorter item is one
-window. The windows are broadcast as a hash table. Every window of every document is hashed and
-looked up where it is read, and each hit is verified word by word, so only true hits are shuffled.
-Everything runs in the JVM.
+window. Only the windows' hashes are broadcast. Each place in a document is looked up where it is
+read: first by its opening words, which tell what lengths of window could start there, and then by
+the hashes of just those windows. Each hit is verified against the benchmark's own words, in a join
+that is salted for passages which many documents share. Everything runs in the JVM.
 
 Special cases: null and empty texts have no words, so they neither hit nor are hit. Repeated items
 count once. An item with a null id hits words but is not listed. Every row of the documents gets a
@@ -14,7 +15,6 @@ result, whether its id is null or repeated.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,21 +26,26 @@ from threadtally.llm.columns import (
     or_empty,
     outside_spans,
     positions,
+    span,
     span_total,
 )
 from threadtally.llm.documents import identity, with_findings, with_text, without
 from threadtally.operators.frames import select_once, union_all
+from threadtally.operators.skew import join_lookup
 from threadtally.sources.scratch import Scratch, materialize
 
 WINDOW_WORDS = 10
-# A benchmark whose windows take more is broadcast in parts of this size, one scan for each.
+# A benchmark whose hashes take more is broadcast in parts of this size, one scan for each.
 BROADCAST_BYTES = 128 * 2**20
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, these become a bit table in Java's matcher, which would test ranges in turn.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _GAP = f"[{_SEPARATORS}]*"
-# What a word or an item id takes in a broadcast row besides its characters.
-_BYTES_PER_ELEMENT = 24
+# The most that a window adds to the broadcast rows: its hash, and its opening with its length.
+_BYTES_PER_WINDOW = 64
+# So many words make an opening, unless the shortest window has fewer.
+_OPENING_WORDS = 3
 
 
 def contamination_report(
@@ -97,16 +102,14 @@ def find_leaks(
     """``(doc, spans, item_ids)`` for the documents with a hit, as a written table."""
     with Scratch(docs.sparkSession) as scratch:
         windows = scratch.keep(_benchmark_windows(benchmark, window_words))
-        n_elements = F.size("window") + F.size("item_ids")
-        row_bytes = F.octet_length(F.array_join("window", "")) + _BYTES_PER_ELEMENT * n_elements
-        n_bytes, lengths = windows.agg(F.sum(row_bytes), F.collect_set(F.size("window"))).first()
-        n_parts = math.ceil((n_bytes or 1) / broadcast_bytes)
-        hits = union_all(
-            scratch.keep(_scan(docs, windows.where(F.pmod("hash", n_parts) == part), lengths))
-            for part in range(n_parts)
-        )
+        n_windows, shortest = windows.agg(F.count("*"), F.min("length")).first()
+        n_parts = math.ceil(max(n_windows, 1) * _BYTES_PER_WINDOW / broadcast_bytes)
+        opening_words = min(shortest or 1, _OPENING_WORDS)
+        parts = (windows.where(F.pmod(F.hash("window"), n_parts) == n) for n in range(n_parts))
+        suspects = union_all(scratch.keep(_scan(docs, part, opening_words)) for part in parts)
+        hits = join_lookup(suspects, windows, "window", spread_by="doc")
         per_document = hits.groupBy("doc").agg(
-            F.collect_set(F.struct("start", "end")).alias("hits"),
+            F.collect_set(span(F.col("start"), F.col("start") + F.col("length"))).alias("hits"),
             F.flatten(F.collect_set("item_ids")).alias("item_ids"),
         )
         return materialize(
@@ -128,32 +131,33 @@ def _words() -> Column:
 
 
 def _benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
-    """``(window, item_ids, hash)``, one row per distinct window."""
+    """``(window, length, item_ids)`` for each distinct window, its words joined by spaces."""
 
     def windows(words: Column) -> Column:
         count = F.greatest(F.size(words) - window_words + 1, F.least(F.size(words), F.lit(1)))
         return F.transform(positions(count), lambda start: F.slice(words, start + 1, window_words))
 
     return (
-        benchmark.select("item_id", F.explode(using(_words(), windows)).alias("window"))
-        .groupBy("window")
+        benchmark.select("item_id", F.explode(using(_words(), windows)).alias("words"))
+        .groupBy(F.array_join("words", " ").alias("window"), F.size("words").alias("length"))
         .agg(F.collect_set("item_id").alias("item_ids"))
-        .withColumn("hash", F.xxhash64("window"))
     )
 
 
-def _scan(docs: DataFrame, windows: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """``(doc, start, end, item_ids)`` for every verified occurrence of one of the windows."""
+def _scan(docs: DataFrame, windows: DataFrame, opening_words: int) -> DataFrame:
+    """``(doc, start, window)`` wherever a document's words have the hash of one of the windows."""
 
-    def words_from_start(length: Column) -> Column:
-        return F.slice("words", F.col("start") + 1, length)
+    def opening(start: Column) -> Column:
+        return F.xxhash64(*(F.get("words", start + step) for step in range(opening_words)))
 
-    length = F.col("length")
+    known = windows.select(F.split("window", " ").alias("words"), "length")
+    openings = known.select(opening(F.lit(0)).alias("opening"), "length").distinct()
+    hashes = known.select(F.xxhash64("words").alias("hash"))
+    words = F.slice("words", F.col("start") + 1, F.col("length"))
     return (
         select_once(docs, identity(), _words().alias("words"))
-        .withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-        .withColumn("start", F.explode(positions(F.size("words") - length + 1)))
-        .join(F.broadcast(windows), F.xxhash64(words_from_start(length)) == F.col("hash"))
-        .where(words_from_start(F.size("window")) == F.col("window"))
-        .select("doc", "start", (F.col("start") + F.size("window")).alias("end"), "item_ids")
+        .withColumn("start", F.explode(positions(F.size("words") - opening_words + 1)))
+        .join(F.broadcast(openings), opening(F.col("start")) == F.col("opening"))
+        .join(F.broadcast(hashes), F.xxhash64(words) == F.col("hash"), "left_semi")
+        .select("doc", "start", F.array_join(words, " ").alias("window"))
     )
