@@ -5,6 +5,7 @@ import pytest
 
 from tests.builders import frame, rows_of
 from threadtally.sources import tables
+from threadtally.sources.locations import Location
 from threadtally.sources.tables import KeyedTable, Table
 
 SCHEMA = "id bigint, text string, seq bigint, pos int"
@@ -24,6 +25,20 @@ def content(table, **options):
     return sorted(rows_of(table.read(**options)))
 
 
+def test_a_folder_lists_its_names_as_they_are_spelled(spark, tmp_path):
+    folder = Location(spark, tmp_path)
+    assert folder.names() == (folder / "absent").names() == []
+    names = ["a, b", "50%20#?", "line\nbreak", "été", *map(str, range(500))]
+    for name in names:
+        (tmp_path / name).touch()
+    assert folder.names() == sorted(names)
+
+
+def test_an_empty_path_is_refused(spark):
+    with pytest.raises(ValueError, match="must name"):
+        Table(spark, "", SCHEMA)
+
+
 def test_a_new_table_is_empty_and_has_its_columns(table):
     table.create()
     assert table.read().columns == ["id", "text", "seq", "pos"]
