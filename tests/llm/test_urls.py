@@ -85,3 +85,15 @@ def test_labelled_examples_replace_the_word_list(spark, unigrams):
     labelled = table(spark, "url string, blocked boolean", examples)
     judged = filter_urls(pages, unigrams, examples=labelled)
     assert rows_of(judged.select("page_id", "verdict")) == [(1, "block"), (2, "allow")]
+
+
+def test_every_word_of_a_very_long_url_is_scored(spark, unigrams, as_if_large):
+    examples = [("http://bonus.test", True), ("http://news.test", False)]
+    paths = {1: "/news" * 20_000 + "/bonus" * 20_001, 2: "/bonus" * 20_000 + "/news" * 20_001}
+    pages = table(spark, PAGES, [(i, f"http://x.test{path}") for i, path in paths.items()])
+    labelled = table(spark, "url string, blocked boolean", examples)
+    judged = filter_urls(pages, unigrams, examples=labelled)
+    assert rows_of(judged.selectExpr("page_id", "size(words)", "verdict")) == [
+        (1, 40_003, "block"),
+        (2, 40_003, "allow"),
+    ]

@@ -73,7 +73,7 @@ def filter_urls(
         label = F.col("blocked").cast("boolean").alias("label")
         model = fit_naive_bayes(scratch.keep(labelled.select("words", label).distinct()))
 
-        scored = log_odds(urls, model, ["page_id", "host", "path", "words"])
+        scored = urls.join(log_odds(urls, model, ["url_key"]), "url_key")
         by_words = F.when(F.col("log_odds") > 0, BLOCK).otherwise(ALLOW)
         return materialize(
             scored.withColumn("fit", _longest_rule(rules)).select(
@@ -89,7 +89,10 @@ def filter_urls(
 
 
 def _with_words(rows: DataFrame, key: str, unigrams: Unigrams, scratch: Scratch) -> DataFrame:
-    """``(key, host, path, host_words, words)``, where ``words`` goes on with those of the path."""
+    """``(url_key, key, host, path, host_words, words)``; ``words`` goes on with those of the path.
+
+    Single names and words travel under the short ``url_key``, so a long URL costs linear work.
+    """
     url = or_empty("url")
     in_host = letter_runs("host")
     names = scratch.keep(
@@ -120,7 +123,8 @@ def _with_words(rows: DataFrame, key: str, unigrams: Unigrams, scratch: Scratch)
         )
     )
     filled = (F.coalesce(name, F.array()).alias(name) for name in ("host_words", "words"))
-    return scratch.keep(names.join(words, "url_key", "left").select(key, "host", "path", *filled))
+    worded = names.join(words, "url_key", "left")
+    return scratch.keep(worded.select("url_key", key, "host", "path", *filled))
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

@@ -43,7 +43,10 @@ def fit_naive_bayes(examples: DataFrame, smoothing: float = SMOOTHING) -> NaiveB
 
 
 def log_odds(rows: DataFrame, model: NaiveBayes, key: Sequence[str]) -> DataFrame:
-    """The key columns of each row with the ``log_odds`` of its ``words``. Unknown words add 0."""
+    """The key columns of each row with the ``log_odds`` of its ``words``. Unknown words add 0.
+
+    The key is repeated for every word, so it should be short.
+    """
     words = rows.select(*key, F.explode_outer("words").alias("word"))
     # A decimal sum is the same in any order of the rows.
     total = F.sum(F.col("weight").cast("decimal(18, 12)")).cast("double")
