@@ -90,18 +90,36 @@ def store(
     rejects: DataFrame | None = None,
     write: Callable[[KeyedTable, DataFrame], DataFrame] = KeyedTable.upsert,
 ) -> Tables:
-    """Write the records and rejects of the named source, and return the written rows.
+    """Write the records and rejects of the named source, and return the written rows."""
+    return store_numbered(archive, *with_source(archive, source, records, rejects), write)
+
+
+def with_source(
+    archive: Archive, source: str, records: Tables, rejects: DataFrame | None
+) -> tuple[Tables, DataFrame | None]:
+    """Give records and rejects the number under which the archive knows the named source."""
+    number = F.lit(archive.source_number(source))
+    numbered = Tables(*(rows.withColumn(SOURCE, number) for rows in records))
+    return numbered, None if rejects is None else rejects.withColumn(SOURCE, number)
+
+
+def store_numbered(
+    archive: Archive,
+    records: Tables,
+    rejects: DataFrame | None,
+    write: Callable[[KeyedTable, DataFrame], DataFrame],
+) -> Tables:
+    """Write records and rejects that carry their source's number, and return what ``write`` does.
 
     The oldest stored post is the cursor of a backfill. Posts are therefore written last: a run that
     stops earlier has not moved the cursor past any reply or user that it still owes.
     """
-    number = F.lit(archive.source_number(source))
 
     def write_table(entity: Entity, rows: DataFrame) -> DataFrame:
-        return write(archive.table(entity), archive.admit(entity, rows).withColumn(SOURCE, number))
+        return write(archive.table(entity), archive.admit(entity, rows))
 
     steps = [lambda: write_table(USER, records.users), lambda: write_table(REPLY, records.replies)]
     if rejects is not None:
-        steps.append(lambda: archive.add_rejects(rejects.withColumn(SOURCE, number)))
+        steps.append(lambda: archive.add_rejects(rejects))
     users, replies, *_ = concurrently(archive.spark, *steps)
     return Tables(users, write_table(POST, records.posts), replies)

@@ -8,15 +8,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtally.jobs.collect import checked_records, store
-from threadtally.operators.listing import compare_sources
+from threadtally.jobs.collect import checked_records, store_numbered, with_source
+from threadtally.operators.frames import union_all
+from threadtally.operators.listing import AGREEMENT_FIELDS, compare_sources
 from threadtally.operators.responses import reject_records, valid_tables
 from threadtally.operators.versions import latest_rows
-from threadtally.schemas import ENTITIES, SOURCE, USUAL_KEYS, Entity, KeyMapping, Tables
+from threadtally.schemas import ARRIVAL, ENTITIES, SOURCE, USUAL_KEYS, KeyMapping, Tables
 from threadtally.sources.archive import Archive
 from threadtally.sources.landing import Landing
 from threadtally.sources.locations import Location
-from threadtally.sources.scratch import Scratch, job_space
+from threadtally.sources.scratch import Scratch, job_space, materialize
 from threadtally.sources.tables import KeyedTable
 
 STORED, LANDED, LOGGED = KINDS = ("stored", "landed", "logged")
@@ -43,21 +44,33 @@ def merge_collections(
         raise ValueError(f"give at least one source, each of a kind among {', '.join(KINDS)}")
     distinct = dict.fromkeys((kind, Location(spark, folder).absolute()) for kind, folder in sources)
     archive = Archive.create(spark, archive_dir)
-    contents = []
+    contents, rejects = [], []
     for kind, folder in distinct:
-        rows, rejects = _read(spark, kind, folder, keys)
-        store(archive, f"{kind}:{folder}", rows, rejects)
+        rows, rejected = with_source(archive, f"{kind}:{folder}", *_read(spark, kind, folder, keys))
         contents.append(rows)
+        if rejected is not None:
+            rejects.append(rejected)
 
+    compared = Tables(*map(compare_sources, ENTITIES, zip(*contents)))
+    merged = store_numbered(archive, compared, union_all(rejects) if rejects else None, _merge_into)
     kinds = F.lit([name.partition(":")[0] for name in archive.sources()])
-    lasting = Scratch(spark)
+    origin = [*ARRIVAL, SOURCE, F.get(kinds, SOURCE).alias("source"), *AGREEMENT_FIELDS]
+    return Tables(*(rows.select(*e.fields, *origin) for e, rows in zip(ENTITIES, merged)))
 
-    def merged(entity: Entity, *candidates: DataFrame) -> DataFrame:
-        agreement = lasting.keep(compare_sources(entity, candidates))
-        rows = archive.table(entity).read().withColumn("source", F.get(kinds, SOURCE))
-        return rows.join(agreement, entity.key, "left").fillna({"n_sources": 0, "conflict": False})
 
-    return Tables(*map(merged, ENTITIES, *contents))
+def _merge_into(table: KeyedTable, compared: DataFrame) -> DataFrame:
+    """Upsert the rows of all sources at once, and read the table back with their agreement.
+
+    A table's first commit is the whole table. The agreement goes into its files, where other
+    readers ignore it, so that the table need not be shuffled once more for a join.
+    """
+    if not table.paths():
+        return table.widened(AGREEMENT_FIELDS).upsert(compared)
+    winners = materialize(latest_rows(compared, table.key, table.order))
+    table.upsert(winners.drop(*AGREEMENT_FIELDS))
+    agreement = Scratch(table.spark).keep(winners.select(*table.key, *AGREEMENT_FIELDS))
+    rows = table.read().join(agreement, table.key, "left")
+    return rows.fillna({"n_sources": 0, "conflict": False})
 
 
 def _read(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtally.operators.frames import matching, union_all
-from threadtally.schemas import ENTITIES, EXACT_JSON_TIMES, POST, Entity, Tables
+from threadtally.schemas import ARRIVAL, ENTITIES, POST, SOURCE, Entity, Tables
+
+AGREEMENT_FIELDS = {"n_sources": "int", "conflict": "boolean"}
 
 
 def list_rows(tables: Tables, *extra: str) -> DataFrame:
@@ -77,16 +79,24 @@ def mark_changes(tables: Tables, compared: Tables) -> Tables:
 
 
 def compare_sources(entity: Entity, sources: Sequence[DataFrame]) -> DataFrame:
-    """Per key: the ``n_sources`` that have a row for it, and whether these are in ``conflict``.
+    """All rows, with the ``n_sources`` that have their key and whether these are in ``conflict``.
 
-    Only a hash of each row is shuffled.
+    Each source gives its current rows with its number, so a key has about one row per source. They
+    come out grouped by key with the winner first, and picking it takes no further shuffle or sort.
+    A null key matches no source.
     """
-    content = F.sha2(F.to_json(F.struct(*entity.fields), EXACT_JSON_TIMES), 256).alias("content")
+    same_key = (
+        Window.partitionBy(entity.key)
+        .orderBy(*map(F.desc_nulls_last, (SOURCE, *ARRIVAL)))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    has_key = F.col(entity.key).isNotNull()
+    n_sources = F.size(F.collect_set(F.when(has_key, F.col(SOURCE))).over(same_key))
+    differ = F.min("row").over(same_key) != F.max("row").over(same_key)
+    row = F.struct(*(name for name in entity.fields if name != entity.key))
     return (
-        union_all(rows.select(entity.key, content) for rows in sources)
-        .groupBy(entity.key)
-        .agg(
-            F.count("*").cast("int").alias("n_sources"),
-            (F.min("content") != F.max("content")).alias("conflict"),
-        )
+        union_all(sources)
+        .select(entity.key, row.alias("row"), *ARRIVAL, SOURCE)
+        .withColumns({"n_sources": n_sources, "conflict": has_key & differ})
+        .select(entity.key, "row.*", *ARRIVAL, SOURCE, *AGREEMENT_FIELDS)
     )

@@ -5,9 +5,11 @@ Every row is delivered exactly once and unchanged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtally.schemas import EXACT_JSON_TIMES, Entity, Feed
@@ -16,6 +18,9 @@ from threadtally.sources.export import Export
 from threadtally.sources.landing import LOG_FORMAT, RESPONSE_FORMAT
 from threadtally.sources.scratch import Scratch
 
+# Fewer responses than this are not worth a task of their own.
+_MIN_RESPONSES_PER_FILE = 500
+
 
 class Replay:
     """Delivers feeds, and the write logs of entities, to a fresh landing folder in waves.
@@ -58,8 +63,18 @@ class Replay:
         else:
             name, schema, file_format = source.log, source.log_schema, LOG_FORMAT
         rows, folder = self._export.read(name, schema), f"{self._waiting.path}/{name}"
+        options = self._response_options(rows) if isinstance(source, Feed) else {}
         if self._waves == 1:
-            rows.write.save(f"{folder}/wave=0", file_format, **EXACT_JSON_TIMES)
+            rows.write.save(f"{folder}/wave=0", file_format, **options)
         else:
             dealt = rows.withColumn("wave", F.floor(F.rand(seed=0) * self._waves))
-            dealt.write.partitionBy("wave").save(folder, file_format, **EXACT_JSON_TIMES)
+            dealt.write.partitionBy("wave").save(folder, file_format, **options)
+
+    def _response_options(self, responses: DataFrame) -> dict[str, str | int]:
+        """Compress the responses, whose plain JSON is several times as large as their table.
+
+        A gzip file is read by a single task, so each wave gets a file for every core.
+        """
+        n_files = self._waves * self._export.spark.sparkContext.defaultParallelism
+        per_file = max(math.ceil(responses.count() / n_files), _MIN_RESPONSES_PER_FILE)
+        return {**EXACT_JSON_TIMES, "compression": "gzip", "maxRecordsPerFile": per_file}

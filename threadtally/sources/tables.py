@@ -11,8 +11,9 @@ writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Mapping, Sequence
+from copy import copy
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from threadtally.operators.frames import matching, no_rows
 from threadtally.operators.lookup import look_up
 from threadtally.operators.versions import latest_rows, newer_rows
-from threadtally.schemas import ARRIVAL, EXACT_JSON_TIMES
+from threadtally.schemas import ARRIVAL, EXACT_JSON_TIMES, ddl
 from threadtally.sources.locations import Location, OwnFolder
 
 COMMITS_BEFORE_COMPACTION = 16
@@ -80,6 +81,12 @@ class Table:
         """Make the table exist. Rows that it already has stay."""
         (self.root / _MARKERS).make_folder()
 
+    def widened(self, fields: Mapping[str, str]) -> Self:
+        """The same table with more columns than its schema. Files that lack them give nulls."""
+        wider = copy(self)
+        wider.schema = f"{self.schema}, {ddl(fields)}"
+        return wider
+
     def commits(self) -> list[Commit]:
         markers = filter(_FOLDER_NAME.fullmatch, (self.root / _MARKERS).names())
         return sorted(map(Commit.parse, markers), key=lambda commit: (commit.number, -commit.first))
