@@ -4,6 +4,7 @@ import os
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 from pyspark.sql import SparkSession
@@ -15,6 +16,11 @@ from threadtally.session import build_session
 from threadtally.sources.locations import Location
 
 
+class Work(NamedTuple):
+    rows_read: int
+    scanning_stages: int
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with a 45-minute offset and daylight saving, which must never show."""
@@ -90,6 +96,25 @@ def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.Monke
     monkeypatch.setattr(skew, "MIN_SIGHTINGS", 1)
 
 
+@pytest.fixture
+def work_of(spark: SparkSession) -> Callable[[Callable[[], object]], Work]:
+    """Runs an action and tells what all its Spark stages together have done."""
+    context = spark.sparkContext._jsc.sc()
+
+    def measure(action: Callable[[], object]) -> Work:
+        first = context.dagScheduler().nextStageId()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        numbers = range(first, context.dagScheduler().nextStageId())
+        stages = list(map(context.statusStore().lastStageAttempt, numbers))
+        return Work(
+            rows_read=sum(stage.inputRecords() for stage in stages),
+            scanning_stages=sum(stage.inputRecords() > 0 for stage in stages),
+        )
+
+    return measure
+
+
 @pytest.fixture
 def crash_at(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextManager]:
     """Makes a block fail as it commits to the named table: just before that, or just after."""

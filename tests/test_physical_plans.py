@@ -146,6 +146,13 @@ def test_a_lookup_reads_only_the_pages_around_its_keys(spark, tmp_path, keys):
     assert scan.metrics().apply("numOutputRows").value() < 25_000
 
 
+def test_a_lookup_tests_one_range_per_dense_stretch_of_keys(spark):
+    keys = spark.range(0, 30_000, 3).union(spark.range(70_000, 100_000, 3))
+    is_near = near(keys, "id")
+    assert str(is_near).count(">=") == 2
+    assert keys.where(~is_near).isEmpty()
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_backfill_drops_other_replies_before_it_picks_the_latest(spark, sample_dir):
     plan = plan_text(backfill(Export(spark, sample_dir).logs(), cursor=None).replies)

@@ -4,7 +4,19 @@ from functools import partial
 
 import pytest
 
-from tests.builders import as_logged, at, frame, land, page, post, reply, rows_of, user
+from tests.builders import (
+    as_logged,
+    at,
+    frame,
+    land,
+    page,
+    post,
+    reply,
+    rows_of,
+    thread,
+    user,
+    write_export,
+)
 from tests.comparison import assert_matches_sql, sql_rows
 from threadtally.operators.listing import list_rows
 from threadtally.plans import streams
@@ -37,6 +49,19 @@ def step(spark, tmp_path):
     return run
 
 
+@pytest.fixture
+def follow(spark, tmp_path):
+    """Streams some responses into an archive on ``base``, and returns its latest figures."""
+
+    def run(base, **files):
+        archive = Archive.create(spark, f"{tmp_path}/archive", base=base)
+        folders = land(tmp_path / "landing", **files), archive.root.path, f"{tmp_path}/checkpoint"
+        ingest.ingest_stream(spark, *folders, progress_dir=f"{tmp_path}/rows").awaitTermination()
+        return max(rows_of(progress.read_progress(spark, f"{tmp_path}/rows")))[1:]
+
+    return run
+
+
 @pytest.mark.parametrize(("table", "after"), [("replies", False), ("posts", True)])
 def test_a_failed_ingest_batch_loses_and_doubles_nothing(
     spark, unruly_dir, tmp_path, monkeypatch, crash_at, table, after
@@ -99,6 +124,36 @@ def test_each_batch_has_one_progress_row_and_only_a_failure_causes_a_recount(
     ]
 
 
+def test_a_progress_row_reads_the_stored_posts_once(tmp_path, follow, work_of):
+    n_posts = 5_000
+    posts = [post(number, 1, "2024-01-01") for number in range(n_posts)]
+    base = write_export(tmp_path / "stored", posts=posts)
+    follow(base)
+    work = work_of(lambda: follow(base, timeline_responses=[page(1, posts[::50])]))
+    assert n_posts <= work.rows_read < 1.5 * n_posts
+
+
+def test_progress_with_repeated_ids_null_keys_and_late_versions(tmp_path, follow):
+    january, march, may = "2024-01-01", "2024-03-01", "2024-05-01"
+    base = write_export(
+        tmp_path / "stored",
+        users=[user(1, None), user(None, "Ann"), user(None, "Bo")],
+        posts=[post(1, 1, january), post(1, 1, may), post(2, 1, None), post(None, 1, None)],
+        replies=[reply(None, 1, 1, None), reply(1, 1, 1, None)],
+    )
+
+    def run(seq, posts, *ids):
+        pages = [page(seq, posts, [user(number, None) for number in ids])] * 2
+        replies = [thread(seq, [reply(number, 1, None, may) for number in ids])] * 2
+        return follow(base, timeline_responses=pages, reply_responses=replies)
+
+    assert follow(base) == (3, 4, 2, at(january), at(may))
+    assert run(5, [post(1, 1, march)], 1, 2, None) == (4, 3, 3, at(march), at(march))
+    assert run(4, [post(1, 1, january), post(2, 1, may)], 2, 3) == (5, 3, 4, at(march), at(may))
+    assert run(5, [post(1, 1, march)], 1, 2, None) == (5, 3, 4, at(march), at(may))
+    assert run(6, []) == (5, 3, 4, at(march), at(may))
+
+
 def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, tmp_path):
     landing_dir = land(tmp_path / "landing", reply_versions=[as_logged(reply(1, 1, 1, None), 1)])
     query = threads.stream_reply_bursts(Landing(spark, landing_dir), str(tmp_path / "output"))

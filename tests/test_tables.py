@@ -136,6 +136,15 @@ def test_stamps_survive_compaction(table, rows):
     assert content(table) == [(1, "new", 2, 0), (2, "new", 3, 0), (3, "only", 2, 2)]
 
 
+def test_all_versions_include_those_of_a_partitioned_base(spark, tmp_path, rows):
+    base = str(tmp_path / "base")
+    rows((1, "a", None, None), (2, "b", None, None)).write.parquet(base, partitionBy="text")
+    table = KeyedTable(spark, str(tmp_path / "things"), SCHEMA, key=["id"], base=base)
+    table.append(rows((2, "edit", 1, 0), (3, "new", 1, 1)))
+    versions = sorted(rows_of(table.all_versions(), "id", "text", "in_base"))
+    assert versions == [(1, "a", True), (2, "b", True), (2, "edit", False), (3, "new", False)]
+
+
 def test_a_numbered_commit_is_written_once_and_can_be_read_around(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA)
     for number in (0, 1, 1):

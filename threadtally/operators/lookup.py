stream_collection_progress: look a batch up once, unmerged

Symptom: Each progress row merged all three stored tables to see which keys were new, and read the stored posts twice, before and after the write.
Fix: Look a batch's keys up once among the unmerged versions, with key ranges that nearly touch joined into one, and take the posts' count and times from one grouping.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1101 -> 887 s, shuffle 0.86 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 4.42 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 409 -> 180 MB; at 6 GB of input CPU 3328 -> 2268 s, shuffle 6.38 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 34.33 -> 26.51 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 1069 -> 811 s, shuffle 0.86 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 4.42 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 409 -> 180 MB.

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from threadtally.operators.frames import matching
 
 MAX_RANGES = 64
+# Each range is tested on every row read, so a gap up to this share of its width is read through.
+SMALL_GAP_SHARE = 0.1
 
 
 def look_up(
@@ -41,7 +43,19 @@ def _ranges(values: DataFrame) -> list[tuple]:
     if isinstance(some[0], int):
         cell = F.width_bucket("value", F.lit(min(some)), F.lit(max(some)), MAX_RANGES - 2)
     bounds = values.groupBy(cell).agg(F.min("value"), F.max("value")).collect()
-    return [(low, high) for _, low, high in bounds]
+    return _without_small_gaps(sorted((low, high) for _, low, high in bounds))
+
+
+def _without_small_gaps(ranges: list[tuple]) -> list[tuple]:
+    """Join sorted ranges that nearly touch. Keys that lie all over a table end up as one."""
+    joined = ranges[:1]
+    for low, high in ranges[1:]:
+        start, end = joined[-1]
+        if low - end <= SMALL_GAP_SHARE * (high - low):
+            joined[-1] = (start, high)
+        else:
+            joined.append((low, high))
+    return joined
 
 
 def _within(value: Column, ranges: Sequence[tuple]) -> Column:

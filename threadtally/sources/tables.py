@@ -284,6 +284,15 @@ class KeyedTable(Table):
         rows = self._merged(self.live_commits(before))
         return rows.join(self.hidden.read(), self.key, "left_anti") if self.hidden else rows
 
+    def all_versions(self) -> DataFrame:
+        """The written rows, and whether each is ``in_base``, where any other row replaces it."""
+        paths = self.paths()
+        base = self._scan([path for path in paths if path == self.base])
+        committed = self._scan([path for path in paths if path != self.base])
+        return base.withColumn("in_base", F.lit(True)).unionByName(
+            committed.withColumn("in_base", F.lit(False))
+        )
+
     def upsert(self, versions: DataFrame) -> DataFrame:
         """Insert or replace rows, and return those written: the ones newer than the stored."""
         winners = latest_rows(versions, self.key, self.order)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtally.functions.times import cursor_text
-from threadtally.operators.frames import matching, one_row
-from threadtally.operators.lookup import look_up, near
-from threadtally.schemas import ENTITIES, Tables
+from threadtally.operators.frames import one_row, union_all
+from threadtally.operators.lookup import look_up
+from threadtally.schemas import ARRIVAL, ENTITIES, SOURCE, Tables
 from threadtally.session import concurrently
 from threadtally.sources.archive import Archive
 from threadtally.sources.tables import Table
@@ -58,7 +58,8 @@ class Progress:
         """Run a batch's ``write``, which returns the written rows, and record the new figures."""
         earlier = self.table.read().where(F.col("batch_id") < batch_id).orderBy(F.desc("batch_id"))
         _, *figures, versions = earlier.withColumns({t: F.unix_micros(t) for t in _TIMES}).first()
-        before, is_described = self.archive.read(), versions == self._versions()
+        before = Tables(*(self.archive.table(entity).all_versions() for entity in ENTITIES))
+        is_described = versions == self._versions()
         erased_before = self.archive.erasures.version()
         written = write()
         after = self.archive.read()
@@ -96,35 +97,59 @@ def _count(tables: Tables) -> _Figures:
 
 
 def _advance(figures: _Figures, before: Tables, written: Tables, after: Tables) -> _Figures:
+    """The figures after a batch. ``before`` has all earlier versions, which need no merging."""
+
     def n_new(stored: DataFrame, rows: DataFrame) -> int:
         return rows.join(look_up(stored, rows, ["id"]), "id", "left_anti").count()
 
-    def of_written(posts: DataFrame) -> tuple[int, int | None, int | None]:
-        return _size_and_range(matching(posts.where(is_near), written.posts, ["post_id"]))
-
-    is_near = near(written.posts, "post_id")
-    new_users, new_replies, (n_before, *old_times), (n_after, *new_times) = concurrently(
+    ends = [figures.oldest, figures.newest]
+    new_users, new_replies, (new_posts, rewritten_ends, new_times) = concurrently(
         after.posts.sparkSession,
         partial(n_new, before.users, written.users),
         partial(n_new, before.replies, written.replies),
-        partial(of_written, before.posts),
-        partial(of_written, after.posts),
+        partial(_post_changes, before.posts, written.posts, ends),
     )
-    ends = [figures.oldest, figures.newest]
-    rewritten_ends = [end for end in ends if end is not None and end in old_times]
     earliest, latest = new_times
     if any(earliest is None or not earliest <= end <= latest for end in rewritten_ends):
         _, *ends = _size_and_range(after.posts)
     times = [time for time in (*ends, *new_times) if time is not None]
     return _Figures(
         figures.n_users + new_users,
-        figures.n_posts + n_after - n_before,
+        figures.n_posts + new_posts,
         figures.n_replies + new_replies,
         min(times, default=None),
         max(times, default=None),
     )
 
 
+def _post_changes(stored: DataFrame, written: DataFrame, ends: list) -> tuple[int, list, list]:
+    """The rows that the written posts add, the ``ends`` they have stood at, and their time range.
+
+    A written post that is older than a stored version leaves that version's time in place.
+    """
+    time, in_base = F.unix_micros("posted"), F.col("in_base")
+    earlier = look_up(stored, written, ["post_id"]).withColumns(
+        {"was_written": ~in_base, "end": F.when(time.isin(ends), time)}
+    )
+    versions = union_all([earlier, written.withColumn("in_base", F.lit(False))])
+    posts = versions.groupBy("post_id").agg(
+        F.when(F.bool_or("was_written"), 1).otherwise(F.count_if(in_base)).alias("n_before"),
+        F.min("end").alias("first_end"),
+        F.max("end").alias("last_end"),
+        F.max_by(time, F.struct(~in_base, SOURCE, *ARRIVAL)).alias("time"),
+    )
+    n_after, n_before, first_end, last_end, *times = posts.agg(
+        F.count("*"),
+        F.sum("n_before"),
+        F.min("first_end"),
+        F.max("last_end"),
+        F.min("time"),
+        F.max("time"),
+    ).first()
+    rewritten_ends = [end for end in (first_end, last_end) if end is not None]
+    return n_after - (n_before or 0), rewritten_ends, times
+
+
 def _size_and_range(posts: DataFrame) -> tuple[int, int | None, int | None]:
     micros = F.unix_micros("posted")
     return posts.agg(F.count("*"), F.min(micros), F.max(micros)).first()
