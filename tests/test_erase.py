@@ -21,10 +21,12 @@ from threadtally.cli import main
 from threadtally.jobs.collect import refresh_archive
 from threadtally.jobs.erase import erase_users
 from threadtally.jobs.maintain import import_table
+from threadtally.operators import skew
 from threadtally.operators.listing import list_people
 from threadtally.operators.versions import with_instants
 from threadtally.schemas import POST, REPLY, USER
 from threadtally.sources.archive import Archive, load_tables
+from threadtally.sources.export import Export
 from threadtally.streaming.ingest import ingest_stream
 from threadtally.streaming.progress import read_progress
 
@@ -139,3 +141,41 @@ def test_a_rerun_keeps_later_writes_and_refuses_other_work(spark, stored, tmp_pa
         erase_users(people(spark, 2), stored, archive.root.path)
     with pytest.raises(ValueError, match="in use"):
         erase_users(people(spark, 1), stored, stored)
+
+
+def test_erasing_and_later_writes_make_no_needless_pass(spark, tmp_path, monkeypatch, work_of):
+    monkeypatch.setattr(skew, "SMALL_TABLE_BYTES", 0)
+    n_rows = 5_000
+    posts = [post(number, number % 500, DAY) for number in range(n_rows)]
+    versions = [as_logged(row, 1, pos) for pos, row in enumerate(posts)]
+    stored = write_export(tmp_path / "stored", posts=posts, post_versions=versions)
+    first, second = f"{tmp_path}/first", f"{tmp_path}/second"
+
+    def passes(action):
+        return round(work_of(action).rows_read / n_rows)
+
+    assert passes(lambda: erase_users(people(spark, 1), stored, first)) == 2
+    archive = Archive(spark, first)
+    assert passes(lambda: archive.admit(POST, Export(spark, stored).log(POST))) == 1
+    assert passes(lambda: log(archive, POST, *versions[::50])) == 0
+    assert passes(lambda: erase_users(people(spark, 2), first, second)) == 2
+
+
+def test_erasing_keeps_null_keys_and_repeated_ids_and_imports_replace_nothing(spark, tmp_path):
+    twice = [reply(20, 10, 2, DAY), reply(21, 10, 2, DAY), reply(22, 10, 1, DAY)] * 2
+    keyless = [reply(None, 10, 2, DAY, content="no key"), reply(None, None, None, None)]
+    stored = write_export(tmp_path / "stored", replies=[*twice, *keyless])
+    archive = erase_users(people(spark, 1, None), stored, f"{tmp_path}/first")
+    log(archive, REPLY, *[as_logged(reply(21, 10, None, DAY, content="edit"), None, None)] * 2)
+    dump = [reply(number, 10, 2, DAY, content="dump") for number in (20, 21, 22, 23)]
+    import_table(frame(spark, dump, REPLY.schema), REPLY, archive.root.path)
+
+    purged = erase_users(people(spark), archive.root.path, f"{tmp_path}/second")
+    assert rows_of(purged.read().replies.orderBy("id", "content"), "id", "content") == [
+        (None, None),
+        (None, "no key"),
+        (20, None),
+        (20, None),
+        (21, "edit"),
+        (23, "dump"),
+    ]

@@ -64,6 +64,12 @@ def test_only_keys_above_a_fair_share_are_salted(rows):
     assert skew.hot_keys(rows, "id") == {}
 
 
+def test_keys_are_salted_only_for_a_lookup_that_is_too_large_to_broadcast(spark, rows, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    assert skew.hot_keys(rows, "key", spark.range(300).toDF("key")) == {}
+    assert list(skew.hot_keys(rows, "key", spark.range(30_000).toDF("key"))) == [7, None]
+
+
 def test_pinned_rows_give_the_same_join_and_are_released(spark, rows):
     lookup = spark.range(300).toDF("key")
     with skew.SaltedRows.of(rows, "key", spread_by="id").pinned() as pinned:

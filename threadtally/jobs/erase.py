erase_users: drop the passes that cannot change the outcome

Symptom: Two erasures and the writes between them read the stored replies eight times and their log seven times, and shuffled whole stored rows twice.
Evidence: At ten times sf0.1 a run read 16,047,616 rows in 103 scans and 129 stages, shuffled 276 MB and took 38 CPU s; its largest task held 170 MB.
Fix: Skip the hot-key sample when the list of people is broadcast, the key ranges when the erased keys are smaller than the batch, the stored rows without a stamp when a write is compared with them, and the comparison of lists on a first run.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 795 -> 528 s, shuffle 2.29 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.88 -> 2.66 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 452 -> 452 MB; at 6 GB of input CPU 2227 -> 1568 s, shuffle 22.06 -> 14.56 GB, spill 0.00 -> 0.00 GB, read 24.42 -> 16.71 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 713 -> 480 MB; with hot keys, at 1 GB of input CPU 715 -> 482 s, shuffle 2.21 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.63 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 450 -> 450 MB.

@@ -34,8 +34,9 @@ def erase_users(people: DataFrame, archive_dir: str, successor_dir: str) -> Arch
     new.erasures.begin(f"{old.root.absolute()} at the table versions {versions}")
 
     ids = people.select(F.col("id").cast("bigint")).dropna().union(old.erasures.keys(USER))
+    is_rerun = bool(new.erasures.purged(USER).commits())
     listed = _write_once(new.erasures.purged(USER), ids.distinct())
-    if not ids.subtract(listed).isEmpty():
+    if is_rerun and not ids.subtract(listed).isEmpty():
         raise ValueError(f"{successor_dir} was begun with another list; use a new folder")
 
     def carry_over(table: Table, rows: DataFrame) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtally.operators.skew import join_lookup
+from threadtally.operators.skew import hot_keys, join_lookup
 from threadtally.schemas import POST, Entity
 
 
@@ -13,7 +13,10 @@ def keys_written_by(versions: DataFrame, entity: Entity, people: DataFrame) -> D
     """The keys of the posts or replies that have one of the people as author in any version."""
     authored = versions.select(entity.key, entity.actor).dropna()
     listed = people.select(F.col("id").alias(entity.actor))
-    theirs = join_lookup(authored, listed, entity.actor, spread_by=entity.key, how="left_semi")
+    salts = hot_keys(authored, entity.actor, listed)
+    theirs = join_lookup(
+        authored, listed, entity.actor, spread_by=entity.key, how="left_semi", salts=salts
+    )
     return theirs.select(entity.key).distinct()
 
 
@@ -24,6 +27,7 @@ def without_erased(
     columns = rows.columns
     if entity is POST:
         listed = people.select(F.col("id").alias("user_id"), F.lit(True).alias("is_listed"))
-        marked = join_lookup(rows, listed, "user_id", spread_by=POST.key, how="left")
+        salts = hot_keys(rows, "user_id", listed)
+        marked = join_lookup(rows, listed, "user_id", spread_by=POST.key, how="left", salts=salts)
         rows = marked.withColumn("user_id", F.when(F.isnull("is_listed"), F.col("user_id")))
     return rows.join(keys, entity.key, "left_anti").select(columns)

@@ -20,6 +20,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return one_row(spark).limit(0).to(schema)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects, which costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

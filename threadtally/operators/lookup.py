@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtally.operators.frames import matching
+from threadtally.operators.frames import estimated_bytes, matching
 
 MAX_RANGES = 64
 # Each range is tested on every row read, so a gap up to this share of its width is read through.
@@ -28,9 +28,16 @@ def look_up(
     return matching(table.where(near(rows, sorted_by or key[-1])), rows, key)
 
 
-def near(rows: DataFrame, column: str) -> Column:
-    """A condition that holds for every non-null value that ``rows`` have in a column."""
-    return _within(F.col(column), _ranges(rows.select(F.col(column).alias("value")).dropna()))
+def near(rows: DataFrame, column: str, table: DataFrame | None = None) -> Column:
+    """A condition that holds for every non-null value that ``rows`` have in a column.
+
+    Finding it reads that column twice. If the ``table`` that it is meant for is smaller than the
+    column, reading the table whole costs less, and the condition is simply true.
+    """
+    values = rows.select(F.col(column).alias("value")).dropna()
+    if table is not None and estimated_bytes(table) < estimated_bytes(values):
+        return F.lit(True)
+    return _within(F.col(column), _ranges(values))
 
 
 def _ranges(values: DataFrame) -> list[tuple]:

@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtally.operators.frames import estimated_bytes
 from threadtally.sources.scratch import cached
 
 # No key of a table this small can hold up a task, so it is not worth a job to look for one.
@@ -31,13 +32,16 @@ _SALT = "_salt"
 Salts = Mapping[object, int]
 
 
-def hot_keys(rows: DataFrame, key: str) -> Salts:
+def hot_keys(rows: DataFrame, key: str, lookup: DataFrame | None = None) -> Salts:
     """The keys, null included, above one shuffle partition's share, and their numbers of salts.
 
     Both are bounded by the number of shuffle partitions. The key column of ``rows`` is read once
-    more for this, so they should be a stored or kept table.
+    more for this, so they should be a stored or kept table. That is spared if Spark broadcasts
+    the ``lookup`` that they are to be joined with: then no row moves, and no key is hot.
     """
-    if _estimated_bytes(rows) <= SMALL_TABLE_BYTES:
+    if lookup is not None and _will_be_broadcast(lookup):
+        return {}
+    if estimated_bytes(rows) <= SMALL_TABLE_BYTES:
         return {}
     partitions = _shuffle_partitions(rows.sparkSession)
     sample = rows.select(key).sample(SAMPLE_FRACTION, seed=0)
@@ -121,6 +125,5 @@ def _shuffle_partitions(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner expects, which costs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    return estimated_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()

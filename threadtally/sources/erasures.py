@@ -65,7 +65,7 @@ class Erasures:
 
     def admit(self, entity: Entity, versions: DataFrame) -> DataFrame:
         """What may be stored of some writes. A key with an erased author is erased for good."""
-        people, in_batch = self.keys(USER), near(versions, entity.key)
+        people, in_batch = self.keys(USER), near(versions, entity.key, self.keys(entity))
         if entity.actor:
             known = self.keys(entity).where(in_batch)
             new = keys_written_by(versions, entity, people).join(known, entity.key, "left_anti")

@@ -13,6 +13,8 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Mapping, Sequence
 from copy import copy
+from functools import reduce
+from operator import or_
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -297,7 +299,10 @@ class KeyedTable(Table):
         """Insert or replace rows, and return those written: the ones newer than the stored."""
         winners = latest_rows(versions, self.key, self.order)
         if commits := self.live_commits():
-            stored = look_up(self._scan(list(map(self._path, commits))), versions, self.key)
+            rivals = self._scan(list(map(self._path, commits)))
+            if any(not versions.schema[name].nullable for name in self.order):
+                rivals = self._stamped(rivals)
+            stored = look_up(rivals, versions, self.key)
             return self.append(newer_rows(winners, stored, self.key, self.order))
         return self.append(winners) if self.base else self.replace(winners)
 
@@ -315,9 +320,16 @@ class KeyedTable(Table):
         settled, versions = self._scan(paths[: -len(appended)]), self._scan(appended)
         untouched = settled.join(versions.select(self.key).distinct(), self.key, "left_anti")
         if commits[0].full:
-            # Unlike rows of the base, compacted rows have stamps and can beat a later write.
-            versions = versions.unionByName(matching(settled, versions, self.key))
+            # Unlike rows of the base, compacted rows can have stamps and beat a later write.
+            versions = versions.unionByName(matching(self._stamped(settled), versions, self.key))
         return latest_rows(versions, self.key, self.order).unionByName(untouched)
 
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        """The rows with a stamp, which alone can hold their place against a stamped write.
+
+        Rows carried over from a base have none, and Parquet's statistics skip them unread.
+        """
+        return rows.where(reduce(or_, (F.col(name).isNotNull() for name in self.order)))
+
     def _fold(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.key, self.order)
