@@ -98,6 +98,29 @@ def test_ingest_takes_files_in_batches_and_only_once(spark, tmp_path):
     assert rows_of(posts, "content") == [("edit 9",)]
 
 
+def test_an_ingest_batch_is_parsed_once_and_read_once_per_table(spark, tmp_path, work_of):
+    folders = [str(tmp_path / name) for name in ("landing", "archive", "checkpoint")]
+
+    def run(*seqs):
+        # The cut body is made up for the test. A reply without a time is rejected too.
+        replies = [reply(number, 1, 1, "2024-01-01" if number else None) for number in range(2_000)]
+        threads = [{"seq": None, "body": "{"}, *(thread(seq, replies) for seq in seqs)]
+        pages = [page(seq, [post(1, 1, "2024-01-01")], [user(1, None)]) for seq in seqs]
+        land(tmp_path / "landing", timeline_responses=pages, reply_responses=threads * 2)
+        ingest.ingest_stream(spark, *folders).awaitTermination()
+
+    run(1)
+    archive = Archive(spark, folders[1])
+    # One more stage parses the batch, and one reads the stored rejects.
+    assert work_of(partial(run, 1, 2)).scanning_stages == len(archive.all_tables()) + 2
+    assert rows_of(archive.rejects.read().orderBy("seq"), "seq", "reason") == [
+        (None, "bad_response"),
+        (None, "bad_response"),
+        (1, "bad_timestamp"),
+        (2, "bad_timestamp"),
+    ]
+
+
 def test_each_batch_has_one_progress_row_and_only_a_failure_causes_a_recount(
     spark, tmp_path, monkeypatch, crash_at
 ):

@@ -6,7 +6,7 @@ import pytest
 from tests.builders import frame, rows_of
 from threadtally.sources import tables
 from threadtally.sources.locations import Location
-from threadtally.sources.tables import KeyedTable, Table
+from threadtally.sources.tables import JsonTable, KeyedTable, Table
 
 SCHEMA = "id bigint, text string, seq bigint, pos int"
 
@@ -69,6 +69,15 @@ def test_replaying_a_batch_leaves_no_trace(table, rows):
     assert table.root.names() == folders
 
 
+@pytest.mark.parametrize("kind", [Table, JsonTable])
+def test_a_write_is_dropped_only_if_all_its_files_are_empty(spark, tmp_path, kind):
+    table, numbers = kind(spark, str(tmp_path), "id bigint"), spark.range(0, 4, 1, 4)
+    for condition in ("id = 0", "id = 3", "id = 9"):
+        table.append(numbers.where(condition).selectExpr("nullif(id, 3) AS id"))
+    assert len(table.commits()) == 2
+    assert rows_of(table.read().orderBy("id")) == [(None,), (0,)]
+
+
 def test_a_stopped_write_is_invisible_and_can_be_repeated(table, rows, crash_at):
     table.upsert(rows((1, "old", 1, 0)))
     with crash_at("things"):

@@ -121,8 +121,9 @@ class Archive:
         """Write each reject once, however often its response is delivered."""
         rejects = rejects.to(StructType.fromDDL(REJECT_SCHEMA))
         if self.rejects.commits():
-            may_be_same = near(rejects, "seq") | F.col("seq").isNull()
-            rejects = rejects.subtract(self.rejects.read().where(may_be_same))
+            stored = self.rejects.read()
+            may_be_same = near(rejects, "seq", stored) | F.col("seq").isNull()
+            rejects = rejects.subtract(stored.where(may_be_same))
         self.rejects.append(rejects)
 
     def plain_tables(self, parent: Location) -> Location:

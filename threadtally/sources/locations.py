@@ -61,6 +61,17 @@ class Location:
         """The bytes of all files at or below the path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def parquet_rows(self) -> int:
+        """The number of rows that a Parquet file's footer states, which costs no Spark job."""
+        package, settings = "org.apache.parquet", self.spark._jsc.hadoopConfiguration()
+        file = self._java(f"{package}.hadoop.util.HadoopInputFile").fromPath(self._path, settings)
+        options = self._java(f"{package}.HadoopReadOptions").builder(settings, self._path).build()
+        reader = self._java(f"{package}.hadoop.ParquetFileReader").open(file, options)
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def make_folder(self) -> None:
         if not self._files.mkdirs(self._path):
             raise OSError(f"cannot create {self.path}")

@@ -221,6 +221,10 @@ class Table:
         else:
             rows.write.parquet(path)
 
+    def _has_rows(self, folder: Location) -> bool:
+        files = (folder / name for name in folder.names() if name.endswith(".parquet"))
+        return any(file.parquet_rows() for file in files)
+
     def _commit(self, rows: DataFrame, number: int | None, kind: str) -> DataFrame:
         commits = self.commits()
         for commit in commits:
@@ -236,7 +240,7 @@ class Table:
         folder = OwnFolder(self.root, f"{number:010d}-{kind}")
         self._save(rows, folder.path)
         written = self._load([folder.path], rows.schema)
-        if skip_if_empty and written.isEmpty():
+        if skip_if_empty and not self._has_rows(folder):
             folder.remove()
             return no_rows(self.spark, written.schema)
         (self.root / f"{_MARKERS}/{folder.name}").write_text(str(folder.size()))
@@ -253,6 +257,9 @@ class JsonTable(Table):
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.save(path, "json", ignoreNullFields=False, **EXACT_JSON_TIMES)
 
+    def _has_rows(self, folder: Location) -> bool:
+        return not self._scan([folder.path]).isEmpty()
+
 
 class KeyedTable(Table):
     """A table in which each key has one current row: the written row that is greatest by ``order``.
